@@ -1,0 +1,200 @@
+"""The command line. Every command is one task for a scheduler, and exits with 1 if it fails."""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+
+from shoptrail.catalog import JOBS
+from shoptrail.functions.time import MINUTE, interval
+from shoptrail.lakehouse import Lakehouse
+from shoptrail.operators.expectations import QualityError, Verdict
+from shoptrail.operators.windows import STANDARD_WINDOWS, Windowing
+from shoptrail.plans.audits.silver import PREVIEW_ROWS
+from shoptrail.plans.maintenance.bronze import compact_by_date, merge_new_events
+from shoptrail.plans.maintenance.silver import backfill, export_committed
+from shoptrail.plans.medallion.flow import run_flow
+from shoptrail.plans.medallion.gold import refresh_gold
+from shoptrail.plans.medallion.quality import check_bronze, check_gold, check_silver
+from shoptrail.schemas import EVENT
+from shoptrail.session import build_session
+from shoptrail.sources.files import require_separate
+from shoptrail.sources.sinks import UNTIL_DRAINED, CheckpointMismatch
+from shoptrail.sources.tables import create_table, read_silver, read_table
+from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic
+from shoptrail.streaming.ingest import ingest
+from shoptrail.streaming.live import run_live
+from shoptrail.streaming.publish import publish
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+_CHECKS = {"bronze": check_bronze, "silver": check_silver, "gold": check_gold}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
+    try:
+        args.run(build_session(f"shoptrail {args.command}", dict(args.conf)), args)
+    except (QualityError, CheckpointMismatch) as failure:
+        print(failure, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a Parquet table of events to the topic."""
+    publish(spark.read.parquet(args.events), _topic(args))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed bronze and silver from the topic until stopped, and optionally refresh gold."""
+    records = _topic(args).stream(spark)
+    trigger = UNTIL_DRAINED if args.drain else {"processingTime": interval(args.batch_every)}
+    if args.gold_every is None:
+        ingest(records, _lakehouse(args), trigger, _windowing(args))
+    else:
+        _conclude(run_live(records, _lakehouse(args), trigger, _windowing(args), args.gold_every).gate)
+
+
+def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace gold by the sums of silver, then gate it."""
+    _conclude(refresh_gold(spark, args.silver, args.gold).gate)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate a stored table against the expectations of its layer."""
+    _conclude(_CHECKS[args.layer](spark, args.table))
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the size of a silver table and some of its rows."""
+    silver = read_silver(spark, args.silver)
+    print(f"{silver.count()} rows")
+    silver.show(PREVIEW_ROWS, truncate=False)
+
+
+def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a Parquet table of events through the topic, bronze and silver to gated gold."""
+    run = run_flow(spark.read.parquet(args.events), _topic(args), _lakehouse(args), _windowing(args))
+    _conclude(run.silver, run.gold.gate)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to a batch copy of bronze the events on the topic that it lacks."""
+    merge_new_events(_topic(args).read(spark), args.bronze)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a compact copy of bronze, laid out by event date."""
+    compact_by_date(spark, args.bronze, args.copy)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a batch silver table by a recount of bronze."""
+    require_separate(spark, args.bronze, args.silver)
+    backfill(read_table(spark, args.bronze, EVENT), args.silver, _windowing(args))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the committed rows of streamed silver to a folder that can be moved."""
+    export_committed(spark, args.silver, args.copy)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job on a data folder, and print or store its result."""
+    result = JOBS[args.job](spark, args.data_dir)
+    if args.output is None:
+        result.show(truncate=False)
+    else:
+        create_table(result, args.output)
+
+
+def _conclude(*verdicts: Verdict) -> None:
+    for verdict in verdicts:
+        verdict.enforce()
+        print(verdict)
+
+
+def _topic(args: argparse.Namespace) -> Topic:
+    if args.broker is not None:
+        options = dict(args.kafka_option)
+        return KafkaTopic(args.broker, args.topic, args.starting_offsets or "earliest", options)
+    if args.starting_offsets or args.kafka_option:
+        raise SystemExit("--starting-offsets and --kafka-option need a --broker")
+    return FolderTopic(args.topic)
+
+
+def _lakehouse(args: argparse.Namespace) -> Lakehouse:
+    return Lakehouse.under(args.lakehouse, args.checkpoints)
+
+
+def _windowing(args: argparse.Namespace) -> Windowing:
+    return Windowing(args.window, args.delay)
+
+
+def _minutes(text: str) -> timedelta:
+    return float(text) * MINUTE
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    minutes = {"type": _minutes, "metavar": "MINUTES"}
+
+    topic = argparse.ArgumentParser(add_help=False)
+    topic.add_argument("--topic", required=True, help="a folder, or with --broker a topic name")
+    topic.add_argument("--broker", help="Kafka bootstrap servers")
+    topic.add_argument("--starting-offsets", help="earliest (default), latest, or offsets as JSON")
+    topic.add_argument("--kafka-option", help="passed to the Kafka connector", **settings)
+
+    windows = argparse.ArgumentParser(add_help=False)
+    windows.add_argument("--window", default=STANDARD_WINDOWS.length, help="length", **minutes)
+    windows.add_argument("--delay", default=STANDARD_WINDOWS.delay, help="watermark", **minutes)
+
+    lakehouse = argparse.ArgumentParser(add_help=False, parents=[topic, windows])
+    lakehouse.add_argument("--lakehouse", required=True, help="folder of the three layers")
+    lakehouse.add_argument("--checkpoints", help="default: checkpoints in the lakehouse folder")
+
+    parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
+    parser.add_argument("--conf", help="a Spark setting", **settings)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(run: Command, paths: Sequence[str] = (), **options) -> argparse.ArgumentParser:
+        name, summary = run.__name__.lstrip("_"), inspect.getdoc(run)
+        command = commands.add_parser(name, help=summary, description=summary, **options)
+        for path in paths:
+            command.add_argument(f"--{path}", required=True, metavar="PATH")
+        command.set_defaults(run=run)
+        return command
+
+    add(_publish, ["events"], parents=[topic])
+    stream = add(_stream, parents=[lakehouse])
+    stream.add_argument("--drain", action="store_true", help="stop once the backlog is done")
+    stream.add_argument("--batch-every", default=timedelta(), help="default: at once", **minutes)
+    stream.add_argument("--gold-every", help="also refresh gold this often", **minutes)
+    add(_gold, ["silver", "gold"])
+    add(_check, ["table"]).add_argument("layer", choices=_CHECKS)
+    add(_inspect, ["silver"])
+    add(_flow, ["events"], parents=[lakehouse])
+    add(_merge, ["bronze"], parents=[topic])
+    add(_compact, ["bronze", "copy"])
+    add(_backfill, ["bronze", "silver"], parents=[windows])
+    add(_export, ["silver", "copy"])
+
+    jobs = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    listing = "\n".join(["jobs:", *jobs])
+    run = add(_run, ["data-dir"], epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("--output", metavar="PATH", help="a new folder for the result")
+    return parser

@@ -27,8 +27,8 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def parse_object(text: Column, shape: DataType) -> Column:
-    """Parse text that is exactly one JSON object into a struct or map; anything else gives null.
+def with_json_object(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+    """Add ``body``: the text as a struct or map if it is exactly one JSON object, else null.
 
     On its own, from_json ignores whatever follows the first value and answers broken text with a
     struct of nulls, just like ``{}``. Reading the text inside an envelope tells these apart: the
@@ -39,8 +39,16 @@ def parse_object(text: Column, shape: DataType) -> Column:
         nullable_struct(body=shape, complete=BooleanType()),
         _STRICT_JSON,
     )
-    # The lambda names the parsed envelope, so that reading two of its fields parses it once.
-    return F.transform(F.array(envelope), lambda read: F.when(read["complete"], read["body"]))[0]
+    return (
+        rows.select("*", _fields_once(envelope))
+        .withColumn("body", F.when(F.col("complete"), F.col("body")))
+        .drop("complete")
+    )
+
+
+def _fields_once(struct: Column) -> Column:
+    """Expand a costly struct through a generator, so that pushed-down filters cannot repeat it."""
+    return F.inline(F.array(struct))
 
 
 def parse_instant(text: Column) -> Column:
@@ -50,9 +58,8 @@ def parse_instant(text: Column) -> Column:
 
 def with_body(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add ``body``, a struct of the message's wanted fields, null for an unreadable message."""
-    body = parse_object(message_text(), StructType([WIRE_EVENT[name] for name in fields]))
-    # Filters are not pushed through a generator, so later ones cannot repeat the parsing.
-    return records.select("*", F.inline(F.array(F.struct(body.alias("body")))))
+    shape = StructType([WIRE_EVENT[name] for name in fields])
+    return with_json_object(records, message_text(), shape)
 
 
 def event_columns(fields: Sequence[str] = EVENT_FIELDS) -> list[Column]:
@@ -72,4 +79,4 @@ def decode_events(
     An unreadable message gives a row of nulls; an unreadable time or price nulls only that column.
     Only ``fields`` are materialised, and the record columns in ``keep`` are passed through.
     """
-    return with_body(records, fields).select(*keep, *event_columns(fields))
+    return with_body(records, fields).select(*keep, _fields_once(F.struct(*event_columns(fields))))

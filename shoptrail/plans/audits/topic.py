@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from shoptrail.functions.events import has
-from shoptrail.functions.messages import decode_events, message_text, parse_object
+from shoptrail.functions.messages import decode_events, message_text, with_json_object
 from shoptrail.functions.time import HOUR, floor_div, micros_between, period_start
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.timeline import Timeline
@@ -70,9 +70,8 @@ def payload_fields(records: DataFrame) -> DataFrame:
     put in front, and the first character of each value then tells its type.
     """
     marked = F.regexp_replace(message_text(), _JSON_STRING, '"s$1"')
-    entries = F.map_entries(parse_object(marked, MapType(StringType(), StringType())))
-    objects = records.select("msg_time", F.explode(F.array(entries)).alias("entries"))
-    fields = objects.select("msg_time", F.inline(_last_entry_per_key(F.col("entries"))))
+    objects = with_json_object(records, marked, MapType(StringType(), StringType()))
+    fields = objects.select("msg_time", F.inline(_last_entry_per_key(F.map_entries("body"))))
 
     initial = F.substring("value", 1, 1)
     json_type = (

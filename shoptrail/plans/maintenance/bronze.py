@@ -14,13 +14,21 @@ from shoptrail.operators.expectations import QualityError
 from shoptrail.operators.joins import lookup
 from shoptrail.schemas import CATEGORIES, EVENT, EVENT_FIELDS
 from shoptrail.sources import dataset
-from shoptrail.sources.files import Folder, require_separate
-from shoptrail.sources.sinks import COMMIT_LOG
-from shoptrail.sources.tables import create_table, read_table, replace_table
+from shoptrail.sources.files import require_separate
+from shoptrail.sources.tables import create_table, read_table, replace_table, require_batch_table
 from shoptrail.sources.workspace import new_workspace, stage
 
 log = logging.getLogger(__name__)
 
+# What the compact copy must hold, as DuckDB SQL. Its number of files is not fixed.
+ROWS_BY_DATE_SQL = """
+SELECT timezone('UTC', event_time)::DATE AS event_date, count(*) AS stored_rows,
+    count(DISTINCT event_id) AS event_ids, count(price) AS priced_rows,
+    min(event_time) AS first_time, max(event_time) AS last_time
+FROM bronze_events
+GROUP BY event_date
+"""
+
 _EVENT_DETAILS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 _RECORD_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
@@ -61,8 +69,7 @@ def merge_new_events(records: DataFrame, bronze_path: str) -> MergeResult:
     attempt has appended, so it inserts nothing twice.
     """
     spark = records.sparkSession
-    if Folder(spark, f"{bronze_path}/{COMMIT_LOG}").exists():
-        raise ValueError(f"{bronze_path} belongs to a stream, whose readers would ignore the rows")
+    require_batch_table(spark, bronze_path)
 
     stored_ids = read_table(spark, bronze_path, EVENT).select("event_id").dropna().distinct()
     first_record = F.min(F.struct(*_RECORD_ORDER, *_EVENT_DETAILS))

@@ -10,10 +10,9 @@ from shoptrail.operators.windows import (
     category_windows,
     flatten_windows,
 )
-from shoptrail.schemas import SILVER
 from shoptrail.sources import dataset
 from shoptrail.sources.files import require_separate
-from shoptrail.sources.tables import create_table, read_table, replace_table
+from shoptrail.sources.tables import create_table, read_silver, replace_table
 from shoptrail.sources.workspace import new_workspace, stage
 
 
@@ -51,9 +50,8 @@ def export_committed(spark: SparkSession, silver_path: str, export_path: str) ->
     without the log also exposes the files of writes that never committed.
     """
     require_separate(spark, silver_path, export_path)
-    committed = read_table(spark, silver_path, SILVER)
     return (
-        replace_table(committed, export_path)
+        replace_table(read_silver(spark, silver_path), export_path)
         .groupBy("category")
         .agg(F.count("*").alias("exported_rows"), F.sum("event_count").alias("total_events"))
     )

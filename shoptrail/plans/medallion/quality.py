@@ -15,9 +15,9 @@ from shoptrail.operators.expectations import (
     values_in,
     values_match,
 )
-from shoptrail.schemas import CATEGORIES, EVENT, EVENT_FIELDS, EVENT_TYPES, GOLD, SILVER
+from shoptrail.schemas import CATEGORIES, EVENT, EVENT_FIELDS, EVENT_TYPES, GOLD
 from shoptrail.sources import dataset
-from shoptrail.sources.tables import read_table, stored_columns
+from shoptrail.sources.tables import read_silver, read_table, stored_columns
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def check_bronze(spark: SparkSession, path: str) -> Verdict:
 
 def check_silver(spark: SparkSession, path: str) -> Verdict:
     """Validate the committed rows of a silver table, the same ones that gold is summed from."""
-    verdict = Verdict.of("silver", evaluate(read_table(spark, path, SILVER), silver_suite()))
+    verdict = Verdict.of("silver", evaluate(read_silver(spark, path), silver_suite()))
     log.info("silver has %d rows and columns %s", verdict.checked_rows, stored_columns(spark, path))
     return verdict
 

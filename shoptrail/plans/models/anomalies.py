@@ -1,6 +1,7 @@
 """Anomaly scores for sessions, from how rare their measurements are among all sessions."""
 
 import math
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +13,13 @@ from shoptrail.schemas import CART, EVENT_FIELDS, PURCHASE
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
 
-# What an unusually high value of each measurement points to.
-SIGNALS = {
-    "events": "scraping",
-    "products": "scraping",
-    "events_per_minute": "scraping",
-    "purchases": "fraud",
-    "uncarted_purchases": "fraud",
-    "revenue": "fraud",
-    "repeated_events": "broken_tracking",
-    "incomplete_events": "broken_tracking",
-    "hours": "broken_tracking",
+# Each suspicion, and the measurements that raise it when they are unusually high.
+SUSPICIONS = {
+    "scraping": ("events", "products", "events_per_minute"),
+    "fraud": ("purchases", "uncarted_purchases", "revenue"),
+    "broken_tracking": ("repeated_events", "incomplete_events", "hours"),
 }
+SIGNALS = tuple(chain.from_iterable(SUSPICIONS.values()))
 
 _BINS_PER_DOUBLING = 4
 _BINS = 64 * _BINS_PER_DOUBLING
@@ -53,27 +49,30 @@ def measure_sessions(events: DataFrame) -> DataFrame:
 
 
 def score_sessions(events: DataFrame) -> DataFrame:
-    """Each session with its measurements, ``anomaly_score``, ``main_signal`` and ``suspicion``.
+    """Each session with its measurements, a score per suspicion, and the highest of these.
 
-    A measurement's surprise is minus the logarithm of the share of sessions that reach it, and the
-    score is the sum of the surprises (after Li et al., "ECOD", 2022). It needs no labels and no
-    assumed distribution, and outliers cannot drag the norm towards themselves as they drag a mean.
+    A measurement's surprise is minus the logarithm of the share of sessions that reach it (after
+    Li et al., "ECOD", 2022). That needs no labels and no assumed distribution, and outliers cannot
+    drag the norm towards themselves as they drag a mean. Surprises are summed per suspicion only;
+    in one total, robots, who are high on nearly everything, would hide all other anomalies.
     """
     sessions = stage(measure_sessions(events))
-    surprises = {
-        signal: F.lit(by_bin)[_bin(signal)] for signal, by_bin in _surprise_by_bin(sessions).items()
+    surprises = _surprise_by_bin(sessions)
+    scores = {
+        f"{suspicion}_score": sum(F.lit(surprises[signal])[_bin(signal)] for signal in signals)
+        for suspicion, signals in SUSPICIONS.items()
     }
     strongest = F.greatest(
         *(
-            F.struct(surprise.alias("surprise"), F.lit(signal).alias("signal"))
-            for signal, surprise in surprises.items()
+            F.struct(F.col(f"{suspicion}_score").alias("score"), F.lit(suspicion).alias("name"))
+            for suspicion in SUSPICIONS
         )
     )
-    suspicions = F.map_from_arrays(F.lit(list(SIGNALS)), F.lit(list(SIGNALS.values())))
-    return (
-        sessions.withColumn("anomaly_score", sum(surprises.values()))
-        .withColumn("main_signal", F.when(F.col("anomaly_score") > 0, strongest["signal"]))
-        .withColumn("suspicion", suspicions[F.col("main_signal")])
+    return sessions.withColumns(scores).withColumns(
+        {
+            "anomaly_score": strongest["score"],
+            "suspicion": F.when(strongest["score"] > 0, strongest["name"]),
+        }
     )
 
 

@@ -10,13 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import COMMIT_LOG, read_table
 
 Trigger = Mapping[str, Any]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 UNTIL_STOPPED: Trigger = {"processingTime": "0 seconds"}
 
-COMMIT_LOG = "_spark_metadata"
 SNAPSHOT_EVERY = 32
 _NO_BATCH = -1
 

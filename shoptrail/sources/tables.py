@@ -6,8 +6,14 @@ from typing import Any
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.schemas import SILVER
+from shoptrail.sources.files import Folder
+
+COMMIT_LOG = "_spark_metadata"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table. Of a streamed one, only the files in its commit log are read.
@@ -44,8 +50,23 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
         raise
 
 
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Read a silver table, also one that another writer stored with Spark's ``window`` column."""
+    if "window" not in stored_columns(spark, path):
+        return read_table(spark, path, SILVER)
+    time_window = F.col("window").cast(SILVER["time_window"].dataType)
+    return spark.read.parquet(path).withColumn("time_window", time_window).select(*SILVER.names)
+
+
+def require_batch_table(spark: SparkSession, path: str) -> None:
+    """Refuse a streamed table: its log hides appended files and does not survive a replacement."""
+    if Folder(spark, f"{path}/{COMMIT_LOG}").exists():
+        raise ValueError(f"{path} belongs to a stream; write to a separate batch table instead")
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of a table, and return the table as stored."""
+    require_batch_table(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(list(partition_by)).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)

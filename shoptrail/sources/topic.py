@@ -12,6 +12,7 @@ from shoptrail.schemas import TOPIC_RECORD
 from shoptrail.sources.files import Folder
 from shoptrail.sources.tables import stream_table
 
+KAFKA_FORMAT = "kafka"
 # Each record column, and the name that Spark's Kafka connector gives it.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -56,16 +57,16 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
-        return _as_records(spark.readStream.format("kafka").options(**options).load())
+        return _as_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self._options(subscribe=self.name)
-        return _as_records(spark.read.format("kafka").options(**options).load())
+        return _as_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         bodies = messages.select(F.col("msg_value").alias("value"))
         options = self._options(topic=self.name)
-        bodies.write.format("kafka").options(**options).mode("append").save()
+        bodies.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def _options(self, **specific: str) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers, **specific}

@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shoptrail.functions.messages import (
-    event_columns,
-    message_text,
-    parse_instant,
-    parse_object,
-    with_body,
-)
-from shoptrail.schemas import TOPIC_RECORD, nullable_struct
+from shoptrail.functions.messages import event_columns, message_text, parse_instant, with_body
+from shoptrail.schemas import TOPIC_RECORD
 from shoptrail.sources import dataset
 from shoptrail.sources.sinks import UNTIL_DRAINED, AppendSink, Trigger
 from shoptrail.sources.workspace import new_workspace
@@ -29,7 +23,7 @@ def _rejection_reason() -> Column:
     time_text = F.col("body.event_time")
     # An absent price and an unreadable one both decode to null. Only then is the message read
     # again, with the price as text.
-    price_text = parse_object(message_text(), nullable_struct(price=StringType()))["price"]
+    price_text = F.from_json(message_text(), "price string")["price"]
     return (
         F.when(_body_bytes() == 0, "empty")
         .when(F.isnull("body"), "malformed")

@@ -21,7 +21,8 @@ class Replay:
         self._waiting = f"{root}/waiting"
         self._delivered = f"{root}/delivered"
         archive.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
-        Folder(self._spark, self._delivered).create()
+        # With a file to start from, a writer commits a batch even if the archive is empty.
+        archive.limit(0).write.parquet(self._delivered)
 
     def stream(self) -> DataFrame:
         """The rows released so far, and those released later, as a stream."""

@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run the rows, and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 

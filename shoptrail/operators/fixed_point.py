@@ -3,17 +3,18 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.workspace import stage
 
-STEPS_PER_CYCLE = 8
-# Up to this many nodes, their values are broadcast and the links are never shuffled.
-BROADCAST_NODE_LIMIT = 500_000
+STEPS_PER_CYCLE = 10
+# While the nodes and their values fit in this, they are broadcast and the links stay in place.
+BROADCAST_BYTES = 64 << 20
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+_VALUE_BYTES_PER_NODE = 8 * (len(_RESIDUALS) + 3)
 _STALLED = 0.98
 
 
@@ -32,47 +33,68 @@ def solve_fixed_point(
 
     A cycle pushes the remaining error along the links several times, and then applies the mix of
     these pushes that leaves the least error (restarted GMRES). That takes a fraction of the passes
-    of plain iteration, and only a small matrix of sums ever leaves the executors.
+    of plain iteration. The mix is chosen from a small matrix of sums, measured on the way.
     """
     # A link without weight from each node to itself carries the node's earlier columns along.
     carriers = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     routes = stage(links.unionByName(carriers, allowMissingColumns=True))
-    broadcast = nodes.count() <= BROADCAST_NODE_LIMIT
+    broadcast = _bytes_of(nodes) <= BROADCAST_BYTES
+    if broadcast:
+        routes = routes.repartition("target")
 
     state = nodes.select("node", F.lit(0.0).alias("value"), F.col("base").alias(_RESIDUALS[0]))
     for _ in range(max_cycles):
         for step in range(STEPS_PER_CYCLE):
             state = _push(routes, state, step, broadcast)
-        state = _apply_best_mix(stage(state))
+        state = _apply_best_mix(state)
         if state.where(F.abs(_RESIDUALS[0]) > tolerance).isEmpty():
             return state.select("node", "value")
     raise NotConverged(f"errors above {tolerance} remain after {max_cycles} cycles")
 
 
+def _bytes_of(nodes: DataFrame) -> int:
+    per_node = F.octet_length(F.col("node").cast("string")) + _VALUE_BYTES_PER_NODE
+    return nodes.agg(F.zeroifnull(F.sum(per_node))).first()[0]
+
+
 def _push(routes: DataFrame, state: DataFrame, step: int, broadcast: bool) -> DataFrame:
     """Add the next residual column: the last one, moved one link onward."""
     sources = state.withColumnRenamed("node", "source")
-    carried = (
-        F.max(F.when(F.isnull("weight"), F.col(name))).alias(name)
-        for name in ("value", *_RESIDUALS[: step + 1])
-    )
-    pushed = F.coalesce(F.sum(F.col("weight") * F.col(_RESIDUALS[step])), F.lit(0.0))
+    if broadcast:
+        arrivals = routes.join(F.broadcast(sources), "source")
+    else:
+        arrivals = lookup(routes, sources, ["source"])
+    carried = ("value", *_RESIDUALS[: step + 1])
     return (
-        lookup(routes, F.broadcast(sources) if broadcast else sources, ["source"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(*carried, pushed.alias(_RESIDUALS[step + 1]))
+        arrivals.groupBy("target")
+        .agg(
+            *(F.expr(f"sum({name}) FILTER (WHERE weight IS NULL) AS {name}") for name in carried),
+            F.expr(f"coalesce(sum(weight * {carried[-1]}), 0) AS {_RESIDUALS[step + 1]}"),
+        )
+        .withColumnRenamed("target", "node")
     )
 
 
 def _apply_best_mix(state: DataFrame) -> DataFrame:
-    """Adding residual i to the values takes residual i off the error and adds residual i + 1."""
-    size = len(_RESIDUALS)
-    pairs = combinations_with_replacement(_RESIDUALS, 2)
-    sums = state.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one, other in pairs)).first()
-    gram = np.zeros((size, size))
-    gram[np.triu_indices(size)] = sums
-    gram += np.triu(gram, 1).T
+    """Store the pushes, and continue from the values and the error that their best mix gives."""
+    products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_RESIDUALS, 2))
+    measured = Observation()
+    stored = stage(state.observe(measured, F.expr(f"array({', '.join(products)}) AS sums")))
+
+    gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    gram[np.triu_indices_from(gram)] = [total or 0.0 for total in measured.get["sums"]]
+    mix, error = _best_mix(gram + np.triu(gram, 1).T)
+    return stored.selectExpr(
+        "node", f"value + {_weighted(mix)} AS value", f"{_weighted(error)} AS {_RESIDUALS[0]}"
+    )
+
 
+def _best_mix(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the residuals to add to the values, and those of the error that is left.
+
+    Adding residual i to the values takes residual i off the error and adds residual i + 1.
+    """
+    size = len(gram)
     current = np.eye(size)[0]
     effect = np.eye(size, size - 1) - np.eye(size, size - 1, k=-1)
     normal = effect.T @ gram @ effect
@@ -83,14 +105,8 @@ def _apply_best_mix(state: DataFrame) -> DataFrame:
     if error @ gram @ error > _STALLED * gram[0, 0]:
         # Restarted GMRES can stall, whereas taking every push in full always gets there.
         mix = np.ones(size - 1)
-        error = current - effect @ mix
-
-    return state.select(
-        "node",
-        (F.col("value") + _weighted_residuals(mix)).alias("value"),
-        _weighted_residuals(error).alias(_RESIDUALS[0]),
-    )
+    return mix, current - effect @ mix
 
 
-def _weighted_residuals(weights: np.ndarray) -> Column:
-    return sum(F.col(name) * float(weight) for name, weight in zip(_RESIDUALS, weights))
+def _weighted(weights: np.ndarray) -> str:
+    return " + ".join(f"{name} * {weight!r}D" for name, weight in zip(_RESIDUALS, weights.tolist()))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.timeline import Timeline, sum_so_far
-from shoptrail.sources.workspace import stage
+from shoptrail.operators.timeline import SlicedTimeline, sum_so_far
 
 
 def top_rows(
@@ -23,7 +22,7 @@ def top_rows(
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in ``position``, by a distributed sort. The order must have no ties."""
-    ordered = stage(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    timeline = Timeline([], ["_id"], F.shiftright("_id", 20))
+    """Number all rows from 1 in ``position``, by a distributed sort on an order without ties."""
+    ordered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    timeline = SlicedTimeline([], ["_id"], F.shiftright("_id", 20))
     return timeline.with_running(ordered, position=sum_so_far(F.lit(1))).drop("_id")

@@ -1,22 +1,25 @@
-"""Window functions over ordered rows that never put a whole key into one task.
+"""Work on each key's rows in order, whatever the size of the key.
 
-A plain window sorts all rows of a key in one task, which stalls the job when one robot or one
-product holds a large share of the table. Here each key's rows are cut into consecutive slices.
-The window runs within each slice, in parallel, and a second window that sees at most two rows per
-slice carries the result over the cuts. The outcome equals that of the plain window.
+The cheapest plan shuffles and sorts the rows once, and then removes repeats, looks at neighbours
+and aggregates in the same pass. It puts all rows of a key into one task, though, which stalls the
+job when one robot or one product holds a large share of the table. `Timeline` is that plan, and
+`SlicedTimeline` gives the same results from many tasks per key. `along_timelines` runs a job's
+logic on both, each for the keys that it suits.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.time import MINUTE, period_index
+from shoptrail.functions.time import MINUTE, micros, period_index, shift
+from shoptrail.operators.hot_keys import split_hot_keys
+from shoptrail.sources.workspace import stage
 
-# Most sessions fit in one slice, while a month of one key spreads over thousands of tasks.
-TIME_SLICE = 10 * MINUTE
+# A month of one hot key spreads over some 40,000 slices.
+TIME_SLICE = MINUTE
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,13 @@ class Running:
     from_the_end: bool = False
     include_current: bool = True
 
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        frame = _growing_frame(keys, order, self.from_the_end, self.include_current)
+        return self.aggregate(self.value).over(frame)
+
 
 def sum_so_far(value: Column | str) -> Running:
-    """The sum over this row and those before it."""
+    """The sum over this row, its ties and the rows before them."""
     return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
 
 
@@ -52,28 +59,77 @@ def min_after(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending ``order``, nulls last.
-
-    ``slice_of`` must not be null and must never decrease along that order.
-    """
+    """The rows of each key in ascending ``order``, nulls last, for keys that fit in a task."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_of: Column
 
-    @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *tie_breaks: str) -> Self:
-        """A timeline ordered by a timestamp column that has no nulls."""
-        return cls(keys, (time, *tie_breaks), period_index(time, TIME_SLICE))
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Keep one of each group of identical rows. Sorted, it is the one that opens its rank."""
+        others = [name for name in rows.columns if name not in (*self.keys, *self.order)]
+        by_all = Window.partitionBy(*self.keys).orderBy(*ascending([*self.order, *others]))
+        is_first = F.rank().over(by_all) == F.row_number().over(by_all)
+        return rows.withColumn("_first", is_first).where("_first").drop("_first")
+
+    def count_distinct(self, column: Column | str) -> Column:
+        """Aggregate: the number of distinct non-null values in a key's rows, or in some of them."""
+        return F.size(F.collect_set(column)).cast("long")
 
     def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the structs ``previous`` and ``next``: the columns of the adjacent rows, or null."""
         value = F.struct(*columns)
-        within = Window.partitionBy(*self.keys, "_slice").orderBy(*_sorting(self.order))
-        linked = rows.withColumn("_slice", self.slice_of).withColumns(
-            {"previous": F.lag(value).over(within), "next": F.lead(value).over(within)}
+        in_order = Window.partitionBy(*self.keys).orderBy(*ascending(self.order))
+        return rows.withColumns(
+            {"previous": F.lag(value).over(in_order), "next": F.lead(value).over(in_order)}
+        )
+
+    def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add one running aggregate per keyword. Rows with a null key must have null values."""
+        return rows.withColumns(
+            {name: running.over(self.keys, self.order) for name, running in columns.items()}
         )
 
+    def with_recent_rows(self, rows: DataFrame, name: str, span: timedelta) -> DataFrame:
+        """Add the number of rows in the span of time that ends with each row, ties included.
+
+        Subtracting two running counts takes linear time, where a sliding frame would recount the
+        whole span for every row.
+        """
+        so_far = Window.partitionBy(*self.keys).orderBy("_instant")
+        before_span = so_far.rangeBetween(Window.unboundedPreceding, -micros(span))
+        return (
+            rows.withColumn("_instant", F.unix_micros(self.order[0]))
+            .withColumn(name, F.count("*").over(so_far) - F.count("*").over(before_span))
+            .drop("_instant")
+        )
+
+
+@dataclass(frozen=True)
+class SlicedTimeline(Timeline):
+    """A timeline for keys of any size, whose rows are cut into consecutive slices.
+
+    Each window runs within the slices, in parallel. A second one, which sees at most two rows per
+    slice, carries its result over the cuts. ``slice_of`` must not be null and must never decrease
+    along the order.
+    """
+
+    slice_of: Column
+
+    @property
+    def _within_slices(self) -> Timeline:
+        return Timeline([*self.keys, "_slice"], self.order)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+    def count_distinct(self, column: Column | str) -> Column:
+        return F.count_distinct(column)
+
+    def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
+        sliced = rows.withColumn("_slice", self.slice_of)
+        linked = self._within_slices.with_neighbours(sliced, *columns)
+
+        value = F.struct(*columns)
         at_cut = F.isnull("previous") | F.isnull("next")
         across = Window.partitionBy(*self.keys).orderBy("_slice", F.isnotnull("previous"))
         stitched = linked.where(at_cut).withColumns(
@@ -85,37 +141,60 @@ class Timeline:
         return linked.where(~at_cut).unionByName(stitched).drop("_slice")
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add one running aggregate per keyword.
-
-        The rows are read twice. Those with a null key must have null values.
-        """
-        slice_keys = [*self.keys, "_slice"]
-        sliced = rows.withColumn("_slice", self.slice_of)
+        slice_keys = self._within_slices.keys
+        sliced = stage(rows).withColumn("_slice", self.slice_of)
         totals = sliced.groupBy(*slice_keys).agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
 
         carried, results = {}, {}
         for name, running in columns.items():
-            across = _growing_frame(self.keys, ["_slice"], running.from_the_end, False)
-            within = _growing_frame(
-                slice_keys, self.order, running.from_the_end, running.include_current
-            )
-            carried[name] = running.aggregate(name).over(across)
-            results[name] = running.merge(
-                F.col(name), running.aggregate(running.value).over(within)
-            )
+            other_slices = _growing_frame(self.keys, ["_slice"], running.from_the_end, False)
+            carried[name] = running.aggregate(name).over(other_slices)
+            results[name] = running.merge(F.col(name), running.over(slice_keys, self.order))
         seeds = totals.withColumns(carried).dropna("all", subset=list(columns))
         return sliced.join(seeds, slice_keys, "left").withColumns(results).drop("_slice")
 
+    def with_recent_rows(self, rows: DataFrame, name: str, span: timedelta) -> DataFrame:
+        """Each slice, ten spans long, gets a copy of the last span of the slice before it."""
+        time, width = self.order[0], 10 * span
+        own_slice = period_index(time, width)
+        slices = F.sequence(own_slice, period_index(shift(time, span), width))
+        overlapping = rows.withColumn("_slice", F.explode(slices))
+        counted = self._within_slices.with_recent_rows(overlapping, name, span)
+        return counted.where(F.col("_slice") == own_slice).drop("_slice")
+
+
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Timeline], DataFrame],
+) -> DataFrame:
+    """Run ``compute`` on the ordinary keys' rows and on the hot keys' rows, and stack the results.
+
+    ``order`` starts with a timestamp, which may be null only if no window is used. The ordinary
+    rows come partitioned by key, so nothing that ``compute`` does per key shuffles them again.
+    """
+    ordinary, hot = split_hot_keys(rows, keys)
+    result = compute(ordinary.repartition(*keys), Timeline(keys, order))
+    if hot is None:
+        return result
+    sliced = SlicedTimeline(keys, order, period_index(order[0], TIME_SLICE))
+    return result.unionByName(compute(hot, sliced))
+
 
-def _sorting(order: Sequence[str], reverse: bool = False) -> list[Column]:
-    return [F.desc_nulls_first(name) if reverse else F.asc_nulls_last(name) for name in order]
+def ascending(order: Sequence[str]) -> list[Column]:
+    """The sort order of a timeline."""
+    return [F.asc_nulls_last(name) for name in order]
 
 
 def _growing_frame(
     keys: Sequence[str], order: Sequence[str], reverse: bool, include_current: bool
 ) -> WindowSpec:
     """Spark takes quadratic time over a shrinking frame, so looking ahead reverses the order."""
-    window = Window.partitionBy(*keys).orderBy(*_sorting(order, reverse))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    sorting = [F.desc_nulls_first(name) for name in order] if reverse else ascending(order)
+    window = Window.partitionBy(*keys).orderBy(*sorting)
+    if include_current:
+        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rowsBetween(Window.unboundedPreceding, -1)

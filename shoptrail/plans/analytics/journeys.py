@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import has, is_type
 from shoptrail.operators.fixed_point import solve_fixed_point
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import PURCHASE, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
 
+_STEP_ORDER = ("event_time", "buys", "event_id", "product_id")
+
 
 def view_moves(events: DataFrame) -> DataFrame:
     """How often each product's view is followed by what, among a session's views and purchases.
@@ -18,14 +20,15 @@ def view_moves(events: DataFrame) -> DataFrame:
     ``next_product`` is set if another view follows, and ``bought`` is true if a purchase does;
     neither means that the session ended. Identical rows count once. The result is staged.
     """
-    steps = (
-        events.where(has("session_id", "product_id", "event_time") & is_type(VIEW, PURCHASE))
-        .distinct()
-        .select("session_id", "event_time", "event_id", "product_id", is_type(PURCHASE).alias("buys"))
-    )
-    timeline = Timeline.by_time(["session_id"], "event_time", "buys", "event_id", "product_id")
+
+    def follow(steps: DataFrame, timeline: Timeline) -> DataFrame:
+        narrow = timeline.distinct(steps).select("session_id", *_STEP_ORDER)
+        return timeline.with_neighbours(narrow, "product_id", "buys")
+
+    used = events.where(has("session_id", "product_id", "event_time") & is_type(VIEW, PURCHASE))
+    steps = used.withColumn("buys", is_type(PURCHASE))
     return stage(
-        timeline.with_neighbours(steps, "product_id", "buys")
+        along_timelines(steps, ["session_id"], _STEP_ORDER, follow)
         .where(~F.col("buys"))
         .groupBy(
             "product_id",
@@ -36,6 +39,12 @@ def view_moves(events: DataFrame) -> DataFrame:
     )
 
 
+def _moves_between_views(events: DataFrame) -> DataFrame:
+    """For callers that ignore moves from a product to itself, and so need only a few columns."""
+    columns = ("session_id", "event_time", "event_id", "event_type", "product_id")
+    return view_moves(events.where(is_type(VIEW)).select(*columns))
+
+
 def adjacent_products(events: DataFrame) -> DataFrame:
     """How many ``moves`` lead straight from a product's view to a ``neighbour``'s, or back."""
     ends = F.array(
@@ -43,7 +52,7 @@ def adjacent_products(events: DataFrame) -> DataFrame:
         F.struct(F.col("next_product").alias("product_id"), F.col("product_id").alias("neighbour")),
     )
     return (
-        view_moves(events.where(is_type(VIEW)))
+        _moves_between_views(events)
         .where(F.col("next_product") != F.col("product_id"))
         .select(F.inline(ends), "moves")
         .groupBy("product_id", "neighbour")
@@ -57,7 +66,7 @@ def rank_products(events: DataFrame, damping: float = 0.85) -> DataFrame:
     Random jumps, including those from products without links, reach all products alike. The
     scores are therefore proportional to the walk in which every product receives exactly 1.
     """
-    moves = view_moves(events.where(is_type(VIEW)))
+    moves = _moves_between_views(events)
     is_link = F.col("next_product") != F.col("product_id")
     products = stage(
         moves.groupBy("product_id").agg(

@@ -10,7 +10,7 @@ from shoptrail.functions.time import monday_of, utc_date
 from shoptrail.operators.cooccurrence import nearest_items
 from shoptrail.operators.itemsets import frequent_itemsets
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.timeline import Timeline, sum_so_far
+from shoptrail.operators.timeline import Timeline, along_timelines, sum_so_far
 from shoptrail.schemas import CART, PURCHASE, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
@@ -22,29 +22,27 @@ def price_versions(events: DataFrame) -> DataFrame:
 
     Where several events of a product share an instant, their greatest price is the observed one.
     """
-    timeline = Timeline.by_time(["product_id"], "event_time")
-    observations = (
-        events.where(has("product_id", "event_time") & has_positive_price())
-        .groupBy("product_id", "event_time")
-        .agg(F.max("price").alias("price"))
-    )
-    price = F.col("price")
-    marked = stage(
-        timeline.with_neighbours(observations, "event_time", "price").select(
+
+    def number_versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        observations = rows.groupBy("product_id", "event_time").agg(F.max("price").alias("price"))
+        price = F.col("price")
+        marked = timeline.with_neighbours(observations, "event_time", "price").select(
             *observations.columns,
             (~price.eqNullSafe(F.col("previous.price"))).cast("int").alias("starts_version"),
             F.when(price != F.col("next.price"), F.col("next.event_time")).alias("replaced_at"),
         )
-    )
-    return (
-        timeline.with_running(marked, version_no=sum_so_far("starts_version"))
-        .groupBy("product_id", "version_no", "price")
-        .agg(
-            F.min("event_time").alias("valid_from"),
-            F.max("replaced_at").alias("valid_to"),
-            F.count("*").alias("observations"),
+        return (
+            timeline.with_running(marked, version_no=sum_so_far("starts_version"))
+            .groupBy("product_id", "version_no", "price")
+            .agg(
+                F.min("event_time").alias("valid_from"),
+                F.max("replaced_at").alias("valid_to"),
+                F.count("*").alias("observations"),
+            )
         )
-    )
+
+    priced = events.where(has("product_id", "event_time") & has_positive_price())
+    return along_timelines(priced, ["product_id"], ["event_time"], number_versions)
 
 
 def weekly_best_sellers(events: DataFrame, places: int = 10) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import count_type, has, is_type, revenue
 from shoptrail.functions.time import WEEK, shift, utc_date
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.timeline import Timeline, min_after, min_before, sum_so_far
+from shoptrail.operators.timeline import (
+    Timeline,
+    along_timelines,
+    min_after,
+    min_before,
+    sum_so_far,
+)
 from shoptrail.schemas import CART, PURCHASE, REMOVAL, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
@@ -94,12 +100,14 @@ def carts_left_behind(events: DataFrame, recovery: timedelta = WEEK) -> DataFram
         )
     )
 
-    # Nulls sort last, which puts a purchase before a cart of the same instant.
-    timeline = Timeline.by_time(_INTEREST, "time", "purchased_at")
+    def find_next_purchase(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_running(rows, next_purchase=min_after("purchased_at"))
+
     next_purchase = F.col("next_purchase")
     recovered_at = F.when(next_purchase <= shift("carted_at", recovery), next_purchase)
+    # Nulls sort last, which puts a purchase before a cart of the same instant.
     return (
-        timeline.with_running(moments, next_purchase=min_after("purchased_at"))
+        along_timelines(moments, _INTEREST, ["time", "purchased_at"], find_next_purchase)
         .where(has("carted_at"))
         .withColumn("recovered_at", recovered_at)
         .select("session_id", "product_id", "user_id", "carted_at", "price", "recovered_at")
@@ -113,38 +121,45 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
     purchase puts a marker at either end of its period into the timeline of views; running
     aggregates, read off at the two markers, describe the views between them.
     """
-    dated = events.where(has("event_time"))
-    purchases = dated.where(is_type(PURCHASE))
-    ends = F.array(
-        F.struct(shift("event_time", -lookback).alias("time"), F.lit(_OPENS).alias("kind")),
-        F.struct(F.col("event_time").alias("time"), F.lit(_CLOSES).alias("kind")),
+
+    def attribute(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        readings = timeline.with_running(
+            _views_and_markers(timeline.distinct(rows), lookback),
+            seen=sum_so_far(F.when(has("view"), 1)),
+            last_view=min_before("view"),
+            next_view=min_after("view.event_time"),
+        )
+        return _read_markers(readings)
+
+    could_touch = is_type(VIEW) & has(*_INTEREST)
+    used = events.where(has("event_time") & (is_type(PURCHASE) | could_touch))
+    kind = F.when(is_type(VIEW), _VIEWS).otherwise(_CLOSES)
+    return along_timelines(
+        used.withColumn("kind", kind), _INTEREST, ["event_time", "kind"], attribute
     )
-    details = F.struct(*events.drop(*_INTEREST, "event_type").columns)
-    markers = purchases.distinct().select(*_INTEREST, details.alias("purchase"), F.inline(ends))
 
-    bought = purchases.select(*_INTEREST).dropna().distinct()
+
+def _views_and_markers(events: DataFrame, lookback: timedelta) -> DataFrame:
+    """A row with ``view`` for each view, and two with ``purchase`` around each purchase's period."""
+    own_moment = F.struct("event_time", "kind")
+    opening = F.struct(shift("event_time", -lookback), F.lit(_OPENS))
+    moments = F.when(is_type(VIEW), F.array(own_moment)).otherwise(
+        F.array(own_moment, opening.cast("struct<event_time: timestamp, kind: int>"))
+    )
     # The least of these is the latest view, in the least named session of its instant.
     recency = F.struct(
         -F.unix_micros("event_time"), F.isnull("session_id"), "session_id", "event_time"
     )
-    views = (
-        lookup(dated.where(is_type(VIEW)), bought, _INTEREST, "semi")
-        .distinct()
-        .select(
-            *_INTEREST,
-            F.col("event_time").alias("time"),
-            F.lit(_VIEWS).alias("kind"),
-            recency.alias("view"),
-        )
+    details = F.struct(*events.drop(*_INTEREST, "event_type", "kind").columns)
+    return events.select(
+        *_INTEREST,
+        F.when(is_type(VIEW), recency).alias("view"),
+        F.when(is_type(PURCHASE), details).alias("purchase"),
+        F.inline(moments),
     )
 
-    readings = Timeline.by_time(_INTEREST, "time", "kind").with_running(
-        stage(markers.unionByName(views, allowMissingColumns=True)),
-        seen=sum_so_far(F.when(F.col("kind") == _VIEWS, 1)),
-        next_view=min_after("view.event_time"),
-        last_view=min_before("view"),
-    )
 
+def _read_markers(readings: DataFrame) -> DataFrame:
     def at(kind: int, column: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(column)))
 
@@ -157,7 +172,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
     }
     purchased_at = F.col("purchase.event_time").alias("purchased_at")
     return (
-        readings.where(F.col("kind") != _VIEWS)
+        readings.where(has("purchase"))
         .groupBy(*_INTEREST, "purchase")
         .agg(*(value.alias(name) for name, value in described.items()))
         .select("purchase.event_id", *_INTEREST, purchased_at, *described)
@@ -202,4 +217,5 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily gold table of traffic, buyers and revenue per category, and return it."""
-    return replace_table(daily_sales(dataset.bronze(spark, data_dir)), new_workspace(spark, "daily"))
+    sales = daily_sales(dataset.bronze(spark, data_dir))
+    return replace_table(sales, new_workspace(spark, "daily-sales"))

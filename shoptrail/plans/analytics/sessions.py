@@ -6,89 +6,80 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import count_type, has, is_type, latest_value, revenue
-from shoptrail.functions.time import MINUTE, micros, micros_between, period_index
+from shoptrail.functions.time import MINUTE, micros, micros_between
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.timeline import Timeline, along_timelines, sum_so_far
 from shoptrail.schemas import CART, EVENT_TYPES, PURCHASE, REMOVAL, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
 from shoptrail.sources.workspace import new_workspace, stage
 
-# A session with more events than this is not gathered in memory just to find its path.
-LONG_SESSION_EVENTS = 10_000
+# A path of more actions than this is spelt out only if it can reach the ranking.
+LONG_PATH_ACTIONS = 10_000
 
 _STEP_ORDER = ("event_time", "event_id", "event_type")
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session. Its user is the last one named, as a device id precedes a sign-in."""
-    return (
-        events.where(has("session_id", "event_time"))
-        .distinct()
-        .groupBy("session_id")
-        .agg(
-            latest_value("user_id").alias("user_id"),
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("events"),
-            count_type(VIEW).alias("views"),
-            count_type(CART).alias("carts"),
-            count_type(REMOVAL).alias("removals"),
-            count_type(PURCHASE).alias("purchases"),
-            F.count_distinct("product_id").alias("products"),
-            revenue().alias("revenue"),
+
+    def summarise(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.distinct(rows)
+            .groupBy("session_id")
+            .agg(
+                latest_value("user_id").alias("user_id"),
+                F.min("event_time").alias("started_at"),
+                F.max("event_time").alias("ended_at"),
+                F.count("*").alias("events"),
+                count_type(VIEW).alias("views"),
+                count_type(CART).alias("carts"),
+                count_type(REMOVAL).alias("removals"),
+                count_type(PURCHASE).alias("purchases"),
+                timeline.count_distinct("product_id").alias("products"),
+                revenue().alias("revenue"),
+            )
         )
-    )
+
+    used = events.where(has("session_id", "event_time"))
+    return along_timelines(used, ["session_id"], ["event_time"], summarise)
 
 
 def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
-    """Cut each user's events into numbered visits wherever a pause is longer than the gap.
+    """Cut each user's events into numbered visits wherever a pause is longer than the gap."""
 
-    No such pause fits inside a period as long as the gap. So events are first summed per period,
-    and only periods are put in order: 48 rows a day at most, however busy the user is.
-    """
-    parts = stage(
-        events.where(has("user_id", "event_time"))
-        .distinct()
-        .groupBy("user_id", period_index("event_time", gap).alias("period"), "session_id")
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("events"),
-            count_type(PURCHASE).alias("purchases"),
+    def cut(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        actions = timeline.distinct(rows).select(
+            "user_id", "event_time", "event_type", "session_id"
         )
-    )
-    span = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
-    in_order = Window.partitionBy("user_id").orderBy("period")
-    pause = micros_between(F.lag("ended_at").over(in_order), "started_at")
-    numbers = (
-        parts.groupBy("user_id", "period")
-        .agg(*span)
-        .withColumn("follows_pause", pause > micros(gap))
-        .select(
-            "user_id", "period", (F.count_if("follows_pause").over(in_order) + 1).alias("visit_no")
+        continues = micros_between("previous.event_time", "event_time") <= micros(gap)
+        marked = timeline.with_neighbours(actions, "event_time").select(
+            *actions.columns, F.when(continues, 0).otherwise(1).alias("starts_visit")
         )
-    )
-    return (
-        lookup(parts, numbers, ["user_id", "period"])
-        .groupBy("user_id", "visit_no")
-        .agg(
-            *span,
-            F.sum("events").alias("events"),
-            F.sum("purchases").alias("purchases"),
-            F.count_distinct("session_id").alias("sessions"),
+        return (
+            timeline.with_running(marked, visit_no=sum_so_far("starts_visit"))
+            .groupBy("user_id", "visit_no")
+            .agg(
+                F.min("event_time").alias("started_at"),
+                F.max("event_time").alias("ended_at"),
+                F.count("*").alias("events"),
+                count_type(PURCHASE).alias("purchases"),
+                timeline.count_distinct("session_id").alias("sessions"),
+            )
         )
-    )
+
+    used = events.where(has("user_id", "event_time"))
+    return along_timelines(used, ["user_id"], ["event_time"], cut)
 
 
 def _known_steps(events: DataFrame) -> DataFrame:
     return events.where(has("session_id", "event_time") & is_type(*EVENT_TYPES))
 
 
-def _with_adjacent_steps(steps: DataFrame) -> DataFrame:
-    narrow = steps.distinct().select("session_id", *_STEP_ORDER)
-    return Timeline.by_time(["session_id"], *_STEP_ORDER).with_neighbours(narrow, "event_type")
+def _with_adjacent_steps(steps: DataFrame, timeline: Timeline) -> DataFrame:
+    narrow = timeline.distinct(steps).select("session_id", *_STEP_ORDER)
+    return timeline.with_neighbours(narrow, "event_type")
 
 
 def transitions(events: DataFrame) -> DataFrame:
@@ -99,7 +90,7 @@ def transitions(events: DataFrame) -> DataFrame:
     moves = F.when(F.isnull("next"), F.array(arrival, departure)).otherwise(F.array(arrival))
     from_same_type = F.sum("transitions").over(Window.partitionBy("from_type"))
     return (
-        _with_adjacent_steps(_known_steps(events))
+        along_timelines(_known_steps(events), ["session_id"], _STEP_ORDER, _with_adjacent_steps)
         .select(F.explode(moves).alias("move"))
         .groupBy(F.col("move")[0].alias("from_type"), F.col("move")[1].alias("to_type"))
         .agg(F.count("*").alias("transitions"))
@@ -108,64 +99,61 @@ def transitions(events: DataFrame) -> DataFrame:
 
 
 def common_paths(
-    events: DataFrame, places: int = 50, long_session: int = LONG_SESSION_EVENTS
+    events: DataFrame, places: int = 50, long_path: int = LONG_PATH_ACTIONS
 ) -> DataFrame:
     """The commonest sequences of actions in a session, with runs of one action reduced to one.
 
-    Ordinary sessions are ranked first. A very long session's path is spelt out only if enough
-    sessions have a path of its length to reach that ranking, so the result is exact without a
-    robot's endless session ever being gathered for nothing.
+    Ordinary paths are ranked first, and of a long one only the length is measured. It is spelt out
+    if enough sessions have a path of that length to reach the ranking, so the result is exact
+    without a robot's endless session ever being gathered for nothing.
     """
     steps = _known_steps(events).select("session_id", *_STEP_ORDER)
-    sizes = steps.groupBy("session_id").count()
-    long_sessions = stage(sizes.where(F.col("count") > long_session).drop("count"))
-    paths = stage(_count_paths(lookup(steps, long_sessions, ["session_id"], "anti")))
-    long_count = long_sessions.count()
-    all_sessions = paths.select(F.coalesce(F.sum("sessions"), F.lit(0))).scalar() + long_count
-
-    if long_count:
-        long_steps = lookup(steps, long_sessions, ["session_id"], "semi")
-        contending = _count_paths(_turns_that_could_rank(long_steps, paths, places))
-        paths = paths.union(contending).groupBy("path").agg(F.sum("sessions").alias("sessions"))
-    return top_rows(paths, [], [F.desc("sessions"), "path"], places).select(
-        "place", "path", "sessions", (F.col("sessions") / all_sessions).alias("share")
+    long_session = F.when(F.isnull("path"), F.col("session_id")).alias("session_id")
+    tally = stage(
+        _session_paths(steps, long_path)
+        .groupBy("path", "length", long_session)
+        .agg(F.count("*").alias("sessions"))
     )
+    paths = tally.where(has("path")).select("path", "sessions")
 
+    long_sessions = tally.where(has("session_id"))
+    if not long_sessions.isEmpty():
+        contenders = stage(_could_rank(long_sessions, paths, places))
+        if not contenders.isEmpty():
+            spelt_out = _session_paths(lookup(steps, contenders, ["session_id"], "semi"), None)
+            paths = paths.union(spelt_out.groupBy("path").count())
 
-def _count_paths(steps: DataFrame) -> DataFrame:
-    step = F.struct("event_time", F.isnull("event_id"), "event_id", "event_type")
-    actions = F.col("actions")
-    turns = F.filter(actions, lambda action, index: ~action.eqNullSafe(F.get(actions, index - 1)))
-    return (
-        steps.groupBy("session_id")
-        .agg(F.sort_array(F.collect_list(step))["event_type"].alias("actions"))
-        .groupBy(F.array_join(turns, ">").alias("path"))
-        .agg(F.count("*").alias("sessions"))
+    share = F.col("sessions") / tally.select(F.sum("sessions")).scalar()
+    return top_rows(paths, [], [F.desc("sessions"), "path"], places).select(
+        "place", "path", "sessions", share.alias("share")
     )
 
 
-def _turns_that_could_rank(steps: DataFrame, other_paths: DataFrame, places: int) -> DataFrame:
-    """The changes of action in those sessions whose path might join the top of the other paths.
+def _session_paths(steps: DataFrame, longest: int | None) -> DataFrame:
+    """Each session's ``path`` and its ``length`` in actions; the path is null above ``longest``."""
+
+    def spell_out(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        changes_action = ~F.col("event_type").eqNullSafe(F.col("previous.event_type"))
+        turns = _with_adjacent_steps(rows, timeline).where(changes_action).select(*steps.columns)
+        is_wanted = F.lit(True) if longest is None else F.col("length") <= longest
+        gathered = F.collect_list(F.when(is_wanted, F.struct("length", "event_type")))
+        path = F.array_join(F.sort_array("turns")["event_type"], ">")
+        return (
+            timeline.with_running(turns, length=sum_so_far(F.lit(1)))
+            .groupBy("session_id")
+            .agg(F.max("length").alias("length"), gathered.alias("turns"))
+            .select("session_id", "length", F.when(is_wanted, path).alias("path"))
+        )
 
-    A path has at most the sessions here of its length, plus those of the best other path of it.
-    """
-    changes_action = ~F.col("event_type").eqNullSafe(F.col("previous.event_type"))
-    turns = stage(_with_adjacent_steps(steps).where(changes_action).drop("previous", "next"))
-    lengths = turns.groupBy("session_id").agg(F.count("*").alias("length"))
+    return along_timelines(steps, ["session_id"], _STEP_ORDER, spell_out)
 
-    leaders = other_paths.select("sessions").orderBy(F.desc("sessions")).limit(places).collect()
+
+def _could_rank(long_sessions: DataFrame, short_paths: DataFrame, places: int) -> DataFrame:
+    """The long sessions whose length is at least as common as the last of the top short paths."""
+    leaders = short_paths.select("sessions").orderBy(F.desc("sessions")).limit(places).collect()
     needed = leaders[-1].sessions if len(leaders) == places else 0
-    path_length = (F.regexp_count("path", F.lit(">")) + 1).cast("long").alias("length")
-    promising = (
-        lengths.groupBy("length")
-        .count()
-        .union(other_paths.groupBy(path_length).agg(F.max("sessions")))
-        .groupBy("length")
-        .agg(F.sum("count").alias("at_most"))
-        .where(F.col("at_most") >= needed)
-    )
-    contenders = lookup(lengths, promising, ["length"], "semi")
-    return lookup(turns, contenders, ["session_id"], "semi")
+    lengths = long_sessions.groupBy("length").count().where(F.col("count") >= needed)
+    return lookup(long_sessions, lengths, ["length"], "semi").select("session_id")
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

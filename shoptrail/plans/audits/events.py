@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, has_finite_price
-from shoptrail.functions.time import MINUTE, micros, period_index, shift
+from shoptrail.functions.time import MINUTE
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.timeline import TIME_SLICE
+from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
 
@@ -32,43 +32,27 @@ def price_outliers(events: DataFrame, factor: float = 4.0, fewest_prices: int =
     )
 
 
-def bursts(actions: DataFrame, span: timedelta) -> DataFrame:
-    """For each action, in ``burst``, the user's actions in the span that ends with it.
-
-    A user's actions are counted in slices of time, each with a copy of the last span of the slice
-    before. Subtracting two running counts takes linear time, where a sliding frame would recount
-    the whole burst for every row.
-    """
-    width = max(TIME_SLICE, span)
-    own_slice = period_index("event_time", width)
-    slices = F.sequence(own_slice, period_index(shift("event_time", span), width))
-    so_far = Window.partitionBy("user_id", "slice").orderBy("instant")
-    before_span = so_far.rangeBetween(Window.unboundedPreceding, -micros(span))
-    return (
-        actions.select("user_id", "event_time", F.explode(slices).alias("slice"))
-        .withColumn("instant", F.unix_micros("event_time"))
-        .withColumn("burst", F.count("*").over(so_far) - F.count("*").over(before_span))
-        .where(F.col("slice") == own_slice)
-        .select("user_id", "event_time", "burst")
-    )
+def robot_users(events: DataFrame, least_burst: int = 20, span: timedelta = MINUTE) -> DataFrame:
+    """The users with at least ``least_burst`` events in one span, and their share of traffic."""
 
+    def measure(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        actions = timeline.distinct(rows).select("user_id", "event_time", "session_id")
+        first_peak = F.min(F.struct((-F.col("burst")).alias("rank"), "event_time"))
+        return (
+            timeline.with_recent_rows(actions, "burst", span)
+            .groupBy("user_id")
+            .agg(
+                F.max("burst").alias("peak_events"),
+                first_peak["event_time"].alias("peak_time"),
+                F.count("*").alias("events"),
+                timeline.count_distinct("session_id").alias("sessions"),
+            )
+        )
 
-def robot_users(events: DataFrame, least_burst: int = 20, span: timedelta = MINUTE) -> DataFrame:
-    """The users with at least ``least_burst`` events within one span, and their share of traffic."""
-    used = events.where(has("user_id", "event_time")).distinct()
-    actions = stage(used.select("user_id", "event_time", "session_id"))
-    peak = F.min(F.struct((-F.col("burst")).alias("rank"), "event_time"))
-    peaks = (
-        bursts(actions, span)
-        .where(F.col("burst") >= least_burst)
-        .groupBy("user_id")
-        .agg(F.max("burst").alias("peak_events"), peak["event_time"].alias("peak_time"))
-    )
-    totals = actions.groupBy("user_id").agg(
-        F.count("*").alias("events"), F.count_distinct("session_id").alias("sessions")
-    )
-    all_events = actions.select(F.count("*")).scalar()
-    return peaks.join(totals, "user_id").withColumn("traffic_share", F.col("events") / all_events)
+    used = events.where(has("user_id", "event_time"))
+    users = stage(along_timelines(used, ["user_id"], ["event_time"], measure))
+    share = F.col("events") / users.select(F.sum("events")).scalar()
+    return users.where(F.col("peak_events") >= least_burst).withColumn("traffic_share", share)
 
 
 def price_outlier_events(spark: SparkSession, data_dir: str) -> DataFrame:

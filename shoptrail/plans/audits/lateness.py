@@ -14,7 +14,7 @@ from shoptrail.functions.events import has
 from shoptrail.functions.messages import decode_events
 from shoptrail.functions.time import DAY, MINUTE, period_index, period_start, shift
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.timeline import Timeline, max_before
+from shoptrail.operators.timeline import SlicedTimeline, max_before
 from shoptrail.operators.windows import SILVER_INPUT_FIELDS, STANDARD_WINDOWS, Windowing
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
@@ -61,7 +61,7 @@ def _arrivals(records: DataFrame, windowing: Windowing) -> DataFrame:
         .agg(F.count("*").alias("events"), F.max("event_time").alias("newest"))
     )
     batches = counts.groupBy("batch").agg(F.max("newest").alias("newest"))
-    in_order = Timeline([], ["batch"], period_index("batch", DAY))
+    in_order = SlicedTimeline([], ["batch"], period_index("batch", DAY))
     progress = in_order.with_running(batches, newest_before=max_before("newest"))
     return lookup(counts.drop("newest"), progress.drop("newest"), ["batch"])
 

@@ -17,7 +17,7 @@ from shoptrail.functions.time import (
     utc_date,
 )
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.timeline import SlicedTimeline
 from shoptrail.operators.windows import (
     STANDARD_WINDOWS,
     Windowing,
@@ -67,7 +67,7 @@ def outages(
 ) -> DataFrame:
     """The stretches between stored windows in which no category has one."""
     starts = flatten_windows(silver).select("window_start").dropna().distinct()
-    calendar = Timeline([], ["window_start"], period_index("window_start", WEEK))
+    calendar = SlicedTimeline([], ["window_start"], period_index("window_start", WEEK))
     length = micros_between("gap_start", "gap_end")
     return (
         calendar.with_neighbours(starts, "window_start")

@@ -8,7 +8,7 @@ from shoptrail.functions.events import has
 from shoptrail.functions.messages import decode_events, message_text, with_json_object
 from shoptrail.functions.time import HOUR, floor_div, micros_between, period_start
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.timeline import Timeline
+from shoptrail.operators.timeline import SlicedTimeline
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
@@ -22,7 +22,8 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 def audit_partitions(records: DataFrame) -> DataFrame:
     """Per topic partition: its load, the holes in its offsets, and where time runs backwards."""
     offset = F.col("msg_offset")
-    log_order = Timeline(["msg_partition"], ["msg_offset"], floor_div(offset, OFFSETS_PER_SLICE))
+    stretch = floor_div(offset, OFFSETS_PER_SLICE)
+    log_order = SlicedTimeline(["msg_partition"], ["msg_offset"], stretch)
     sizes = records.select(
         "msg_partition", "msg_offset", "msg_time", F.octet_length("msg_value").alias("bytes")
     )

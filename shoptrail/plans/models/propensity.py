@@ -7,8 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, has_positive_price, is_type
-from shoptrail.functions.time import DAY, SECOND, WEEK, elapsed, period_index, shift
+from shoptrail.functions.time import (
+    DAY,
+    HOUR,
+    SECOND,
+    WEEK,
+    elapsed,
+    floor_div,
+    micros,
+    micros_between,
+    shift,
+)
 from shoptrail.operators.ranking import top_rows
+from shoptrail.operators.timeline import Timeline, along_timelines, ascending
 from shoptrail.plans.models.holdout import Evaluated, classify, cutoff_time
 from shoptrail.schemas import CART, PURCHASE, REMOVAL
 from shoptrail.sources import dataset
@@ -18,6 +29,8 @@ log = logging.getLogger(__name__)
 
 OPENING_EVENTS = 3
 
+_STEP_ORDER = ("event_time", "event_id", "event_type", "product_id", "price")
+
 
 def predict_purchases(events: DataFrame, held_out: timedelta = WEEK) -> Evaluated:
     """Score the sessions that start in the held-out period, from their first three events alone.
@@ -28,20 +41,7 @@ def predict_purchases(events: DataFrame, held_out: timedelta = WEEK) -> Evaluate
     used = events.where(has("session_id", "event_time"))
     cutoff = cutoff_time(used, held_out)
 
-    step = F.struct(
-        "place",
-        "event_time",
-        "event_type",
-        "product_id",
-        F.when(has_positive_price(), F.col("price")).alias("price"),
-    )
-    order = ["event_time", "event_id", "event_type", "product_id", "price"]
-    openings = (
-        top_rows(used.distinct(), ["session_id"], order, OPENING_EVENTS)
-        .groupBy("session_id")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"), F.max("event_time").alias("decided_at"))
-        .where(F.size("steps") == OPENING_EVENTS)
-    )
+    openings = along_timelines(used, ["session_id"], _STEP_ORDER, _openings)
     purchases = (
         used.where(is_type(PURCHASE))
         .groupBy("session_id")
@@ -64,6 +64,21 @@ def predict_purchases(events: DataFrame, held_out: timedelta = WEEK) -> Evaluate
     )
 
 
+def _openings(events: DataFrame, timeline: Timeline) -> DataFrame:
+    """The first ``steps`` of each session that has enough, and the last one's time."""
+    price = F.when(has_positive_price(), F.col("price")).alias("price")
+    step = F.struct("place", "event_time", "event_type", "product_id", price)
+    return (
+        top_rows(timeline.distinct(events), timeline.keys, ascending(_STEP_ORDER), OPENING_EVENTS)
+        .groupBy("session_id")
+        .agg(
+            F.sort_array(F.collect_list(step)).alias("steps"),
+            F.max("event_time").alias("decided_at"),
+        )
+        .where(F.size("steps") == OPENING_EVENTS)
+    )
+
+
 def _opening_features() -> list[Column]:
     steps = [F.col("steps")[index] for index in range(OPENING_EVENTS)]
     seconds = F.log1p(elapsed(steps[0]["event_time"], "decided_at", SECOND))
@@ -80,25 +95,32 @@ def predict_returns(events: DataFrame, horizon: timedelta = WEEK) -> Evaluated:
     """Score the users known at the cutoff by their chance of an event in the horizon after it.
 
     The model learns from the same question asked one horizon earlier, whose answers are all known
-    by the cutoff. One pass describes the users at both moments.
+    by the cutoff. Events are first reduced to the hours in which a user was active, counted back
+    from the cutoff. That is unaffected by repeats, and leaves even a robot with few rows.
     """
     used = events.where(has("user_id", "event_time"))
     cutoff = cutoff_time(used, horizon)
+    hours_ago = floor_div(micros_between("event_time", cutoff), micros(HOUR))
+    hours = (
+        used.groupBy("user_id", hours_ago.alias("hours_ago"))
+        .agg(F.max("event_time").alias("time"), F.bool_or(is_type(PURCHASE)).alias("bought"))
+        .repartition("user_id")
+    )
 
-    time, as_of = F.col("event_time"), F.col("as_of")
+    time, as_of = F.col("time"), F.col("as_of")
     known = time <= as_of
+    day = F.when(known, floor_div("hours_ago", DAY // HOUR))
     users = stage(
-        used.distinct()
-        .withColumn("as_of", F.explode(F.array(shift(cutoff, -horizon), cutoff)))
+        hours.withColumn("as_of", F.explode(F.array(shift(cutoff, -horizon), cutoff)))
         .where(time <= shift(as_of, horizon))
         .groupBy("user_id", "as_of")
         .agg(
             F.min(time).alias("first_seen"),
             F.max(F.when(known, time)).alias("last_seen"),
-            F.count_if(known).alias("events"),
-            F.count_if(known & (time > shift(as_of, -horizon))).alias("recent_events"),
-            F.count_if(known & is_type(PURCHASE)).alias("purchases"),
-            F.count_distinct(F.when(known, period_index(time, DAY))).alias("active_days"),
+            F.count_distinct(day).alias("active_days"),
+            F.count_if(known).alias("active_hours"),
+            F.count_if(known & (time > shift(as_of, -horizon))).alias("recent_hours"),
+            F.count_if(known & F.col("bought")).alias("buying_hours"),
             F.bool_or(~known).alias("returned"),
         )
         .where(has("last_seen"))
@@ -106,9 +128,10 @@ def predict_returns(events: DataFrame, horizon: timedelta = WEEK) -> Evaluated:
     features = [
         F.log1p(elapsed("last_seen", as_of, DAY)),
         F.log1p(elapsed("first_seen", "last_seen", DAY)),
-        *map(F.log1p, ("active_days", "events", "recent_events", "purchases")),
+        *map(F.log1p, ("active_days", "active_hours", "recent_hours", "buying_hours")),
     ]
-    result = classify(users.where(as_of < cutoff), users.where(as_of == cutoff), features, "returned")
+    earlier, current = users.where(as_of < cutoff), users.where(as_of == cutoff)
+    result = classify(earlier, current, features, "returned")
     return Evaluated(
         result.predictions.select("user_id", "last_seen", "returned", "score"), result.quality
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import count_type, has
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
+from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import CART, PURCHASE, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
@@ -22,17 +23,20 @@ _SEEDS_TO_TRY = 20
 
 def user_activity(events: DataFrame) -> DataFrame:
     """Each user's numbers of sessions, views, carts and purchases. Identical rows count once."""
-    return (
-        events.where(has("user_id"))
-        .distinct()
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("session_id").alias("sessions"),
-            count_type(VIEW).alias("views"),
-            count_type(CART).alias("carts"),
-            count_type(PURCHASE).alias("purchases"),
+
+    def count(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.distinct(rows)
+            .groupBy("user_id")
+            .agg(
+                timeline.count_distinct("session_id").alias("sessions"),
+                count_type(VIEW).alias("views"),
+                count_type(CART).alias("carts"),
+                count_type(PURCHASE).alias("purchases"),
+            )
         )
-    )
+
+    return along_timelines(events.where(has("user_id")), ["user_id"], ["event_time"], count)
 
 
 def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:
@@ -56,7 +60,9 @@ def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """The tightest of the first starts that leave no segment empty."""
-    clustering = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=0.02, maxIter=50)
+    clustering = KMeans(
+        k=segments, weightCol="users", predictionCol="segment", tol=0.02, maxIter=50
+    )
     models = (clustering.setSeed(seed).fit(points) for seed in range(_SEEDS_TO_TRY))
     complete = (model for model in models if min(model.summary.clusterSizes) > 0)
     return min(islice(complete, STARTS), key=lambda model: model.summary.trainingCost)

@@ -8,8 +8,8 @@ from shoptrail.sources import dataset
 from tests.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize(("places", "long_session"), [(50, 0), (50, 5), (3, 2)])
-def test_paths_do_not_depend_on_what_counts_as_long(spark, data_dir, places, long_session):
-    paths = sessions.common_paths(dataset.bronze(spark, data_dir), places, long_session)
+@pytest.mark.parametrize(("places", "long_path"), [(50, 0), (50, 5), (3, 2)])
+def test_paths_do_not_depend_on_what_counts_as_long(spark, data_dir, places, long_path):
+    paths = sessions.common_paths(dataset.bronze(spark, data_dir), places, long_path)
     sql = f"FROM ({specification(sessions.top_session_paths)}) WHERE place <= {places}"
     assert_matches_sql(paths, sql, data_dir)

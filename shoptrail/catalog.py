@@ -1,28 +1,157 @@
-"""The ready-made jobs that run on a data folder, and the SQL that states what they return."""
+"""The ready-made jobs and feeds by name, and the SQL that states what a job returns."""
 
 import inspect
-import pkgutil
-from collections.abc import Callable, Iterator
-from importlib import import_module, resources
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail import functions, plans, streaming
+from shoptrail import functions
+from shoptrail.plans.analytics import audience, estimates, journeys, products, sales, sessions
+from shoptrail.plans.analytics import traffic as stored_traffic
+from shoptrail.plans.audits import events as event_audits
+from shoptrail.plans.audits import lateness
+from shoptrail.plans.audits import silver as silver_audits
+from shoptrail.plans.audits import topic as topic_audits
+from shoptrail.plans.maintenance import bronze as bronze_upkeep
+from shoptrail.plans.maintenance import silver as silver_upkeep
+from shoptrail.plans.medallion import flow, gold, quality, rollups
+from shoptrail.plans.models import (
+    anomalies,
+    embeddings,
+    forecast,
+    propensity,
+    recommendations,
+    segments,
+)
+from shoptrail.streaming import (
+    carts,
+    checkpoints,
+    ingest,
+    live,
+    publish,
+    quarantine,
+    recovery,
+    totals,
+    traffic,
+    visits,
+)
+from shoptrail.streaming.feed import Feed
 
+# A job reads a data folder, stores its tables in a new workspace, and returns its result.
 Job = Callable[[SparkSession, str], DataFrame]
 
+JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
+    "the core flow": (
+        publish.publish_events,
+        ingest.bronze_ingest_stream,
+        ingest.silver_window_stream,
+        ingest.stream_bronze_and_silver,
+        gold.gold_category_summary,
+        gold.gold_quality_gate,
+        quality.silver_quality_suite,
+        silver_audits.silver_inspect,
+        flow.medallion_end_to_end,
+        live.live_topic_continuous_run,
+    ),
+    "recovery": (
+        recovery.bronze_restart_exactly_once,
+        recovery.silver_restart_late_drop,
+        recovery.checkpoint_reset_replay,
+        checkpoints.silver_checkpoint_windows,
+        quarantine.dead_letter_quarantine,
+    ),
+    "audits": (
+        topic_audits.topic_partition_audit,
+        topic_audits.ingest_lag_profile,
+        topic_audits.payload_schema_drift,
+        topic_audits.topic_redelivery_delays,
+        lateness.silver_open_windows,
+        lateness.late_event_audit,
+        lateness.watermark_delay_tradeoff,
+        lateness.fast_clock_losses,
+        quality.bronze_quality_suite,
+        event_audits.event_id_conflicts,
+        event_audits.price_outlier_events,
+        event_audits.bot_user_detection,
+        event_audits.human_traffic_by_category,
+        silver_audits.silver_replay_inflation,
+        silver_audits.silver_outage_gaps,
+        silver_audits.bronze_silver_reconciliation,
+    ),
+    "upkeep": (
+        bronze_upkeep.bronze_dedup_events,
+        bronze_upkeep.bronze_merge_new_events,
+        bronze_upkeep.bronze_compact_by_date,
+        bronze_upkeep.category_repair_from_product,
+        silver_upkeep.silver_backfill_from_bronze,
+        silver_upkeep.silver_upsert_repair,
+        gold.gold_from_valid_silver,
+    ),
+    "reports": (
+        rollups.gold_hourly_history,
+        rollups.silver_time_rollup,
+        stored_traffic.category_traffic_anomalies,
+        sessions.session_summary,
+        sessions.user_visits_by_gap,
+        sessions.concurrent_visits,
+        sessions.landing_category_outcomes,
+        sessions.event_transition_matrix,
+        sessions.top_session_paths,
+        sales.conversion_funnel,
+        sales.abandoned_carts,
+        sales.purchase_attribution,
+        sales.daily_category_revenue,
+        products.product_price_history,
+        products.top_products_by_category,
+        products.co_viewed_products,
+        products.frequent_baskets,
+        journeys.product_pagerank,
+        journeys.product_conversion_chance,
+        audience.weekly_cohort_retention,
+        audience.rolling_active_users,
+        audience.user_rfm_scores,
+        audience.identity_components,
+        estimates.approx_distinct_users,
+        estimates.approx_price_quantiles,
+        estimates.approx_heavy_hitters,
+        estimates.approx_audience_overlap,
+    ),
+    "feeds, run over the backlog": (
+        traffic.stream_dedup_windows,
+        traffic.stream_approx_visitors,
+        traffic.stream_new_vs_returning,
+        traffic.stream_trending_products,
+        visits.stream_user_visits,
+        carts.stream_cart_to_purchase,
+        carts.stream_cart_contents,
+        totals.stream_user_profile_upsert,
+        totals.stream_quality_monitor,
+        totals.gold_incremental_stream,
+    ),
+    "models": (
+        propensity.purchase_propensity_model,
+        propensity.user_return_model,
+        recommendations.product_recommendations,
+        segments.user_segments,
+        forecast.category_traffic_forecast,
+        embeddings.product_embeddings,
+        anomalies.session_anomaly_scores,
+    ),
+}
+JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_THEME.values() for job in jobs}
 
-def _find_jobs() -> Iterator[tuple[str, Job]]:
-    """A job is a public function of a plan or streaming module that takes (spark, data_dir)."""
-    for package in (streaming, plans):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                takes_data_folder = list(inspect.signature(member).parameters) == ["spark", "data_dir"]
-                if takes_data_folder and not name.startswith("_"):
-                    yield name, member
-
-
-JOBS: dict[str, Job] = dict(_find_jobs())
+# The feeds that need nothing but the topic's records and a folder of their own.
+TOPIC_FEEDS: dict[str, Callable[[DataFrame, str], Feed]] = {
+    "deduplicated-windows": traffic.deduplicated_window_feed,
+    "visitors": traffic.visitor_feed,
+    "trending": traffic.trending_feed,
+    "visits": visits.visit_feed,
+    "cart-matches": carts.cart_match_feed,
+    "carts": carts.cart_contents_feed,
+    "profiles": totals.profile_feed,
+    "defects": totals.defect_feed,
+}
 
 
 def specification(job: Job) -> str | None:

@@ -1,6 +1,8 @@
 """The wire format: one event per message, as a UTF-8 JSON object."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,3 +82,13 @@ def decode_events(
     Only ``fields`` are materialised, and the record columns in ``keep`` are passed through.
     """
     return with_body(records, fields).select(*keep, _fields_once(F.struct(*event_columns(fields))))
+
+
+def may_mention(*words: str) -> Column:
+    """False only for records whose message cannot hold any of the ASCII words, even escaped.
+
+    Searching the bytes costs a fraction of parsing them, so a job that wants a rare event type
+    skips most messages with this before it decodes and filters the rest exactly.
+    """
+    text = F.col("msg_value").cast("string")
+    return reduce(operator.or_, (text.contains(word) for word in (*words, "\\u00")))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+from shoptrail.sources import dataset
 from shoptrail.sources.sinks import AppendSink
 
 
@@ -16,10 +17,10 @@ class Lakehouse:
 
     @classmethod
     def under(cls, root: str, checkpoints: str | None = None) -> Self:
-        """The usual layout: one folder per layer, with the checkpoints beside them by default."""
+        """The layout of a data folder, with the checkpoints beside the tables by default."""
         checkpoints = checkpoints or f"{root}/checkpoints"
         return cls(
-            bronze=AppendSink(f"{root}/bronze", f"{checkpoints}/bronze"),
-            silver=AppendSink(f"{root}/silver", f"{checkpoints}/silver"),
-            gold=f"{root}/gold",
+            bronze=AppendSink(dataset.bronze_path(root), f"{checkpoints}/bronze"),
+            silver=AppendSink(dataset.silver_path(root), f"{checkpoints}/silver"),
+            gold=dataset.gold_path(root),
         )

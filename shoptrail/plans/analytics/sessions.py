@@ -6,10 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import count_type, has, is_type, latest_value, revenue
-from shoptrail.functions.time import MINUTE, micros, micros_between
+from shoptrail.functions.time import (
+    HOUR,
+    MINUTE,
+    micros,
+    micros_between,
+    period_index,
+    period_start,
+    utc_date,
+)
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.timeline import Timeline, along_timelines, sum_so_far
+from shoptrail.operators.timeline import (
+    TIME_SLICE,
+    SlicedTimeline,
+    Timeline,
+    along_timelines,
+    sum_so_far,
+)
 from shoptrail.schemas import CART, EVENT_TYPES, PURCHASE, REMOVAL, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
@@ -46,6 +60,36 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     return along_timelines(used, ["session_id"], ["event_time"], summarise)
 
 
+def landing_outcomes(events: DataFrame) -> DataFrame:
+    """By the date and the first category of a session: how many leave at once, and how many buy."""
+
+    def describe(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        landing = F.min(F.when(has("category"), F.struct("event_time", "category")))
+        return (
+            timeline.distinct(rows)
+            .groupBy("session_id")
+            .agg(
+                utc_date(F.min("event_time")).alias("landing_date"),
+                landing["category"].alias("category"),
+                F.count("*").alias("events"),
+                count_type(PURCHASE).alias("purchases"),
+                revenue().alias("revenue"),
+            )
+        )
+
+    used = events.where(has("session_id", "event_time"))
+    return (
+        along_timelines(used, ["session_id"], ["event_time"], describe)
+        .groupBy("landing_date", "category")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("events") == 1).alias("bounces"),
+            F.count_if(F.col("purchases") > 0).alias("buying_sessions"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
 def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Cut each user's events into numbered visits wherever a pause is longer than the gap."""
 
@@ -73,6 +117,35 @@ def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     return along_timelines(used, ["user_id"], ["event_time"], cut)
 
 
+def peak_concurrency(visits: DataFrame) -> DataFrame:
+    """For each hour in which a visit starts or ends, the most visits that were open at once.
+
+    A visit is open from its first event to its last, both included. The level is a running sum of
+    starts and ends, so visits are never compared with one another.
+    """
+    edges = F.array(
+        F.struct(F.col("started_at").alias("time"), F.lit(True).alias("starts")),
+        F.struct(F.col("ended_at").alias("time"), F.lit(False).alias("starts")),
+    )
+    instants = (
+        visits.select(F.inline(edges))
+        .groupBy("time")
+        .agg(F.count_if("starts").alias("starting"), F.count_if(~F.col("starts")).alias("ending"))
+    )
+    calendar = SlicedTimeline([], ["time"], period_index("time", TIME_SLICE))
+    staying = sum_so_far(F.col("starting") - F.col("ending"))
+    level = F.col("staying") + F.col("ending")
+    return (
+        calendar.with_running(instants, staying=staying)
+        .groupBy(period_start("time", HOUR).alias("hour_start"))
+        .agg(
+            F.sum("starting").alias("started_visits"),
+            F.max(level).alias("peak_visits"),
+            F.min(F.struct((-level).alias("rank"), "time"))["time"].alias("peak_time"),
+        )
+    )
+
+
 def _known_steps(events: DataFrame) -> DataFrame:
     return events.where(has("session_id", "event_time") & is_type(*EVENT_TYPES))
 
@@ -167,6 +240,16 @@ def user_visits_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_visits(dataset.bronze(spark, data_dir))
 
 
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visitors that the shop had at once in each hour, for planning its capacity."""
+    return peak_concurrency(cut_visits(dataset.bronze(spark, data_dir)))
+
+
+def landing_category_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounces, purchases and revenue by the category in which bronze's sessions begin."""
+    return landing_outcomes(dataset.bronze(spark, data_dir))
+
+
 def event_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which action follows which in bronze's sessions, and how they start and end."""
     return transitions(dataset.bronze(spark, data_dir))

@@ -1,8 +1,11 @@
-"""Events that distort the totals: implausible prices and robots. Identical rows count once."""
+"""Events that distort the totals: reused ids, implausible prices and robots.
+
+Identical rows count once, unless a report says otherwise.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, has_finite_price
@@ -10,10 +13,31 @@ from shoptrail.functions.time import MINUTE
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.timeline import Timeline, along_timelines
+from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
 
 
+def conflicting_ids(events: DataFrame) -> DataFrame:
+    """The event ids whose rows are not all alike, with all their rows counted in ``copies``.
+
+    Removing repeats by id loses information exactly for these. Null differs from any value.
+    """
+
+    def varies(column: str) -> Column:
+        partly_null = F.count(column).between(1, F.count("*") - 1)
+        return partly_null | (F.min(column) != F.max(column))
+
+    details = (name for name in EVENT_FIELDS if name != "event_id")
+    differing = F.array_compact(F.array(*(F.when(varies(name), name) for name in details)))
+    return (
+        events.where(has("event_id"))
+        .groupBy("event_id")
+        .agg(F.count("*").alias("copies"), differing.alias("differing_fields"))
+        .where(F.size("differing_fields") > 0)
+    )
+
+
 def price_outliers(events: DataFrame, factor: float = 4.0, fewest_prices: int = 5) -> DataFrame:
     """The events priced over ``factor`` times above or below their product's median price.
 
@@ -55,6 +79,31 @@ def robot_users(events: DataFrame, least_burst: int = 20, span: timedelta = MINU
     return users.where(F.col("peak_events") >= least_burst).withColumn("traffic_share", share)
 
 
+def split_traffic(events: DataFrame) -> DataFrame:
+    """Per category, divide the dated events that gold counts into repeats, robots and people."""
+    robots = robot_users(events).select("user_id", F.lit(True).alias("is_robot"))
+    distinct = events.where(has("event_time")).groupBy(*EVENT_FIELDS).count()
+    users = distinct.groupBy("category", "user_id").agg(
+        F.sum("count").alias("stored"), F.count("*").alias("distinct")
+    )
+    by_robots = F.sum(F.when(F.col("is_robot"), F.col("distinct")).otherwise(0))
+    return (
+        lookup(users, robots, ["user_id"], "left")
+        .groupBy("category")
+        .agg(
+            F.sum("stored").alias("stored_events"),
+            (F.sum("stored") - F.sum("distinct")).alias("repeated_events"),
+            by_robots.alias("robot_events"),
+            (F.sum("distinct") - by_robots).alias("human_events"),
+        )
+    )
+
+
+def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event ids that bronze holds with differing values, and the fields that differ."""
+    return conflicting_ids(dataset.bronze(spark, data_dir))
+
+
 def price_outlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze events priced over four times, or under a quarter of, the product's median."""
     return price_outliers(dataset.bronze(spark, data_dir))
@@ -63,3 +112,8 @@ def price_outlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_user_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids in bronze that reach twenty events within a minute."""
     return robot_users(dataset.bronze(spark, data_dir))
+
+
+def human_traffic_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's traffic is left without repeats and robots."""
+    return split_traffic(dataset.bronze(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has
 from shoptrail.functions.messages import decode_events
-from shoptrail.functions.time import DAY, MINUTE, period_index, period_start, shift
+from shoptrail.functions.time import DAY, HOUR, MINUTE, period_index, period_start, shift
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.timeline import SlicedTimeline, max_before
 from shoptrail.operators.windows import SILVER_INPUT_FIELDS, STANDARD_WINDOWS, Windowing
@@ -53,17 +53,25 @@ def _arrivals(records: DataFrame, windowing: Windowing) -> DataFrame:
     """The number of dated ``events`` per ``batch`` and ``window_end``.
 
     ``newest_before`` is the greatest event time of all earlier batches, null if there is none.
+    ``credible_before`` is the same with no event taken as newer than its own sending.
     """
+    credible = F.least("event_time", "msg_time")
     counts = stage(
         decode_events(records, ("event_time",), keep=("msg_time",))
         .where(has("event_time"))
         .groupBy(_batch(), windowing.end("event_time").alias("window_end"))
-        .agg(F.count("*").alias("events"), F.max("event_time").alias("newest"))
+        .agg(
+            F.count("*").alias("events"),
+            F.max("event_time").alias("newest"),
+            F.max(credible).alias("credible"),
+        )
     )
-    batches = counts.groupBy("batch").agg(F.max("newest").alias("newest"))
-    in_order = SlicedTimeline([], ["batch"], period_index("batch", DAY))
-    progress = in_order.with_running(batches, newest_before=max_before("newest"))
-    return lookup(counts.drop("newest"), progress.drop("newest"), ["batch"])
+    clocks = ("newest", "credible")
+    batches = counts.groupBy("batch").agg(*(F.max(name).alias(name) for name in clocks))
+    progress = SlicedTimeline([], ["batch"], period_index("batch", DAY)).with_running(
+        batches, newest_before=max_before("newest"), credible_before=max_before("credible")
+    )
+    return lookup(counts.drop(*clocks), progress.drop(*clocks), ["batch"])
 
 
 def late_events(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
@@ -114,6 +122,31 @@ def losses_by_delay(
     )
 
 
+def losses_to_fast_clocks(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
+    """Per hour of sending, the events dropped, and those dropped only because a clock ran fast.
+
+    One event from the future moves the watermark for everybody. The second count is what a
+    watermark would save that never trusts an event to be newer than its sending.
+    """
+
+    def closed_by(clock: str) -> Column:
+        return F.col("window_end") <= windowing.watermark(clock)
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("events")).otherwise(0))
+
+    dropped = closed_by("newest_before")
+    return (
+        _arrivals(records, windowing)
+        .groupBy(period_start("batch", HOUR).alias("sent_hour"))
+        .agg(
+            F.sum("events").alias("dated_events"),
+            events_where(dropped).alias("dropped_events"),
+            events_where(dropped & ~closed_by("credible_before")).alias("lost_to_fast_clocks"),
+        )
+    )
+
+
 def silver_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why silver and gold look behind: the windows that the topic has not closed yet."""
     return open_windows(dataset.topic(data_dir).read(spark))
@@ -130,3 +163,8 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness against freshness: what the topic would lose at each candidate delay."""
     return losses_by_delay(dataset.topic(data_dir).read(spark))
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The punctual events that silver drops because another device's clock runs fast."""
+    return losses_to_fast_clocks(dataset.topic(data_dir).read(spark))

@@ -1,12 +1,15 @@
 """Audits of the raw topic: its offsets, its delays and the shape of its messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from shoptrail.functions.events import has
 from shoptrail.functions.messages import decode_events, message_text, with_json_object
-from shoptrail.functions.time import HOUR, floor_div, micros_between, period_start
+from shoptrail.functions.time import HOUR, MINUTE, floor_div, micros, micros_between, period_start
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.timeline import SlicedTimeline
 from shoptrail.schemas import EVENT_FIELDS
@@ -15,6 +18,7 @@ from shoptrail.sources.workspace import stage
 
 OFFSETS_PER_SLICE = 1 << 16
 LAG_PERCENTILES = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
+CANDIDATE_MEMORY_MINUTES = (1, 10, 60, 360, 1440)
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -64,6 +68,37 @@ def hourly_lags(records: DataFrame) -> DataFrame:
     )
 
 
+def repeats_by_memory(
+    records: DataFrame, memory_minutes: Sequence[int] = CANDIDATE_MEMORY_MINUTES
+) -> DataFrame:
+    """How many repeats a consumer catches that remembers an event id for each candidate time.
+
+    Every record after an id's first is a repeat, and the time runs from the sending of the first.
+    """
+    deliveries = stage(decode_events(records, ("event_id",), keep=("msg_time",)).dropna())
+    repeated = (
+        deliveries.groupBy("event_id")
+        .agg(F.min("msg_time").alias("first_sent"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    delay = micros_between("first_sent", "msg_time")
+    firsts = F.count_distinct("event_id")
+    outcomes = (
+        F.struct(
+            F.lit(minutes).alias("memory_minutes"),
+            (F.count("*") - firsts).alias("repeats"),
+            (F.count_if(delay <= micros(minutes * MINUTE)) - firsts).alias("caught_repeats"),
+        )
+        for minutes in memory_minutes
+    )
+    return (
+        lookup(deliveries, repeated, ["event_id"])
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .withColumn("caught_share", F.try_divide("caught_repeats", "repeats"))
+    )
+
+
 def payload_fields(records: DataFrame) -> DataFrame:
     """The top-level keys of the messages that are JSON objects, by the type of their value.
 
@@ -95,12 +130,12 @@ def payload_fields(records: DataFrame) -> DataFrame:
 
 
 def _last_entry_per_key(entries: Column) -> Column:
-    keys = entries["key"]
+    keys, size = entries["key"], F.size(entries)
     last_ones = F.filter(
         entries,
-        lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) + index == F.size(keys),
+        lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) + index == size,
     )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
+    return F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(last_ones)
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +148,11 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_lags(dataset.topic(data_dir).read(spark))
 
 
+def topic_redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a consumer must remember event ids to catch the topic's repeats."""
+    return repeats_by_memory(dataset.topic(data_dir).read(spark))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that really arrive, including those that decoding ignores."""
     return payload_fields(dataset.topic(data_dir).read(spark))

@@ -1,4 +1,7 @@
-"""A data folder: the four input tables side by side, each a Parquet file or folder."""
+"""A data folder: the shop's tables side by side, each a Parquet file or folder.
+
+A lakehouse has the same layout, so every job that reads a data folder also runs on a live one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,13 +11,20 @@ from shoptrail.sources.topic import FolderTopic
 
 
 def bronze_path(data_dir: str) -> str:
+    """Where the decoded events are."""
     return f"{data_dir}/bronze_events.parquet"
 
 
 def silver_path(data_dir: str) -> str:
+    """Where the category windows are."""
     return f"{data_dir}/silver_windows.parquet"
 
 
+def gold_path(data_dir: str) -> str:
+    """Where the category totals are."""
+    return f"{data_dir}/gold_totals.parquet"
+
+
 def topic(data_dir: str) -> FolderTopic:
     """The archived topic."""
     return FolderTopic(f"{data_dir}/topic_records.parquet")

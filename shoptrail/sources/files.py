@@ -1,6 +1,7 @@
 """Folder operations on whichever file system Spark is configured to reach (HDFS, S3, local)."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +25,16 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def holds(self, pattern: str) -> bool:
+        """True if any entry matches a glob pattern."""
+        return len(self._glob(pattern)) > 0
+
     def find(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, as sorted paths relative to this folder."""
-        root = self.uri
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root)
-        matches = self._system.globStatus(self._to_path(f"{literal_root}/{pattern}")) or ()
-        return sorted(match.getPath().toString()[len(root) + 1 :] for match in matches)
+        """The names of the entries that match a glob pattern, sorted."""
+        return sorted(match.getPath().getName() for match in self._glob(pattern))
 
     def overlaps(self, other: "Folder") -> bool:
         """True if the two are the same folder or one lies inside the other."""
@@ -47,6 +52,10 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._path)
 
+    def _glob(self, pattern: str) -> Sequence:
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
+        return self._system.globStatus(self._to_path(f"{literal_root}/{pattern}")) or ()
+
 
 def require_separate(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target whose replacement would damage the source."""

@@ -1,5 +1,6 @@
 """Streaming sinks. Each pairs a table with the checkpoint of the writer that fills it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import COMMIT_LOG, read_table
+from shoptrail.sources.tables import COMMIT_LOG, MARK_SUCCESS, SUCCESS_MARKER, read_table
 
 Trigger = Mapping[str, Any]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
@@ -25,7 +26,9 @@ class CheckpointMismatch(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Sink:
+class Sink(ABC):
+    """A table, and the checkpoint of the one writer that fills it."""
+
     path: str
     checkpoint: str
 
@@ -34,6 +37,14 @@ class _Sink:
         """A sink with its table and its checkpoint in one folder."""
         return cls(f"{root}/table", f"{root}/checkpoint", **settings)
 
+    @abstractmethod
+    def start(self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+        """Start writing a stream, or resume where the checkpoint is."""
+
+    @abstractmethod
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table as the last committed batch left it."""
+
     def _writer(self, rows: DataFrame, trigger: Trigger, stored_batch: int) -> DataStreamWriter:
         """Prepare a writer, unless the table's last batch disagrees with the checkpoint.
 
@@ -60,7 +71,7 @@ def _last_logged_batch(spark: SparkSession, log: str) -> int:
 
 
 @dataclass(frozen=True)
-class AppendSink(_Sink):
+class AppendSink(Sink):
     """A Parquet table that a stream appends to exactly once, through Spark's commit log."""
 
     def start(self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
@@ -68,7 +79,6 @@ class AppendSink(_Sink):
         return self._writer(rows, trigger, stored_batch).start(self.path, "parquet", "append")
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The committed rows."""
         return read_table(spark, self.path, schema)
 
 
@@ -91,7 +101,7 @@ class BatchFolders:
             # Stateful operators upstream only save their state if the batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.mode("overwrite").parquet(self._folder(batch))
+            rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(batch))
 
     def read(self, spark: SparkSession, schema: StructType, batches: range) -> DataFrame:
         """The rows of the batches, each with its number in ``batch``."""
@@ -105,14 +115,14 @@ class BatchFolders:
         return f"{self.path}/batch={batch}"
 
     def _is_committed(self, spark: SparkSession, batch: int) -> bool:
-        return Folder(spark, f"{self._folder(batch)}/_SUCCESS").exists()
+        return Folder(spark, f"{self._folder(batch)}/{SUCCESS_MARKER}").exists()
 
 
 BatchStep = Callable[[DataFrame, int], DataFrame]
 
 
 @dataclass(frozen=True, kw_only=True)
-class BatchSink(_Sink):
+class BatchSink(Sink):
     """An append-only table for results whose last step, ``finish``, a stream cannot express."""
 
     finish: BatchStep
@@ -125,13 +135,12 @@ class BatchSink(_Sink):
         BatchFolders(self.path).write(self.finish(rows, batch), batch)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The committed rows."""
         folders = BatchFolders(self.path)
         return folders.read(spark, schema, range(folders.last(spark) + 1)).drop("batch")
 
 
 @dataclass(frozen=True, kw_only=True)
-class UpsertSink(_Sink):
+class UpsertSink(Sink):
     """A table with one row per key, in which each batch replaces the rows that it changes.
 
     A batch stores only its changed rows, so its cost does not grow with the table. One batch in
@@ -160,7 +169,6 @@ class UpsertSink(_Sink):
         BatchFolders(self.path).write(changes, batch)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table as the last committed batch left it."""
         return self._newest(self._versions(spark, schema, BatchFolders(self.path).last(spark)))
 
     def _versions(self, spark: SparkSession, schema: StructType, last: int) -> DataFrame:

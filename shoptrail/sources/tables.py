@@ -13,6 +13,11 @@ from shoptrail.schemas import SILVER
 from shoptrail.sources.files import Folder
 
 COMMIT_LOG = "_spark_metadata"
+SUCCESS_MARKER = "_SUCCESS"
+# Some clusters switch the marker off, but it is how a finished write is recognised here.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_SIGNS_OF_A_TABLE = f"{{{SUCCESS_MARKER},_temporary,part-*}}"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -65,11 +70,18 @@ def require_batch_table(spark: SparkSession, path: str) -> None:
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Make the rows the whole content of a table, and return the table as stored."""
-    require_batch_table(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Make the rows the whole content of a table, and return the table as stored.
+
+    Only a batch table that Spark wrote is replaced, so that a mistyped path destroys nothing.
+    """
+    spark = rows.sparkSession
+    require_batch_table(spark, path)
+    target = Folder(spark, path)
+    if target.is_file() or (target.holds("*") and not target.holds(_SIGNS_OF_A_TABLE)):
+        raise ValueError(f"{path} holds something other than a table written by Spark")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
     writer.partitionBy(list(partition_by)).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+    return read_table(spark, path, rows.schema)
 
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:

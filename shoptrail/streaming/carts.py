@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from shoptrail.functions.events import has, is_type
-from shoptrail.functions.messages import decode_events
+from shoptrail.functions.messages import decode_events, may_mention
 from shoptrail.functions.time import MINUTE, interval, micros, micros_between, period_index
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.timeline import TIME_SLICE
 from shoptrail.operators.windows import STANDARD_WINDOWS, watermark_clock
 from shoptrail.schemas import CART, EVENT, PURCHASE, REMOVAL, nullable_struct
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import BatchFolders, UpsertSink
+from shoptrail.sources.sinks import AppendSink, BatchFolders, UpsertSink
 from shoptrail.sources.workspace import new_workspace
-from shoptrail.streaming.writers import drain
+from shoptrail.streaming.feed import Feed
 
 CART_KEYS = ("user_id", "product_id")
 CART_ENTRY = nullable_struct(
@@ -34,11 +34,8 @@ def match_carts_to_purchases(
     join also matches on a period of time, so a session that never ends is spread over many tasks
     and a purchase is compared with recent carts only.
     """
-    fields = ("event_time", "event_type", "session_id", "product_id")
-    events = decode_events(records, fields, keep=("msg_partition", "msg_offset")).where(has(*fields))
     period = period_index("event_time", within)
-
-    carts = events.where(is_type(CART)).select(
+    carts = _session_events(records, CART).select(
         F.col("msg_partition").alias("cart_partition"),
         F.col("msg_offset").alias("cart_offset"),
         "session_id",
@@ -47,7 +44,7 @@ def match_carts_to_purchases(
         watermark_clock("event_time").alias("cart_clock"),
         period.alias("cart_period"),
     )
-    purchases = events.where(is_type(PURCHASE)).select(
+    purchases = _session_events(records, PURCHASE).select(
         F.col("session_id").alias("purchase_session"),
         F.col("product_id").alias("purchase_product"),
         F.col("event_time").alias("purchased_at"),
@@ -72,11 +69,23 @@ def match_carts_to_purchases(
     )
 
 
+def _session_events(records: DataFrame, event_type: str) -> DataFrame:
+    fields = ("event_time", "event_type", "session_id", "product_id")
+    candidates = records.where(may_mention(event_type))
+    events = decode_events(candidates, fields, keep=("msg_partition", "msg_offset"))
+    return events.where(has(*fields) & is_type(event_type))
+
+
+def cart_match_feed(records: DataFrame, root: str) -> Feed:
+    """Carts with the purchases that follow within half an hour, or with none."""
+    return Feed(match_carts_to_purchases(records), AppendSink.under(root))
+
+
 def cart_events(records: DataFrame) -> DataFrame:
     """The decoded events that put a product into a user's cart or take it out."""
-    return decode_events(records).where(
-        is_type(CART, REMOVAL, PURCHASE) & has(*CART_KEYS, "event_time")
-    )
+    changes = (CART, REMOVAL, PURCHASE)
+    events = decode_events(records.where(may_mention(*changes)))
+    return events.where(is_type(*changes) & has(*CART_KEYS, "event_time"))
 
 
 def cart_quantities(events: DataFrame) -> DataFrame:
@@ -109,12 +118,11 @@ def cart_quantities(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_table(root: str) -> UpsertSink:
-    """The stored carts, to be fed with `cart_events`. Emptied entries are deleted."""
-    ledger = BatchFolders(f"{root}/ledger")
-    return UpsertSink.under(
-        root, keys=CART_KEYS, finish=partial(_recount_touched_entries, ledger), keep="quantity > 0"
-    )
+def cart_contents_feed(records: DataFrame, root: str) -> Feed:
+    """What is in every user's cart. Emptied entries are deleted."""
+    recount = partial(_recount_touched_entries, BatchFolders(f"{root}/ledger"))
+    table = UpsertSink.under(root, keys=CART_KEYS, finish=recount, keep="quantity > 0")
+    return Feed(cart_events(records), table, CART_ENTRY)
 
 
 def _recount_touched_entries(ledger: BatchFolders, events: DataFrame, batch: int) -> DataFrame:
@@ -135,11 +143,11 @@ def _recount_touched_entries(ledger: BatchFolders, events: DataFrame, batch: int
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's carts with the purchases that follow within half an hour, or with none."""
-    return drain(match_carts_to_purchases(dataset.topic(data_dir).stream(spark)), "cart-matches")
+    records = dataset.topic(data_dir).stream(spark)
+    return cart_match_feed(records, new_workspace(spark, "cart-matches")).run()
 
 
 def stream_cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left in every user's cart after the topic's backlog."""
-    carts = cart_table(new_workspace(spark, "carts"))
-    carts.start(cart_events(dataset.topic(data_dir).stream(spark))).awaitTermination()
-    return carts.read(spark, CART_ENTRY)
+    records = dataset.topic(data_dir).stream(spark)
+    return cart_contents_feed(records, new_workspace(spark, "carts")).run()

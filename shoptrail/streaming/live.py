@@ -1,12 +1,15 @@
 """The long-running service: bronze and silver follow the topic while gold is refreshed."""
 
 import logging
+import time
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.time import HOUR
 from shoptrail.lakehouse import Lakehouse
+from shoptrail.operators.expectations import QualityError
 from shoptrail.operators.windows import STANDARD_WINDOWS, Windowing
 from shoptrail.plans.medallion.gold import GoldRun, refresh_gold
 from shoptrail.sources import dataset
@@ -24,19 +27,21 @@ def run_live(
     windowing: Windowing = STANDARD_WINDOWS,
     gold_every: timedelta = HOUR,
 ) -> GoldRun:
-    """Ingest until the writers end, refreshing gold periodically and once more at the end.
+    """Ingest until the writers end, refreshing gold on the full period and once more at the end.
 
-    A failed gold gate is logged but does not stop ingestion: the topic keeps records only for a
-    while, whereas gold can always be rebuilt. Returns the last refresh.
+    A refresh that fails or is refused by its gate is logged but does not stop ingestion: the topic
+    keeps records only for a while, whereas gold can always be rebuilt. Returns the last refresh.
     """
+    refresh = partial(refresh_gold, records.sparkSession, lakehouse.silver.path, lakehouse.gold)
     with running_writers(records, lakehouse, trigger, windowing) as writers:
-        while True:
-            finished = writers.wait(gold_every)
-            gold = refresh_gold(records.sparkSession, lakehouse.silver.path, lakehouse.gold)
-            if not gold.gate.passed:
-                log.warning("%s", gold.gate)
-            if finished:
-                return gold
+        while not writers.wait(gold_every - timedelta(seconds=time.time()) % gold_every):
+            try:
+                refresh().gate.enforce()
+            except QualityError as refusal:
+                log.warning("%s", refusal)
+            except Exception:
+                log.exception("gold was not refreshed")
+    return refresh()
 
 
 def live_topic_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:

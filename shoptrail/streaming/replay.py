@@ -20,7 +20,8 @@ class Replay:
         self._schema = archive.schema
         self._waiting = f"{root}/waiting"
         self._delivered = f"{root}/delivered"
-        archive.withColumn("delivery", delivery).write.parquet(self._waiting, partitionBy="delivery")
+        numbered = archive.withColumn("delivery", delivery)
+        numbered.write.partitionBy("delivery").parquet(self._waiting)
         # With a file to start from, a writer commits a batch even if the archive is empty.
         archive.limit(0).write.parquet(self._delivered)
 

@@ -17,10 +17,9 @@ from shoptrail.schemas import EVENT_FIELDS, PURCHASE
 from shoptrail.sources import dataset
 from shoptrail.sources.sinks import UpsertSink
 from shoptrail.sources.workspace import new_workspace
+from shoptrail.streaming.feed import Feed
 from shoptrail.streaming.replay import Replay, shuffled_deliveries
 
-_RECORD_IDENTITY = ("msg_partition", "msg_offset")
-
 
 def running_gold(silver: DataFrame) -> DataFrame:
     """Total events per category, with how much of silver they cover."""
@@ -66,34 +65,45 @@ def defect_counts(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -
     )
 
 
+def gold_feed(silver: DataFrame, root: str) -> Feed:
+    """Gold, kept current from a stream of silver rows instead of summed anew every hour."""
+    return Feed(running_gold(silver), UpsertSink.under(root, keys=["category"]))
+
+
+def profile_feed(records: DataFrame, root: str) -> Feed:
+    """One profile per user."""
+    return Feed(user_profiles(records), UpsertSink.under(root, keys=["user_id"]))
+
+
+def defect_feed(records: DataFrame, root: str) -> Feed:
+    """Counts of defective messages per five minutes of sending time."""
+    return Feed(defect_counts(records), UpsertSink.under(root, keys=["window_start"]))
+
+
 def _replay_with_restarts(
-    archive: DataFrame, identity: Sequence[str], total: Callable[[DataFrame], DataFrame], key: str
+    archive: DataFrame, identity: Sequence[str], build: Callable[[DataFrame, str], Feed]
 ) -> DataFrame:
-    """Build a keyed table from an archive that arrives out of order, one run per delivery."""
-    spark = archive.sparkSession
-    root = new_workspace(spark, "totals")
+    """Build a feed's table from an archive that arrives out of order, one run per delivery."""
+    root = new_workspace(archive.sparkSession, "totals")
     replay = Replay(archive, shuffled_deliveries(*identity), root)
-    totals, table = total(replay.stream()), UpsertSink.under(root, keys=[key])
+    feed = build(replay.stream(), root)
     for _ in replay.deliveries():
-        table.start(totals).awaitTermination()
-    return table.read(spark, totals.schema)
+        feed.start().awaitTermination()
+    return feed.read()
 
 
 def gold_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge silver into gold batch by batch, over restarts, and return the final table."""
     silver = dataset.silver(spark, data_dir)
-    return _replay_with_restarts(silver, ("time_window", "category"), running_gold, "category")
+    return _replay_with_restarts(silver, ("time_window", "category"), gold_feed)
 
 
 def stream_user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into user profiles batch by batch, over restarts; return the final table."""
     records = dataset.topic(data_dir).read(spark)
-    return _replay_with_restarts(records, _RECORD_IDENTITY, user_profiles, "user_id")
+    return _replay_with_restarts(records, ("msg_partition", "msg_offset"), profile_feed)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic's backlog into a table of defect counts per five minutes, and return it."""
-    counts = defect_counts(dataset.topic(data_dir).stream(spark))
-    table = UpsertSink.under(new_workspace(spark, "defects"), keys=["window_start"])
-    table.start(counts).awaitTermination()
-    return table.read(spark, counts.schema)
+    return defect_feed(dataset.topic(data_dir).stream(spark), new_workspace(spark, "defects")).run()

@@ -14,9 +14,9 @@ from shoptrail.operators.ranking import top_rows
 from shoptrail.operators.windows import STANDARD_WINDOWS, Windowing, watermark_clock
 from shoptrail.schemas import EVENT_FIELDS, PURCHASE, VIEW, nullable_struct
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import BatchSink
+from shoptrail.sources.sinks import AppendSink, BatchSink
 from shoptrail.sources.workspace import new_workspace, stage
-from shoptrail.streaming.writers import drain
+from shoptrail.streaming.feed import Feed
 
 TRENDING_PLACES = 5
 TRENDING = nullable_struct(
@@ -113,7 +113,9 @@ def sliding_product_views(
         F.timestamp_micros(F.unix_micros(f"window.{edge}") - F.col("setback"))
         for edge in ("start", "end")
     )
-    return counts.select(start.alias("window_start"), end.alias("window_end"), "product_id", "views")
+    return counts.select(
+        start.alias("window_start"), end.alias("window_end"), "product_id", "views"
+    )
 
 
 def rank_closed_windows(closed: DataFrame, _batch: int) -> DataFrame:
@@ -124,31 +126,50 @@ def rank_closed_windows(closed: DataFrame, _batch: int) -> DataFrame:
     return ranking.select(*TRENDING.names)
 
 
+def deduplicated_window_feed(records: DataFrame, root: str) -> Feed:
+    """Closed category windows, unaffected by messages that were delivered again."""
+    return Feed(deduplicated_windows(decode_events(records)), AppendSink.under(root))
+
+
+def visitor_feed(records: DataFrame, root: str) -> Feed:
+    """Closed category windows, with estimates of their users and sessions."""
+    events = decode_events(records, ("event_time", "category", "user_id", "session_id"))
+    return Feed(visitor_windows(events), AppendSink.under(root))
+
+
+def segment_feed(records: DataFrame, root: str, history: DataFrame) -> Feed:
+    """Closed windows, split by what stored events said about each user when the feed was built."""
+    events = decode_events(records, ("event_time", "event_type", "user_id"))
+    segments = stage(known_user_segments(history))
+    return Feed(segment_windows(events, segments), AppendSink.under(root))
+
+
+def trending_feed(records: DataFrame, root: str) -> Feed:
+    """For every quarter of an hour, the five most viewed products of the past hour."""
+    events = decode_events(records, ("event_time", "event_type", "product_id"))
+    sink = BatchSink.under(root, finish=rank_closed_windows)
+    return Feed(sliding_product_views(events), sink, TRENDING)
+
+
 def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's closed category windows, unaffected by messages that were delivered again."""
-    events = decode_events(dataset.topic(data_dir).stream(spark))
-    return drain(deduplicated_windows(events), "deduplicated-windows")
+    records = dataset.topic(data_dir).stream(spark)
+    return deduplicated_window_feed(records, new_workspace(spark, "deduplicated-windows")).run()
 
 
 def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's closed category windows, with estimates of their users and sessions."""
-    fields = ("event_time", "category", "user_id", "session_id")
-    events = decode_events(dataset.topic(data_dir).stream(spark), fields)
-    return drain(visitor_windows(events), "visitor-windows")
+    records = dataset.topic(data_dir).stream(spark)
+    return visitor_feed(records, new_workspace(spark, "visitor-windows")).run()
 
 
 def stream_new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's closed windows, split by what bronze knows about each event's user."""
-    segments = stage(known_user_segments(dataset.bronze(spark, data_dir)))
-    fields = ("event_time", "event_type", "user_id")
-    events = decode_events(dataset.topic(data_dir).stream(spark), fields)
-    return drain(segment_windows(events, segments), "segment-windows")
+    records, history = dataset.topic(data_dir).stream(spark), dataset.bronze(spark, data_dir)
+    return segment_feed(records, new_workspace(spark, "segment-windows"), history).run()
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every quarter of an hour on the topic, the five most viewed products of the past hour."""
-    fields = ("event_time", "event_type", "product_id")
-    events = decode_events(dataset.topic(data_dir).stream(spark), fields)
-    sink = BatchSink.under(new_workspace(spark, "trending"), finish=rank_closed_windows)
-    sink.start(sliding_product_views(events)).awaitTermination()
-    return sink.read(spark, TRENDING)
+    records = dataset.topic(data_dir).stream(spark)
+    return trending_feed(records, new_workspace(spark, "trending")).run()

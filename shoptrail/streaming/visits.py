@@ -1,43 +1,34 @@
 """Visits cut from the live stream by inactivity."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, TimestampType
 
 from shoptrail.functions.events import count_type, has
 from shoptrail.functions.messages import decode_events
 from shoptrail.functions.time import DAY, MINUTE, interval, shift
 from shoptrail.operators.windows import STANDARD_WINDOWS
-from shoptrail.schemas import PURCHASE, nullable_struct
+from shoptrail.schemas import PURCHASE
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import UNTIL_DRAINED, AppendSink, Trigger
+from shoptrail.sources.sinks import AppendSink
 from shoptrail.sources.workspace import new_workspace
+from shoptrail.streaming.feed import Feed
 
-VISIT = nullable_struct(
-    user_id=StringType(),
-    started_at=TimestampType(),
-    ended_at=TimestampType(),
-    events=LongType(),
-    purchases=LongType(),
-)
-
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# With this, a busy user's partial visits are shuffled instead of all their events.
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 _TWO_THOUSAND_YEARS = 730_485 * DAY
 
 
-def start_visits(
+def visit_feed(
     records: DataFrame,
-    sink: AppendSink,
-    trigger: Trigger = UNTIL_DRAINED,
+    root: str,
     gap: timedelta = 30 * MINUTE,
     delay: timedelta = STANDARD_WINDOWS.delay,
-) -> StreamingQuery:
-    """Append each visit once the watermark is ``gap`` past its last event.
+) -> Feed:
+    """Each user's visits, appended once the user has been quiet for longer than the gap.
 
     Spark's watermark starts at 1970 and would drop the events of clocks reset to before that.
     Visits depend only on the distances between events, so this stream's clock runs exactly two
@@ -55,24 +46,11 @@ def start_visits(
             F.count("*").alias("events"),
             count_type(PURCHASE).alias("purchases"),
         )
+        .drop("session_window")
     )
-    with _merging_before_shuffle(records.sparkSession):
-        return sink.start(visits.select(*VISIT.names), trigger)
-
-
-@contextmanager
-def _merging_before_shuffle(spark: SparkSession) -> Iterator[None]:
-    """Streams started here shuffle a busy user's partial visits instead of all their events."""
-    before = spark.conf.get(_MERGE_BEFORE_SHUFFLE)
-    spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_MERGE_BEFORE_SHUFFLE, before)
+    return Feed(visits, AppendSink.under(root), settings=_MERGE_BEFORE_SHUFFLE)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished visits on the topic: a user's events with no pause of over half an hour."""
-    sink = AppendSink.under(new_workspace(spark, "visits"))
-    start_visits(dataset.topic(data_dir).stream(spark), sink).awaitTermination()
-    return sink.read(spark, VISIT)
+    return visit_feed(dataset.topic(data_dir).stream(spark), new_workspace(spark, "visits")).run()

@@ -1,24 +1,18 @@
-"""Running streaming writers to their end, alone or several as one job."""
+"""Supervising the streaming writers of one job."""
 
+import logging
 import math
 import time
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from shoptrail.sources.sinks import AppendSink
-from shoptrail.sources.workspace import new_workspace
+log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
-
-
-def drain(rows: DataFrame, label: str) -> DataFrame:
-    """Append all that a stream's backlog gives to a new table, and return its committed rows."""
-    sink = AppendSink.under(new_workspace(rows.sparkSession, label))
-    sink.start(rows).awaitTermination()
-    return sink.read(rows.sparkSession, rows.schema)
+_REPORT_SECONDS = 30
 
 
 class Writers:
@@ -26,6 +20,7 @@ class Writers:
 
     def __init__(self) -> None:
         self._writers: list[StreamingQuery] = []
+        self._last_report = time.monotonic()
 
     def __enter__(self) -> Self:
         return self
@@ -33,6 +28,7 @@ class Writers:
     def __exit__(self, *error: object) -> None:
         for writer in self._writers:
             writer.stop()
+        self._report()
 
     def add(self, writer: StreamingQuery) -> None:
         self._writers.append(writer)
@@ -46,4 +42,24 @@ class Writers:
         pending = self._writers
         while pending and time.monotonic() < deadline:
             pending = [writer for writer in pending if not writer.awaitTermination(_POLL_SECONDS)]
+            if time.monotonic() > self._last_report + _REPORT_SECONDS:
+                self._report()
         return not pending
+
+    def _report(self) -> None:
+        self._last_report = time.monotonic()
+        if log.isEnabledFor(logging.INFO):
+            for progress in filter(None, (writer.lastProgress for writer in self._writers)):
+                log.info("%s", _describe(progress))
+
+
+def _describe(progress: StreamingQueryProgress) -> str:
+    """One line on a batch. The watermark and the state explain a table that seems to lag."""
+    parts = [f"batch {progress.batchId} read {progress.numInputRows} records"]
+    if progress.stateOperators:
+        held = sum(operator.numRowsTotal for operator in progress.stateOperators)
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        parts += [f"{held} groups in state", f"{late} dropped as late"]
+    if "watermark" in progress.eventTime:
+        parts.append(f"watermark {progress.eventTime['watermark']}")
+    return f"{progress.sink.description}: {', '.join(parts)}"

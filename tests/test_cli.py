@@ -6,31 +6,43 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.catalog import JOBS, TOPIC_FEEDS
 from shoptrail.cli import main
 from shoptrail.schemas import EVENT, SILVER
 from tests.comparison import assert_rows
 from tests.samples import event, window, write_file
 
+LAYERS = {
+    "bronze": "@lake/bronze_events.parquet",
+    "silver": "@lake/silver_windows.parquet",
+    "gold": "@lake/gold_totals.parquet",
+}
+
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Runs a command line in which @ stands for a folder that holds three events."""
+    """Runs a command line in which @ stands for a folder that holds three events.
+
+    The names of the layers, in braces, stand for their tables in the lakehouse ``@lake``.
+    """
     write_file(tmp_path / "events", [event("00:01"), event("00:02"), event("00:20")], EVENT)
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+    return lambda line: main(line.format(**LAYERS).replace("@", f"{tmp_path}/").split())
 
 
-def test_the_steps_of_the_flow_one_by_one(spark, run, tmp_path, capsys):
+def test_the_steps_of_the_flow_one_by_one(spark, run, tmp_path, capsys, caplog):
     assert run("publish --events @events --topic @topic") == 0
     assert run("stream --topic @topic --lakehouse @lake --checkpoints @state --drain") == 0
-    assert run("gold --silver @lake/silver --gold @lake/gold") == 0
-    for layer in ("bronze", "silver", "gold"):
-        assert run(f"check {layer} --table @lake/{layer}") == 0
-    assert_rows(spark.read.parquet(f"{tmp_path}/lake/gold"), [("home", 2)])
-    assert (tmp_path / "state" / "silver" / "offsets").is_dir()
+    assert "1 groups in state, 0 dropped as late, watermark 2026-01-01T00:10" in caplog.text
+    assert run("gold --silver {silver} --gold {gold}") == 0
+    for layer, table in LAYERS.items():
+        assert run(f"check {layer} --table {table}") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/gold_totals.parquet"), [("home", 2)])
 
     capsys.readouterr()
-    assert run("inspect --silver @lake/silver") == 0
+    assert run("inspect --silver {silver}") == 0
     assert capsys.readouterr().out.startswith("1 rows")
+    assert run("open-windows --checkpoint @state/silver") == 0
+    assert capsys.readouterr().out.startswith("1 open windows")
 
     assert run("stream --topic @topic --lakehouse @lake --drain") == 1
     assert "fresh checkpoint" in capsys.readouterr().err
@@ -38,22 +50,48 @@ def test_the_steps_of_the_flow_one_by_one(spark, run, tmp_path, capsys):
 
 def test_the_whole_flow_and_the_upkeep_of_its_tables(spark, run, tmp_path):
     assert run("flow --events @events --topic @topic --lakehouse @lake --window 1 --delay 0") == 0
-    assert run("export --silver @lake/silver --copy @export") == 0
-    assert run("compact --bronze @lake/bronze --copy @compact") == 0
+    assert run("export --silver {silver} --copy @export") == 0
+    assert run("compact --bronze {bronze} --copy @compact") == 0
     assert run("backfill --bronze @compact --silver @recount") == 0
     (tmp_path / "merged").mkdir()
     assert run("merge --topic @topic --bronze @merged") == 0
-    sizes = {"export": 2, "compact": 3, "recount": 2, "merged": 3}
+    assert run("run session_summary --data-dir @lake --output @sessions") == 0
+    sizes = {"export": 2, "compact": 3, "recount": 2, "merged": 3, "sessions": 1}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
+def test_feeds_resume_from_their_folder(spark, run, tmp_path):
+    def stored(name, *columns):
+        return spark.read.parquet(f"{tmp_path}/{name}").select(*columns)
+
+    for copies in (1, 2):
+        assert run("publish --events @events --topic @topic") == 0
+        assert run("follow profiles --topic @topic --output @users --copy @profiles --drain") == 0
+        assert_rows(stored("profiles", "user_id", "events"), [("ann", 3 * copies)])
+
+    assert run("stream --topic @topic --lakehouse @lake --drain") == 0
+    assert run("follow-gold --silver {silver} --output @running --copy @totals --drain") == 0
+    assert_rows(stored("totals", "category", "total_events"), [("home", 4)])
+    assert run("follow-segments --topic @topic --bronze {bronze} --output @segments --drain") == 0
+    assert_rows(stored("segments/table", "segment", "event_count"), [("browser", 4)])
+    assert run("quarantine --topic @topic --accepted @good --rejected @bad --drain") == 0
+    assert stored("good/table", "event_id").count() == 6
+
+
 def test_a_failed_gate_fails_the_command(run, capsys):
     assert run("flow --events @events --topic @topic --lakehouse @lake --delay 60") == 1
     assert run("stream --topic @topic --lakehouse @lake --delay 60 --drain --gold-every 60") == 1
-    assert run("gold --silver @lake/silver --gold @lake/gold") == 1
+    assert run("gold --silver {silver} --gold {gold}") == 1
     assert "not_empty (observed 0)" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("command", "names"), [("run", JOBS), ("follow", TOPIC_FEEDS)])
+def test_the_help_lists_what_can_be_run(run, capsys, command, names):
+    with pytest.raises(SystemExit):
+        run(f"{command} --help")
+    assert set(names) <= set(capsys.readouterr().out.split())
+
+
 def test_a_ready_made_job_stores_its_result(spark, run, tmp_path, awkward_dir):
     assert run(f"run silver_quality_suite --data-dir {awkward_dir} --output @report") == 0
     assert spark.read.parquet(f"{tmp_path}/report").count() == 4

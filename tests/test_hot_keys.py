@@ -15,6 +15,7 @@ TIMELINE_JOBS = (
     "abandoned_carts",
     "bot_user_detection",
     "event_transition_matrix",
+    "landing_category_outcomes",
     "product_price_history",
     "purchase_attribution",
     "session_summary",

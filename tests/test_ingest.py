@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -113,9 +114,14 @@ def test_live_run_refreshes_gold_until_it_is_stopped(spark, inbox, lakehouse, ca
             assert time.monotonic() < deadline and not service.done()
             time.sleep(0.1)
 
+    obstacle = Path(lakehouse.gold, "notes.txt")
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
     with ThreadPoolExecutor() as pool:
         service = pool.submit(run_live, inbox.stream(), lakehouse, gold_every=SECOND)
         try:
+            wait_for_log("gold was not refreshed")
+            obstacle.unlink()
             wait_for_log("not_empty")
             inbox.send(event("00:01", category=None), event("00:20"))
             wait_for_log("category_not_null")

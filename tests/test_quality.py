@@ -72,6 +72,17 @@ def test_gold_never_replaces_the_folder_that_holds_silver(spark, tmp_path):
         refresh_gold(spark, silver, str(tmp_path))
 
 
+@pytest.mark.parametrize("target", ["documents", "documents/notes.txt"])
+def test_gold_never_replaces_what_is_not_a_table(spark, tmp_path, target):
+    silver = write_file(tmp_path / "silver" / "rows.parquet", [window("00:00", "home", 2)], SILVER)
+    notes = tmp_path / "documents" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(ValueError, match="other than a table"):
+        refresh_gold(spark, silver, str(tmp_path / target))
+    assert notes.read_text() == "keep me"
+
+
 def test_rejected_silver_rows_are_quarantined_once_with_all_their_reasons(spark, tmp_path):
     broken = window("00:00", None, -1) | {"time_window": None}
     silver = frame(spark, [broken, window("00:00", "", None), window("00:00", "home", 2)], SILVER)

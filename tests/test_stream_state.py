@@ -1,5 +1,7 @@
 """The other streams, fed in several batches with a restart between each two."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -16,7 +18,7 @@ from shoptrail.sources.sinks import (
 )
 from shoptrail.streaming import carts, totals, traffic, visits
 from tests.comparison import assert_rows
-from tests.samples import at, event, forget_last_commit, frame, write_file
+from tests.samples import at, event, forget_last_commit, frame, record, write_file
 
 
 def feed(inbox, start, *deliveries):
@@ -49,18 +51,30 @@ def test_a_repeat_is_recognised_after_a_restart_and_then_forgotten(spark, inbox,
     assert state == 1
 
 
-def test_a_later_batch_can_bridge_two_open_visits(spark, inbox, sink):
+def test_a_later_batch_can_bridge_two_open_visits(inbox, tmp_path):
+    visit_feed = visits.visit_feed(inbox.stream(), str(tmp_path / "visits"))
     state = feed(
         inbox,
-        lambda: visits.start_visits(inbox.stream(), sink),
+        visit_feed.start,
         [event("00:00"), event("00:35")],
         [event("00:30", "purchase"), event("01:05")],
         [event("01:45", user_id="bob")],
     )
-    assert_rows(sink.read(spark, visits.VISIT), [("ann", at("00:00"), at("01:05"), 4, 1)])
+    assert_rows(visit_feed.read(), [("ann", at("00:00"), at("01:05"), 4, 1)])
     assert state == 1
 
 
+def test_the_settings_of_a_feed_apply_to_its_stream_alone(spark, inbox, tmp_path):
+    visit_feed = visits.visit_feed(inbox.stream(), str(tmp_path / "visits"))
+    inbox.send(event("00:00"))
+    writer = visit_feed.start()
+    writer.awaitTermination()
+    with redirect_stdout(io.StringIO()) as plan:
+        writer.explain()
+    assert plan.getvalue().count("MergingSessions") == 2
+    assert [spark.conf.get(name) for name in visit_feed.settings] == ["false"]
+
+
 def test_carts_and_purchases_match_whichever_arrives_first(spark, inbox, sink):
     matches = carts.match_carts_to_purchases(inbox.stream())
     state = feed(
@@ -89,19 +103,26 @@ def test_a_cart_is_given_up_only_when_the_watermark_is_past_its_half_hour(spark,
     assert_rows(sink.read(spark, matches.schema).select("carted_at"), [(at("00:59:59.999999"),)])
 
 
-def test_cart_contents_follow_event_time_and_not_arrival(spark, inbox, tmp_path):
-    table = carts.cart_table(str(tmp_path / "carts"))
+def test_an_event_type_spelt_with_escapes_still_reaches_the_cart(inbox, tmp_path):
+    escaped = record(event("00:00", "cart"))["msg_value"].replace(b"cart", b"\\u0063art")
+    inbox.send(escaped, event("00:01", category="cart"))
+    contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts")).run()
+    assert_rows(contents, [("ann", "P1000", 1, at("00:00"))])
+
+
+def test_cart_contents_follow_event_time_and_not_arrival(inbox, tmp_path):
+    contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
 
     def contents_after(*messages):
-        feed(inbox, lambda: table.start(carts.cart_events(inbox.stream())), messages)
-        return table.read(spark, carts.CART_ENTRY).select("product_id", "quantity")
+        inbox.send(*messages)
+        return contents.run().select("product_id", "quantity")
 
     cart, other = event("02:00", "cart"), ("P2000", 1)
     assert_rows(contents_after(cart, cart | {"product_id": "P2000"}), [("P1000", 1), other])
     removal_from_empty_cart = event("00:00", "remove_from_cart")
     assert_rows(contents_after(cart, removal_from_empty_cart), [("P1000", 1), other])
     assert_rows(contents_after(event("02:00", "purchase")), [other])
-    forget_last_commit(table.checkpoint)
+    forget_last_commit(contents.sink.checkpoint)
     assert_rows(contents_after(event("01:00", "cart")), [("P1000", 1), other])
 
 
@@ -153,7 +174,8 @@ def test_readers_need_nothing_older_than_the_last_snapshot(spark, tmp_path):
     changes = [("kept", 1), ("deleted", 1), ("deleted", 0)]
     changes += [("busy", total) for total in range(1, SNAPSHOT_EVERY)]
     for batch, change in enumerate(changes):
-        table.add_batch(spark.range(0, 1, 1, 1).select(*map(F.lit, change)).toDF(*GOLD.names), batch)
+        row = spark.range(0, 1, 1, 1).select(*map(F.lit, change))
+        table.add_batch(row.toDF(*GOLD.names), batch)
 
     stored = table.read(spark, GOLD)
     assert_rows(stored, [("kept", 1), ("busy", SNAPSHOT_EVERY - 1)])

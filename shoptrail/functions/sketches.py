@@ -1,10 +1,20 @@
-"""Fixed-size summaries of distinct ids."""
+"""Fixed-size summaries that can be merged."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
+MERGE_SHARDS = 256
+
+
+def merge_shard() -> Column:
+    """A grouping key that makes sketches merge in two steps.
+
+    Every input task gives one sketch per group. Without this key, one task would have to merge
+    them all, which takes longer than the scan once the input has many thousands of files.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_SHARDS)).alias("shard")
 
 
 def sketch_input(column: str) -> Column:

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that the undirected edges ``(node, other)`` link to another node.
 
     Returns ``node``, the least node of its component as ``component``, and the component's
-    ``size``. Each pass merges every node into a neighbour picked by a fresh hash, which shrinks
+    ``size``. Each pass merges every node into a nearby one picked by a fresh hash, which shrinks
     any graph by a constant factor on average. The number of passes is therefore logarithmic even
     for a long chain, and each pass is cheaper than the one before.
     """
@@ -45,19 +45,19 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _pick_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, where it gets by twice moving to the least hash among itself and its neighbours."""
-    lesser_end = F.least(
-        *(
-            F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("label"))
-            for end in ("node", "other")
-        )
-    )
-    picks = (
-        edges.select(lesser_end.alias("pick"), F.explode(F.array("node", "other")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("pick")["label"].alias("label"))
-    )
-    return _relabel(picks, "label", picks)
+    """Per node, the lesser by hash of its least neighbour and that neighbour's least neighbour.
+
+    Always leaving the node itself merges a whole star in one pass, whatever its centre's hash.
+    """
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("name"))
+
+    both_ways = edges.union(edges.select("other", "node"))
+    picks = both_ways.groupBy("node").agg(F.min(ranked("other"))["name"].alias("pick"))
+    onward = lookup(picks, picks.toDF("pick", "next_pick"), ["pick"])
+    label = F.least(ranked("pick"), ranked("next_pick"))["name"]
+    return onward.select("node", label.alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

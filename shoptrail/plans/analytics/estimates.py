@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, has_finite_price
-from shoptrail.functions.sketches import SKETCH_LOG_SIZE, distinct_sketch, sketch_input
+from shoptrail.functions.sketches import (
+    SKETCH_LOG_SIZE,
+    distinct_sketch,
+    merge_shard,
+    sketch_input,
+)
 from shoptrail.functions.time import monday_of, utc_date
 from shoptrail.schemas import CATEGORIES
 from shoptrail.sources import dataset
@@ -15,8 +20,8 @@ from shoptrail.sources.tables import replace_table
 from shoptrail.sources.workspace import new_workspace
 
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+# With a KLL sketch of this size, a quantile's rank is off by less than 0.04% in 99 of 100 cases.
+QUANTILE_SKETCH_SIZE = 8192
 # With this many counters, a value's count is off by less than 0.03% of all rows.
 TRACKED_VALUES = 10_000
 ID_FIELDS = ("user_id", "session_id", "product_id")
@@ -50,14 +55,23 @@ def users_by_period(sketches: DataFrame) -> DataFrame:
 
 def price_distribution(events: DataFrame) -> DataFrame:
     """Per category and event type, the range of the finite prices and estimated quantiles."""
-    quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), QUANTILE_ACCURACY)
+    keys = ("category", "event_type")
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(PRICE_QUANTILES.values())))
     return (
         events.where(has_finite_price())
-        .groupBy("category", "event_type")
+        .groupBy(*keys, merge_shard())
         .agg(
             F.count("*").alias("prices"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
+            F.kll_sketch_agg_double("price", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("prices").alias("prices"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
             *(quantiles[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)),
         )
     )
@@ -65,19 +79,19 @@ def price_distribution(events: DataFrame) -> DataFrame:
 
 def heavy_hitters(events: DataFrame, least_share: float = 0.004) -> DataFrame:
     """The users, sessions and products estimated to hold at least that share of their column."""
-    most_possible = math.ceil(1 / least_share)
-    leaders = F.call_function(
-        "approx_top_k",
-        F.col("field_value"),
-        F.lit(2 * most_possible),
-        F.lit(max(TRACKED_VALUES, 2 * most_possible)),
-    )
+    most_reported = 2 * math.ceil(1 / least_share)
+    counters = max(TRACKED_VALUES, most_reported)
+    sketch = F.expr(f"approx_top_k_accumulate(field_value, {counters})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
     return (
         events.unpivot([], list(ID_FIELDS), "field_name", "field_value")
         .where(has("field_value"))
+        .groupBy("field_name", merge_shard())
+        .agg(sketch.alias("sketch"), F.count("*").alias("field_rows"))
         .groupBy("field_name")
-        .agg(leaders.alias("leaders"), F.count("*").alias("field_rows"))
-        .select("field_name", F.inline("leaders").alias("field_value", "events"), "field_rows")
+        .agg(merged.alias("sketch"), F.sum("field_rows").alias("field_rows"))
+        .select("field_name", F.inline(leaders).alias("field_value", "events"), "field_rows")
         .where(F.col("events") >= F.col("field_rows") * least_share)
     )
 
@@ -86,8 +100,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """For each pair of known categories, estimates of the users in either and in both."""
 
     def audience(category: str) -> Column:
-        member = F.when(F.col("category") == category, sketch_input("user_id"))
-        return F.theta_sketch_agg(member, SKETCH_LOG_SIZE).alias(category)
+        own_sketch = F.when(F.col("category") == category, F.col("sketch"))
+        return F.theta_union_agg(own_sketch, SKETCH_LOG_SIZE).alias(category)
 
     def overlap(one: str, other: str) -> Column:
         either = F.theta_sketch_estimate(F.theta_union(one, other, SKETCH_LOG_SIZE))
@@ -100,7 +114,13 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         )
 
     overlaps = (overlap(*pair) for pair in combinations(sorted(CATEGORIES), 2))
-    return events.agg(*map(audience, CATEGORIES)).select(F.inline(F.array(*overlaps)))
+    return (
+        events.where(has("user_id") & F.col("category").isin(*CATEGORIES))
+        .groupBy("category", merge_shard())
+        .agg(F.theta_sketch_agg(sketch_input("user_id"), SKETCH_LOG_SIZE).alias("sketch"))
+        .agg(*map(audience, CATEGORIES))
+        .select(F.inline(F.array(*overlaps)))
+    )
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,13 +106,27 @@ def compact_by_date(spark: SparkSession, bronze_path: str, copy_path: str) -> Da
     expected, stored = events.count(), copy.count()
     if stored != expected:
         raise QualityError(f"{copy_path} holds {stored} rows, but its source has {expected}")
-    return copy.groupBy("event_date").agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct("event_id").alias("event_ids"),
-        F.count("price").alias("priced_rows"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.count_distinct("_metadata.file_name").alias("data_files"),
+    dates = (
+        copy.groupBy("event_date", "_metadata.file_name")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count("price").alias("priced_rows"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+        .groupBy("event_date")
+        .agg(
+            F.sum("stored_rows").alias("stored_rows"),
+            F.sum("priced_rows").alias("priced_rows"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.count("*").alias("data_files"),
+        )
+    )
+    ids = copy.groupBy("event_date").agg(F.count_distinct("event_id").alias("event_ids"))
+    sizes = ("stored_rows", "event_ids", "priced_rows")
+    return lookup(dates, ids, ["event_date"]).select(
+        "event_date", *sizes, "first_time", "last_time", "data_files"
     )
 
 

@@ -3,13 +3,13 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has
 from shoptrail.functions.time import WEEK
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import number_rows, top_rows
+from shoptrail.operators.ranking import number_rows
 from shoptrail.plans.analytics.journeys import adjacent_products
 from shoptrail.plans.models.holdout import Evaluated, cutoff_time
 from shoptrail.sources import dataset
@@ -40,37 +40,45 @@ def product_affinities(history: DataFrame) -> DataFrame:
     )
 
 
-def score_candidates(history: DataFrame, met: DataFrame, places: int) -> DataFrame:
-    """Each user's unmet products that can reach their top places, with ``popularity`` and ``score``.
+def score_candidates(contacts: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
+    """Each user's unmet products that can reach their top places, with a ``score``.
 
-    A product scores its popularity plus its affinities to the products that the user has met.
+    ``contacts`` has one row per user and product, with ``met`` false if they only meet later. That
+    is passed on as ``met_later`` and has no effect on a score.
+
+    A product scores its ``popularity`` plus its affinities to the products that the user has met.
     Without an affinity it can only place by popularity, so the neighbours of the user's products
     and the head of the popularity list hold the exact top of the whole catalogue.
     """
+    met = contacts.where("met").select(*_PAIR)
     audiences = met.groupBy("product_id").agg(F.count("*").alias("users"))
+    share = F.col("users") / met.select(F.count("*")).scalar()
     popularity = stage(
         number_rows(audiences, [F.desc("users"), "product_id"]).select(
-            "product_id", "position", (F.col("users") / met.count()).alias("popularity")
+            "product_id", "position", share.alias("popularity")
         )
     )
-    wanted_positions = (
-        met.groupBy("user_id")
-        .count()
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("position"))
+    head = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("position")
+    wanted_positions = met.groupBy("user_id").count().select("user_id", head)
+    popular = lookup(wanted_positions, popularity, ["position"]).select(
+        *_PAIR, F.lit(0.0).alias("affinity")
     )
-    popular = lookup(wanted_positions, popularity, ["position"]).select(*_PAIR)
-    related = met.join(stage(product_affinities(history)), "product_id").select(
+    related = met.join(affinities, "product_id").select(
         "user_id", F.col("neighbour").alias("product_id"), "affinity"
     )
+    # From here on a user has a few rows per product at most, however many events they have.
     unmet = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(met.withColumn("met", F.lit(True)), allowMissingColumns=True)
+        related.union(popular)
+        .unionByName(contacts, allowMissingColumns=True)
+        .repartition("user_id")
         .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("met").alias("met"))
-        .where(F.col("met") == 0)
+        .agg(F.sum("affinity").alias("affinity"), F.bool_or("met").alias("met"))
+        .where(has("affinity") & ~F.col("met").eqNullSafe(True))
     )
     score = F.col("popularity") + AFFINITY_WEIGHT * F.col("affinity")
-    return lookup(unmet, popularity, ["product_id"]).select(*_PAIR, "popularity", score.alias("score"))
+    return lookup(unmet, popularity, ["product_id"]).select(
+        *_PAIR, "popularity", score.alias("score"), has("met").alias("met_later")
+    )
 
 
 def recommend(
@@ -83,19 +91,27 @@ def recommend(
     """
     used = events.where(has(*_PAIR, "event_time"))
     is_history = F.col("event_time") <= cutoff_time(used, held_out)
-    history = used.where(is_history)
-    candidates = stage(score_candidates(history, stage(history.select(*_PAIR).distinct()), places))
+    contacts = stage(used.groupBy(*_PAIR).agg(F.bool_or(is_history).alias("met")))
+    affinities = stage(product_affinities(used.where(is_history)))
 
-    def best_by(measure: str) -> DataFrame:
-        return top_rows(candidates, ["user_id"], [F.desc(measure), "product_id"], places)
+    def place_by(measure: str) -> Column:
+        best_first = Window.partitionBy("user_id").orderBy(F.desc(measure), "product_id")
+        return F.row_number().over(best_first)
 
-    def hits(offers: DataFrame) -> int:
-        taken_up = offers.join(used.where(~is_history).select(*_PAIR).distinct(), _PAIR, "semi")
-        return taken_up.select("user_id").distinct().count()
+    def users_hit_by(place: str) -> Column:
+        return F.count_distinct(F.when(F.col(place) <= places, F.col("user_id")))
 
-    offers = best_by("score").select("user_id", "place", "product_id", "score")
-    table = replace_table(offers, table_path)
-    return Evaluated(table, {"hits": hits(table), "popularity_hits": hits(best_by("popularity"))})
+    is_offered, is_hit = F.col("place") <= places, F.col("met_later")
+    ranked = stage(
+        score_candidates(contacts, affinities, places)
+        .withColumns({"place": place_by("score"), "popular_place": place_by("popularity")})
+        .where(is_offered | is_hit)
+    )
+    quality = ranked.where(is_hit).agg(
+        users_hit_by("place").alias("hits"), users_hit_by("popular_place").alias("popularity_hits")
+    )
+    offers = ranked.where(is_offered).select("user_id", "place", "product_id", "score")
+    return Evaluated(replace_table(offers, table_path), quality.first().asDict())
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
 
 
 def _views_and_markers(events: DataFrame, lookback: timedelta) -> DataFrame:
-    """A row with ``view`` for each view, and two with ``purchase`` around each purchase's period."""
+    """A row with ``view`` per view, and one with ``purchase`` at either end of each period."""
     own_moment = F.struct("event_time", "kind")
     opening = F.struct(shift("event_time", -lookback), F.lit(_OPENS))
     moments = F.when(is_type(VIEW), F.array(own_moment)).otherwise(

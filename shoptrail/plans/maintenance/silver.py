@@ -10,6 +10,7 @@ from shoptrail.operators.windows import (
     category_windows,
     flatten_windows,
 )
+from shoptrail.schemas import SILVER
 from shoptrail.sources import dataset
 from shoptrail.sources.files import require_separate
 from shoptrail.sources.tables import create_table, read_silver, replace_table
@@ -29,18 +30,22 @@ def upsert_recount(
     """Store silver with every window and category that the events cover replaced by its recount.
 
     The result goes to a new location, so the old table stays readable whatever happens. Returns
-    the merged rows, each with its ``action``: replaced, inserted or kept.
+    the stored rows, each with its ``action``: replaced, inserted or kept.
     """
     slot = ["start_time", "category"]
-    stored = silver.select("*", "time_window.start_time")
-    recount = stage(category_windows(events, windowing)).select("*", "time_window.start_time")
 
-    kept = lookup(stored, recount.select(*slot), slot, "anti").withColumn("action", F.lit("kept"))
+    def with_slot(rows: DataFrame) -> DataFrame:
+        return rows.select("*", "time_window.start_time")
+
+    stored = with_slot(silver)
     stored_slots = stored.select(*slot).distinct().withColumn("action", F.lit("replaced"))
-    changed = lookup(recount, stored_slots, slot, "left").fillna({"action": "inserted"})
-    merged = stage(kept.unionByName(changed).drop("start_time"))
-    create_table(merged.drop("action"), merged_path)
-    return merged
+    recount = with_slot(category_windows(events, windowing))
+    changes = stage(lookup(recount, stored_slots, slot, "left").fillna({"action": "inserted"}))
+
+    kept = lookup(stored, changes.select(*slot), slot, "anti").select(*SILVER.names)
+    merged = create_table(kept.union(changes.select(*SILVER.names)), merged_path)
+    described = lookup(with_slot(merged), changes.select(*slot, "action"), slot, "left")
+    return described.fillna({"action": "kept"}).drop("start_time")
 
 
 def export_committed(spark: SparkSession, silver_path: str, export_path: str) -> DataFrame:

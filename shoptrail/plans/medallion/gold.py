@@ -77,7 +77,10 @@ def gold_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store gold, and return what each of the gate's two checks observes in the stored table."""
+    """Store gold, and return what each of the gate's two checks observes in the stored table.
+
+    This only reports. `check_gold`, behind the ``check`` command, gives a verdict that can fail.
+    """
     totals = category_totals(dataset.silver(spark, data_dir))
     report = evaluate(replace_table(totals, new_workspace(spark, "gold")), gold_suite())
     return report.drop("checked_rows").withColumnRenamed("suite_passed", "gate_passed")

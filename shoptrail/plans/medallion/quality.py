@@ -1,7 +1,5 @@
 """What each layer is expected to hold."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.expectations import (
@@ -17,9 +15,7 @@ from shoptrail.operators.expectations import (
 )
 from shoptrail.schemas import CATEGORIES, EVENT, EVENT_FIELDS, EVENT_TYPES, GOLD
 from shoptrail.sources import dataset
-from shoptrail.sources.tables import read_silver, read_table, stored_columns
-
-log = logging.getLogger(__name__)
+from shoptrail.sources.tables import read_silver, read_table
 
 # The product ids and prices that the shop is meant to send.
 PRODUCT_ID_PATTERN = "P[1-9][0-9]{3}"
@@ -60,9 +56,7 @@ def check_bronze(spark: SparkSession, path: str) -> Verdict:
 
 def check_silver(spark: SparkSession, path: str) -> Verdict:
     """Validate the committed rows of a silver table, the same ones that gold is summed from."""
-    verdict = Verdict.of("silver", evaluate(read_silver(spark, path), silver_suite()))
-    log.info("silver has %d rows and columns %s", verdict.checked_rows, stored_columns(spark, path))
-    return verdict
+    return Verdict.of("silver", evaluate(read_silver(spark, path), silver_suite()))
 
 
 def check_gold(spark: SparkSession, path: str) -> Verdict:
@@ -76,5 +70,8 @@ def bronze_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per silver expectation, with what it observed and whether the suite passed."""
+    """One row per silver expectation, with what it observed and whether the suite passed.
+
+    This only reports. `check_silver`, behind the ``check`` command, gives a verdict that can fail.
+    """
     return evaluate(dataset.silver(spark, data_dir), silver_suite()).drop("checked_rows")

@@ -33,7 +33,7 @@ def embed_products(events: DataFrame, dimensions: int = 32, seed: int = 0) -> Da
     )
     pairs = moves.count()
     if pairs == 0:
-        return products.select("product_id", "moves", F.array().cast("array<float>").alias("vector"))
+        return products.drop("id").withColumn("vector", F.array().cast("array<float>"))
 
     # As its own neighbour, a product shares a neighbour with each product next to it.
     neighbourhoods = moves.unionByName(

@@ -49,7 +49,8 @@ def classify(
             regParam=5 / rows,
             tol=1e-3,
         )
-        scored = regression.fit(training.withColumns(inputs)).transform(held_out.withColumns(inputs))
+        model = regression.fit(training.withColumns(inputs))
+        scored = model.transform(held_out.withColumns(inputs))
     else:
         scored = held_out.withColumn("score", F.lit((positives + 1) / (rows + 2)))
     predictions = stage(scored.drop(*inputs))

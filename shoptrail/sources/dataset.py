@@ -5,8 +5,8 @@ A lakehouse has the same layout, so every job that reads a data folder also runs
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.schemas import EVENT, SILVER, WIRE_EVENT
-from shoptrail.sources.tables import read_table
+from shoptrail.schemas import EVENT, WIRE_EVENT
+from shoptrail.sources.tables import read_silver, read_table
 from shoptrail.sources.topic import FolderTopic
 
 
@@ -37,7 +37,7 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute category windows."""
-    return read_table(spark, silver_path(data_dir), SILVER)
+    return read_silver(spark, silver_path(data_dir))
 
 
 def producer_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,9 +82,17 @@ class AppendSink(Sink):
         return read_table(spark, self.path, schema)
 
 
+def is_snapshot(batch: int) -> bool:
+    """True for the batches that take over from all earlier ones."""
+    return batch > 0 and batch % SNAPSHOT_EVERY == 0
+
+
 @dataclass(frozen=True)
 class BatchFolders:
-    """Parquet rows in one folder per micro-batch; a folder counts once its write has succeeded."""
+    """Parquet rows in one folder per micro-batch; a folder counts once its write has succeeded.
+
+    A writer may repeat all that still matters in every batch for which `is_snapshot` holds.
+    """
 
     path: str
 
@@ -111,6 +119,10 @@ class BatchFolders:
         reader = spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches))
 
+    def read_since_snapshot(self, spark: SparkSession, schema: StructType, last: int) -> DataFrame:
+        """The rows of the newest snapshot up to the last batch, and of the batches after it."""
+        return self.read(spark, schema, range(max(last - last % SNAPSHOT_EVERY, 0), last + 1))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -160,20 +172,18 @@ class UpsertSink(Sink):
         return writer.foreachBatch(self.add_batch).start()
 
     def add_batch(self, rows: DataFrame, batch: int) -> None:
+        folders = BatchFolders(self.path)
         changes = self.finish(rows, batch) if self.finish else rows
         if batch == 0:
             changes = changes.where(self.keep)
-        elif batch % SNAPSHOT_EVERY == 0:
-            earlier = self._versions(changes.sparkSession, changes.schema, batch - 1)
+        elif is_snapshot(batch):
+            earlier = folders.read_since_snapshot(changes.sparkSession, changes.schema, batch - 1)
             changes = self._newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch))))
-        BatchFolders(self.path).write(changes, batch)
+        folders.write(changes, batch)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self._newest(self._versions(spark, schema, BatchFolders(self.path).last(spark)))
-
-    def _versions(self, spark: SparkSession, schema: StructType, last: int) -> DataFrame:
-        snapshot = max(last - last % SNAPSHOT_EVERY, 0)
-        return BatchFolders(self.path).read(spark, schema, range(snapshot, last + 1))
+        folders = BatchFolders(self.path)
+        return self._newest(folders.read_since_snapshot(spark, schema, folders.last(spark)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("batch").columns

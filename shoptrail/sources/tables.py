@@ -1,5 +1,6 @@
 """Parquet tables, always read against a declared schema."""
 
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from shoptrail.schemas import SILVER
 from shoptrail.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 COMMIT_LOG = "_spark_metadata"
 SUCCESS_MARKER = "_SUCCESS"
 # Some clusters switch the marker off, but it is how a finished write is recognised here.
@@ -57,7 +60,9 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read a silver table, also one that another writer stored with Spark's ``window`` column."""
-    if "window" not in stored_columns(spark, path):
+    columns = stored_columns(spark, path)
+    log.info("%s has the columns %s", path, columns)
+    if "window" not in columns:
         return read_table(spark, path, SILVER)
     time_window = F.col("window").cast(SILVER["time_window"].dataType)
     return spark.read.parquet(path).withColumn("time_window", time_window).select(*SILVER.names)

@@ -13,9 +13,9 @@ from shoptrail.functions.time import MINUTE, interval, micros, micros_between, p
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.timeline import TIME_SLICE
 from shoptrail.operators.windows import STANDARD_WINDOWS, watermark_clock
-from shoptrail.schemas import CART, EVENT, PURCHASE, REMOVAL, nullable_struct
+from shoptrail.schemas import CART, EVENT_FIELDS, PURCHASE, REMOVAL, nullable_struct
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import AppendSink, BatchFolders, UpsertSink
+from shoptrail.sources.sinks import AppendSink, BatchFolders, UpsertSink, is_snapshot
 from shoptrail.sources.workspace import new_workspace
 from shoptrail.streaming.feed import Feed
 
@@ -129,16 +129,20 @@ def _recount_touched_entries(ledger: BatchFolders, events: DataFrame, batch: int
     """Add a batch to the ledger of cart events, and recount the entries that it touches.
 
     A quantity depends on the order of its events, so one that arrives late cannot simply be added.
+    Each batch therefore scans the whole ledger for the history of the entries that it touches.
     """
     spark = events.sparkSession
-    ledger.write(events, batch)
-    arrived = ledger.read(spark, EVENT, range(batch, batch + 1))
-    history = arrived
+    entries = events.withColumn("arrival", F.lit(batch).cast("long"))
+    if is_snapshot(batch):
+        earlier = ledger.read_since_snapshot(spark, entries.schema, batch - 1)
+        entries = entries.union(earlier.drop("batch"))
+    ledger.write(entries, batch)
+
+    history = ledger.read_since_snapshot(spark, entries.schema, batch)
     if batch > 0:
-        touched = arrived.select(*CART_KEYS).distinct()
-        earlier = lookup(ledger.read(spark, EVENT, range(batch)), touched, CART_KEYS, "semi")
-        history = earlier.unionByName(arrived)
-    return cart_quantities(history.drop("batch").distinct())
+        touched = history.where(F.col("arrival") == batch).select(*CART_KEYS).distinct()
+        history = lookup(history, touched, CART_KEYS, "semi")
+    return cart_quantities(history.select(*EVENT_FIELDS).distinct())
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def file_contents(folder: Path | str) -> dict[Path, bytes]:
 
 
 def forget_last_commit(checkpoint: str) -> None:
-    """Leave a checkpoint as a crash would, after the sink's write but before its acknowledgement."""
+    """Leave a checkpoint as a crash between the sink's write and its acknowledgement would."""
     commits = Path(checkpoint, "commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
@@ -121,7 +121,7 @@ def write_data_folder(folder: Path, bronze=(), topic=(), silver=(), producer=())
 
 
 # Empty and blank text, two Unicode forms of a word, and two letters that UTF-16 sorts wrongly.
-ODD_TEXTS = (None, "", " ", "café", "café", "Ａ", "\U0001d400")
+ODD_TEXTS = (None, "", " ", "caf\u00e9", "cafe\u0301", "\uff21", "\U0001d400")
 ODD_PRICES = (None, 0.0, -3.5, 1.005, 12.345, 4000.0, 2e9, math.nan, math.inf)
 
 # Deliberately damaged and unusual messages.
@@ -168,8 +168,12 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
             pick(("view", "cart", *EVENT_TYPES), ("View", *ODD_TEXTS)),
             event_id=pick([f"e{rng.randrange(900)}"], ODD_TEXTS),
             user_id=pick(["robot", "robot", "ann", f"u{rng.randrange(60)}"], ODD_TEXTS),
-            session_id=pick(["endless", f"s{rng.randrange(90)}", f"s{rng.randrange(9)}"], ODD_TEXTS),
-            product_id=pick(["P1000", f"P{rng.randrange(1000, 1006)}"], ("P1000\n", *ODD_TEXTS[:3])),
+            session_id=pick(
+                ["endless", f"s{rng.randrange(90)}", f"s{rng.randrange(9)}"], ODD_TEXTS
+            ),
+            product_id=pick(
+                ["P1000", f"P{rng.randrange(1000, 1006)}"], ("P1000\n", *ODD_TEXTS[:3])
+            ),
             category=pick(CATEGORIES[:3], (" Home ", "BOOKS", "home\t", *ODD_TEXTS)),
             price=pick([5.0, 20.0, 20.0, 80.0, 500.0], ODD_PRICES),
         )
@@ -195,7 +199,8 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     for offset, message in zip(offsets, messages):
         time = message["event_time"] if isinstance(message, dict) else None
         sent = max(time or start, start - DAY).replace(microsecond=0)
-        topic.append(record(message, offset, offset % 3 // 2, sent + pick([0], [-7, 16, 400]) * MINUTE))
+        sent += pick([0], [-7, 16, 400]) * MINUTE
+        topic.append(record(message, offset, offset % 3 // 2, sent))
 
     def any_window() -> dict:
         first = start - rng.randrange(24) * DAY + rng.choice([0, 5, 40, 45, 50, 80]) * MINUTE
@@ -210,7 +215,8 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
 
     silver = with_repeats([any_window() for _ in range(600)])
     producer = [
-        event(None, category=pick(CATEGORIES, ODD_TEXTS[1:]), price=pick([9.99], [1e-7, 1e21, -0.0]))
+        event(None, category=pick(CATEGORIES, ODD_TEXTS[1:]))
+        | {"price": pick([9.99], [1e-7, 1e21, -0.0])}
         | {"event_time": pick([moment().isoformat()], ["soon"]), "user_id": 'a "b" \\ \n\x01'}
         for _ in range(200)
     ]

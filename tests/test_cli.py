@@ -113,5 +113,5 @@ def test_the_process_exits_with_1_when_a_check_fails(tmp_path):
         timeout=180,
     )
     assert result.returncode == 1
-    assert "event_count_min (observed 1)" in result.stderr
-    assert "1 rows and columns ['time_window', 'category'" in result.stderr
+    assert "on 1 rows: event_count_min (observed 1)" in result.stderr
+    assert "the columns ['time_window', 'category'" in result.stderr

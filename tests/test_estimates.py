@@ -60,7 +60,8 @@ def test_distinct_users(spark, data_dir):
 
 
 def test_streamed_visitors(spark, data_dir, tmp_path):
-    decoded = write_data_folder(tmp_path, bronze_ingest_stream(spark, data_dir).toArrow().to_pylist())
+    events = bronze_ingest_stream(spark, data_dir).toArrow().to_pylist()
+    decoded = write_data_folder(tmp_path, events)
     sql = """
         SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, category, count(*),
             count(DISTINCT user_id), count(DISTINCT session_id)

@@ -41,13 +41,15 @@ def complete_events(spark, shop_dir):
 def test_purchase_propensity(spark, data_dir):
     sql = """
         WITH used AS (
-            SELECT DISTINCT * FROM bronze_events WHERE session_id IS NOT NULL AND event_time IS NOT NULL
+            SELECT DISTINCT * FROM bronze_events
+            WHERE session_id IS NOT NULL AND event_time IS NOT NULL
         )
         SELECT session_id, list(event_time ORDER BY event_time)[3] AS decided_at,
             (max(event_time) FILTER (event_type = 'purchase') > decided_at) IS TRUE
         FROM used
         GROUP BY session_id
-        HAVING count(*) >= 3 AND min(event_time) > (SELECT max(event_time) - INTERVAL 7 DAY FROM used)
+        HAVING count(*) >= 3
+            AND min(event_time) > (SELECT max(event_time) - INTERVAL 7 DAY FROM used)
     """
     predictions = propensity.purchase_propensity_model(spark, data_dir).toArrow()
     assert_rows(predictions.drop(["score"]), rows_of(run_sql(sql, data_dir)))
@@ -122,7 +124,7 @@ def test_recommendations_beat_popularity_and_say_so(spark, shop_dir, tmp_path):
     audience = Counter(product for met in history.values() for product in met)
     by_popularity = sorted(audience, key=lambda product: (-audience[product], product))
     popularity_hits = sum(
-        not later[user].isdisjoint([product for product in by_popularity if product not in met][:10])
+        not later[user].isdisjoint([item for item in by_popularity if item not in met][:10])
         for user, met in history.items()
     )
     result = recommend(dataset.bronze(spark, shop_dir), str(tmp_path))
@@ -156,7 +158,8 @@ def test_user_segments(spark, data_dir):
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == labels).mean() >= 0.9
-    assert ((points - means[labels]) ** 2).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
+    overall_spread = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.35 * overall_spread
 
 
 @pytest.mark.parametrize("points", [2, 5, 6])
@@ -194,7 +197,8 @@ def test_the_last_week_changes_no_forecast(spark, shop_dir):
     silver = dataset.silver(spark, shop_dir)
     before = forecast.forecast_last_week(silver).predictions
     is_recent = F.col("time_window.start_time") >= before.select(F.min("hour_start")).scalar()
-    changed = silver.withColumn("event_count", F.col("event_count") * F.when(is_recent, 9).otherwise(1))
+    factor = F.when(is_recent, 9).otherwise(1)
+    changed = silver.withColumn("event_count", F.col("event_count") * factor)
     after = forecast.forecast_last_week(changed).predictions
     assert_rows(after.drop("actual"), rows_of(before.drop("actual")))
 
@@ -209,7 +213,8 @@ def test_product_vectors_predict_the_next_view_of_the_held_out_week(complete_eve
     history = complete_events.where(F.col("event_time") <= cutoff_time(complete_events, WEEK))
     vectors = {row.product_id: row.vector for row in embeddings.embed_products(history).collect()}
     sql = """
-        SELECT product_id, lead(product_id) OVER (PARTITION BY session_id ORDER BY event_time) AS next
+        SELECT product_id,
+            lead(product_id) OVER (PARTITION BY session_id ORDER BY event_time) AS next
         FROM bronze_events
         WHERE event_type = 'view' AND session_id IS NOT NULL
             AND event_time > (SELECT max(event_time) - INTERVAL 7 DAY FROM bronze_events)

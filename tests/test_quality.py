@@ -43,8 +43,10 @@ def test_a_table_without_data_is_empty_but_a_missing_one_is_an_error(spark, tmp_
 
 def test_silver_stored_with_sparks_own_window_column_is_understood(spark, tmp_path):
     path = str(tmp_path / "silver")
-    windows = frame(spark, [event("00:01")]).groupBy(F.window("event_time", "5 minutes"), "category")
-    windows.agg(F.count("*").alias("event_count"), F.avg("price").alias("avg_price")).write.save(path)
+    events = frame(spark, [event("00:01")])
+    events.groupBy(F.window("event_time", "5 minutes"), "category").agg(
+        F.count("*").alias("event_count"), F.avg("price").alias("avg_price")
+    ).write.parquet(path)
     assert read_silver(spark, path).toArrow().to_pylist() == [window("00:00", "home", 1)]
     assert check_silver(spark, path).passed
 

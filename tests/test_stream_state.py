@@ -110,7 +110,11 @@ def test_an_event_type_spelt_with_escapes_still_reaches_the_cart(inbox, tmp_path
     assert_rows(contents, [("ann", "P1000", 1, at("00:00"))])
 
 
-def test_cart_contents_follow_event_time_and_not_arrival(inbox, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [2, SNAPSHOT_EVERY])
+def test_cart_contents_follow_event_time_and_not_arrival(
+    inbox, tmp_path, monkeypatch, snapshot_every
+):
+    monkeypatch.setattr("shoptrail.sources.sinks.SNAPSHOT_EVERY", snapshot_every)
     contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
 
     def contents_after(*messages):

@@ -112,7 +112,9 @@ def test_broker_topic_gives_the_same_records_as_a_folder(spark, broker):
     assert_rows(located, [("clicks", 3, 0, *sent.values())])
 
 
-@pytest.mark.parametrize(("offsets", "expected"), [("earliest", {"old", "new"}), ("latest", {"new"})])
+@pytest.mark.parametrize(
+    ("offsets", "expected"), [("earliest", {"old", "new"}), ("latest", {"new"})]
+)
 def test_broker_stream_starts_where_it_is_told(spark, broker, tmp_path, offsets, expected):
     topic, sink = KafkaTopic(broker, "clicks", offsets), AppendSink.under(str(tmp_path / "bronze"))
     publish(frame(spark, [event("00:00", event_id="old")]), topic)

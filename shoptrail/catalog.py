@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail import functions
 from shoptrail.plans.analytics import audience, estimates, journeys, products, sales, sessions
 from shoptrail.plans.analytics import traffic as stored_traffic
+from shoptrail.plans.audits import drift, lateness
 from shoptrail.plans.audits import events as event_audits
-from shoptrail.plans.audits import lateness
 from shoptrail.plans.audits import silver as silver_audits
 from shoptrail.plans.audits import topic as topic_audits
 from shoptrail.plans.maintenance import bronze as bronze_upkeep
@@ -70,7 +70,9 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         lateness.late_event_audit,
         lateness.watermark_delay_tradeoff,
         lateness.fast_clock_losses,
+        lateness.silver_write_delays,
         quality.bronze_quality_suite,
+        drift.bronze_value_drift,
         event_audits.event_id_conflicts,
         event_audits.price_outlier_events,
         event_audits.bot_user_detection,
@@ -118,6 +120,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         estimates.approx_audience_overlap,
     ),
     "feeds, run over the backlog": (
+        traffic.silver_guarded_stream,
         traffic.stream_dedup_windows,
         traffic.stream_approx_visitors,
         traffic.stream_new_vs_returning,
@@ -143,6 +146,7 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_THEME.values() for
 
 # The feeds that need nothing but the topic's records and a folder of their own.
 TOPIC_FEEDS: dict[str, Callable[[DataFrame, str], Feed]] = {
+    "guarded-windows": traffic.guarded_window_feed,
     "deduplicated-windows": traffic.deduplicated_window_feed,
     "visitors": traffic.visitor_feed,
     "trending": traffic.trending_feed,

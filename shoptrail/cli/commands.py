@@ -10,12 +10,12 @@ from shoptrail.lakehouse import Lakehouse
 from shoptrail.operators.expectations import Verdict
 from shoptrail.operators.windows import Windowing
 from shoptrail.plans.audits.silver import PREVIEW_ROWS
-from shoptrail.plans.maintenance.bronze import compact_by_date, merge_new_events
-from shoptrail.plans.maintenance.silver import backfill as backfill_silver
-from shoptrail.plans.maintenance.silver import export_committed
+from shoptrail.plans.maintenance import bronze as bronze_upkeep
+from shoptrail.plans.maintenance import silver as silver_upkeep
 from shoptrail.plans.medallion.flow import run_flow
-from shoptrail.plans.medallion.gold import refresh_gold
+from shoptrail.plans.medallion.gold import refresh_gold, refresh_gold_from_valid_rows
 from shoptrail.plans.medallion.quality import check_bronze, check_gold, check_silver
+from shoptrail.plans.models.embeddings import similar_products
 from shoptrail.schemas import EVENT, SILVER
 from shoptrail.sources.files import require_separate
 from shoptrail.sources.sinks import UNTIL_DRAINED, AppendSink, Trigger
@@ -55,7 +55,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Replace gold by the sums of silver, then gate it."""
-    _conclude(refresh_gold(spark, args.silver, args.gold).gate)
+    if args.quarantine is None:
+        result = refresh_gold(spark, args.silver, args.gold)
+    else:
+        require_separate(spark, args.silver, args.gold, args.quarantine)
+        silver = read_silver(spark, args.silver)
+        result, _ = refresh_gold_from_valid_rows(silver, args.gold, args.quarantine)
+    _conclude(result.gate)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -108,23 +114,50 @@ def follow_gold(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Append to a batch copy of bronze the events on the topic that it lacks."""
-    merge_new_events(_topic(args).read(spark), args.bronze)
+    bronze_upkeep.merge_new_events(_topic(args).read(spark), args.bronze)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Replace a compact copy of bronze, laid out by event date."""
-    compact_by_date(spark, args.bronze, args.copy)
+    bronze_upkeep.compact_by_date(spark, args.bronze, args.copy)
+
+
+def deduplicate(spark: SparkSession, args: Namespace) -> None:
+    """Replace a copy of bronze with one row per event id, and a table of the rows without one."""
+    require_separate(spark, args.bronze, args.copy, args.quarantine)
+    bronze_upkeep.deduplicate(read_table(spark, args.bronze, EVENT), args.copy, args.quarantine)
+
+
+def repair_categories(spark: SparkSession, args: Namespace) -> None:
+    """Replace a copy of bronze in which missing and misspelt categories are mended."""
+    require_separate(spark, args.bronze, args.copy)
+    repairs = bronze_upkeep.repair_categories(read_table(spark, args.bronze, EVENT), args.copy)
+    repairs.groupBy("method").count().show()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace a batch silver table by a recount of bronze."""
     require_separate(spark, args.bronze, args.silver)
-    backfill_silver(read_table(spark, args.bronze, EVENT), args.silver, _windowing(args))
+    bronze = read_table(spark, args.bronze, EVENT)
+    silver_upkeep.backfill(bronze, args.silver, _windowing(args))
+
+
+def patch_silver(spark: SparkSession, args: Namespace) -> None:
+    """Write a new copy of silver in which the windows that bronze covers are recounted."""
+    for source in (args.bronze, args.silver):
+        require_separate(spark, source, args.copy)
+    silver, bronze = read_silver(spark, args.silver), read_table(spark, args.bronze, EVENT)
+    silver_upkeep.upsert_recount(silver, bronze, args.copy, _windowing(args))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the committed rows of streamed silver to a folder that can be moved."""
-    export_committed(spark, args.silver, args.copy)
+    silver_upkeep.export_committed(spark, args.silver, args.copy)
+
+
+def similar(spark: SparkSession, args: Namespace) -> None:
+    """Print the products closest to one, from the stored result of product_embeddings."""
+    similar_products(spark.read.parquet(args.vectors), args.product).show(truncate=False)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:

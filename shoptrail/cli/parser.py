@@ -84,7 +84,8 @@ def build_parser() -> ArgumentParser:
     add(commands.publish, ["events"], _topic_options)
     stream = add(commands.stream, [], _lakehouse_options, _trigger_options)
     stream.add_argument("--gold-every", help="also refresh gold this often", **_MINUTES)
-    add(commands.gold, ["silver", "gold"])
+    gold = add(commands.gold, ["silver", "gold"])
+    gold.add_argument("--quarantine", metavar="PATH", help="set invalid silver rows aside here")
     add(commands.check, ["table"]).add_argument("layer", choices=commands.CHECKS)
     add(commands.inspect, ["silver"])
     add(commands.open_windows, ["checkpoint"])
@@ -99,9 +100,13 @@ def build_parser() -> ArgumentParser:
 
     add(commands.merge, ["bronze"], _topic_options)
     add(commands.compact, ["bronze", "copy"])
+    add(commands.deduplicate, ["bronze", "copy", "quarantine"])
+    add(commands.repair_categories, ["bronze", "copy"])
     add(commands.backfill, ["bronze", "silver"], _window_options)
+    add(commands.patch_silver, ["bronze", "silver", "copy"], _window_options)
     add(commands.export, ["silver", "copy"])
 
+    add(commands.similar, ["vectors"]).add_argument("product", help="a product id")
     run = add(commands.run, ["data-dir"])
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--output", metavar="PATH", help="a new folder for the result")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.time import MINUTE, micros, period_index, shift
 from shoptrail.operators.hot_keys import split_hot_keys
+from shoptrail.operators.repeats import FINGERPRINT
 from shoptrail.sources.workspace import stage
 
 # A month of one hot key spreads over some 40,000 slices.
@@ -39,7 +40,12 @@ class Running:
 
 def sum_so_far(value: Column | str) -> Running:
     """The sum over this row, its ties and the rows before them."""
-    return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
+    return Running(value, F.sum, _add)
+
+
+def rows_before() -> Running:
+    """The number of rows before this one, null for the first. Ties stand in any order."""
+    return Running(F.lit(1), F.sum, _add, include_current=False)
 
 
 def max_before(value: Column | str) -> Running:
@@ -65,11 +71,19 @@ class Timeline:
     order: Sequence[str]
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Keep one of each group of identical rows. Sorted, it is the one that opens its rank."""
-        others = [name for name in rows.columns if name not in (*self.keys, *self.order)]
-        by_all = Window.partitionBy(*self.keys).orderBy(*ascending([*self.order, *others]))
-        is_first = F.rank().over(by_all) == F.row_number().over(by_all)
-        return rows.withColumn("_first", is_first).where("_first").drop("_first")
+        """Keep one of each group of identical `fingerprinted` rows, without its fingerprint."""
+        in_order = Window.partitionBy(*self.keys).orderBy(*ascending(self.order), FINGERPRINT)
+        is_first = ~F.lag(FINGERPRINT).over(in_order).eqNullSafe(F.col(FINGERPRINT))
+        return rows.withColumn("_first", is_first).where("_first").drop("_first", FINGERPRINT)
+
+    def skip_copies(self, rows: DataFrame) -> DataFrame:
+        """For logic that ignores repeats anyway: drop them only where they could swamp a task."""
+        return rows
+
+    def skip_keys_without(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """For logic that ignores a key without such a row anyway: drop it where that is cheap."""
+        is_wanted = F.bool_or(condition).over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_wanted", is_wanted).where("_wanted").drop("_wanted")
 
     def count_distinct(self, column: Column | str) -> Column:
         """Aggregate: the number of distinct non-null values in a key's rows, or in some of them."""
@@ -120,8 +134,14 @@ class SlicedTimeline(Timeline):
         return Timeline([*self.keys, "_slice"], self.order)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct().drop(FINGERPRINT)
+
+    def skip_copies(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
+    def skip_keys_without(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return rows
+
     def count_distinct(self, column: Column | str) -> Column:
         return F.count_distinct(column)
 
@@ -189,6 +209,10 @@ def ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
 
 
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
 def _growing_frame(
     keys: Sequence[str], order: Sequence[str], reverse: bool, include_current: bool
 ) -> WindowSpec:

@@ -8,6 +8,7 @@ from shoptrail.functions.time import monday_of, utc_date
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
+from shoptrail.operators.repeats import without_repeats
 from shoptrail.schemas import PURCHASE
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
@@ -80,9 +81,9 @@ def score_buyers(events: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     cents = F.when((price > 0) & (price < PRICE_CEILING), price.cast("decimal(12, 2)") * 100)
+    purchases = events.where(is_type(PURCHASE) & has("user_id", "event_time"))
     buyers = stage(
-        events.where(is_type(PURCHASE) & has("user_id", "event_time"))
-        .distinct()
+        without_repeats(purchases, "user_id", "event_time", "price")
         .groupBy("user_id")
         .agg(
             F.unix_date(utc_date(F.max("event_time"))).alias("last_day"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import has, is_type
 from shoptrail.operators.fixed_point import solve_fixed_point
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.repeats import fingerprinted
 from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import PURCHASE, VIEW
 from shoptrail.sources import dataset
@@ -21,12 +22,11 @@ def view_moves(events: DataFrame) -> DataFrame:
     neither means that the session ended. Identical rows count once. The result is staged.
     """
 
-    def follow(steps: DataFrame, timeline: Timeline) -> DataFrame:
-        narrow = timeline.distinct(steps).select("session_id", *_STEP_ORDER)
-        return timeline.with_neighbours(narrow, "product_id", "buys")
+    def follow(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_neighbours(timeline.distinct(rows), "product_id", "buys")
 
     used = events.where(has("session_id", "product_id", "event_time") & is_type(VIEW, PURCHASE))
-    steps = used.withColumn("buys", is_type(PURCHASE))
+    steps = fingerprinted(used.withColumn("buys", is_type(PURCHASE)), "session_id", *_STEP_ORDER)
     return stage(
         along_timelines(steps, ["session_id"], _STEP_ORDER, follow)
         .where(~F.col("buys"))
@@ -39,10 +39,24 @@ def view_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _moves_between_views(events: DataFrame) -> DataFrame:
-    """For callers that ignore moves from a product to itself, and so need only a few columns."""
-    columns = ("session_id", "event_time", "event_id", "event_type", "product_id")
-    return view_moves(events.where(is_type(VIEW)).select(*columns))
+def product_links(events: DataFrame) -> DataFrame:
+    """How many ``moves`` lead from a product's view straight to that of another ``next_product``.
+
+    Views that no other product follows are under a null ``next_product``, with 0 moves, so that
+    every viewed product has a row. A repeat stands next to its original, and so adds no move.
+    """
+
+    def follow(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_neighbours(timeline.skip_copies(rows), "product_id")
+
+    order = ("event_time", "event_id", "product_id")
+    views = events.where(has("session_id", "product_id", "event_time") & is_type(VIEW))
+    return (
+        along_timelines(views.select("session_id", *order), ["session_id"], order, follow)
+        .withColumn("next_product", F.nullif("next.product_id", "product_id"))
+        .groupBy("product_id", "next_product")
+        .agg(F.count("next_product").alias("moves"))
+    )
 
 
 def adjacent_products(events: DataFrame) -> DataFrame:
@@ -52,8 +66,8 @@ def adjacent_products(events: DataFrame) -> DataFrame:
         F.struct(F.col("next_product").alias("product_id"), F.col("product_id").alias("neighbour")),
     )
     return (
-        _moves_between_views(events)
-        .where(F.col("next_product") != F.col("product_id"))
+        product_links(events)
+        .where(has("next_product"))
         .select(F.inline(ends), "moves")
         .groupBy("product_id", "neighbour")
         .agg(F.sum("moves").alias("moves"))
@@ -66,14 +80,9 @@ def rank_products(events: DataFrame, damping: float = 0.85) -> DataFrame:
     Random jumps, including those from products without links, reach all products alike. The
     scores are therefore proportional to the walk in which every product receives exactly 1.
     """
-    moves = _moves_between_views(events)
-    is_link = F.col("next_product") != F.col("product_id")
-    products = stage(
-        moves.groupBy("product_id").agg(
-            F.sum(F.when(is_link, F.col("moves")).otherwise(0)).alias("out_weight")
-        )
-    )
-    links = lookup(moves.where(is_link), products, ["product_id"]).select(
+    moves = stage(product_links(events))
+    products = stage(moves.groupBy("product_id").agg(F.sum("moves").alias("out_weight")))
+    links = lookup(moves.where(has("next_product")), products, ["product_id"]).select(
         F.col("product_id").alias("source"),
         F.col("next_product").alias("target"),
         (damping * F.col("moves") / F.col("out_weight")).alias("weight"),

@@ -10,6 +10,7 @@ from shoptrail.functions.time import monday_of, utc_date
 from shoptrail.operators.cooccurrence import nearest_items
 from shoptrail.operators.itemsets import frequent_itemsets
 from shoptrail.operators.ranking import top_rows
+from shoptrail.operators.repeats import without_repeats
 from shoptrail.operators.timeline import Timeline, along_timelines, sum_so_far
 from shoptrail.schemas import CART, PURCHASE, VIEW
 from shoptrail.sources import dataset
@@ -48,10 +49,10 @@ def price_versions(events: DataFrame) -> DataFrame:
 def weekly_best_sellers(events: DataFrame, places: int = 10) -> DataFrame:
     """Per week and category, the most purchased products, then the most viewed among equals."""
     keys = ["week_start", "category"]
+    used = events.where(has("event_time", "category", "product_id") & is_type(VIEW, PURCHASE))
+    week_start = monday_of(utc_date("event_time")).alias("week_start")
     sold = (
-        events.where(has("event_time", "category", "product_id") & is_type(VIEW, PURCHASE))
-        .distinct()
-        .withColumn("week_start", monday_of(utc_date("event_time")))
+        without_repeats(used, week_start, "category", "product_id", "event_type", "price")
         .groupBy(*keys, "product_id")
         .agg(
             count_type(PURCHASE).alias("purchases"),

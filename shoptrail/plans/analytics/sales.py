@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import count_type, has, is_type, revenue
 from shoptrail.functions.time import WEEK, shift, utc_date
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.repeats import FINGERPRINT, fingerprinted, without_repeats
 from shoptrail.operators.timeline import (
     Timeline,
     along_timelines,
@@ -123,8 +124,9 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
     """
 
     def attribute(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        bought = timeline.skip_keys_without(rows, is_type(PURCHASE))
         readings = timeline.with_running(
-            _views_and_markers(timeline.distinct(rows), lookback),
+            _views_and_markers(timeline.distinct(bought), lookback),
             seen=sum_so_far(F.when(has("view"), 1)),
             last_view=min_before("view"),
             next_view=min_after("view.event_time"),
@@ -133,10 +135,17 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
 
     could_touch = is_type(VIEW) & has(*_INTEREST)
     used = events.where(has("event_time") & (is_type(PURCHASE) | could_touch))
-    kind = F.when(is_type(VIEW), _VIEWS).otherwise(_CLOSES)
-    return along_timelines(
-        used.withColumn("kind", kind), _INTEREST, ["event_time", "kind"], attribute
+    purchase = F.struct("event_id", "event_time", FINGERPRINT)
+    actions = fingerprinted(used, "*").select(
+        *_INTEREST,
+        "event_time",
+        "event_type",
+        F.when(is_type(VIEW), _VIEWS).otherwise(_CLOSES).alias("kind"),
+        F.when(is_type(VIEW), F.col("session_id")).alias("session_id"),
+        F.when(is_type(PURCHASE), purchase).alias("purchase"),
+        FINGERPRINT,
     )
+    return along_timelines(actions, _INTEREST, ["event_time", "kind"], attribute)
 
 
 def _views_and_markers(events: DataFrame, lookback: timedelta) -> DataFrame:
@@ -150,13 +159,8 @@ def _views_and_markers(events: DataFrame, lookback: timedelta) -> DataFrame:
     recency = F.struct(
         -F.unix_micros("event_time"), F.isnull("session_id"), "session_id", "event_time"
     )
-    details = F.struct(*events.drop(*_INTEREST, "event_type", "kind").columns)
-    return events.select(
-        *_INTEREST,
-        F.when(is_type(VIEW), recency).alias("view"),
-        F.when(is_type(PURCHASE), details).alias("purchase"),
-        F.inline(moments),
-    )
+    view = F.when(is_type(VIEW), recency).alias("view")
+    return events.select(*_INTEREST, view, "purchase", F.inline(moments))
 
 
 def _read_markers(readings: DataFrame) -> DataFrame:
@@ -184,16 +188,22 @@ def daily_sales(events: DataFrame) -> DataFrame:
     last_week = (
         Window.partitionBy("category").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
     )
+    actions = without_repeats(
+        events.where(has("event_time")),
+        utc_date("event_time").alias("event_date"),
+        F.when(is_type(PURCHASE), F.col("user_id")).alias("buyer"),
+        "category",
+        "event_type",
+        "price",
+    )
     return (
-        events.where(has("event_time"))
-        .distinct()
-        .groupBy(utc_date("event_time").alias("event_date"), "category")
+        actions.groupBy("event_date", "category")
         .agg(
             F.count("*").alias("events"),
             count_type(VIEW).alias("views"),
             count_type(CART).alias("carts"),
             count_type(PURCHASE).alias("purchases"),
-            F.count_distinct(F.when(is_type(PURCHASE), F.col("user_id"))).alias("buyers"),
+            F.count_distinct("buyer").alias("buyers"),
             revenue().alias("revenue"),
         )
         .withColumn("revenue_7d", F.sum("revenue").over(last_week))

@@ -17,6 +17,7 @@ from shoptrail.functions.time import (
 )
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
+from shoptrail.operators.repeats import fingerprinted
 from shoptrail.operators.timeline import (
     TIME_SLICE,
     SlicedTimeline,
@@ -35,6 +36,11 @@ LONG_PATH_ACTIONS = 10_000
 _STEP_ORDER = ("event_time", "event_id", "event_type")
 
 
+def _dated_actions(events: DataFrame, key: str, *details: str) -> DataFrame:
+    used = events.where(has(key, "event_time"))
+    return fingerprinted(used, key, "event_time", "event_type", *details)
+
+
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session. Its user is the last one named, as a device id precedes a sign-in."""
 
@@ -56,8 +62,8 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
             )
         )
 
-    used = events.where(has("session_id", "event_time"))
-    return along_timelines(used, ["session_id"], ["event_time"], summarise)
+    actions = _dated_actions(events, "session_id", "user_id", "product_id", "price")
+    return along_timelines(actions, ["session_id"], ["event_time"], summarise)
 
 
 def landing_outcomes(events: DataFrame) -> DataFrame:
@@ -77,9 +83,9 @@ def landing_outcomes(events: DataFrame) -> DataFrame:
             )
         )
 
-    used = events.where(has("session_id", "event_time"))
+    actions = _dated_actions(events, "session_id", "category", "price")
     return (
-        along_timelines(used, ["session_id"], ["event_time"], describe)
+        along_timelines(actions, ["session_id"], ["event_time"], describe)
         .groupBy("landing_date", "category")
         .agg(
             F.count("*").alias("sessions"),
@@ -94,9 +100,7 @@ def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Cut each user's events into numbered visits wherever a pause is longer than the gap."""
 
     def cut(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        actions = timeline.distinct(rows).select(
-            "user_id", "event_time", "event_type", "session_id"
-        )
+        actions = timeline.distinct(rows)
         continues = micros_between("previous.event_time", "event_time") <= micros(gap)
         marked = timeline.with_neighbours(actions, "event_time").select(
             *actions.columns, F.when(continues, 0).otherwise(1).alias("starts_visit")
@@ -113,7 +117,7 @@ def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
             )
         )
 
-    used = events.where(has("user_id", "event_time"))
+    used = _dated_actions(events, "user_id", "session_id")
     return along_timelines(used, ["user_id"], ["event_time"], cut)
 
 
@@ -150,20 +154,20 @@ def _known_steps(events: DataFrame) -> DataFrame:
     return events.where(has("session_id", "event_time") & is_type(*EVENT_TYPES))
 
 
-def _with_adjacent_steps(steps: DataFrame, timeline: Timeline) -> DataFrame:
-    narrow = timeline.distinct(steps).select("session_id", *_STEP_ORDER)
-    return timeline.with_neighbours(narrow, "event_type")
-
-
 def transitions(events: DataFrame) -> DataFrame:
     """How often each action follows each other one, with 'start' and 'exit' around a session."""
+
+    def link(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_neighbours(timeline.distinct(rows), "event_type")
+
+    steps = fingerprinted(_known_steps(events), "session_id", *_STEP_ORDER)
     action = F.col("event_type")
     arrival = F.array(F.coalesce("previous.event_type", F.lit("start")), action)
     departure = F.array(action, F.lit("exit"))
     moves = F.when(F.isnull("next"), F.array(arrival, departure)).otherwise(F.array(arrival))
     from_same_type = F.sum("transitions").over(Window.partitionBy("from_type"))
     return (
-        along_timelines(_known_steps(events), ["session_id"], _STEP_ORDER, _with_adjacent_steps)
+        along_timelines(steps, ["session_id"], _STEP_ORDER, link)
         .select(F.explode(moves).alias("move"))
         .groupBy(F.col("move")[0].alias("from_type"), F.col("move")[1].alias("to_type"))
         .agg(F.count("*").alias("transitions"))
@@ -207,7 +211,8 @@ def _session_paths(steps: DataFrame, longest: int | None) -> DataFrame:
 
     def spell_out(rows: DataFrame, timeline: Timeline) -> DataFrame:
         changes_action = ~F.col("event_type").eqNullSafe(F.col("previous.event_type"))
-        turns = _with_adjacent_steps(rows, timeline).where(changes_action).select(*steps.columns)
+        linked = timeline.with_neighbours(timeline.skip_copies(rows), "event_type")
+        turns = linked.where(changes_action).select(*steps.columns)
         is_wanted = F.lit(True) if longest is None else F.col("length") <= longest
         gathered = F.collect_list(F.when(is_wanted, F.struct("length", "event_type")))
         path = F.array_join(F.sort_array("turns")["event_type"], ">")

@@ -12,6 +12,7 @@ from shoptrail.functions.events import has, has_finite_price
 from shoptrail.functions.time import MINUTE
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
+from shoptrail.operators.repeats import fingerprinted, value_hash, without_repeats
 from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.sources import dataset
@@ -22,11 +23,11 @@ def conflicting_ids(events: DataFrame) -> DataFrame:
     """The event ids whose rows are not all alike, with all their rows counted in ``copies``.
 
     Removing repeats by id loses information exactly for these. Null differs from any value.
+    Comparing hashes keeps the aggregation's buffers small and of fixed width, which saves a sort.
     """
 
     def varies(column: str) -> Column:
-        partly_null = F.count(column).between(1, F.count("*") - 1)
-        return partly_null | (F.min(column) != F.max(column))
+        return F.min(value_hash(column)) != F.max(value_hash(column))
 
     details = (name for name in EVENT_FIELDS if name != "event_id")
     differing = F.array_compact(F.array(*(F.when(varies(name), name) for name in details)))
@@ -45,7 +46,8 @@ def price_outliers(events: DataFrame, factor: float = 4.0, fewest_prices: int =
     """
     price, median = F.col("price"), F.col("median_price")
     priced = events.where(has("product_id") & has_finite_price())
-    histogram = stage(priced.where(price > 0).distinct().groupBy("product_id", "price").count())
+    prices = without_repeats(priced.where(price > 0), "product_id", "price")
+    histogram = stage(prices.groupBy("product_id", "price").count())
     medians = exact_quantiles(histogram, ["product_id"], "price", {"median_price": 50})
     judged = stage(medians.where(F.col("count") >= fewest_prices).drop("count"))
     return (
@@ -60,10 +62,9 @@ def robot_users(events: DataFrame, least_burst: int = 20, span: timedelta = MINU
     """The users with at least ``least_burst`` events in one span, and their share of traffic."""
 
     def measure(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        actions = timeline.distinct(rows).select("user_id", "event_time", "session_id")
         first_peak = F.min(F.struct((-F.col("burst")).alias("rank"), "event_time"))
         return (
-            timeline.with_recent_rows(actions, "burst", span)
+            timeline.with_recent_rows(timeline.distinct(rows), "burst", span)
             .groupBy("user_id")
             .agg(
                 F.max("burst").alias("peak_events"),
@@ -74,7 +75,8 @@ def robot_users(events: DataFrame, least_burst: int = 20, span: timedelta = MINU
         )
 
     used = events.where(has("user_id", "event_time"))
-    users = stage(along_timelines(used, ["user_id"], ["event_time"], measure))
+    actions = fingerprinted(used, "user_id", "event_time", "session_id")
+    users = stage(along_timelines(actions, ["user_id"], ["event_time"], measure))
     share = F.col("events") / users.select(F.sum("events")).scalar()
     return users.where(F.col("peak_events") >= least_burst).withColumn("traffic_share", share)
 
@@ -82,7 +84,8 @@ def robot_users(events: DataFrame, least_burst: int = 20, span: timedelta = MINU
 def split_traffic(events: DataFrame) -> DataFrame:
     """Per category, divide the dated events that gold counts into repeats, robots and people."""
     robots = robot_users(events).select("user_id", F.lit(True).alias("is_robot"))
-    distinct = events.where(has("event_time")).groupBy(*EVENT_FIELDS).count()
+    dated = fingerprinted(events.where(has("event_time")), "category", "user_id")
+    distinct = dated.groupBy(*dated.columns).count()
     users = distinct.groupBy("category", "user_id").agg(
         F.sum("count").alias("stored"), F.count("*").alias("distinct")
     )

@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has
 from shoptrail.functions.messages import decode_events
-from shoptrail.functions.time import DAY, HOUR, MINUTE, period_index, period_start, shift
+from shoptrail.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    elapsed,
+    period_index,
+    period_start,
+    shift,
+)
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.timeline import SlicedTimeline, max_before
+from shoptrail.operators.timeline import SlicedTimeline, max_before, min_after
 from shoptrail.operators.windows import SILVER_INPUT_FIELDS, STANDARD_WINDOWS, Windowing
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
@@ -147,6 +156,40 @@ def losses_to_fast_clocks(records: DataFrame, windowing: Windowing = STANDARD_WI
     )
 
 
+def write_delays(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
+    """For each window with events, when the watermark closes it and how long after its end that is.
+
+    Both are null for a window that is still open. Quiet traffic makes the wait longer than the
+    delay, and a fast clock makes it shorter, or negative.
+
+    An event closes all windows that end up to its watermark. In one timeline of window ends and
+    watermarks, a window is therefore closed by the earliest batch among the watermarks after it.
+    """
+    is_window = F.isnull("batch")
+    moments = F.array(
+        F.struct(windowing.end("event_time").alias("time"), F.lit(None).alias("batch")),
+        F.struct(windowing.start(windowing.watermark("event_time")).alias("time"), _batch()),
+    )
+    marks = (
+        decode_events(records, ("event_time",), keep=("msg_time",))
+        .where(has("event_time"))
+        .select(F.inline(moments))
+        .groupBy("time", (~is_window).alias("is_watermark"))
+        .agg(F.count("*").alias("events"), F.min("batch").alias("batch"))
+    )
+    calendar = SlicedTimeline([], ["time", "is_watermark"], period_index("time", DAY))
+    return (
+        calendar.with_running(marks, closing_batch=min_after("batch"))
+        .where(is_window)
+        .select(
+            F.col("time").alias("window_end"),
+            "events",
+            shift("closing_batch", MINUTE).alias("closed_at"),
+        )
+        .withColumn("wait_seconds", elapsed("window_end", "closed_at", SECOND).cast("long"))
+    )
+
+
 def silver_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why silver and gold look behind: the windows that the topic has not closed yet."""
     return open_windows(dataset.topic(data_dir).read(spark))
@@ -168,3 +211,8 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The punctual events that silver drops because another device's clock runs fast."""
     return losses_to_fast_clocks(dataset.topic(data_dir).read(spark))
+
+
+def silver_write_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh silver is: the time from each window's end to the batch that writes it."""
+    return write_delays(dataset.topic(data_dir).read(spark))

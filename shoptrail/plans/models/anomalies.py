@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import count_type, has, revenue
 from shoptrail.functions.time import HOUR, MINUTE, elapsed
+from shoptrail.operators.repeats import fingerprinted
 from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import CART, EVENT_FIELDS, PURCHASE
 from shoptrail.sources import dataset
@@ -42,14 +43,16 @@ def measure_sessions(events: DataFrame) -> DataFrame:
                 count_type(PURCHASE).alias("purchases"),
                 uncarted.alias("uncarted_purchases"),
                 revenue().alias("revenue"),
-                F.count_if(~has(*EVENT_FIELDS)).alias("incomplete_events"),
+                F.count_if("is_incomplete").alias("incomplete_events"),
                 (minutes / (HOUR / MINUTE)).alias("hours"),
             )
         )
 
     used = events.where(has("session_id"))
+    columns = ("session_id", "event_time", "event_type", "product_id", "price")
+    actions = fingerprinted(used, *columns, (~has(*EVENT_FIELDS)).alias("is_incomplete"))
     return (
-        along_timelines(used, ["session_id"], ["event_time"], measure)
+        along_timelines(actions, ["session_id"], ["event_time"], measure)
         .join(used.groupBy("session_id").count(), "session_id")
         .withColumn("repeated_events", F.col("count") - F.col("events"))
         .select("session_id", *SIGNALS)

@@ -1,7 +1,9 @@
 """Product vectors, for finding similar products."""
 
+import operator
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
@@ -58,7 +60,7 @@ def embed_products(events: DataFrame, dimensions: int = 32, seed: int = 0) -> Da
     )
     factors = factorisation.fit(matrix.withColumn("strength", F.log1p("moves") ** 2)).userFactors
 
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value))
+    length = F.sqrt(_dot_product("features", "features"))
     unit = F.transform("features", lambda value: F.try_divide(value, F.col("length")).cast("float"))
     return stage(
         products.join(factors.withColumn("length", length), "id").select(
@@ -67,6 +69,24 @@ def embed_products(events: DataFrame, dimensions: int = 32, seed: int = 0) -> Da
     )
 
 
+def similar_products(vectors: DataFrame, product_id: str, count: int = 10) -> DataFrame:
+    """The products closest to this one, best first; none if it has no vector. Takes one scan."""
+    is_wanted = F.col("product_id") == product_id
+    wanted = vectors.where(is_wanted).select("vector").scalar()
+    return (
+        vectors.where(~is_wanted)
+        .withColumn("wanted", wanted)
+        .select("product_id", _dot_product("vector", "wanted").alias("similarity"))
+        .dropna()
+        .orderBy(F.desc("similarity"), "product_id")
+        .limit(count)
+    )
+
+
+def _dot_product(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, operator.mul), F.lit(0.0), operator.add)
+
+
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector per product, learned from the order in which bronze's sessions view products."""
     return embed_products(dataset.bronze(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from shoptrail.functions.time import (
     micros_between,
     shift,
 )
-from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.timeline import Timeline, along_timelines, ascending
+from shoptrail.operators.repeats import fingerprinted, value_hash
+from shoptrail.operators.timeline import Timeline, along_timelines, rows_before
 from shoptrail.plans.models.holdout import Evaluated, classify, cutoff_time
 from shoptrail.schemas import CART, PURCHASE, REMOVAL
 from shoptrail.sources import dataset
@@ -40,55 +41,60 @@ def predict_purchases(events: DataFrame, held_out: timedelta = WEEK) -> Evaluate
     """
     used = events.where(has("session_id", "event_time"))
     cutoff = cutoff_time(used, held_out)
-
-    openings = along_timelines(used, ["session_id"], _STEP_ORDER, _openings)
-    purchases = (
-        used.where(is_type(PURCHASE))
-        .groupBy("session_id")
-        .agg(
-            F.max("event_time").alias("last_purchase"),
-            F.max(F.when(F.col("event_time") <= cutoff, F.col("event_time"))).alias("last_known"),
-        )
-    )
-    sessions = stage(openings.join(purchases, "session_id", "left"))
+    steps = fingerprinted(used, "session_id", *_STEP_ORDER)
+    describe = partial(_describe_sessions, cutoff)
+    sessions = stage(along_timelines(steps, ["session_id"], _STEP_ORDER, describe))
 
     def labelled(rows: DataFrame, purchase: str) -> DataFrame:
         follows = F.col(purchase) > F.col("decided_at")
         return rows.withColumn("purchased", F.coalesce(follows, F.lit(False)))
 
-    training = labelled(sessions.where(F.col("decided_at") <= cutoff), "last_known")
-    recent = labelled(sessions.where(F.col("steps")[0]["event_time"] > cutoff), "last_purchase")
-    result = classify(training, recent, _opening_features(), "purchased")
+    training = labelled(sessions.where(F.col("decided_at") <= cutoff), "last_known_purchase")
+    recent = labelled(sessions.where(F.col("started_at") > cutoff), "last_purchase")
+    seconds = F.log1p(elapsed("started_at", "decided_at", SECOND))
+    features = [*map(F.col, _opening_measures()), seconds, seconds * seconds]
+    result = classify(training, recent, features, "purchased")
     return Evaluated(
         result.predictions.select("session_id", "decided_at", "purchased", "score"), result.quality
     )
 
 
-def _openings(events: DataFrame, timeline: Timeline) -> DataFrame:
-    """The first ``steps`` of each session that has enough, and the last one's time."""
-    price = F.when(has_positive_price(), F.col("price")).alias("price")
-    step = F.struct("place", "event_time", "event_type", "product_id", price)
+def _describe_sessions(cutoff: Column, steps: DataFrame, timeline: Timeline) -> DataFrame:
+    """For each session with a full opening: its measures, its times and its last purchases."""
+    time = F.col("event_time")
     return (
-        top_rows(timeline.distinct(events), timeline.keys, ascending(_STEP_ORDER), OPENING_EVENTS)
+        timeline.with_running(timeline.distinct(steps), step=rows_before())
+        .fillna({"step": 0})
         .groupBy("session_id")
         .agg(
-            F.sort_array(F.collect_list(step)).alias("steps"),
-            F.max("event_time").alias("decided_at"),
+            F.min(time).alias("started_at"),
+            _at_step(OPENING_EVENTS - 1, time).alias("decided_at"),
+            F.max(F.when(is_type(PURCHASE), time)).alias("last_purchase"),
+            F.max(F.when(is_type(PURCHASE) & (time <= cutoff), time)).alias("last_known_purchase"),
+            *(measure.alias(name) for name, measure in _opening_measures().items()),
         )
-        .where(F.size("steps") == OPENING_EVENTS)
+        .where(has("decided_at"))
     )
 
 
-def _opening_features() -> list[Column]:
-    steps = [F.col("steps")[index] for index in range(OPENING_EVENTS)]
-    seconds = F.log1p(elapsed(steps[0]["event_time"], "decided_at", SECOND))
-    return [
-        *(step["event_type"] == kind for step in steps for kind in (CART, REMOVAL, PURCHASE)),
-        F.size(F.array_distinct("steps.product_id")),
-        F.log1p(F.array_max("steps.price")),
-        seconds,
-        seconds * seconds,
-    ]
+def _opening_measures() -> dict[str, Column]:
+    """Aggregates over a session's opening alone: its actions, its products and their prices."""
+    steps = range(OPENING_EVENTS)
+    products = F.array(*(_at_step(step, value_hash("product_id")) for step in steps))
+    is_priced = (F.col("step") < OPENING_EVENTS) & has_positive_price()
+    actions = {
+        f"{kind}_{step}": _at_step(step, is_type(kind))
+        for step in steps
+        for kind in (CART, REMOVAL, PURCHASE)
+    }
+    return actions | {
+        "products": F.size(F.array_distinct(products)),
+        "log_top_price": F.log1p(F.max(F.when(is_priced, F.col("price")))),
+    }
+
+
+def _at_step(step: int, value: Column) -> Column:
+    return F.max(F.when(F.col("step") == step, value))
 
 
 def predict_returns(events: DataFrame, horizon: timedelta = WEEK) -> Evaluated:

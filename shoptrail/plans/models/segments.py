@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import count_type, has
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
+from shoptrail.operators.repeats import fingerprinted
 from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import CART, PURCHASE, VIEW
 from shoptrail.sources import dataset
@@ -36,7 +37,9 @@ def user_activity(events: DataFrame) -> DataFrame:
             )
         )
 
-    return along_timelines(events.where(has("user_id")), ["user_id"], ["event_time"], count)
+    used = events.where(has("user_id"))
+    actions = fingerprinted(used, "user_id", "event_time", "event_type", "session_id")
+    return along_timelines(actions, ["user_id"], ["event_time"], count)
 
 
 def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:

@@ -1,9 +1,12 @@
-"""The Spark session used by the command line."""
+"""The Spark session of the command line, and settings that hold for one stream only."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+Settings = Mapping[str, str]
+
 # Applied only where spark-submit or the cluster has not chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,13 +20,33 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, settings: Settings | None = None) -> SparkSession:
     """Start a session, or join the running one. The master comes from spark-submit."""
     running = SparkSession.getActiveSession()
     if running is not None:
         return running
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unless_chosen(spark, SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
+
+
+def unless_chosen(spark: SparkSession, defaults: Settings) -> dict[str, str]:
+    """Those of the settings for which the session has not been given a value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Change the session's settings within the context. A stream started in it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,7 +1,9 @@
 """Folder operations on whichever file system Spark is configured to reach (HDFS, S3, local)."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from itertools import combinations
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,8 @@ class Folder:
     """A location that may or may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(self._to_path(path))
 
@@ -36,6 +39,12 @@ class Folder:
         """The names of the entries that match a glob pattern, sorted."""
         return sorted(match.getPath().getName() for match in self._glob(pattern))
 
+    def lines(self) -> Iterator[str]:
+        """The lines of the text file at this location, read as they are asked for."""
+        text = self._jvm.java.io.InputStreamReader(self._system.open(self._path), "UTF-8")
+        with closing(self._jvm.java.io.BufferedReader(text)) as reader:
+            yield from iter(reader.readLine, None)
+
     def overlaps(self, other: "Folder") -> bool:
         """True if the two are the same folder or one lies inside the other."""
         mine, theirs = f"{self.uri.rstrip('/')}/", f"{other.uri.rstrip('/')}/"
@@ -57,7 +66,8 @@ class Folder:
         return self._system.globStatus(self._to_path(f"{literal_root}/{pattern}")) or ()
 
 
-def require_separate(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target whose replacement would damage the source."""
-    if Folder(spark, source).overlaps(Folder(spark, target)):
-        raise ValueError(f"the output {target} overlaps the input {source}")
+def require_separate(spark: SparkSession, *paths: str) -> None:
+    """Refuse locations of which one could not be replaced without damaging another."""
+    for one, other in combinations(paths, 2):
+        if Folder(spark, one).overlaps(Folder(spark, other)):
+            raise ValueError(f"{other} overlaps {one}")

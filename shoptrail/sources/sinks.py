@@ -1,24 +1,35 @@
 """Streaming sinks. Each pairs a table with the checkpoint of the writer that fills it."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptrail.session import Settings, overridden, unless_chosen
+from shoptrail.sources.commit_log import COMMIT_LOG, logged_batches
 from shoptrail.sources.files import Folder
-from shoptrail.sources.tables import COMMIT_LOG, MARK_SUCCESS, SUCCESS_MARKER, read_table
+from shoptrail.sources.tables import read_table
+
+log = logging.getLogger(__name__)
 
 Trigger = Mapping[str, Any]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 UNTIL_STOPPED: Trigger = {"processingTime": "0 seconds"}
 
-SNAPSHOT_EVERY = 32
-_NO_BATCH = -1
+NO_BATCH = -1
+
+# On a mounted file system, the default way of renaming a checkpoint file starts shell processes.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class CheckpointMismatch(RuntimeError):
@@ -37,21 +48,41 @@ class Sink(ABC):
         """A sink with its table and its checkpoint in one folder."""
         return cls(f"{root}/table", f"{root}/checkpoint", **settings)
 
-    @abstractmethod
-    def start(self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        """Start writing a stream, or resume where the checkpoint is."""
+    def start(
+        self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED, settings: Settings | None = None
+    ) -> StreamingQuery:
+        """Start writing a stream, or resume where the checkpoint is.
+
+        ``settings`` are SQL settings for this stream alone.
+        """
+        spark = rows.sparkSession
+        self._require_own_checkpoint(spark)
+        mounted = Folder(spark, self.checkpoint).uri.startswith("file:")
+        defaults = unless_chosen(spark, _MOUNTED_CHECKPOINTS) if mounted else {}
+        log.info("writing a stream to %s", self.path)
+        with overridden(spark, {**defaults, **(settings or {})}):
+            writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
+            return self._launch(writer.trigger(**trigger))
 
     @abstractmethod
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table as the last committed batch left it."""
 
-    def _writer(self, rows: DataFrame, trigger: Trigger, stored_batch: int) -> DataStreamWriter:
-        """Prepare a writer, unless the table's last batch disagrees with the checkpoint.
+    @abstractmethod
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Point the writer at the table, and start it."""
+
+    @abstractmethod
+    def _last_batch(self, spark: SparkSession) -> int:
+        """The number of the newest batch that the table holds, -1 if there is none."""
+
+    def _require_own_checkpoint(self, spark: SparkSession) -> None:
+        """Refuse a checkpoint that disagrees with the table about the last batch.
 
         A sink skips batch numbers that it already holds, and a source skips input that the
         checkpoint has seen. Resetting only one of the two therefore drops data without an error.
         """
-        spark = rows.sparkSession
+        stored_batch = self._last_batch(spark)
         if stored_batch > _last_logged_batch(spark, f"{self.checkpoint}/offsets"):
             raise CheckpointMismatch(
                 f"{self.path} holds committed batches that the checkpoint {self.checkpoint} "
@@ -62,130 +93,21 @@ class Sink(ABC):
                 f"the checkpoint {self.checkpoint} has completed batches that {self.path} "
                 "lacks; replay into a fresh table with a fresh checkpoint"
             )
-        return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
-def _last_logged_batch(spark: SparkSession, log: str) -> int:
-    names = (name.removesuffix(".compact") for name in Folder(spark, log).find("[0-9]*"))
-    return max((int(name) for name in names if name.isdigit()), default=_NO_BATCH)
+def _last_logged_batch(spark: SparkSession, log_path: str) -> int:
+    return max(logged_batches(spark, log_path), default=NO_BATCH)
 
 
 @dataclass(frozen=True)
 class AppendSink(Sink):
     """A Parquet table that a stream appends to exactly once, through Spark's commit log."""
 
-    def start(self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        stored_batch = _last_logged_batch(rows.sparkSession, f"{self.path}/{COMMIT_LOG}")
-        return self._writer(rows, trigger, stored_batch).start(self.path, "parquet", "append")
-
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return read_table(spark, self.path, schema)
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start(self.path, "parquet", "append")
 
-def is_snapshot(batch: int) -> bool:
-    """True for the batches that take over from all earlier ones."""
-    return batch > 0 and batch % SNAPSHOT_EVERY == 0
-
-
-@dataclass(frozen=True)
-class BatchFolders:
-    """Parquet rows in one folder per micro-batch; a folder counts once its write has succeeded.
-
-    A writer may repeat all that still matters in every batch for which `is_snapshot` holds.
-    """
-
-    path: str
-
-    def last(self, spark: SparkSession) -> int:
-        """The number of the newest committed batch, -1 if there is none."""
-        numbers = (int(name.partition("=")[2]) for name in Folder(spark, self.path).find("batch=*"))
-        newest = max(numbers, default=_NO_BATCH)
-        unfinished = newest != _NO_BATCH and not self._is_committed(spark, newest)
-        return newest - 1 if unfinished else newest
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, unless an attempt before a failure already did."""
-        if self._is_committed(rows.sparkSession, batch):
-            # Stateful operators upstream only save their state if the batch is consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(batch))
-
-    def read(self, spark: SparkSession, schema: StructType, batches: range) -> DataFrame:
-        """The rows of the batches, each with its number in ``batch``."""
-        numbered = StructType(list(schema)).add("batch", "long")
-        if not batches:
-            return spark.createDataFrame([], numbered)
-        reader = spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def read_since_snapshot(self, spark: SparkSession, schema: StructType, last: int) -> DataFrame:
-        """The rows of the newest snapshot up to the last batch, and of the batches after it."""
-        return self.read(spark, schema, range(max(last - last % SNAPSHOT_EVERY, 0), last + 1))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def _is_committed(self, spark: SparkSession, batch: int) -> bool:
-        return Folder(spark, f"{self._folder(batch)}/{SUCCESS_MARKER}").exists()
-
-
-BatchStep = Callable[[DataFrame, int], DataFrame]
-
-
-@dataclass(frozen=True, kw_only=True)
-class BatchSink(Sink):
-    """An append-only table for results whose last step, ``finish``, a stream cannot express."""
-
-    finish: BatchStep
-
-    def start(self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        stored_batch = BatchFolders(self.path).last(rows.sparkSession)
-        return self._writer(rows, trigger, stored_batch).foreachBatch(self.add_batch).start()
-
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        BatchFolders(self.path).write(self.finish(rows, batch), batch)
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        folders = BatchFolders(self.path)
-        return folders.read(spark, schema, range(folders.last(spark) + 1)).drop("batch")
-
-
-@dataclass(frozen=True, kw_only=True)
-class UpsertSink(Sink):
-    """A table with one row per key, in which each batch replaces the rows that it changes.
-
-    A batch stores only its changed rows, so its cost does not grow with the table. One batch in
-    `SNAPSHOT_EVERY` stores the whole table instead; readers need nothing older than that.
-
-    ``finish`` turns a batch into its changed rows, if the stream does not give them directly.
-    ``keep`` is a SQL condition; a change that fails it deletes its key.
-    """
-
-    keys: Sequence[str]
-    finish: BatchStep | None = None
-    keep: str = "true"
-
-    def start(self, rows: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        stored_batch = BatchFolders(self.path).last(rows.sparkSession)
-        writer = self._writer(rows, trigger, stored_batch).outputMode("update")
-        return writer.foreachBatch(self.add_batch).start()
-
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        folders = BatchFolders(self.path)
-        changes = self.finish(rows, batch) if self.finish else rows
-        if batch == 0:
-            changes = changes.where(self.keep)
-        elif is_snapshot(batch):
-            earlier = folders.read_since_snapshot(changes.sparkSession, changes.schema, batch - 1)
-            changes = self._newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch))))
-        folders.write(changes, batch)
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        folders = BatchFolders(self.path)
-        return self._newest(folders.read_since_snapshot(spark, schema, folders.last(spark)))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
-        values = (F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*values).select(*columns).where(self.keep)
+    def _last_batch(self, spark: SparkSession) -> int:
+        return _last_logged_batch(spark, f"{self.path}/{COMMIT_LOG}")

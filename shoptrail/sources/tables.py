@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.schemas import SILVER
+from shoptrail.sources.commit_log import COMMIT_LOG, committed_locations
 from shoptrail.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-COMMIT_LOG = "_spark_metadata"
 SUCCESS_MARKER = "_SUCCESS"
 # Some clusters switch the marker off, but it is how a finished write is recognised here.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -24,11 +24,12 @@ _SIGNS_OF_A_TABLE = f"{{{SUCCESS_MARKER},_temporary,part-*}}"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table. Of a streamed one, only the files in its commit log are read.
+    """Read a table. Of a streamed one, only committed files are read, wherever it is now.
 
     A folder without data yet is an empty table, whereas a missing folder is an error.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    stored = spark.read.schema(schema).parquet(*committed_locations(spark, path))
+    return stored.select(*schema.names)
 
 
 def stream_table(
@@ -51,7 +52,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: s
 def stored_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that the table's files really have; none if it has no data yet."""
     try:
-        return spark.read.parquet(path).columns
+        return spark.read.parquet(*committed_locations(spark, path)).columns
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" or "infer schema" in str(error):
             return []
@@ -65,7 +66,8 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     if "window" not in columns:
         return read_table(spark, path, SILVER)
     time_window = F.col("window").cast(SILVER["time_window"].dataType)
-    return spark.read.parquet(path).withColumn("time_window", time_window).select(*SILVER.names)
+    stored = spark.read.parquet(*committed_locations(spark, path))
+    return stored.withColumn("time_window", time_window).select(*SILVER.names)
 
 
 def require_batch_table(spark: SparkSession, path: str) -> None:
@@ -86,10 +88,12 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
         raise ValueError(f"{path} holds something other than a table written by Spark")
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
     writer.partitionBy(list(partition_by)).parquet(path)
+    log.info("wrote the table %s", path)
     return read_table(spark, path, rows.schema)
 
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a location that must not exist yet, and return the table as stored."""
     rows.write.mode("errorifexists").parquet(path)
+    log.info("wrote the table %s", path)
     return read_table(rows.sparkSession, path, rows.schema)

@@ -11,11 +11,13 @@ from shoptrail.functions.events import has, is_type
 from shoptrail.functions.messages import decode_events, may_mention
 from shoptrail.functions.time import MINUTE, interval, micros, micros_between, period_index
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.repeats import fingerprinted
 from shoptrail.operators.timeline import TIME_SLICE
 from shoptrail.operators.windows import STANDARD_WINDOWS, watermark_clock
-from shoptrail.schemas import CART, EVENT_FIELDS, PURCHASE, REMOVAL, nullable_struct
+from shoptrail.schemas import CART, PURCHASE, REMOVAL, nullable_struct
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import AppendSink, BatchFolders, UpsertSink, is_snapshot
+from shoptrail.sources.batch_sinks import BatchFolders, UpsertSink, is_snapshot
+from shoptrail.sources.sinks import AppendSink
 from shoptrail.sources.workspace import new_workspace
 from shoptrail.streaming.feed import Feed
 
@@ -82,10 +84,11 @@ def cart_match_feed(records: DataFrame, root: str) -> Feed:
 
 
 def cart_events(records: DataFrame) -> DataFrame:
-    """The decoded events that put a product into a user's cart or take it out."""
+    """The fingerprinted events that put a product into a user's cart or take it out."""
     changes = (CART, REMOVAL, PURCHASE)
     events = decode_events(records.where(may_mention(*changes)))
-    return events.where(is_type(*changes) & has(*CART_KEYS, "event_time"))
+    used = events.where(is_type(*changes) & has(*CART_KEYS, "event_time"))
+    return fingerprinted(used, *CART_KEYS, "event_time", "event_type")
 
 
 def cart_quantities(events: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def _recount_touched_entries(ledger: BatchFolders, events: DataFrame, batch: int
     if batch > 0:
         touched = history.where(F.col("arrival") == batch).select(*CART_KEYS).distinct()
         history = lookup(history, touched, CART_KEYS, "semi")
-    return cart_quantities(history.select(*EVENT_FIELDS).distinct())
+    return cart_quantities(history.select(*events.columns).distinct())
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

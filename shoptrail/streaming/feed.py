@@ -1,13 +1,12 @@
 """A stream together with the table that it keeps current."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptrail.session import Settings
 from shoptrail.sources.sinks import UNTIL_DRAINED, Sink, Trigger
 from shoptrail.streaming.writers import Writers
 
@@ -23,12 +22,11 @@ class Feed:
     rows: DataFrame
     sink: Sink
     stored: StructType | None = None
-    settings: Mapping[str, str] = field(default_factory=dict)
+    settings: Settings = field(default_factory=dict)
 
     def start(self, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        # A stream takes its own copy of the session's settings when it starts.
-        with _temporarily(self.rows.sparkSession, self.settings):
-            return self.sink.start(self.rows, trigger)
+        """Start the stream, or resume it where its checkpoint is."""
+        return self.sink.start(self.rows, trigger, self.settings)
 
     def read(self) -> DataFrame:
         """The table as the last committed batch left it."""
@@ -40,15 +38,3 @@ class Feed:
             writers.add(self.start(trigger))
             writers.wait()
         return self.read()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

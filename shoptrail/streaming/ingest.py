@@ -21,6 +21,7 @@ from shoptrail.schemas import EVENT, SILVER
 from shoptrail.sources import dataset
 from shoptrail.sources.sinks import UNTIL_DRAINED, AppendSink, Trigger
 from shoptrail.sources.workspace import new_workspace
+from shoptrail.streaming.state import small_state
 from shoptrail.streaming.writers import Writers
 
 
@@ -38,8 +39,8 @@ def start_silver(
     windowing: Windowing = STANDARD_WINDOWS,
 ) -> StreamingQuery:
     """Append each category window once it has closed. Events of a closed window are dropped."""
-    events = decode_events(records, SILVER_INPUT_FIELDS)
-    return sink.start(category_windows(events, windowing), trigger)
+    windows = category_windows(decode_events(records, SILVER_INPUT_FIELDS), windowing)
+    return sink.start(windows, trigger, small_state(records.sparkSession))
 
 
 @contextmanager

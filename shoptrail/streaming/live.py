@@ -2,14 +2,14 @@
 
 import logging
 import time
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.functions.time import HOUR
+from shoptrail.functions.time import HOUR, MINUTE
 from shoptrail.lakehouse import Lakehouse
-from shoptrail.operators.expectations import QualityError
 from shoptrail.operators.windows import STANDARD_WINDOWS, Windowing
 from shoptrail.plans.medallion.gold import GoldRun, refresh_gold
 from shoptrail.sources import dataset
@@ -26,24 +26,34 @@ def run_live(
     trigger: Trigger = UNTIL_STOPPED,
     windowing: Windowing = STANDARD_WINDOWS,
     gold_every: timedelta = HOUR,
+    retry_pauses: Sequence[timedelta] = (2 * MINUTE, 2 * MINUTE),
 ) -> GoldRun:
     """Ingest until the writers end, refreshing gold on the full period and once more at the end.
 
-    A refresh that fails or is refused by its gate is logged but does not stop ingestion: the topic
-    keeps records only for a while, whereas gold can always be rebuilt. Returns the last refresh.
+    A refresh that fails is tried again after each of the pauses. Neither that nor a refusal by the
+    gate stops ingestion: the topic keeps records only for a while, whereas gold can always be
+    rebuilt. Periods that were missed are not caught up. Returns the last refresh.
     """
     refresh = partial(refresh_gold, records.sparkSession, lakehouse.silver.path, lakehouse.gold)
     with running_writers(records, lakehouse, trigger, windowing) as writers:
         while not writers.wait(gold_every - timedelta(seconds=time.time()) % gold_every):
-            try:
-                refresh().gate.enforce()
-            except QualityError as refusal:
-                log.warning("%s", refusal)
-            except Exception:
-                log.exception("gold was not refreshed")
+            for pause in (*retry_pauses, None):
+                if _was_stored(refresh) or pause is None or writers.wait(min(pause, gold_every)):
+                    break
     return refresh()
 
 
+def _was_stored(refresh: Callable[[], GoldRun]) -> bool:
+    """Run a refresh and log its trouble. A failed gate would fail again, so it counts as done."""
+    try:
+        gate = refresh().gate
+    except Exception:
+        log.exception("gold was not refreshed")
+        return False
+    log.log(logging.INFO if gate.passed else logging.WARNING, "%s", gate)
+    return True
+
+
 def live_topic_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service until it has caught up with the topic; return gold and its gate's verdict."""
     lakehouse = Lakehouse.under(new_workspace(spark, "live"))

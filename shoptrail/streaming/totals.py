@@ -15,10 +15,11 @@ from shoptrail.functions.messages import decode_events
 from shoptrail.operators.windows import STANDARD_WINDOWS, Windowing
 from shoptrail.schemas import EVENT_FIELDS, PURCHASE
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import UpsertSink
+from shoptrail.sources.batch_sinks import UpsertSink
 from shoptrail.sources.workspace import new_workspace
 from shoptrail.streaming.feed import Feed
 from shoptrail.streaming.replay import Replay, shuffled_deliveries
+from shoptrail.streaming.state import small_state
 
 
 def running_gold(silver: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def defect_counts(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -
 
 def gold_feed(silver: DataFrame, root: str) -> Feed:
     """Gold, kept current from a stream of silver rows instead of summed anew every hour."""
-    return Feed(running_gold(silver), UpsertSink.under(root, keys=["category"]))
+    table = UpsertSink.under(root, keys=["category"])
+    return Feed(running_gold(silver), table, settings=small_state(silver.sparkSession))
 
 
 def profile_feed(records: DataFrame, root: str) -> Feed:
@@ -77,7 +79,8 @@ def profile_feed(records: DataFrame, root: str) -> Feed:
 
 def defect_feed(records: DataFrame, root: str) -> Feed:
     """Counts of defective messages per five minutes of sending time."""
-    return Feed(defect_counts(records), UpsertSink.under(root, keys=["window_start"]))
+    table = UpsertSink.under(root, keys=["window_start"])
+    return Feed(defect_counts(records), table, settings=small_state(records.sparkSession))
 
 
 def _replay_with_restarts(

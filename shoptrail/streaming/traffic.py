@@ -11,12 +11,22 @@ from shoptrail.functions.messages import decode_events
 from shoptrail.functions.sketches import distinct_sketch
 from shoptrail.functions.time import HOUR, MINUTE, interval, micros_between, period_start
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.windows import STANDARD_WINDOWS, Windowing, watermark_clock
-from shoptrail.schemas import EVENT_FIELDS, PURCHASE, VIEW, nullable_struct
+from shoptrail.operators.repeats import FINGERPRINT, fingerprinted
+from shoptrail.operators.windows import (
+    SILVER_INPUT_FIELDS,
+    STANDARD_WINDOWS,
+    Windowing,
+    category_windows,
+    flatten_windows,
+    watermark_clock,
+)
+from shoptrail.schemas import PURCHASE, VIEW, nullable_struct
 from shoptrail.sources import dataset
-from shoptrail.sources.sinks import AppendSink, BatchSink
+from shoptrail.sources.batch_sinks import BatchSink
+from shoptrail.sources.sinks import AppendSink
 from shoptrail.sources.workspace import new_workspace, stage
 from shoptrail.streaming.feed import Feed
+from shoptrail.streaming.state import small_state
 
 TRENDING_PLACES = 5
 TRENDING = nullable_struct(
@@ -32,10 +42,11 @@ def deduplicated_windows(events: DataFrame, windowing: Windowing = STANDARD_WIND
     """Category windows of a stream in which events that are equal in every field count once.
 
     Repeats are merged by an aggregation rather than by dropDuplicates. That combines the copies
-    of a retry storm before the shuffle, and remembers an event for exactly as long as its window
-    is open.
+    of a retry storm before the shuffle, and remembers an event, by its fingerprint, for exactly as
+    long as its window is open.
     """
-    distinct_events = windowing.group(events, *EVENT_FIELDS).count()
+    marked = fingerprinted(events, *SILVER_INPUT_FIELDS)
+    distinct_events = windowing.group(marked, "category", "price", FINGERPRINT).count()
     return (
         distinct_events.groupBy("window", "window_start", "category")
         .agg(F.count("count").alias("event_count"), F.avg("price").alias("avg_price"))
@@ -49,6 +60,18 @@ def deduplicated_windows(events: DataFrame, windowing: Windowing = STANDARD_WIND
     )
 
 
+def guarded_windows(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
+    """Silver rows in which an event that is dated after its sending counts when it was sent.
+
+    In plain silver, one device whose clock runs fast moves the watermark for everybody, and all
+    punctual events are dropped until real time has caught up with it.
+    """
+    events = decode_events(records, SILVER_INPUT_FIELDS, keep=("msg_time",))
+    dated = events.where(has("event_time"))
+    credible = dated.withColumn("event_time", F.least("event_time", "msg_time"))
+    return category_windows(credible, windowing)
+
+
 def visitor_windows(events: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
     """Category windows with estimated distinct users and sessions, in fixed-size state."""
     return (
@@ -131,6 +154,12 @@ def deduplicated_window_feed(records: DataFrame, root: str) -> Feed:
     return Feed(deduplicated_windows(decode_events(records)), AppendSink.under(root))
 
 
+def guarded_window_feed(records: DataFrame, root: str) -> Feed:
+    """A silver table whose watermark no fast device clock can push ahead."""
+    settings = small_state(records.sparkSession)
+    return Feed(guarded_windows(records), AppendSink.under(root), settings=settings)
+
+
 def visitor_feed(records: DataFrame, root: str) -> Feed:
     """Closed category windows, with estimates of their users and sessions."""
     events = decode_events(records, ("event_time", "category", "user_id", "session_id"))
@@ -157,6 +186,12 @@ def stream_dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated_window_feed(records, new_workspace(spark, "deduplicated-windows")).run()
 
 
+def silver_guarded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's closed category windows, with no event counted later than it was sent."""
+    records = dataset.topic(data_dir).stream(spark)
+    return flatten_windows(guarded_window_feed(records, new_workspace(spark, "guarded")).run())
+
+
 def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's closed category windows, with estimates of their users and sessions."""
     records = dataset.topic(data_dir).stream(spark)

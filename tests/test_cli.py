@@ -1,5 +1,6 @@
 """The commands, their output and their exit status."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from shoptrail.catalog import JOBS, TOPIC_FEEDS
 from shoptrail.cli import main
 from shoptrail.schemas import EVENT, SILVER
+from shoptrail.sources.tables import literal_table
 from tests.comparison import assert_rows
 from tests.samples import event, window, write_file
 
@@ -56,7 +58,12 @@ def test_the_whole_flow_and_the_upkeep_of_its_tables(spark, run, tmp_path):
     (tmp_path / "merged").mkdir()
     assert run("merge --topic @topic --bronze @merged") == 0
     assert run("run session_summary --data-dir @lake --output @sessions") == 0
+    assert run("deduplicate --bronze {bronze} --copy @unique --quarantine @nameless") == 0
+    assert run("repair-categories --bronze {bronze} --copy @mended") == 0
+    assert run("patch-silver --bronze {bronze} --silver {silver} --copy @patched --window 1") == 0
+    assert run("gold --silver @patched --gold @totals --quarantine @invalid") == 0
     sizes = {"export": 2, "compact": 3, "recount": 2, "merged": 3, "sessions": 1}
+    sizes |= {"unique": 3, "nameless": 0, "mended": 3, "patched": 3, "totals": 1, "invalid": 0}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
@@ -97,6 +104,20 @@ def test_a_ready_made_job_stores_its_result(spark, run, tmp_path, awkward_dir):
     assert spark.read.parquet(f"{tmp_path}/report").count() == 4
 
 
+def test_outputs_that_overlap_are_refused(run):
+    with pytest.raises(ValueError, match="overlaps"):
+        run("deduplicate --bronze @events --copy @copy --quarantine @copy/nameless")
+
+
+def test_similar_products_are_listed_best_first(spark, run, tmp_path, capsys):
+    vectors = [("P1000", [1.0, 0.0]), ("P2000", [0.0, 1.0]), ("P3000", [0.8, 0.6])]
+    table = literal_table(spark, vectors, "product_id string, vector array<double>")
+    table.write.parquet(f"{tmp_path}/vectors")
+    for product, expected in {"P1000": ["P3000", "P2000"], "P9999": []}.items():
+        assert run(f"similar --vectors @vectors {product}") == 0
+        assert re.findall(r"P\d+", capsys.readouterr().out) == expected
+
+
 def test_broker_options_are_refused_for_a_folder(run):
     with pytest.raises(SystemExit, match="need a --broker"):
         run("stream --topic @topic --lakehouse @lake --starting-offsets latest")

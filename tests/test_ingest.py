@@ -131,6 +131,34 @@ def test_live_run_refreshes_gold_until_it_is_stopped(spark, inbox, lakehouse, ca
         assert_rows(service.result(60).table, [(None, 1)])
 
 
+def test_a_failed_refresh_is_retried_within_its_period(inbox, lakehouse, monkeypatch):
+    waits, attempts = [], []
+
+    def wait(_writers, timeout):
+        waits.append(timeout)
+        return len(waits) > 3
+
+    def fail(*locations):
+        attempts.append(locations)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(Writers, "wait", wait)
+    monkeypatch.setattr("shoptrail.streaming.live.refresh_gold", fail)
+    with pytest.raises(OSError, match="made-up failure"):
+        run_live(inbox.stream(), lakehouse)
+    assert waits[1:3] == [2 * MINUTE, 2 * MINUTE]
+    assert len(attempts) == 4
+
+
+def test_silver_keeps_few_stores_and_leaves_the_session_as_it_was(spark, inbox, lakehouse):
+    inbox.send(event("00:01"))
+    before = spark.conf.getAll
+    writer = start_silver(inbox.stream(), lakehouse.silver)
+    writer.awaitTermination()
+    assert writer.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == before
+
+
 def test_quarantine_keeps_original_bytes_and_repeats_nothing(spark, inbox, lakehouse, tmp_path):
     quarantine = AppendSink.under(str(tmp_path / "quarantine"))
     # Made-up messages, one for each reason.

@@ -68,6 +68,17 @@ def test_gold_is_replaced_as_a_whole_and_stays_when_its_gate_fails(spark, tmp_pa
     assert file_contents(gold) == before
 
 
+def test_gold_survives_a_refresh_that_cannot_read_silver(spark, tmp_path):
+    silver, gold = tmp_path / "silver", str(tmp_path / "gold")
+    write_file(silver / "rows.parquet", [window("00:00", "home", 2)], SILVER)
+    refresh_gold(spark, str(silver), gold)
+
+    (silver / "damaged.parquet").write_text("made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        refresh_gold(spark, str(silver), gold)
+    assert_rows(spark.read.parquet(gold), [("home", 2)])
+
+
 def test_gold_never_replaces_the_folder_that_holds_silver(spark, tmp_path):
     silver = write_file(tmp_path / "silver" / "rows.parquet", [window("00:00", "home", 2)], SILVER)
     with pytest.raises(ValueError, match="overlaps"):

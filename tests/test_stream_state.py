@@ -8,15 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.messages import decode_events
-from shoptrail.schemas import GOLD
-from shoptrail.sources.sinks import (
-    SNAPSHOT_EVERY,
-    AppendSink,
-    BatchSink,
-    CheckpointMismatch,
-    UpsertSink,
-)
+from shoptrail.schemas import GOLD, SILVER, TOPIC_RECORD
+from shoptrail.sources.batch_sinks import SNAPSHOT_EVERY, BatchSink, UpsertSink
+from shoptrail.sources.sinks import AppendSink, CheckpointMismatch
 from shoptrail.streaming import carts, totals, traffic, visits
+from shoptrail.streaming.ingest import start_silver
 from tests.comparison import assert_rows
 from tests.samples import at, event, forget_last_commit, frame, record, write_file
 
@@ -114,7 +110,7 @@ def test_an_event_type_spelt_with_escapes_still_reaches_the_cart(inbox, tmp_path
 def test_cart_contents_follow_event_time_and_not_arrival(
     inbox, tmp_path, monkeypatch, snapshot_every
 ):
-    monkeypatch.setattr("shoptrail.sources.sinks.SNAPSHOT_EVERY", snapshot_every)
+    monkeypatch.setattr("shoptrail.sources.batch_sinks.SNAPSHOT_EVERY", snapshot_every)
     contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
 
     def contents_after(*messages):
@@ -185,3 +181,22 @@ def test_readers_need_nothing_older_than_the_last_snapshot(spark, tmp_path):
     assert_rows(stored, [("kept", 1), ("busy", SNAPSHOT_EVERY - 1)])
     folders = {Path(file).parent.name for file in stored.inputFiles()}
     assert folders == {f"batch={SNAPSHOT_EVERY}", f"batch={SNAPSHOT_EVERY + 1}"}
+
+
+def test_a_fast_clock_costs_guarded_windows_no_event(spark, inbox, sink, tmp_path):
+    def sent(clock, sent_at, offset):
+        return record(event(clock), offset, 0, at(sent_at))
+
+    guarded = traffic.guarded_window_feed(inbox.stream(), str(tmp_path / "guarded"))
+    deliveries = [
+        [sent("00:01", "00:01", 0), sent("09:00", "00:02", 1)],
+        [sent("00:03", "00:03", 2), sent("00:20", "00:20", 3)],
+    ]
+    for number, records in enumerate(deliveries):
+        write_file(tmp_path / "topic" / f"{number}.parquet", records, TOPIC_RECORD)
+        guarded.run()
+        start_silver(inbox.stream(), sink).awaitTermination()
+
+    counts = ("time_window.start_time", "event_count")
+    assert_rows(guarded.read().select(*counts), [(at("00:00"), 3)])
+    assert_rows(sink.read(spark, SILVER).select(*counts), [(at("00:00"), 1)])

@@ -135,9 +135,11 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
     "models": (
         propensity.purchase_propensity_model,
         propensity.user_return_model,
+        propensity.user_absence_risk,
         recommendations.product_recommendations,
         segments.user_segments,
         forecast.category_traffic_forecast,
+        forecast.category_traffic_outlook,
         embeddings.product_embeddings,
         anomalies.session_anomaly_scores,
     ),

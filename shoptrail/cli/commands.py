@@ -189,7 +189,7 @@ def _topic(args: Namespace) -> Topic:
         return KafkaTopic(args.broker, args.topic, args.starting_offsets or "earliest", options)
     if args.starting_offsets or args.kafka_option:
         raise SystemExit("--starting-offsets and --kafka-option need a --broker")
-    return FolderTopic(args.topic)
+    return FolderTopic(args.topic, files_per_batch=args.files_per_batch)
 
 
 def _trigger(args: Namespace) -> Trigger:

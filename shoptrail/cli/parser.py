@@ -29,6 +29,7 @@ def _topic_options(command: ArgumentParser) -> None:
     command.add_argument("--broker", help="Kafka bootstrap servers")
     command.add_argument("--starting-offsets", help="earliest (default), latest, or JSON")
     command.add_argument("--kafka-option", help="passed to the Kafka connector", **_SETTINGS)
+    command.add_argument("--files-per-batch", type=int, help="paces the backlog of a folder")
 
 
 def _window_options(command: ArgumentParser) -> None:

@@ -26,21 +26,27 @@ Batches = Iterator[pa.RecordBatch]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def count_tile(key: Key, batches: Batches) -> Batches:
-    """Count a share of a tile's groups, each given as its ``slots`` and ``other_slots``."""
-    block, other_block = key[0].as_py(), key[1].as_py()
-    tile = np.zeros(_CELLS, dtype=np.int64)
-    for batch in batches:
-        for cells in _touched_cells(batch["slots"], batch["other_slots"]):
-            np.add.at(tile, cells, 1)
-
-    filled = np.flatnonzero(tile).astype(np.int32)
-    if block == other_block:
-        filled = filled[filled // BLOCK_SIZE < filled % BLOCK_SIZE]
-    for start in range(0, len(filled), _CELLS_PER_ROW):
-        cells = filled[start : start + _CELLS_PER_ROW]
-        row = {"block": block, "other_block": other_block, "cells": cells, "counts": tile[cells]}
-        yield pa.RecordBatch.from_pylist([row])
+def tile_counter(least_count: int) -> Callable[[Key, Batches], Batches]:
+    """A kernel that counts a share of a tile's groups, given as ``slots`` and ``other_slots``.
+
+    It leaves out counts below ``least_count``, which must be 1 unless the share is the whole tile.
+    """
+
+    def count_tile(key: Key, batches: Batches) -> Batches:
+        blocks = {"block": key[0].as_py(), "other_block": key[1].as_py()}
+        tile = np.zeros(_CELLS, dtype=np.int64)
+        for batch in batches:
+            for cells in _touched_cells(batch["slots"], batch["other_slots"]):
+                np.add.at(tile, cells, 1)
+
+        filled = np.flatnonzero(tile >= least_count).astype(np.int32)
+        if key[0] == key[1]:
+            filled = filled[filled // BLOCK_SIZE < filled % BLOCK_SIZE]
+        for start in range(0, len(filled), _CELLS_PER_ROW):
+            cells = filled[start : start + _CELLS_PER_ROW]
+            yield pa.RecordBatch.from_pylist([blocks | {"cells": cells, "counts": tile[cells]}])
+
+    return count_tile
 
 
 def _touched_cells(slots: pa.ListArray, other_slots: pa.ListArray) -> Iterator[np.ndarray]:

@@ -16,7 +16,7 @@ from shoptrail.functions.tiles import (
     BLOCK_SIZE,
     PAIR_COUNTS,
     PARTIAL_COUNTS,
-    count_tile,
+    tile_counter,
     tile_merger,
 )
 from shoptrail.functions.time import floor_div
@@ -28,9 +28,11 @@ from shoptrail.sources.workspace import stage
 def frequent_pairs(memberships: DataFrame, least_shared: int) -> DataFrame:
     """The pairs ``item`` < ``other_item`` that have at least so many ``shared`` groups.
 
+    ``size`` and ``other_size`` are the two items' own numbers of groups.
     ``memberships`` has distinct rows of ``group`` and ``item``, and is read twice.
     """
-    return _count_pairs(memberships, least_shared, None).select("item", "other_item", "shared")
+    pairs = _count_pairs(memberships, least_shared, None)
+    return pairs.select("item", "other_item", "shared", "size", "other_size")
 
 
 def nearest_items(memberships: DataFrame, count: int, least_shared: int) -> DataFrame:
@@ -66,7 +68,8 @@ def _count_pairs(memberships: DataFrame, least_shared: int, nearest: int | None)
         .agg(F.collect_list((F.col("code") % BLOCK_SIZE).cast("int")).alias("slots"))
     )
 
-    shard = F.pmod(F.xxhash64("group"), F.lit(_shards_per_tile(catalogue)))
+    shards = _shards_per_tile(catalogue)
+    shard = F.pmod(F.xxhash64("group"), F.lit(shards))
     has_pairs = (F.col("block") < F.col("other_block")) | (
         (F.col("block") == F.col("other_block")) & (F.size("slots") > 1)
     )
@@ -75,7 +78,7 @@ def _count_pairs(memberships: DataFrame, least_shared: int, nearest: int | None)
         .where(has_pairs)
         .select("block", "other_block", shard.alias("shard"), "slots", "other_slots")
         .groupBy("block", "other_block", "shard")
-        .applyInArrow(count_tile, PARTIAL_COUNTS)
+        .applyInArrow(tile_counter(least_shared if shards == 1 else 1), PARTIAL_COUNTS)
     )
     pairs = (
         _describe_both(partial_counts, blocks, "block")

@@ -1,4 +1,13 @@
-"""Frequent item sets of any size, grown one item at a time."""
+"""Frequent item sets of any size, grown one item at a time.
+
+Frequent pairs come first. A set is then extended only by items of its group that form a frequent
+pair with each of its members, so the work for a group follows the result and not the group's
+length. Sets grow from their rarest item to their commonest, which reaches each of them once and
+leaves a best seller with next to no partners to try.
+
+A row of the search's frontier stands for some ``groups`` that hold ``items`` and could add any of
+``extensions``. Groups that offer a set the same extensions are handled as one.
+"""
 
 from functools import reduce
 
@@ -9,31 +18,18 @@ from shoptrail.operators.cooccurrence import frequent_pairs
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.workspace import stage
 
+# A group of more items than this is searched by joins, and so by many tasks.
+LONG_GROUP_ITEMS = 200
+
 
 def frequent_itemsets(memberships: DataFrame, least_groups: int) -> DataFrame:
     """All sorted sets of two or more ``items`` that at least so many ``groups`` contain.
 
     ``memberships`` has distinct rows of ``group`` and ``item``, and is read several times.
-
-    Frequent pairs come first. A set is then extended only by items of its group that form a
-    frequent pair with each of its members, so the work for a group is bounded by the result and
-    not by the group's length. Groups that offer a set the same extensions are handled as one.
     """
     pairs = stage(frequent_pairs(memberships, least_groups))
-    partners = stage(pairs.groupBy("item").agg(F.collect_list("other_item").alias("partners")))
-    paired_items = pairs.select(F.explode(F.array("item", "other_item")).alias("item")).distinct()
-
-    # Each row stands for some ``groups`` that hold ``items`` and could add any of ``extensions``.
-    frontier = (
-        lookup(memberships, paired_items, ["item"], "semi")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("extensions"))
-        .where(F.size("extensions") > 2)
-        .groupBy("extensions")
-        .agg(F.count("*").alias("groups"))
-        .withColumn("items", F.slice("extensions", 1, 0))
-    )
-    frontier = _extend(_extend(frontier, partners), partners)
+    partners = stage(_commoner_partners(pairs))
+    frontier = _extend(_single_items(memberships, partners), partners)
 
     found = [pairs.select(F.array("item", "other_item"), "shared").toDF("items", "groups")]
     while True:
@@ -46,14 +42,53 @@ def frequent_itemsets(memberships: DataFrame, least_groups: int) -> DataFrame:
         found.append(totals.where(F.col("groups") >= least_groups))
         extensible = grown.where(F.size("extensions") > 0)
         if extensible.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            return reduce(DataFrame.unionByName, found).withColumn("items", F.sort_array("items"))
         frontier = lookup(extensible, found[-1].select("items"), ["items"], "semi")
 
 
+def _commoner_partners(pairs: DataFrame) -> DataFrame:
+    """Each item of a frequent pair, with those of its ``partners`` that come after it."""
+    in_order = F.col("size") <= F.col("other_size")
+    ends = F.array(
+        F.struct("item", F.when(in_order, F.col("other_item")).alias("later")),
+        F.struct(
+            F.col("other_item").alias("item"), F.when(~in_order, F.col("item")).alias("later")
+        ),
+    )
+    linked = pairs.select(F.inline(ends))
+    return linked.groupBy("item").agg(F.collect_list("later").alias("partners"))
+
+
+def _single_items(memberships: DataFrame, partners: DataFrame) -> DataFrame:
+    """The first frontier. A group's list is no longer than that of the items in frequent pairs."""
+    contents = stage(
+        lookup(memberships, partners.select("item"), ["item"], "semi")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("item")).alias("extensions"))
+        .where(F.size("extensions") > 2)
+    ).withColumns({"items": F.slice("extensions", 1, 0), "groups": F.lit(1)})
+
+    is_long = F.size("extensions") > LONG_GROUP_ITEMS
+    frontier = _extend(contents.where(~is_long), partners)
+    if contents.where(is_long).isEmpty():
+        return frontier
+
+    members = contents.where(is_long).select("group", F.explode("extensions").alias("item"))
+    offers = lookup(members, partners, ["item"]).select(
+        "group", F.array("item").alias("items"), F.explode("partners").alias("item")
+    )
+    return frontier.unionByName(
+        lookup(offers, members, ["group", "item"], "semi")
+        .groupBy("group", "items")
+        .agg(F.sort_array(F.collect_list("item")).alias("extensions"), F.lit(1).alias("groups"))
+        .drop("group")
+    )
+
+
 def _extend(frontier: DataFrame, partners: DataFrame) -> DataFrame:
-    """Add each possible item. Its partners all sort after it, so every set is reached once."""
+    """Add each possible item, and keep only the extensions that are its partners too."""
     choices = frontier.withColumn("item", F.explode("extensions"))
-    return lookup(choices, partners, ["item"], "left").select(
+    return lookup(choices, partners, ["item"]).select(
         F.array_append("items", F.col("item")).alias("items"),
         F.array_intersect("extensions", "partners").alias("extensions"),
         "groups",

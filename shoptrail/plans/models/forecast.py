@@ -1,11 +1,15 @@
-"""A seasonal forecast of hourly traffic per category."""
+"""A seasonal forecast of hourly traffic per category.
+
+An hour's forecast is the median total of its weekday, times the share of a day's events that its
+category has at that hour. The median keeps a replayed day or an outage from setting the level.
+"""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.time import HOUR, WEEK, elapsed, floor_div, micros
+from shoptrail.functions.time import HOUR, WEEK, elapsed, floor_div, micros, shift
 from shoptrail.plans.analytics.traffic import hourly_traffic
 from shoptrail.plans.models.holdout import Evaluated, cutoff_time
 from shoptrail.schemas import CATEGORIES
@@ -15,17 +19,42 @@ from shoptrail.sources.workspace import stage
 log = logging.getLogger(__name__)
 
 HOURS_PER_WEEK = WEEK // HOUR
+WEEKS_LEARNED = 5
+
+
+def forecast_next_week(silver: DataFrame, weeks_learned: int = WEEKS_LEARNED) -> DataFrame:
+    """The ``predicted`` events of each known category in the 168 hours after silver's last."""
+    traffic = _known_traffic(silver)
+    return _forecast(traffic, cutoff_time(traffic, -HOUR, "hour_start"), weeks_learned)
 
 
-def forecast_last_week(silver: DataFrame, weeks_learned: int = 5) -> Evaluated:
-    """Forecast silver's last 168 hours for each known category from the weeks before them.
+def forecast_last_week(silver: DataFrame, weeks_learned: int = WEEKS_LEARNED) -> Evaluated:
+    """Forecast silver's last 168 hours from the weeks before them, beside the ``actual`` events.
 
-    An hour's forecast is the median total of its weekday, times the share of a day's events that
-    its category has at that hour. The median keeps a replayed day or an outage from setting the
-    level. The quality sets the mean absolute error beside that of repeating the week before.
+    The quality sets the mean absolute error beside that of repeating the week before.
     """
-    traffic = stage(hourly_traffic(silver).where(F.col("category").isin(*CATEGORIES)))
-    week_start = cutoff_time(traffic, WEEK - HOUR, "hour_start")
+    traffic = _known_traffic(silver)
+    slot = ["category", "hour_start"]
+    week_before = traffic.withColumn("hour_start", shift("hour_start", WEEK))
+    week = stage(
+        _forecast(traffic, cutoff_time(traffic, WEEK - HOUR, "hour_start"), weeks_learned)
+        .join(traffic.withColumnRenamed("events", "actual"), slot, "left")
+        .join(week_before.withColumnRenamed("events", "repeated"), slot, "left")
+        .fillna({"actual": 0, "repeated": 0})
+    )
+    errors = week.agg(
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mean_error"),
+        F.avg(F.abs(F.col("repeated") - F.col("actual"))).alias("mean_error_of_repeating"),
+    )
+    return Evaluated(week.select(*slot, "actual", "predicted"), errors.first().asDict())
+
+
+def _known_traffic(silver: DataFrame) -> DataFrame:
+    return stage(hourly_traffic(silver).where(F.col("category").isin(*CATEGORIES)))
+
+
+def _forecast(traffic: DataFrame, week_start: Column, weeks_learned: int) -> DataFrame:
+    """One row per category and hour of the week, learned only from the traffic before it."""
     hour = F.col("hour")
     calendar = {
         "day": floor_div(hour, 24),
@@ -40,31 +69,19 @@ def forecast_last_week(silver: DataFrame, weeks_learned: int = 5) -> Evaluated:
     any_day_level = days.select(F.median("events")).scalar()
     shares = history.groupBy("category", "hour_of_day").agg(F.sum("events").alias("learned"))
     share = F.try_divide("learned", days.select(F.sum("events")).scalar())
-
-    this_week = hours.select("category", "hour", F.col("events").alias("actual"))
-    week_before = hours.select("category", (hour + HOURS_PER_WEEK).alias("hour"), "events")
-    week = stage(
-        silver.sparkSession.range(0, HOURS_PER_WEEK, numPartitions=1)
+    return (
+        traffic.sparkSession.range(0, HOURS_PER_WEEK, numPartitions=1)
         .select(F.col("id").alias("hour"), F.explode(F.lit(list(CATEGORIES))).alias("category"))
         .withColumns(calendar)
         .join(levels, "weekday", "left")
         .join(shares, ["category", "hour_of_day"], "left")
-        .join(this_week, ["category", "hour"], "left")
-        .join(week_before, ["category", "hour"], "left")
         .select(
             "category",
             F.timestamp_micros(F.unix_micros(week_start) + hour * micros(HOUR)).alias("hour_start"),
-            F.zeroifnull("actual").alias("actual"),
             F.zeroifnull(F.coalesce("level", any_day_level) * share).alias("predicted"),
-            F.zeroifnull("events").alias("repeated"),
         )
         .where(F.isnotnull("hour_start"))
     )
-    errors = week.agg(
-        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mean_error"),
-        F.avg(F.abs(F.col("repeated") - F.col("actual"))).alias("mean_error_of_repeating"),
-    )
-    return Evaluated(week.drop("repeated"), errors.first().asDict())
 
 
 def category_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +89,8 @@ def category_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     result = forecast_last_week(dataset.silver(spark, data_dir))
     log.info("traffic forecast for the held-out week: %s", result.quality)
     return result.predictions
+
+
+def category_traffic_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events to expect per category and hour in the week after silver ends."""
+    return forecast_next_week(dataset.silver(spark, data_dir))

@@ -98,14 +98,25 @@ def _at_step(step: int, value: Column) -> Column:
 
 
 def predict_returns(events: DataFrame, horizon: timedelta = WEEK) -> Evaluated:
+    """Score the users known one horizon before the events end by their chance of coming back."""
+    used = events.where(has("user_id", "event_time"))
+    return _returns_after(used, cutoff_time(used, horizon), horizon)
+
+
+def predict_absences(events: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
+    """Every user's ``risk`` of having no event in the horizon that follows the newest one."""
+    used = events.where(has("user_id", "event_time"))
+    scored = _returns_after(used, cutoff_time(used, timedelta()), horizon).predictions
+    return scored.select("user_id", "last_seen", (1 - F.col("score")).alias("risk"))
+
+
+def _returns_after(used: DataFrame, cutoff: Column, horizon: timedelta) -> Evaluated:
     """Score the users known at the cutoff by their chance of an event in the horizon after it.
 
     The model learns from the same question asked one horizon earlier, whose answers are all known
     by the cutoff. Events are first reduced to the hours in which a user was active, counted back
     from the cutoff. That is unaffected by repeats, and leaves even a robot with few rows.
     """
-    used = events.where(has("user_id", "event_time"))
-    cutoff = cutoff_time(used, horizon)
     hours_ago = floor_div(micros_between("event_time", cutoff), micros(HOUR))
     hours = (
         used.groupBy("user_id", hours_ago.alias("hours_ago"))
@@ -155,3 +166,8 @@ def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     result = predict_returns(dataset.bronze(spark, data_dir))
     log.info("user returns in the held-out week: %s", result.quality)
     return result.predictions
+
+
+def user_absence_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to win back: each user's chance of staying away in the week after bronze ends."""
+    return predict_absences(dataset.bronze(spark, data_dir))

@@ -126,7 +126,9 @@ class UpsertSink(_FolderSink):
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         folders = BatchFolders(self.path)
-        return self._newest(folders.read_since_snapshot(spark, schema, folders.last(spark)))
+        last = folders.last(spark)
+        versions = folders.read_since_snapshot(spark, schema, last)
+        return versions.drop("batch") if last == 0 or is_snapshot(last) else self._newest(versions)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("batch").columns

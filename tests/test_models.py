@@ -90,6 +90,28 @@ def test_the_last_week_changes_no_return_score(complete_events):
     assert_rows(after.predictions.drop("returned"), rows_of(before.predictions.drop("returned")))
 
 
+def test_every_dated_user_gets_a_risk(spark, data_dir):
+    sql = """
+        SELECT user_id, max(event_time) FROM bronze_events
+        WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+        GROUP BY user_id
+    """
+    risks = propensity.user_absence_risk(spark, data_dir).toArrow()
+    assert_rows(risks.drop(["risk"]), rows_of(run_sql(sql, data_dir)))
+    assert all(0 <= risk <= 1 for risk in risks["risk"].to_pylist())
+
+
+def test_risks_predict_who_stays_away_in_a_withheld_week(complete_events):
+    is_known = F.col("event_time") <= cutoff_time(complete_events, WEEK)
+    outcomes = complete_events.groupBy("user_id").agg(F.bool_and(is_known).alias("stayed_away"))
+    risks = propensity.predict_absences(complete_events.where(is_known))
+    assert_scores_rank_outcomes(
+        risks.withColumnRenamed("risk", "score").join(outcomes, "user_id").toArrow(),
+        "stayed_away",
+        0.75,
+    )
+
+
 def products_met(data_dir):
     """Each user's products before the last week, and in it."""
     sql = """
@@ -203,6 +225,26 @@ def test_the_last_week_changes_no_forecast(spark, shop_dir):
     assert_rows(after.drop("actual"), rows_of(before.drop("actual")))
 
 
+def test_the_outlook_covers_the_week_after_silver(spark, data_dir):
+    sql = f"""
+        SELECT name, last_hour + to_hours(ahead)
+        FROM (
+            SELECT date_trunc('hour', max(time_window.start_time)) AS last_hour
+            FROM silver_windows WHERE category IN {CATEGORIES} AND event_count >= 0
+        ), unnest({list(CATEGORIES)}) AS categories(name), range(1, 169) AS hours(ahead)
+        WHERE last_hour IS NOT NULL
+    """
+    outlook = forecast.category_traffic_outlook(spark, data_dir)
+    assert_rows(outlook.drop("predicted"), rows_of(run_sql(sql, data_dir)))
+
+
+def test_the_outlook_of_a_week_ago_is_the_forecast_that_was_tested(spark, shop_dir):
+    silver = dataset.silver(spark, shop_dir)
+    tested = forecast.forecast_last_week(silver).predictions
+    is_older = F.col("time_window.start_time") < tested.select(F.min("hour_start")).scalar()
+    assert_rows(forecast.forecast_next_week(silver.where(is_older)), rows_of(tested.drop("actual")))
+
+
 def test_product_vectors_have_unit_length(spark, data_dir):
     rows = embeddings.product_embeddings(spark, data_dir).collect()
     assert len({row.product_id for row in rows}) == len(rows)

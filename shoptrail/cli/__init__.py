@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from shoptrail.cli.parser import build_parser
 from shoptrail.operators.expectations import QualityError
-from shoptrail.session import build_session
+from shoptrail.session import open_session
 from shoptrail.sources.sinks import CheckpointMismatch
 
 
@@ -16,7 +16,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     try:
-        args.run(build_session(f"shoptrail {args.command}", dict(args.conf)), args)
+        with open_session(f"shoptrail {args.command}", dict(args.conf)) as spark:
+            args.run(spark, args)
     except (QualityError, CheckpointMismatch) as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -16,7 +16,7 @@ from shoptrail.plans.medallion.flow import run_flow
 from shoptrail.plans.medallion.gold import refresh_gold, refresh_gold_from_valid_rows
 from shoptrail.plans.medallion.quality import check_bronze, check_gold, check_silver
 from shoptrail.plans.models.embeddings import similar_products
-from shoptrail.schemas import EVENT, SILVER
+from shoptrail.schemas import EVENT
 from shoptrail.sources.files import require_separate
 from shoptrail.sources.sinks import UNTIL_DRAINED, AppendSink, Trigger
 from shoptrail.sources.tables import (
@@ -24,7 +24,7 @@ from shoptrail.sources.tables import (
     read_silver,
     read_table,
     replace_table,
-    stream_table,
+    stream_silver,
 )
 from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic
 from shoptrail.streaming.checkpoints import held_windows
@@ -109,7 +109,7 @@ def follow_segments(spark: SparkSession, args: Namespace) -> None:
 
 def follow_gold(spark: SparkSession, args: Namespace) -> None:
     """Keep the category totals current from the rows that are appended to silver."""
-    _run_feed(gold_feed(stream_table(spark, args.silver, SILVER), args.output), args)
+    _run_feed(gold_feed(stream_silver(spark, args.silver), args.output), args)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:

@@ -58,4 +58,10 @@ SILVER = nullable_struct(
     avg_price=DoubleType(),
 )
 
+# Silver as a writer stores it that keeps the names of Spark's window function.
+SPARK_WINDOW_SILVER = nullable_struct(
+    window=nullable_struct(start=TimestampType(), end=TimestampType()),
+    **{field.name: field.dataType for field in SILVER[1:]},
+)
+
 GOLD = nullable_struct(category=StringType(), total_events=LongType())

@@ -1,5 +1,6 @@
 """The Spark session of the command line, and settings that hold for one stream only."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,16 +20,24 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without it, one thread could take another's override for the value to restore.
+_OVERRIDING = threading.RLock()
 
-def build_session(app_name: str, settings: Settings | None = None) -> SparkSession:
-    """Start a session, or join the running one. The master comes from spark-submit."""
+
+@contextmanager
+def open_session(app_name: str, settings: Settings | None = None) -> Iterator[SparkSession]:
+    """Join the running session, or start one that ends with the context.
+
+    The master comes from spark-submit.
+    """
     running = SparkSession.getActiveSession()
     if running is not None:
-        return running
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for name, value in unless_chosen(spark, SQL_DEFAULTS).items():
-        spark.conf.set(name, value)
-    return spark
+        yield running
+        return
+    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    with builder.getOrCreate() as spark:
+        _apply(spark, unless_chosen(spark, SQL_DEFAULTS))
+        yield spark
 
 
 def unless_chosen(spark: SparkSession, defaults: Settings) -> dict[str, str]:
@@ -39,14 +48,18 @@ def unless_chosen(spark: SparkSession, defaults: Settings) -> dict[str, str]:
 @contextmanager
 def overridden(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Change the session's settings within the context. A stream started in it keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
             spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

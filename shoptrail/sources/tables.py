@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.schemas import SILVER
+from shoptrail.schemas import SILVER, SPARK_WINDOW_SILVER
 from shoptrail.sources.commit_log import COMMIT_LOG, committed_locations
 from shoptrail.sources.files import Folder
 
@@ -36,6 +36,8 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a table: first what it holds, then whatever is appended to it."""
+    if committed_locations(spark, path) != [path]:
+        raise ValueError(f"{path} was written at another location; stream an export of it instead")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,12 +63,24 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Read a silver table, also one that another writer stored with Spark's ``window`` column."""
+    return _as_silver(read_table(spark, path, _silver_layout(spark, path)))
+
+
+def stream_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a silver table of either layout."""
+    return _as_silver(stream_table(spark, path, _silver_layout(spark, path)))
+
+
+def _silver_layout(spark: SparkSession, path: str) -> StructType:
     columns = stored_columns(spark, path)
     log.info("%s has the columns %s", path, columns)
-    if "window" not in columns:
-        return read_table(spark, path, SILVER)
+    return SPARK_WINDOW_SILVER if "window" in columns else SILVER
+
+
+def _as_silver(stored: DataFrame) -> DataFrame:
+    if "window" not in stored.columns:
+        return stored
     time_window = F.col("window").cast(SILVER["time_window"].dataType)
-    stored = spark.read.parquet(*committed_locations(spark, path))
     return stored.withColumn("time_window", time_window).select(*SILVER.names)
 
 

@@ -23,6 +23,8 @@ _KAFKA_COLUMNS = {
     "msg_key": "key",
     "msg_value": "value",
 }
+# Left alone, the connector decodes each partition in one task, however much of the topic it holds.
+_KAFKA_DEFAULTS = {"maxRecordsPerPartition": "500000"}
 _TIME_SET_BY_SENDER = 0
 # The low bits of monotonically_increasing_id number the rows within a partition.
 _ROW_NUMBER_BITS = (1 << 33) - 1
@@ -46,8 +48,8 @@ class KafkaTopic:
     """A broker topic. Needs Spark's Kafka connector on the class path.
 
     ``starting_offsets`` ("earliest", "latest" or offsets as JSON) applies to a new checkpoint
-    only. ``options`` go to the connector: security settings, ``maxOffsetsPerTrigger`` to pace a
-    backlog, or ``minPartitions`` to split a busy partition over several tasks.
+    only. ``options`` go to the connector: security settings, or ``maxOffsetsPerTrigger`` to pace a
+    backlog. A busy partition is split over several tasks.
     """
 
     servers: str
@@ -69,7 +71,8 @@ class KafkaTopic:
         bodies.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def _options(self, **specific: str) -> dict[str, str]:
-        return {**self.options, "kafka.bootstrap.servers": self.servers, **specific}
+        servers = {"kafka.bootstrap.servers": self.servers}
+        return {**_KAFKA_DEFAULTS, **self.options, **servers, **specific}
 
 
 def _as_records(kafka_rows: DataFrame) -> DataFrame:

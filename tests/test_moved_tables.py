@@ -10,6 +10,7 @@ from shoptrail.plans.medallion.quality import check_silver
 from shoptrail.schemas import EVENT
 from shoptrail.sources.commit_log import committed_locations
 from shoptrail.sources.sinks import AppendSink
+from shoptrail.sources.tables import stream_silver
 from shoptrail.streaming.ingest import ingest, start_bronze
 from tests.comparison import assert_rows
 from tests.samples import event
@@ -44,3 +45,5 @@ def test_gold_is_built_from_silver_that_was_written_elsewhere(spark, inbox, tmp_
 
     assert check_silver(spark, lakehouse.silver.path).passed
     assert_rows(refresh_gold(spark, lakehouse.silver.path, lakehouse.gold).table, [("home", 2)])
+    with pytest.raises(ValueError, match="another location"):
+        stream_silver(spark, lakehouse.silver.path)

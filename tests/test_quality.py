@@ -11,9 +11,10 @@ from shoptrail.plans.audits.silver import silver_inspect
 from shoptrail.plans.medallion.gold import refresh_gold, refresh_gold_from_valid_rows
 from shoptrail.plans.medallion.quality import check_gold, check_silver
 from shoptrail.schemas import GOLD, SILVER
-from shoptrail.sources.tables import literal_table, read_silver
+from shoptrail.sources.tables import literal_table, read_silver, stream_silver
+from shoptrail.streaming.totals import gold_feed
 from tests.comparison import assert_rows, final_plan, rows_of, run_sql
-from tests.samples import event, file_contents, frame, window, write_file
+from tests.samples import at, event, file_contents, frame, window, write_file
 
 
 def test_a_suite_observes_every_expectation_in_one_scan(spark):
@@ -49,6 +50,8 @@ def test_silver_stored_with_sparks_own_window_column_is_understood(spark, tmp_pa
     ).write.parquet(path)
     assert read_silver(spark, path).toArrow().to_pylist() == [window("00:00", "home", 1)]
     assert check_silver(spark, path).passed
+    totals = gold_feed(stream_silver(spark, path), str(tmp_path / "gold")).run()
+    assert_rows(totals, [("home", 1, 1, at("00:05"))])
 
 
 def test_gold_is_replaced_as_a_whole_and_stays_when_its_gate_fails(spark, tmp_path):

@@ -185,6 +185,8 @@ def _conclude(*verdicts: Verdict) -> None:
 
 def _topic(args: Namespace) -> Topic:
     if args.broker is not None:
+        if args.files_per_batch is not None:
+            raise SystemExit("pace a broker with --kafka-option maxOffsetsPerTrigger=NUMBER")
         options = dict(args.kafka_option)
         return KafkaTopic(args.broker, args.topic, args.starting_offsets or "earliest", options)
     if args.starting_offsets or args.kafka_option:

@@ -1,38 +1,56 @@
 """Telling the few keys that are too big for one task from all the others."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLED_SHARE = 0.001
-# From this many rows on, a key is worth spreading over several tasks.
+# From this many rows on, a key, or one slice of it, is worth spreading over several tasks.
 HOT_KEY_ROWS = 20_000
+CROWDED_SLICE_ROWS = 20_000
 # No key with more rows than this is ever left to one task.
 TASK_ROWS = 1_000_000
 MOST_LISTED_KEYS = 1000
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+class KeySplit(NamedTuple):
     """The rows of ordinary keys, and those of hot keys or None if there are none.
 
-    Key sizes are estimated from a sample. It only decides which of the two parts a key goes to:
-    every row is in exactly one of them, together with the other rows of its key. If there are too
-    many huge keys to list, all rows count as hot.
+    ``crowded`` means that the proposed slices would not spread some hot key evenly.
+    """
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+    crowded: bool
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], slice_of: Column) -> KeySplit:
+    """Split off the rows of the hot keys, and judge whether ``slice_of`` suits those.
+
+    Sizes are estimated from a sample. It only decides which of the two parts a key goes to: every
+    row is in exactly one of them, together with the other rows of its key. If there are too many
+    huge keys to list, all rows count as hot.
     """
     key = F.xxhash64(*keys)
     largest = (
         rows.sample(SAMPLED_SHARE, seed=0)
-        .groupBy(key.alias("key"))
-        .agg((F.count("*") / SAMPLED_SHARE).alias("size"))
+        .groupBy(key.alias("key"), slice_of.alias("slice"))
+        .agg((F.count("*") / SAMPLED_SHARE).alias("rows"))
+        .groupBy("key")
+        .agg(F.sum("rows").alias("size"), F.max("rows").alias("largest_slice"))
         .where(F.col("size") >= HOT_KEY_ROWS)
         .orderBy(F.desc("size"))
         .limit(MOST_LISTED_KEYS)
         .collect()
     )
     if not largest:
-        return rows, None
+        return KeySplit(rows, None, False)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = any(row.largest_slice >= max(CROWDED_SLICE_ROWS, row.size / tasks) for row in largest)
     if len(largest) == MOST_LISTED_KEYS and largest[-1].size > TASK_ROWS:
-        return rows.limit(0), rows
+        return KeySplit(rows.limit(0), rows, crowded)
     is_hot = key.isin([row.key for row in largest])
-    return rows.where(~is_hot), rows.where(is_hot)
+    return KeySplit(rows.where(~is_hot), rows.where(is_hot), crowded)

@@ -2,25 +2,31 @@
 
 The cheapest plan shuffles and sorts the rows once, and then removes repeats, looks at neighbours
 and aggregates in the same pass. It puts all rows of a key into one task, though, which stalls the
-job when one robot or one product holds a large share of the table. `Timeline` is that plan, and
-`SlicedTimeline` gives the same results from many tasks per key. `along_timelines` runs a job's
-logic on both, each for the keys that it suits.
+job when one robot or one product holds a large share of the table. `Timeline` is that plan.
+`SlicedTimeline` gives the same results from many tasks per key, and `BurstTimeline` does so even if
+all of a key's rows share one instant. `along_timelines` runs a job's logic on each for the keys
+that it suits.
+
+Rows that are equal in a timeline's order stand in any order among themselves.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.time import MINUTE, micros, period_index, shift
+from shoptrail.functions.time import MINUTE, floor_div, micros, period_index, shift
 from shoptrail.operators.hot_keys import split_hot_keys
 from shoptrail.operators.repeats import FINGERPRINT
 from shoptrail.sources.workspace import stage
 
 # A month of one hot key spreads over some 40,000 slices.
 TIME_SLICE = MINUTE
+# A power of two, so that no slice spans two sorted partitions.
+BURST_SLICE_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -39,12 +45,12 @@ class Running:
 
 
 def sum_so_far(value: Column | str) -> Running:
-    """The sum over this row, its ties and the rows before them."""
+    """The sum over this row and the rows before it."""
     return Running(value, F.sum, _add)
 
 
 def rows_before() -> Running:
-    """The number of rows before this one, null for the first. Ties stand in any order."""
+    """The number of rows before this one, null for the first."""
     return Running(F.lit(1), F.sum, _add, include_current=False)
 
 
@@ -70,6 +76,10 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
 
+    def then_by(self, *columns: str) -> Self:
+        """The same timeline, with its ties broken by further columns."""
+        return replace(self, order=[*self.order, *columns])
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of each group of identical `fingerprinted` rows, without its fingerprint."""
         in_order = Window.partitionBy(*self.keys).orderBy(*ascending(self.order), FINGERPRINT)
@@ -104,10 +114,10 @@ class Timeline:
         )
 
     def with_recent_rows(self, rows: DataFrame, name: str, span: timedelta) -> DataFrame:
-        """Add the number of rows in the span of time that ends with each row, ties included.
+        """Add the number of rows in the span of time that ends with each row.
 
-        Subtracting two running counts takes linear time, where a sliding frame would recount the
-        whole span for every row.
+        Of rows that share an instant, at least one counts them all. Subtracting two running counts
+        takes linear time, where a sliding frame would recount the whole span for every row.
         """
         so_far = Window.partitionBy(*self.keys).orderBy("_instant")
         before_span = so_far.rangeBetween(Window.unboundedPreceding, -micros(span))
@@ -133,6 +143,9 @@ class SlicedTimeline(Timeline):
     def _within_slices(self) -> Timeline:
         return Timeline([*self.keys, "_slice"], self.order)
 
+    def _sliced(self, rows: DataFrame, read_twice: bool) -> DataFrame:
+        return (stage(rows) if read_twice else rows).withColumn("_slice", self.slice_of)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         return rows.distinct().drop(FINGERPRINT)
 
@@ -146,8 +159,9 @@ class SlicedTimeline(Timeline):
         return F.count_distinct(column)
 
     def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
-        sliced = rows.withColumn("_slice", self.slice_of)
-        linked = self._within_slices.with_neighbours(sliced, *columns)
+        # Both halves of the union sort for themselves, and must agree on the rows at each cut.
+        without_ties = self._within_slices.then_by(*rows.drop(*self.keys, *self.order).columns)
+        linked = without_ties.with_neighbours(self._sliced(rows, read_twice=False), *columns)
 
         value = F.struct(*columns)
         at_cut = F.isnull("previous") | F.isnull("next")
@@ -162,7 +176,7 @@ class SlicedTimeline(Timeline):
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         slice_keys = self._within_slices.keys
-        sliced = stage(rows).withColumn("_slice", self.slice_of)
+        sliced = self._sliced(rows, read_twice=True)
         totals = sliced.groupBy(*slice_keys).agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
@@ -185,6 +199,30 @@ class SlicedTimeline(Timeline):
         return counted.where(F.col("_slice") == own_slice).drop("_slice")
 
 
+@dataclass(frozen=True)
+class BurstTimeline(SlicedTimeline):
+    """Slices with a bounded number of rows, which may part ties. Every step costs an extra sort."""
+
+    slice_of: Column = field(
+        default_factory=lambda: floor_div("_position", BURST_SLICE_ROWS), init=False
+    )
+
+    def _sliced(self, rows: DataFrame, read_twice: bool) -> DataFrame:
+        # Both numberings are stored, so that a task that is tried again finds the same ones.
+        numbered = stage(rows.withColumn("_position", F.monotonically_increasing_id()))
+        ordered = numbered.orderBy(*self.keys, *ascending(self.order), "_position")
+        placed = stage(ordered.withColumn("_position", F.monotonically_increasing_id()))
+        return placed.withColumn("_slice", self.slice_of).drop("_position")
+
+    def with_recent_rows(self, rows: DataFrame, name: str, span: timedelta) -> DataFrame:
+        """Each row adds one to a running sum, and takes it off again a span later."""
+        time = self.order[0]
+        leaving = rows.select(*self.keys, shift(time, span).alias(time), F.lit(-1).alias("_step"))
+        steps = rows.withColumn("_step", F.lit(1)).unionByName(leaving, allowMissingColumns=True)
+        counted = self.then_by("_step").with_running(steps, **{name: sum_so_far("_step")})
+        return counted.where(F.col("_step") > 0).drop("_step")
+
+
 def along_timelines(
     rows: DataFrame,
     keys: Sequence[str],
@@ -196,11 +234,12 @@ def along_timelines(
     ``order`` starts with a timestamp, which may be null only if no window is used. The ordinary
     rows come partitioned by key, so nothing that ``compute`` does per key shuffles them again.
     """
-    ordinary, hot = split_hot_keys(rows, keys)
+    time_slice = period_index(order[0], TIME_SLICE)
+    ordinary, hot, crowded = split_hot_keys(rows, keys, time_slice)
     result = compute(ordinary.repartition(*keys), Timeline(keys, order))
     if hot is None:
         return result
-    sliced = SlicedTimeline(keys, order, period_index(order[0], TIME_SLICE))
+    sliced = BurstTimeline(keys, order) if crowded else SlicedTimeline(keys, order, time_slice)
     return result.unionByName(compute(hot, sliced))
 
 
@@ -219,6 +258,4 @@ def _growing_frame(
     """Spark takes quadratic time over a shrinking frame, so looking ahead reverses the order."""
     sorting = [F.desc_nulls_first(name) for name in order] if reverse else ascending(order)
     window = Window.partitionBy(*keys).orderBy(*sorting)
-    if include_current:
-        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    return window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)

@@ -103,10 +103,12 @@ def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
         actions = timeline.distinct(rows)
         continues = micros_between("previous.event_time", "event_time") <= micros(gap)
         marked = timeline.with_neighbours(actions, "event_time").select(
-            *actions.columns, F.when(continues, 0).otherwise(1).alias("starts_visit")
+            *actions.columns, F.coalesce(continues, F.lit(False)).alias("continues")
         )
+        starts_so_far = sum_so_far((~F.col("continues")).cast("int"))
         return (
-            timeline.with_running(marked, visit_no=sum_so_far("starts_visit"))
+            timeline.then_by("continues")
+            .with_running(marked, visit_no=starts_so_far)
             .groupBy("user_id", "visit_no")
             .agg(
                 F.min("event_time").alias("started_at"),

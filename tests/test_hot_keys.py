@@ -24,13 +24,19 @@ TIMELINE_JOBS = (
 )
 
 
-@pytest.fixture
-def lower_thresholds(monkeypatch):
-    """Counts every row, and takes a key for hot from a dozen rows on."""
+@pytest.fixture(params=["sliced by time", "sliced by sorting"])
+def lower_thresholds(request, monkeypatch):
+    """Counts every row, takes a key for hot from a dozen rows on, and slices it in either way."""
+
+    def always_crowded(*arguments):
+        return hot_keys.split_hot_keys(*arguments)._replace(crowded=True)
 
     def lower():
         monkeypatch.setattr(hot_keys, "SAMPLED_SHARE", 1.0)
         monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 12)
+        if request.param == "sliced by sorting":
+            monkeypatch.setattr("shoptrail.operators.timeline.split_hot_keys", always_crowded)
+            monkeypatch.setattr("shoptrail.operators.timeline.BURST_SLICE_ROWS", 4)
 
     return lower
 
@@ -44,16 +50,17 @@ def skewed_rows(spark):
 
 
 def test_only_the_hot_key_is_split_off(spark):
-    ordinary, hot = hot_keys.split_hot_keys(skewed_rows(spark), ["key"])
+    ordinary, hot, crowded = hot_keys.split_hot_keys(skewed_rows(spark), ["key"], F.col("time"))
+    assert not crowded
     assert_rows(hot.groupBy("key").count(), [(None, 100_000)])
     assert ordinary.count() == 200_000
-    assert hot_keys.split_hot_keys(ordinary, ["key"])[1] is None
+    assert hot_keys.split_hot_keys(ordinary, ["key"], F.col("time")).hot is None
 
 
 def test_all_rows_are_hot_when_the_huge_keys_cannot_be_listed(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "MOST_LISTED_KEYS", 1)
     monkeypatch.setattr(hot_keys, "TASK_ROWS", 50_000)
-    ordinary, hot = hot_keys.split_hot_keys(skewed_rows(spark), ["key"])
+    ordinary, hot, _ = hot_keys.split_hot_keys(skewed_rows(spark), ["key"], F.col("time"))
     assert (ordinary.count(), hot.count()) == (0, 300_000)
 
 
@@ -67,6 +74,18 @@ def test_no_task_gets_most_of_a_hot_key(spark, configure):
     assert sum(sizes) == 99_999 and max(sizes) < 20_000
 
 
+def test_no_task_gets_most_of_a_burst_within_one_instant(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("shoptrail.operators.timeline.BURST_SLICE_ROWS", 128)
+    burst = skewed_rows(spark).withColumn("time", F.timestamp_seconds(F.lit(0)))
+    linked = along_timelines(
+        burst, ["key"], ["time"], lambda rows, line: line.with_neighbours(rows, "time")
+    )
+    tasks = linked.where(F.isnull("key")).groupBy(F.spark_partition_id()).agg(F.count("previous"))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 99_999 and max(sizes) < 20_000
+
+
 def test_ordinary_sessions_are_shuffled_once(spark, awkward_dir):
     plan = final_plan(sessions.summarise_sessions(dataset.bronze(spark, awkward_dir)))
     assert plan.count("Exchange") == 1

@@ -1,5 +1,6 @@
 """Tasks that fail half-way and are tried again, as after a lost executor, change no result."""
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.messages import decode_events
 from shoptrail.lakehouse import Lakehouse
 from shoptrail.operators.ranking import number_rows
+from shoptrail.operators.timeline import SlicedTimeline
 from shoptrail.plans.maintenance.bronze import merge_new_events
 from shoptrail.schemas import EVENT, SILVER
 from shoptrail.sources import dataset
@@ -57,3 +59,16 @@ def test_a_retried_merge_inserts_every_event_once(spark, awkward_dir, tmp_path,
 def test_rows_keep_their_numbers_when_tasks_are_retried(spark, flaky):
     numbered = number_rows(flaky(spark.range(0, 1000, 1, 4)), [F.desc("id")])
     assert_rows(numbered, [(value, 1000 - value) for value in range(1000)])
+
+
+def test_tied_rows_survive_arriving_in_another_order_on_every_read(spark, configure):
+    configure({"spark.sql.exchange.reuse": "false"})
+
+    def shuffle(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    rows = spark.range(0, 200, 1, 1).withColumn("tick", F.col("id") % 10)
+    timeline = SlicedTimeline([], ["tick"], F.col("tick"))
+    linked = timeline.with_neighbours(rows.mapInArrow(shuffle, rows.schema), "tick")
+    assert_rows(linked.select("id"), zip(range(200)))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Under 100 MB as a hash table, for rows of a few fixed-width columns.
+BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has at most one row per key. Null matches null.
@@ -17,3 +20,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """Mark a stored table of fixed-width keys for broadcasting, if a count shows it to be small.
+
+    Adaptive execution would find that out only after shuffling the other side of the join.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys

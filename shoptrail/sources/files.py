@@ -16,6 +16,7 @@ class Folder:
         self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(self._to_path(path))
+        self._temporary = False
 
     @property
     def uri(self) -> str:
@@ -60,6 +61,15 @@ class Folder:
             raise FileExistsError(self.uri)
         self.create()
         self._system.deleteOnExit(self._path)
+        self._temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove this folder early. Only the object that created it as temporary may do so."""
+        if not self._temporary:
+            raise PermissionError(f"{self.uri} was not created as a temporary folder")
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+        self._temporary = False
 
     def _glob(self, pattern: str) -> Sequence:
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)

@@ -6,6 +6,7 @@ executor costs a few tasks and never the work done so far.
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,33 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells the optimizer the true size of the rows, so that it
     broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, new_workspace(spark, "staged"))
-    scratch.create_temporary()
-    rows.write.mode("append").parquet(scratch.uri)
-    return spark.read.schema(rows.schema).parquet(scratch.uri)
+    return Scratch().stage(rows)
+
+
+class Scratch:
+    """Staged tables that are only steps on the way. As a context, it removes them when it ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*self._folders)
+
+    def stage(self, rows: DataFrame, **options: str) -> DataFrame:
+        """As `stage`, with options for the Parquet writer."""
+        spark = rows.sparkSession
+        folder = Folder(spark, new_workspace(spark, "staged"))
+        folder.create_temporary()
+        rows.write.mode("append").options(**options).parquet(folder.uri)
+        table = spark.read.schema(rows.schema).parquet(folder.uri)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were staged here. Nothing may read them afterwards."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove_temporary()

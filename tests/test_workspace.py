@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from shoptrail.sources.files import Folder
-from shoptrail.sources.workspace import shared_folder, stage
+from shoptrail.sources.workspace import Scratch, shared_folder, stage
 
 
 def made_up_cluster(settings):
@@ -30,6 +30,23 @@ def test_staged_rows_are_read_from_the_shared_folder(spark):
     assert all(shared.overlaps(Folder(spark, file)) for file in staged.inputFiles())
 
 
+def test_scratch_tables_go_when_released_or_when_their_context_ends(spark):
+    def is_stored(table):
+        return all(Folder(spark, file).exists() for file in table.inputFiles())
+
+    lasting = stage(spark.range(1))
+    with Scratch() as scratch:
+        first, second = scratch.stage(spark.range(2)), scratch.stage(spark.range(3))
+        scratch.release(first, lasting)
+        assert [is_stored(table) for table in (first, second, lasting)] == [False, True, True]
+    assert not is_stored(second)
+
+
+def test_a_folder_that_was_only_named_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(spark, str(tmp_path)).create_temporary()

@@ -1,34 +1,36 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.workspace import stage
+from shoptrail.sources.workspace import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, home: Scratch | None = None) -> DataFrame:
     """Label the nodes that the undirected edges ``(node, other)`` link to another node.
 
     Returns ``node``, the least node of its component as ``component``, and the component's
     ``size``. Each pass merges every node into a nearby one picked by a fresh hash, which shrinks
     any graph by a constant factor on average. The number of passes is therefore logarithmic even
     for a long chain, and each pass is cheaper than the one before.
-    """
-    merges = []
-    for seed in count():
-        edges = stage(_simplify(edges))
-        if merges and edges.isEmpty():
-            break
-        merges.append(stage(_pick_labels(edges, seed)))
-        edges = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1])
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _relabel(merge, "label", labels)
-    labels = stage(labels)
+    Only the table behind the result outlasts the call, in ``home`` if that is given.
+    """
+    with Scratch() as scratch:
+        merges = []
+        edges = scratch.stage(_simplify(edges))
+        while not edges.isEmpty():
+            merges.append(scratch.stage(_pick_labels(edges, seed=len(merges))))
+            merged = _relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1])
+            spent, edges = edges, scratch.stage(_simplify(merged))
+            scratch.release(spent)
+        labels = edges.limit(0).toDF("node", "label")
+        if merges:
+            labels = merges.pop()
+            for merge in reversed(merges):
+                labels = _relabel(merge, "label", labels)
+            labels = (home or Scratch()).stage(labels)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -1,8 +1,9 @@
 """A content-addressed web archive: each payload is stored once, under its SHA-256.
 
 An archive is a folder of two Parquet tables. ``payloads`` has a ``digest`` and its ``payload``.
-``heads`` has the exact ``head`` bytes of every record, the ``digest`` of its payload, and whether the
-record holds that payload ``inline`` or only revisits it. A join gives the records back byte for byte.
+``heads`` has the exact ``head`` bytes of every record, the ``digest`` of its payload, and whether
+the record holds that payload ``inline`` or only revisits it. A join gives the records back byte for
+byte.
 """
 
 from dataclasses import dataclass
@@ -54,8 +55,10 @@ class Archive:
         self._add_payloads(rows)
 
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        described = ("page_id", "url", "digest", "size")
         with Scratch() as scratch:
-            index = scratch.stage(rows.withColumn("size", F.octet_length("payload")).drop("payload"))
+            sized = rows.withColumn("size", F.octet_length("payload"))
+            index = scratch.stage(sized.select(*described))
             firsts = (
                 index.where(F.col("size") >= least_revisited)
                 .groupBy("digest")
@@ -63,7 +66,7 @@ class Archive:
                 .where(F.col("first") < F.col("last"))
             )
             revisited = F.when(F.col("first") < F.col("page_id"), F.col("first"))
-            head = warc.page_head(*map(F.col, ("page_id", "url", "digest", "size")), date, revisited)
+            head = warc.page_head(*map(F.col, described), date, revisited)
             self._add_heads(lookup(index, firsts, ["digest"], "left"), head, revisited.isNull())
 
     def add_records(self, records: DataFrame) -> None:
@@ -87,8 +90,8 @@ class Archive:
     def records(self, spark: SparkSession) -> DataFrame:
         """Per record: its ``head``, the full ``payload`` and its ``digest``, and the ``record``.
 
-        Each stored payload is hashed again, and a damaged or missing one is an error. Only a revisit
-        of something that was never added has no payload.
+        Each stored payload is hashed again, and a damaged or missing one is an error. Only a
+        revisit of something that was never added has no payload.
         """
         stored = self._table(spark, "payloads", _PAYLOADS)
         intact = F.when(_verified(F.col("payload"), F.col("digest")).isNotNull(), F.col("payload"))

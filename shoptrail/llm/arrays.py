@@ -1,4 +1,4 @@
-"""Rows of varying length as one flat array and its ``bounds``: row i is ``bounds[i]:bounds[i+1]``."""
+"""Rows of any length as one flat array with ``bounds``: row i is ``bounds[i]:bounds[i + 1]``."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 class Split(NamedTuple):
-    """Rows whose feature is at most the limit go to ``low``. A leaf is its share of the log-odds."""
+    """Rows whose feature is at most the limit go to ``low``. A leaf adds to the log-odds."""
 
     feature: int
     limit: float
@@ -37,7 +37,7 @@ class Boosting:
         if len(set(labels)) < 2:
             return [base]
         quantiles = np.linspace(0, 1, self.bins + 1)
-        limits = [np.unique(np.quantile(column, quantiles, method="lower")) for column in features.T]
+        limits = list(map(np.unique, np.quantile(features, quantiles, axis=0, method="lower").T))
         binned = np.column_stack(list(map(np.searchsorted, limits, features.T)))
         margins = np.full(len(labels), base)
 
@@ -61,7 +61,8 @@ class Boosting:
         """The feature, and its last bin on the low side, that lower the loss most, if any does."""
 
         def running(values: np.ndarray) -> np.ndarray:
-            return np.cumsum([np.bincount(bins, values, self.bins + 1) for bins in binned.T], axis=1)
+            sums = [np.bincount(bins, values, self.bins + 1) for bins in binned.T]
+            return np.cumsum(sums, axis=1)
 
         def worth(residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
             return residual**2 / (curvature + self.ridge)

@@ -10,7 +10,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, data_dir: str, judgement: str) -> DataFrame:
-    """One kind of judgement about some documents, ``quality`` or ``toxic``: ``doc_id``, ``label``."""
+    """One judgement of some documents, ``quality`` or ``toxic``: ``doc_id``, ``label``."""
     stored = spark.read.parquet(f"{data_dir}/labels.parquet")
     return stored.select("doc_id", F.col(judgement).cast("int").alias("label"))
 

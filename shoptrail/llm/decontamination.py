@@ -4,8 +4,9 @@ A passage within k edits of an item contains one of any k + 1 pieces of the item
 pieces are searched for exactly, and only around their hits is the edit distance computed, with the
 bit-parallel algorithm of Myers (JACM 1999). No match within the budget can be missed.
 
-An edit inserts, deletes or replaces one word. Words are runs of letters and digits in lower case, so
-case, punctuation and layout cost nothing. The documents are never shuffled: the items come to them.
+An edit inserts, deletes or replaces one word. Words are runs of letters and digits in lower case,
+so case, punctuation and layout cost nothing. The documents are never shuffled: the items come to
+them.
 """
 
 import math
@@ -50,9 +51,9 @@ class EditMatcher:
     def matches(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         """A row for each row ``(doc_id, text)`` and each item ``(item_id, text)`` found in it.
 
-        It has ``doc_id``, ``item_id``, ``item_words``, the fewest ``edits``, and in ``end_word`` the
-        number of words up to the end of the first passage with that few. Null texts hold nothing,
-        null ids are reported as they are, and other columns are ignored.
+        It has ``doc_id``, ``item_id``, ``item_words``, the fewest ``edits``, and in ``end_word``
+        the number of words up to the end of the first passage with that few. Null texts hold
+        nothing, null ids are reported as they are, and other columns are ignored.
         """
         found = [
             stage(documents.select("doc_id", F.inline_outer(search)).dropna(subset="edits"))
@@ -85,8 +86,8 @@ class EditMatcher:
 def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The fewest edits that turn the pattern into a passage of the text, and that passage's end.
 
-    A column of the edit distance table is held as two bit sets: the rows at which it rises and those
-    at which it falls. Python's integers make them as long as the pattern.
+    A column of the edit distance table is held as two bit sets: the rows at which it rises and
+    those at which it falls. Python's integers make them as long as the pattern.
     """
     rows_of: dict[int, int] = defaultdict(int)
     for row, word in enumerate(pattern):
@@ -164,5 +165,5 @@ class _PieceIndex:
                 stretches[-1][1] = high
             else:
                 stretches.append([low, high])
-        passages = ((low, closest_passage(pattern, text[low:high].tolist())) for low, high in stretches)
-        return min((edits, low + end) for low, (edits, end) in passages)
+        passages = (closest_passage(pattern, text[low:high].tolist()) for low, high in stretches)
+        return min((edits, low + end) for (low, _), (edits, end) in zip(stretches, passages))

@@ -1,8 +1,8 @@
 """Near-duplicate removal by embeddings, after SemDeDup (Abbas and others, 2023).
 
 Spherical k-means divides the vectors into cells, and only vectors in one cell are compared, as
-products of bounded blocks. Each vector lies in its few nearest cells, so that a pair on two sides of
-a border still meets; a pair counts in the first cell that it shares. A crowded cell is cut into
+products of bounded blocks. Each vector lies in its few nearest cells, so that a pair on two sides
+of a border still meets; a pair counts in the first cell that it shares. A crowded cell is cut into
 tiles that run in parallel, and equal vectors are compared only once.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import arrays, links
 from shoptrail.llm.kmeans import fit_centroids, nearest_cells, unit_rows
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.workspace import Scratch, stage
+from shoptrail.sources.workspace import Scratch
 
 # All centroids together, which every task holds, are at most this many numbers: 64 MB.
 CENTROID_ENTRIES = 1 << 24
@@ -30,8 +30,9 @@ class CosineDeduplicator:
     """Links vectors of one label whose cosine, in double precision, is at least ``threshold``.
 
     No pair below the threshold is ever linked, and a pair above it is missed only if its vectors
-    have none of their ``cells_per_vector`` cells in common. The cells are meant to hold ``cell_rows``
-    rows each, and are fitted on ``sample_per_cell`` vectors per cell; all vectors are assigned.
+    have none of their ``cells_per_vector`` cells in common. The cells are meant to hold
+    ``cell_rows`` rows each, and are fitted on ``sample_per_cell`` vectors per cell; all vectors are
+    assigned.
     """
 
     threshold: float = 0.93
@@ -42,19 +43,20 @@ class CosineDeduplicator:
     iterations: int = 4
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
-        """Per row ``(vec_id, embedding, label)``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+        """Per row ``(vec_id, embedding, label)``: its id, ``n_links``, ``component_id``, ``kept``.
 
         ``n_links`` counts the other rows linked directly, repeated rows included. ``component_id``
         is the least id reachable by links, and the rows with that id are ``kept``. A row links with
-        nothing if its id or label is null, or its vector is null, empty, zero, or holds anything but
-        finite numbers. Vectors of different lengths are never linked. Other columns are ignored.
+        nothing if its id or label is null, or its vector is null, empty, zero, or holds anything
+        but finite numbers. Vectors of different lengths are never linked. Other columns are
+        ignored.
         """
         with Scratch() as scratch:
             members = _members(embeddings)
             classes = scratch.stage(links.classes_of(members, "label", "vector"))
             placed = scratch.stage(classes.withColumn("cells", self._cells(classes)).drop("digest"))
-            summaries = scratch.stage(self._compared(placed))
-            groups = stage(links.resolve_groups(members.select("node", "digest"), classes, summaries))
+            summaries = scratch.stage(self._compared(placed, scratch))
+            groups = links.resolve_groups(members.select("node", "digest"), classes, summaries)
         vec_id, component_id = F.col("node.id"), F.col("first.id")
         return groups.select(
             vec_id.alias("vec_id"),
@@ -72,7 +74,9 @@ class CosineDeduplicator:
         wanted, choices = count * self.cells_per_vector / self.cell_rows, self.cells_per_vector
         cells = math.ceil(min(wanted, CENTROID_ENTRIES / length))
         usual = classes.where(F.size("vector") == length)
-        centroids = fit_centroids(usual, count, length, cells, self.sample_per_cell, self.iterations)
+        centroids = fit_centroids(
+            usual, count, length, cells, self.sample_per_cell, self.iterations
+        )
 
         def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for vectors in batches:
@@ -85,14 +89,14 @@ class CosineDeduplicator:
 
         return F.arrow_udf(assign, "array<int>")("vector")
 
-    def _compared(self, placed: DataFrame) -> DataFrame:
+    def _compared(self, placed: DataFrame, scratch: Scratch) -> DataFrame:
         cell = ["label", "length", "cell"]
         rows = placed.withColumns(
             {"length": F.size("vector"), "cell": F.explode(F.array_distinct("cells"))}
         )
         sizes = rows.groupBy(*cell).agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
         blocks = F.coalesce("blocks", F.lit(1))
-        crowded = stage(sizes.where(F.col("blocks") > 1))
+        crowded = scratch.stage(sizes.where(F.col("blocks") > 1))
         blocked = lookup(rows, crowded, cell, "left")
         blocked = blocked.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         threshold = self.threshold
@@ -104,7 +108,7 @@ class CosineDeduplicator:
 
 
 def _members(embeddings: DataFrame) -> DataFrame:
-    """Each row's ``node``, ``label`` and ``vector``, and a 128-bit ``digest`` if it can be linked."""
+    """Each row's ``node``, ``label`` and ``vector``, and a 128-bit ``digest`` if linkable."""
     vector = F.col("embedding")
     # Not-a-number sorts above infinity, and nulls are skipped.
     largest = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
@@ -112,8 +116,8 @@ def _members(embeddings: DataFrame) -> DataFrame:
     is_usable = is_whole & (largest > 0) & (largest < math.inf)
     halves = (F.xxhash64(F.lit(half), "label", vector).alias(f"half_{half}") for half in range(2))
     digest = F.when(F.isnotnull("vec_id") & F.isnotnull("label") & is_usable, F.struct(*halves))
-    node = links.node_of("vec_id", "label", vector)
-    return embeddings.select(node.alias("node"), digest.alias("digest"), "label", vector.alias("vector"))
+    node = links.node_of("vec_id", "label", vector).alias("node")
+    return embeddings.select(node, digest.alias("digest"), "label", vector.alias("vector"))
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

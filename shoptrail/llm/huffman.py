@@ -40,8 +40,8 @@ def code_lengths(counts: np.ndarray, most_bits: int) -> np.ndarray:
 class HuffmanCode:
     """The code in which shorter codes come first, and equally long ones in the order of their ids.
 
-    A document's bits start on a byte, highest bit first. Its checkpoints are the bit offsets of every
-    ``block_ids``-th code, and each block between two of them can be decoded alone.
+    A document's bits start on a byte, highest bit first. Its checkpoints are the bit offsets of
+    every ``block_ids``-th code, and each block between two of them can be decoded alone.
     """
 
     def __init__(self, lengths: np.ndarray, block_ids: int) -> None:
@@ -61,7 +61,7 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For each pattern of the longest length, the id it begins with times 32, plus its length."""
+        """Per pattern of the longest length, 32 times the id it begins with, plus its length."""
         entries = self._in_code_order << 5 | self.lengths[self._in_code_order]
         return np.repeat(entries.astype(np.uint32), self._spans)
 
@@ -105,8 +105,9 @@ class HuffmanCode:
         ids = np.empty(sizes.sum(), np.uint32)
         for step, count in enumerate(unfinished.tolist()):
             at = offsets[:count]
-            pattern = windows[at >> 3] << (at & 7).astype(np.uint32) >> 32 - self._longest
-            entries = self._table[pattern]
+            # Damaged bits may lead past the end; they then give wrong ids rather than an error.
+            window = windows.take(at >> 3, mode="clip") << (at & 7).astype(np.uint32)
+            entries = self._table.take(window >> 32 - self._longest, mode="clip")
             ids[targets[:count] + step] = entries >> 5
             at += entries & 31
         return ids

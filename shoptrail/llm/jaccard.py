@@ -1,10 +1,10 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 Documents that share a band hash are candidates, and every candidate pair is verified on its full
-n-gram sets. No bucket is capped and no pair becomes a row: documents that share buckets are gathered
-into bounded blocks, and each pair of blocks with a bucket in common is verified as one tile. A
-group of many near copies is therefore spread over many tasks, and each set travels once per tile
-rather than once per pair or band.
+n-gram sets. No bucket is capped and no pair becomes a row: documents that share buckets are
+gathered into bounded blocks, and each pair of blocks with a bucket in common is verified as one
+tile. A group of many near copies is therefore spread over many tasks, and each set travels once per
+tile rather than once per pair or band.
 """
 
 import math
@@ -95,7 +95,8 @@ class JaccardJoin:
         return kept.select("row.*")
 
     def _groups(self, documents: DataFrame) -> DataFrame:
-        texts = documents.select(_node(), F.when(F.isnotnull("doc_id"), F.col("text")).alias("text"))
+        linkable = F.when(F.isnotnull("doc_id"), F.col("text"))
+        texts = documents.select(_node(), linkable.alias("text"))
         kernel = partial(_sketches, self.ngram, *self.banding())
         sketch = arrays.over_texts("text", lambda: kernel, _SKETCH)
         with Scratch() as scratch:
@@ -106,7 +107,7 @@ class JaccardJoin:
             hits = scratch.stage(_shared_buckets(classes))
             candidates = scratch.stage(self._blocks(classes, hits))
             summaries = scratch.stage(self._verified(texts, candidates, hits))
-            return stage(links.resolve_groups(members, classes, summaries))
+            return links.resolve_groups(members, classes, summaries)
 
     def _blocks(self, classes: DataFrame, hits: DataFrame) -> DataFrame:
         """The classes that share a bucket, each with a ``block`` that holds its likely partners.

@@ -35,13 +35,30 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS size, sha256(coalesce(html, '')) AS digest
     FROM pages
 ), firsts AS (
-    SELECT *, min(page_id) OVER (PARTITION BY digest) AS first_id FROM payloads
+    SELECT *, min(page_id) FILTER (size >= 100) OVER (PARTITION BY digest) AS first_id FROM payloads
 )
 SELECT page_id, size AS payload_bytes, digest AS payload_digest,
-       CASE WHEN size >= 100 AND first_id < page_id THEN 'revisit' ELSE 'response' END AS record_type,
-       CASE WHEN size >= 100 AND first_id < page_id THEN first_id END AS refers_to
+       CASE WHEN first_id < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN first_id < page_id THEN first_id END AS refers_to
 FROM firsts
 """
+# What the rules alone decide; the verdict is null where the trees decide.
+URL_RULINGS_SQL = f"""
+WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(str((*r,)) for r in URL_RULES)}),
+rests AS (
+    SELECT page_id, row_number() OVER () AS page,
+        CASE WHEN url LIKE '%://%' THEN url[strpos(url, '://') + 3:] ELSE '' END AS rest
+    FROM pages
+), parts AS (
+    SELECT *, split_part(split_part(rest, '#', 1), '?', 1) AS place,
+        lower(split_part(place, '/', 1)) AS host, place[length(host) + 1:] AS path
+    FROM rests
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parts
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(rule) DESC) = 1
+"""
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

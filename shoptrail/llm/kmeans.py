@@ -69,7 +69,7 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
 def _sums_per_cell(
     centroids: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The entries of the cells' sums, in fixed point so that their order of addition is no matter."""
+    """The entries of the cells' sums, in fixed point, which adds up the same in any order."""
     sums = np.zeros(centroids.shape, np.int64)
     for batch in batches:
         units = unit_rows(arrays.as_matrix(batch["vector"]))

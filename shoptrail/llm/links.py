@@ -1,8 +1,8 @@
 """From comparisons in tiles to groups of similar rows, without ever storing a pair.
 
 Rows with equal content form a class, and only one row stands for it in comparisons. A tile compares
-two bounded blocks of such rows. It reports, per row, how many rows it is linked with there and one
-row that it is connected to, so its output is no larger than its input even if all are linked.
+two bounded blocks of such rows. It reports, per row, how many rows it is linked with there and the
+least row that it is connected to, so its output is no larger than its input even if all are linked.
 """
 
 import numpy as np
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import lookup
+from shoptrail.sources.workspace import Scratch, stage
 
 NODE = "struct<id: long, content: long>"
 TILE_SUMMARY = f"node {NODE}, links long, root {NODE}"
 
+_ARROW_NODE = pa.struct({"id": pa.int64(), "content": pa.int64()})
+
 
 def node_of(row_id: str, *content: Column | str) -> Column:
     """A row's identity, ordered by its id. The hash tells apart different rows with one id."""
@@ -23,7 +26,7 @@ def node_of(row_id: str, *content: Column | str) -> Column:
 
 
 def classes_of(members: DataFrame, *shared: str) -> DataFrame:
-    """Per ``digest`` that is not null: its least ``node``, its ``copies`` and the shared columns."""
+    """Per non-null ``digest``: its least ``node``, its ``copies`` and the shared columns."""
     return (
         members.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -36,7 +39,7 @@ def classes_of(members: DataFrame, *shared: str) -> DataFrame:
 
 
 def into_tiles(rows: DataFrame, others: Column | str) -> DataFrame:
-    """Copy each row to the tile ``(low, high)`` of its own ``block`` and each of the other blocks."""
+    """Copy each row to the tile ``(low, high)`` of its own ``block`` and each of the others."""
     copied = rows.withColumn("other", F.explode(others))
     ends = ("block", "other")
     return copied.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)}).drop("other")
@@ -54,33 +57,40 @@ def summarize_tile(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Tab
     copies = tile["copies"].to_numpy()
     links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
     linked = np.flatnonzero(links)
-    roots = _least_connected(len(tile), one, other)
-    nodes = tile["node"].cast(pa.struct({"id": pa.int64(), "content": pa.int64()}))
-    columns = nodes.take(linked), links[linked].astype(np.int64), nodes.take(roots[linked])
+    nodes = tile["node"].combine_chunks().cast(_ARROW_NODE)
+    ascending = np.lexsort([field.to_numpy() for field in reversed(nodes.flatten())])
+    rank = np.argsort(ascending)
+    roots = ascending[_least_connected(len(tile), rank[one], rank[other])[rank[linked]]]
+    columns = nodes.take(linked), links[linked].astype(np.int64), nodes.take(roots)
     return pa.table(columns, ["node", "links", "root"])
 
 
 def resolve_groups(members: DataFrame, classes: DataFrame, summaries: DataFrame) -> DataFrame:
     """Per member: its ``node``, its ``n_links``, and the least node it is connected to, ``first``.
 
-    The copies of a class are linked with each other. A member without a digest stands alone.
+    The copies of a class are linked with each other. A member without a digest stands alone. Most
+    groups lie within one tile; only the roots of the others are left to connect. The result is
+    staged.
     """
-    links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(summaries.select("node", F.col("root").alias("other")))
-    groups = (
-        classes.join(links, "node", "left")
-        .join(components, "node", "left")
-        .select(
+    nodes = summaries.groupBy("node").agg(
+        F.sum("links").alias("links"), F.min("root").alias("least")
+    )
+    bridges = lookup(summaries, nodes.drop("links"), ["node"]).select("root", "least")
+    with Scratch() as scratch:
+        roots = connected_components(bridges.toDF("node", "other"), scratch)
+        rooted = lookup(nodes, roots.withColumnRenamed("node", "least"), ["least"], "left")
+        groups = classes.join(rooted, "node", "left").select(
             "digest",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "node").alias("first"),
+            F.coalesce("component", "least", "node").alias("first"),
+        )
+        return stage(
+            lookup(members, groups.where(F.col("n_links") > 0), ["digest"], "left").select(
+                "node",
+                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                F.coalesce("first", "node").alias("first"),
+            )
         )
-    )
-    return lookup(members, groups, ["digest"], "left").select(
-        "node",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("first", "node").alias("first"),
-    )
 
 
 def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -1,11 +1,11 @@
 """Harmonic packing of tokenized documents into training sequences (Lee and Lee, JACM 1985).
 
 A piece is of class k if k such pieces fit in a sequence and k + 1 do not. Sequences hold exactly k
-pieces of class k, so a piece's number within its class is all that decides its sequence, and workers
-share nothing but counts.
+pieces of class k, so a piece's number within its class is all that decides its sequence, and
+workers share nothing but counts.
 
-Alone, that pads up to half of a sequence. So a piece that would leave much of its place empty is cut
-to fill a place of the next class exactly, and its small remainder is packed in turn.
+Alone, that pads up to half of a sequence. So a piece that would leave much of its place empty is
+cut to fill a place of the next class exactly, and its small remainder is packed in turn.
 """
 
 from collections.abc import Iterator, Mapping
@@ -123,7 +123,7 @@ class HarmonicPacker:
         )
 
     def _layout(self, counts: Mapping[int, int]) -> list[tuple[int, int, int, int]]:
-        """Number each class's full sequences, and let the classes' leftovers share the last ones."""
+        """Number each class's full sequences, and let the leftovers share the last ones."""
         full = sum(count // kind for kind, count in counts.items())
         leftovers = {kind: count % kind * (self.capacity // kind) for kind, count in counts.items()}
         room = [self.capacity] * len(counts)

@@ -126,7 +126,7 @@ def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of `FEATURES` numbers per text: the shapes of its words, its repetition and its size."""
+    """`FEATURES` numbers per text: the shapes of its words, its repetition and its size."""
     words = spaced_words(texts)
     hashes, sizes = words.hashes(), np.diff(words.bounds)
     spans = list(pairwise(words.bounds.tolist()))
@@ -183,7 +183,7 @@ def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
 
 
 def _collect_features(sample: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """A column and the features of a bounded set of ids, one row per id, in the order of the ids."""
+    """A column and the features of a bounded set of ids, one row per id, in their order."""
 
     def features(texts: pa.Array) -> pa.Array:
         return arrays.as_lists(text_features(texts))

@@ -1,11 +1,11 @@
 """Sharding by fixed virtual slots.
 
 A record's hash puts it in one of thousands of slots, for good. A small stored map says which shard
-holds each slot, chosen from the bytes per slot. Rebalancing edits that map and stores it as the next
-version, so only the records of the slots that changed hands have to move.
+holds each slot, chosen from the bytes per slot. Rebalancing edits that map and stores it as the
+next version, so only the records of the slots that changed hands have to move.
 
-Records are hashed by their text, which keeps copies in one shard. A slot that outweighs a whole shard
-is marked as spread, and its records are hashed again with their ids.
+Records are hashed by their text, which keeps copies in one shard. A slot that outweighs a whole
+shard is marked as spread, and its records are hashed again with their ids.
 """
 
 import json
@@ -74,11 +74,14 @@ class SlotMap:
         """The shard of a slot, looked up in a constant array."""
         return F.from_json(F.lit(json.dumps(self.shard_of)), "array<int>")[slot]
 
-    def rebalanced(self, records: DataFrame, shards: int, tolerance: float = TOLERANCE) -> "SlotMap":
+    def rebalanced(
+        self, records: DataFrame, shards: int, tolerance: float = TOLERANCE
+    ) -> "SlotMap":
         """The next version, which evens out the bytes of `measure`d records over ``shards`` shards.
 
         Slots stay where they are, except those of shards that are gone and as many as it takes to
-        bring the heaviest and the lightest shard within ``tolerance`` of a fair share of each other.
+        bring the heaviest and the lightest shard within ``tolerance`` of a fair share of each
+        other.
         """
         if not 1 <= shards <= len(self.shard_of):
             raise ValueError(f"{len(self.shard_of)} slots cannot make {shards} shards")
@@ -97,7 +100,7 @@ class SlotMap:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Read the rows ``(doc_id, text)`` once, for ``doc_id``, ``size``, ``text_crc32``, ``text_hash``.
+    """Per row ``(doc_id, text)``, staged: ``doc_id``, ``size``, ``text_crc32`` and ``text_hash``.
 
     The size is the text's UTF-8 bytes and one more. Null text is empty. Repeated rows and rows
     without an id are records like any other, and other columns are ignored.
@@ -142,7 +145,7 @@ def _content() -> Column:
 def _balance(
     before: Sequence[int], sizes: Sequence[int], shards: int, tolerance: float
 ) -> tuple[int, ...]:
-    """Place homeless slots, the largest first, then move slots from heavy shards to the lightest."""
+    """Place homeless slots, largest first, then move slots from heavy shards to the lightest."""
     members: list[set[int]] = [set() for _ in range(shards)]
     loads = [0] * shards
 

@@ -31,7 +31,10 @@ PART_IDS = 1 << 24
 MOST_PARTS = 200_000
 
 _CODE = "lengths array<int>, block_ids int"
-_CODED = "doc_id long, start long, n_tokens long, checksum long, checkpoints array<long>, bits binary"
+_PLAIN = "doc_id long, size long, ids binary"
+_CODED = (
+    "doc_id long, start long, n_tokens long, checksum long, checkpoints array<long>, bits binary"
+)
 _LOWEST_ID = np.iinfo(np.int64).min
 
 
@@ -51,20 +54,21 @@ class TokenStore:
     ) -> None:
         """Store the rows ``(doc_id, text)``. The folder must not hold a store yet.
 
-        No code is longer than ``most_bits``, by default two more than a plain id needs, which bounds
-        the decoding table. Texts are tokenized once, and shuffled only in their coded form.
+        No code is longer than ``most_bits``, by default two more than a plain id needs, which
+        bounds the decoding table. Texts are tokenized once, and shuffled only in their coded form.
 
-        A null or empty text is its end id alone. Rows without an id come first, and rows with one id
-        are all kept, in an order fixed by their content. Other columns are ignored.
+        A null or empty text is its end id alone. Rows without an id come first, and rows with one
+        id are all kept, in an order fixed by their content. Other columns are ignored.
         """
         size = vocabulary.size()
         dtype = "<u2" if size <= 1 << 16 else "<u4"
         tokenize = partial(_tokenized, vocabulary, dtype)
         with Scratch() as scratch:
-            plain = id_and_text(documents).mapInArrow(tokenize, "doc_id long, size long, ids binary")
+            plain = id_and_text(documents).mapInArrow(tokenize, _PLAIN)
             plain = scratch.stage(plain, compression="zstd")
-            lengths = code_lengths(_id_counts(plain, dtype, size), most_bits or size.bit_length() + 2)
-            encode = partial(_encoded, HuffmanCode(lengths, block_ids), dtype, _parts(plain, part_ids))
+            counts, parts = _id_counts(plain, dtype, size), _parts(plain, part_ids)
+            lengths = code_lengths(counts, most_bits or size.bit_length() + 2)
+            encode = partial(_encoded, HuffmanCode(lengths, block_ids), dtype, parts)
             in_order = Window.partitionBy("part").orderBy("doc_id", "checksum", "n_tokens")
             through = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
             (
@@ -143,13 +147,14 @@ def _encoded(
             content, byte_bounds, checkpoints = code.encode(ids, bounds)
             part = np.searchsorted(least_ids, doc_ids.fill_null(_LOWEST_ID), side="right") - 1
             sizes = np.diff(bounds)
+            block_bounds = arrays.bounds_of(code.blocks(sizes))
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,
                     "start": part_starts[part],
                     "n_tokens": sizes,
                     "checksum": _checksums(ids, bounds),
-                    "checkpoints": arrays.as_lists(checkpoints, arrays.bounds_of(code.blocks(sizes))),
+                    "checkpoints": arrays.as_lists(checkpoints, block_bounds),
                     "bits": arrays.pack(content, byte_bounds),
                     "part": part,
                 }
@@ -164,7 +169,9 @@ def _decoded(
             yield _decode_range(code, batch[rows], start, stop)
 
 
-def _decode_range(code: HuffmanCode, coded: pa.RecordBatch, start: int, stop: int) -> pa.RecordBatch:
+def _decode_range(
+    code: HuffmanCode, coded: pa.RecordBatch, start: int, stop: int
+) -> pa.RecordBatch:
     content, byte_bounds = arrays.unpack(coded["bits"])
     starts, sizes = coded["start"].to_numpy(), coded["n_tokens"].to_numpy()
     owners, places = arrays.places(code.blocks(sizes))
@@ -189,4 +196,4 @@ def _decode_range(code: HuffmanCode, coded: pa.RecordBatch, start: int, stop: in
 
 def _checksums(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     wide = ids.astype("<u4", copy=False)
-    return np.array([zlib.crc32(wide[low:high]) for low, high in pairwise(bounds.tolist())], np.int64)
+    return np.array([zlib.crc32(wide[low:high]) for low, high in pairwise(bounds)], np.int64)

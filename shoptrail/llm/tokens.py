@@ -133,7 +133,7 @@ def _encoder_of_this_worker(vocabulary: Vocabulary) -> WordEncoder:
 
 
 def _word_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, where spaces or lines begin, and where a stop or comma follows a letter."""
+    """The texts' bounds, where white space begins, and where a stop or comma follows a letter."""
     places = np.flatnonzero((content <= ord(" ")) | (content | 2 == ord(".")))
     byte, before, earlier = (content.take(places - back, mode="clip") for back in range(3))
     after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
@@ -156,7 +156,8 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         any(step["type"] == "Split" or step.get("use_regex") for step in splitters[:1])
         and all(
-            step["type"] in _WORDWISE_STEPS and _WORDWISE_STEPS[step["type"]].items() <= step.items()
+            step["type"] in _WORDWISE_STEPS
+            and _WORDWISE_STEPS[step["type"]].items() <= step.items()
             for step in normalizers + splitters
         )
         and not definition["model"].get("dropout")

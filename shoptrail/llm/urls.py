@@ -27,7 +27,7 @@ _RULING = "struct<rule: string, verdict: string>"
 
 
 class Rule(NamedTuple):
-    """A verdict, allow or block, for a host and its subdomains where the path starts with ``path``."""
+    """A verdict, allow or block, for paths that start with ``path`` on a host or its subdomains."""
 
     verdict: str
     host: str
@@ -83,7 +83,7 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per row ``(page_id, url)``: both, the URL's parts, the ``rule`` that fits and its ``verdict``.
+    """Per row ``(page_id, url)``: both, the URL's parts, the fitting ``rule``, its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. The
     path follows up to ``?`` or ``#``. A URL that is null or has no ``://`` has both empty. The
@@ -110,7 +110,7 @@ def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:
-    """Per row ``(page_id, url)``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score``.
+    """Per row ``(page_id, url)``: its id, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``score`` is the model's chance that the URL should be blocked. Where no rule fits, a score over
     one half blocks. A null URL is judged as an empty one, repeated rows and null ids stay as they

@@ -1,7 +1,7 @@
 """WARC 1.1 records (ISO 28500) as column expressions, and WARC files as a source and a sink.
 
-A record is a ``head`` and a ``payload``, followed by two line ends. The head is the WARC header and,
-where the record holds an HTTP message, that message's header too.
+A record is a ``head`` and a ``payload``, followed by two line ends. The head is the WARC header
+and, where the record holds an HTTP message, that message's header too.
 """
 
 import gzip

@@ -72,7 +72,8 @@ class TokenStore:
             in_order = Window.partitionBy("part").orderBy("doc_id", "checksum", "n_tokens")
             through = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
             (
-                plain.mapInArrow(encode, f"{_CODED}, part long")
+                plain.mapInArrow(encode, f"{_CODED}, part int")
+                .repartitionById(max(len(parts), 1), "part")
                 .withColumn("start", F.col("start") + through - F.col("n_tokens"))
                 .write.partitionBy("part")
                 .parquet(f"{self.folder}/documents", compression="none")
@@ -156,7 +157,7 @@ def _encoded(
                     "checksum": _checksums(ids, bounds),
                     "checkpoints": arrays.as_lists(checkpoints, block_bounds),
                     "bits": arrays.pack(content, byte_bounds),
-                    "part": part,
+                    "part": part.astype(np.int32),
                 }
             )
 

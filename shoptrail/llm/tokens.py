@@ -9,22 +9,24 @@ import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.llm import arrays
+from shoptrail.llm.words import hash_each
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
-_SLICE_BYTES = 12 << 20
+_REMEMBERED_BYTES = 48
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 4096
 # The steps, by their type, that work on each word alone if they have these settings.
 _WORDWISE_STEPS = {
@@ -75,6 +77,7 @@ class Vocabulary:
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], self.end_id)
                 yield batch["doc_id"][rows], ended, bounds + np.arange(len(bounds))
+            pa.default_memory_pool().release_unused()
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -93,33 +96,52 @@ class WordEncoder:
         self._capacity = capacity if self.wordwise else 0
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        # The words' hashes in ascending order, and where each of those words is.
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their bounds."""
         content, bounds = arrays.unpack(texts)
         cuts = _word_cuts(content, bounds) if self.wordwise else arrays.sorted_set(bounds)
-        known = len(self._words)
-        # Numbering the known words first leaves the new ones at the end of the dictionary.
-        numbered = pa.concat_arrays([self._words, arrays.pack(content, cuts)]).dictionary_encode()
-        self._learn(numbered.dictionary)
-        ids = self._ids.take(numbered.indices[known:])
-        self._forget()
+        words = arrays.pack(content, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
         starts = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return ids.flatten().to_numpy(), starts.astype(np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
-        new = words[len(self._words) :].cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = [self._ids]
-        for some in batched(new, _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A hash only finds a word; its bytes decide."""
+        hashes = hash_each(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places, is_known = np.zeros(len(words), np.int32), np.zeros(len(words), bool)
+        if len(self._words):
+            places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            is_known = pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+
+        new_words = words.filter(~is_known)
+        new_ids = self._tokenized(new_words)
+        ids = pa.concat_arrays([self._ids.take(places[is_known]), new_ids])
+        self._remember(new_words, hashes[~is_known], new_ids)
+        return ids.take(np.argsort(np.append(order[is_known], order[~is_known])))
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        ids = [self._ids[:0]]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = words, pa.concat_arrays(ids)
-
-    def _forget(self) -> None:
-        """Keep the words seen first, which are mostly the frequent ones, at 16 bytes on average."""
-        _, bounds = arrays.unpack(self._words)
-        kept = min(self._capacity, np.searchsorted(bounds, 16 * self._capacity, side="right") - 1)
-        self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return pa.concat_arrays(ids)
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Keep short words while there is room. Those seen first are mostly the frequent ones."""
+        is_short = pc.binary_length(words).to_numpy() <= _REMEMBERED_BYTES
+        kept = np.flatnonzero(is_short)[: self._capacity - len(self._words)]
+        if len(kept):
+            before = np.searchsorted(self._hashes, hashes[kept])
+            self._hashes = np.insert(self._hashes, before, hashes[kept])
+            self._places = np.insert(self._places, before, len(self._words) + np.arange(len(kept)))
+            self._words = pa.concat_arrays([self._words, words.take(kept)], pa.system_memory_pool())
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)], pa.system_memory_pool())
 
 
 def _encoder_of_this_worker(vocabulary: Vocabulary) -> WordEncoder:

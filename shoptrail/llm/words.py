@@ -26,9 +26,13 @@ class Words(NamedTuple):
         spellings = pc.utf8_lower(self.vocabulary)
         if letters is not None:
             spellings = pc.utf8_slice_codeunits(spellings, 0, letters)
-        encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-        return hashes[self.indices]
+        return hash_each(spellings)[self.indices]
+
+
+def hash_each(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word."""
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def spaced_words(texts: pa.Array) -> Words:

@@ -3,9 +3,8 @@ WITH texts AS (SELECT *, try(decode(msg_value)) AS text FROM topic_records),
 bodies AS (SELECT *, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS body FROM texts)
 SELECT msg_partition, msg_offset, msg_time, msg_value, body,
     body ->> 'event_id' AS event_id,
-    CASE WHEN regexp_full_match(
-        body ->> 'event_time', '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)'
-    ) THEN try_cast(body ->> 'event_time' AS TIMESTAMPTZ) END AS event_time,
+    CASE WHEN regexp_matches(body ->> 'event_time', ':.*[Z+-]')
+        THEN try_cast(body ->> 'event_time' AS TIMESTAMPTZ) END AS event_time,
     body ->> 'event_type' AS event_type,
     body ->> 'user_id' AS user_id,
     body ->> 'session_id' AS session_id,

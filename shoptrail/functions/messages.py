@@ -1,14 +1,15 @@
 """The wire format: one event per message, as a UTF-8 JSON object."""
 
 import operator
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from shoptrail.schemas import EVENT_FIELDS, WIRE_EVENT, nullable_struct
+from shoptrail.schemas import EVENT_FIELDS, WIRE_EVENT
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WRITE_OPTIONS = {
@@ -16,7 +17,19 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_OFFSET = r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+# The spelling that Spark reads itself, and those without seconds or separators or with a comma.
+_USUAL_INSTANT = rf"\A\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}"
+_ANY_INSTANT = (
+    rf"\A(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_OFFSET}"
+)
+# No producer can know this, so no message can imitate it.
+_MARKER = f"m{secrets.token_hex(8)}"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The next number outside of any string, and what comes before it.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-])*+)([-\d][-+.\deE]*)'
+# Decoded text that is, or holds, a number which the parser may have spelt in its own way.
+_RESPELT = r"(?s)\A(?:-?\d+\.\d+(?:E-?\d+)?|[\[{].*)\z"
 
 
 def encode_event() -> Column:
@@ -29,22 +42,27 @@ def message_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
-def with_json_object(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+def tagged_text() -> Column:
+    """The message with an ``s`` put before every string and key, to tell ``"7"`` from ``7``."""
+    return F.regexp_replace(message_text(), _JSON_STRING, '"s$1"')
+
+
+def with_json_object(rows: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
     """Add ``body``: the text as a struct or map if it is exactly one JSON object, else null.
 
     On its own, from_json ignores whatever follows the first value and answers broken text with a
-    struct of nulls, just like ``{}``. Reading the text inside an envelope tells these apart: the
-    closing marker is only reached after one complete value.
+    struct of nulls, just like ``{}``. Reading the text in an array, before a marker, tells these
+    apart: the marker is the second and last element only after exactly one complete value.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
-        nullable_struct(body=shape, complete=BooleanType()),
-        _STRICT_JSON,
-    )
+    marked = StructType([*shape]).add(_MARKER, "string") if isinstance(shape, StructType) else shape
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
+    parsed = F.from_json(envelope, ArrayType(marked), _STRICT_JSON).alias("elements")
+    elements = F.col("elements")
+    is_complete = (F.size(elements) == 2) & F.get(elements, 1)[_MARKER].isNotNull()
     return (
-        rows.select("*", _fields_once(envelope))
-        .withColumn("body", F.when(F.col("complete"), F.col("body")))
-        .drop("complete")
+        rows.select("*", _fields_once(F.struct(parsed)))
+        .withColumn("body", F.when(is_complete, F.get(elements, 0)))
+        .drop("elements")
     )
 
 
@@ -55,7 +73,21 @@ def _fields_once(struct: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text with Z or an offset as a timestamp; other text names no instant: null."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    spelt_out = F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8")
+    filled = F.regexp_replace(spelt_out, ":(?=[:.])", ":00")
+    usual = F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), filled)
+    return usual.try_cast("timestamp")
+
+
+def _as_sent(name: str) -> Column:
+    """A text field with its numbers as the message spells them, where the parser has 1e3 as 1000.0.
+
+    Only for such a rare value is the message read again, with all its numbers put in quotes.
+    """
+    decoded = F.col("body")[name]
+    quoted = F.regexp_replace(F.col("msg_value").cast("string"), _NEXT_NUMBER, f'$1"{_MARKER}$2"')
+    sent = F.regexp_replace(F.get_json_object(quoted, f"$.{name}"), f'"?{_MARKER}([^"]*)"?', "$1")
+    return F.when(decoded.contains(".") & decoded.rlike(_RESPELT), sent).otherwise(decoded)
 
 
 def with_body(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -66,11 +98,8 @@ def with_body(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
 
 def event_columns(fields: Sequence[str] = EVENT_FIELDS) -> list[Column]:
     """The typed event columns held by the ``body`` that `with_body` adds."""
-    body = F.col("body")
-    return [
-        (parse_instant(body[name]) if name == "event_time" else body[name]).alias(name)
-        for name in fields
-    ]
+    typed = {"event_time": parse_instant(F.col("body.event_time")), "price": F.col("body.price")}
+    return [(typed[name] if name in typed else _as_sent(name)).alias(name) for name in fields]
 
 
 def decode_events(

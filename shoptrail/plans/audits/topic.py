@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from shoptrail.functions.events import has
-from shoptrail.functions.messages import decode_events, message_text, with_json_object
+from shoptrail.functions.messages import decode_events, tagged_text, with_json_object
 from shoptrail.functions.time import HOUR, MINUTE, floor_div, micros, micros_between, period_start
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
@@ -20,8 +20,6 @@ OFFSETS_PER_SLICE = 1 << 16
 LAG_PERCENTILES = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
 CANDIDATE_MEMORY_MINUTES = (1, 10, 60, 360, 1440)
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
 
 def audit_partitions(records: DataFrame) -> DataFrame:
     """Per topic partition: its load, the holes in its offsets, and where time runs backwards."""
@@ -102,11 +100,9 @@ def repeats_by_memory(
 def payload_fields(records: DataFrame) -> DataFrame:
     """The top-level keys of the messages that are JSON objects, by the type of their value.
 
-    Read as a map of text, ``7`` and ``"7"`` look alike. So every JSON string first gets an ``s``
-    put in front, and the first character of each value then tells its type.
+    In the `tagged_text`, the first character of each value tells its type.
     """
-    marked = F.regexp_replace(message_text(), _JSON_STRING, '"s$1"')
-    objects = with_json_object(records, marked, MapType(StringType(), StringType()))
+    objects = with_json_object(records, tagged_text(), MapType(StringType(), StringType()))
     fields = objects.select("msg_time", F.inline(_last_entry_per_key(F.map_entries("body"))))
 
     initial = F.substring("value", 1, 1)

@@ -6,17 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.messages import decode_events, encode_event
+from shoptrail.plans.audits.topic import payload_fields
 from shoptrail.schemas import EVENT, EVENT_FIELDS, TOPIC_RECORD
 from shoptrail.sources import dataset
+from shoptrail.streaming.quarantine import accepted_events, rejected_records
 from tests.comparison import assert_rows, final_plan
 from tests.samples import at, event, frame, record
 
+# Malformed messages that would be well-formed inside an envelope.
+BREAKING_OUT = (
+    b'{"event_id":"a","category":"home"},"price":5',
+    b'7,"body":{"event_id":"b"}',
+    b'{"event_id":"c"},"complete":true} junk',
+    b'{"event_id":"d"},{"complete":true}] junk',
+    b'{"event_id":"e"},{"event_id":"f"}',
+    b'{"event_id":"g"}]',
+    b'{"event_id":"h","tags":[1',
+)
 # Each message, and the columns that are not null after decoding it.
 CASES = [
     (b'{"event_time": "2026-01-01T00:01:02.123456+00:00"}', {"event_time": at("00:01:02.123456")}),
     (b'{"event_time": "2026-01-01T00:01:02.123456789Z"}', {"event_time": at("00:01:02.123456")}),
     (b'{"event_time": "2026-01-01T05:31:02+05:30"}', {"event_time": at("00:01:02")}),
     (b'{"event_time": "2025-12-31T16:01:02.5-0800"}', {"event_time": at("00:01:02.5")}),
+    (b'{"event_time": "2026-01-01T12:00Z"}', {"event_time": at("12:00")}),
+    (b'{"event_time": "2026-01-01T12:00:00,5Z"}', {"event_time": at("12:00:00.5")}),
+    (b'{"event_time": "20260101T130102+0100"}', {"event_time": at("12:01:02")}),
+    (b'{"event_time": "2026-01-01T17-01"}', {"event_time": at("18:00")}),
+    (b'{"event_time": "2026-01-01Z", "price": 1}', {"price": 1.0}),
     (b'{"event_time": "2026-01-01T00:01:02", "price": 1}', {"price": 1.0}),
     (b'{"event_time": "2026-02-30T00:00:00Z", "price": 1}', {"price": 1.0}),
     (b'{"event_time": "nope", "event_id": "a"}', {"event_id": "a"}),
@@ -26,6 +43,9 @@ CASES = [
     (b'{"price": "NaN", "event_id": "a"}', {"event_id": "a"}),
     (b'{"price": {"amount": 1}, "event_id": "a"}', {"event_id": "a"}),
     (b'{"event_id": 7, "user_id": {"a":1}}', {"event_id": "7", "user_id": '{"a":1}'}),
+    (b'{"event_id": 1e3, "price": 1e3}', {"event_id": "1e3", "price": 1000.0}),
+    (b'{"x": "\\" 1", "user_id": -123456789012345678.10}', {"user_id": "-123456789012345678.10"}),
+    (b'{"user_id": [1.50,"2"], "category": "3.0"}', {"user_id": '[1.50,"2"]', "category": "3.0"}),
     (b'{"category": " Home ", "user_id": ""}', {"category": " Home ", "user_id": ""}),
     (b'{"category": "caf\\u00e9", "user_id": null}', {"category": "café"}),
     (b'{"EVENT_ID": "a", "extra": {"price": 1}}', {}),
@@ -34,6 +54,7 @@ CASES = [
     (b'{"event_id": "a", "extra": {"b": 1}', {}),
     (b'{"event_id": "a"} and more', {}),
     (b'{"event_id": "a"}}', {}),
+    *((message, {}) for message in BREAKING_OUT),
     (b'{"event_id": "a"}{"event_id": "b"}', {}),
     (b'{"event_id": "caf\xe9"}', {}),
     (b"{'event_id': 'a'}", {}),
@@ -58,6 +79,14 @@ def test_message_decodes_to(decoded, offset):
     assert decoded[offset] == dict.fromkeys(EVENT_FIELDS) | CASES[offset][1]
 
 
+def test_no_message_breaks_out_for_the_quarantine_or_the_list_of_fields(spark):
+    records = frame(spark, map(record, [*BREAKING_OUT, b'{"whole": 1}']), TOPIC_RECORD)
+    rejected = rejected_records(records).select("msg_value", "reason")
+    assert_rows(rejected, [(message, "malformed") for message in BREAKING_OUT])
+    assert accepted_events(records).count() == 1
+    assert_rows(payload_fields(records).select("field_name", "json_type"), [("whole", "number")])
+
+
 def test_events_survive_encoding_and_decoding(spark):
     events = [
         event("00:00:00.000001", category='"quoted" \\ \n \U0001d400', price=0.1 + 0.2),

@@ -14,7 +14,7 @@ from shoptrail.operators.expectations import QualityError
 from shoptrail.operators.joins import lookup
 from shoptrail.schemas import CATEGORIES, EVENT, EVENT_FIELDS
 from shoptrail.sources import dataset
-from shoptrail.sources.files import require_separate
+from shoptrail.sources.files import Folder, require_separate
 from shoptrail.sources.tables import create_table, read_table, replace_table, require_batch_table
 from shoptrail.sources.workspace import new_workspace, stage
 
@@ -29,10 +29,29 @@ FROM bronze_events
 GROUP BY event_date
 """
 
+BY_DATE = ["event_date"]
+
 _EVENT_DETAILS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 _RECORD_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 
+def stored_layout(spark: SparkSession, bronze_path: str) -> list[str]:
+    """The columns that divide a bronze table into folders. Spark skips files outside of those."""
+    folder = Folder(spark, bronze_path)
+    if not folder.holds("*=*"):
+        return []
+    if not folder.holds("event_date=*") or folder.holds("event_date=*/*=*"):
+        raise ValueError(f"{bronze_path} is divided by something other than event_date")
+    return BY_DATE
+
+
+def laid_out(events: DataFrame, layout: list[str]) -> DataFrame:
+    """The events, ready to be written in a `stored_layout`."""
+    if not layout:
+        return events
+    return events.withColumn("event_date", utc_date("event_time")).hint("rebalance", *layout)
+
+
 def deduplicate(events: DataFrame, kept_path: str, quarantine_path: str) -> DataFrame:
     """Store one row per event id, with its number of ``copies``; set aside the rows without id.
 
@@ -66,10 +85,11 @@ def merge_new_events(records: DataFrame, bronze_path: str) -> MergeResult:
     """Append to a bronze table the first record of each event id that it lacks.
 
     Stored rows are neither rewritten nor read beyond their ids. A retry finds whatever an earlier
-    attempt has appended, so it inserts nothing twice.
+    attempt has appended, so it inserts nothing twice. A compacted table keeps its layout by date.
     """
     spark = records.sparkSession
     require_batch_table(spark, bronze_path)
+    layout = stored_layout(spark, bronze_path)
 
     stored_ids = read_table(spark, bronze_path, EVENT).select("event_id").dropna().distinct()
     first_record = F.min(F.struct(*_RECORD_ORDER, *_EVENT_DETAILS))
@@ -81,7 +101,7 @@ def merge_new_events(records: DataFrame, bronze_path: str) -> MergeResult:
         .select("event_id", "first.*", "records")
     )
     new_events = unknown.where(has("event_id")).select(*EVENT_FIELDS, "msg_partition", "msg_offset")
-    new_events.select(*EVENT_FIELDS).write.mode("append").parquet(bronze_path)
+    laid_out(new_events.select(*EVENT_FIELDS), layout).write.parquet(bronze_path, "append", layout)
 
     inserted, without_id = unknown.agg(
         F.count("event_id"),
@@ -100,8 +120,7 @@ def compact_by_date(spark: SparkSession, bronze_path: str, copy_path: str) -> Da
     """
     require_separate(spark, bronze_path, copy_path)
     events = read_table(spark, bronze_path, EVENT)
-    dated = events.withColumn("event_date", utc_date("event_time"))
-    copy = replace_table(dated.hint("rebalance", "event_date"), copy_path, "event_date")
+    copy = replace_table(laid_out(events, BY_DATE), copy_path, *BY_DATE)
 
     expected, stored = events.count(), copy.count()
     if stored != expected:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.expectations import Verdict, broken_rules, evaluate
-from shoptrail.plans.medallion.quality import check_gold, gold_suite, silver_suite
+from shoptrail.plans.medallion.quality import CHECKED_SILVER_COLUMNS, gold_suite, silver_suite
 from shoptrail.schemas import GOLD, SILVER
 from shoptrail.sources import dataset
 from shoptrail.sources.files import require_separate
-from shoptrail.sources.tables import read_table, replace_table
+from shoptrail.sources.tables import read_silver, read_table, replace_table
 from shoptrail.sources.workspace import new_workspace, stage
 
 log = logging.getLogger(__name__)
@@ -40,15 +40,20 @@ def category_totals(silver: DataFrame) -> DataFrame:
 
 def store_gold(totals: DataFrame, gold_path: str) -> GoldRun:
     """Replace the gold table, then gate what was stored. A failed gate leaves it written."""
-    run = GoldRun(replace_table(totals, gold_path), check_gold(totals.sparkSession, gold_path))
+    stored = replace_table(totals, gold_path)
+    run = GoldRun(stored, Verdict.of("gold", evaluate(stored, gold_suite())))
     log.info("wrote %d gold rows to %s", run.rows_written, gold_path)
     return run
 
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> GoldRun:
-    """The hourly job: rebuild gold from the committed silver rows, and gate it."""
+    """The hourly job: rebuild gold from the committed silver rows, and gate it.
+
+    If silver lacks a column that is summed or grouped by, gold is left as it is.
+    """
     require_separate(spark, silver_path, gold_path)
-    return store_gold(category_totals(read_table(spark, silver_path, SILVER)), gold_path)
+    silver = read_table(spark, silver_path, SILVER, needed=("category", "event_count"))
+    return store_gold(category_totals(silver), gold_path)
 
 
 def refresh_gold_from_valid_rows(
@@ -89,8 +94,7 @@ def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_from_valid_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the valid silver rows only, and return what each category kept and lost."""
     root = new_workspace(spark, "valid-gold")
-    run, tally = refresh_gold_from_valid_rows(
-        dataset.silver(spark, data_dir), f"{root}/gold", f"{root}/quarantine"
-    )
+    silver = read_silver(spark, dataset.silver_path(data_dir), CHECKED_SILVER_COLUMNS)
+    run, tally = refresh_gold_from_valid_rows(silver, f"{root}/gold", f"{root}/quarantine")
     log.info("%s", run.gate)
     return tally

@@ -1,4 +1,4 @@
-"""What each layer is expected to hold."""
+"""What each layer is expected to hold. A table that lacks a checked column is refused by name."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ from shoptrail.sources.tables import read_silver, read_table
 # The product ids and prices that the shop is meant to send.
 PRODUCT_ID_PATTERN = "P[1-9][0-9]{3}"
 LOWEST_PRICE, HIGHEST_PRICE = 5, 500
+CHECKED_SILVER_COLUMNS = ("time_window", "category", "event_count")
 
 
 def bronze_suite() -> Suite:
@@ -51,22 +52,30 @@ def gold_suite() -> Suite:
 
 def check_bronze(spark: SparkSession, path: str) -> Verdict:
     """Validate the committed rows of a bronze table."""
-    return Verdict.of("bronze", evaluate(read_table(spark, path, EVENT), bronze_suite()))
+    return Verdict.of("bronze", _bronze_report(spark, path))
 
 
 def check_silver(spark: SparkSession, path: str) -> Verdict:
     """Validate the committed rows of a silver table, the same ones that gold is summed from."""
-    return Verdict.of("silver", evaluate(read_silver(spark, path), silver_suite()))
+    return Verdict.of("silver", _silver_report(spark, path))
 
 
 def check_gold(spark: SparkSession, path: str) -> Verdict:
     """Gate a stored gold table, reading nothing else."""
-    return Verdict.of("gold", evaluate(read_table(spark, path, GOLD), gold_suite()))
+    return Verdict.of("gold", evaluate(read_table(spark, path, GOLD, GOLD.names), gold_suite()))
+
+
+def _bronze_report(spark: SparkSession, path: str) -> DataFrame:
+    return evaluate(read_table(spark, path, EVENT, EVENT_FIELDS), bronze_suite())
+
+
+def _silver_report(spark: SparkSession, path: str) -> DataFrame:
+    return evaluate(read_silver(spark, path, CHECKED_SILVER_COLUMNS), silver_suite())
 
 
 def bronze_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bronze expectation, with the number of rows that offend it."""
-    return evaluate(dataset.bronze(spark, data_dir), bronze_suite())
+    return _bronze_report(spark, dataset.bronze_path(data_dir))
 
 
 def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +83,4 @@ def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This only reports. `check_silver`, behind the ``check`` command, gives a verdict that can fail.
     """
-    return evaluate(dataset.silver(spark, data_dir), silver_suite()).drop("checked_rows")
+    return _silver_report(spark, dataset.silver_path(data_dir)).drop("checked_rows")

@@ -46,6 +46,16 @@ class Folder:
         with closing(self._jvm.java.io.BufferedReader(text)) as reader:
             yield from iter(reader.readLine, None)
 
+    def read_text(self) -> str:
+        """The whole of the small text file at this location."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make this location a small text file."""
+        with closing(self._system.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def overlaps(self, other: "Folder") -> bool:
         """True if the two are the same folder or one lies inside the other."""
         mine, theirs = f"{self.uri.rstrip('/')}/", f"{other.uri.rstrip('/')}/"

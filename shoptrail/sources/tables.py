@@ -1,12 +1,14 @@
 """Parquet tables, always read against a declared schema."""
 
 import logging
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,11 +25,24 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _SIGNS_OF_A_TABLE = f"{{{SUCCESS_MARKER},_temporary,part-*}}"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+class MissingColumns(ValueError):
+    """A stored table lacks columns that a job needs."""
+
+    def __init__(self, path: str, columns: Sequence[str]) -> None:
+        super().__init__(f"{path} has no column {', '.join(columns)}")
+        self.columns = columns
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, needed: Sequence[str] = ()
+) -> DataFrame:
     """Read a table. Of a streamed one, only committed files are read, wherever it is now.
 
-    A folder without data yet is an empty table, whereas a missing folder is an error.
+    A folder without data yet is an empty table, whereas a missing folder is an error. A column that
+    is not stored reads as nulls, unless it is ``needed``.
     """
+    if needed:
+        _require_columns(path, stored_columns(spark, path), needed)
     stored = spark.read.schema(schema).parquet(*committed_locations(spark, path))
     return stored.select(*schema.names)
 
@@ -61,9 +76,14 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
         raise
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
+def _require_columns(path: str, stored: Sequence[str], needed: Sequence[str]) -> None:
+    if stored and (missing := [name for name in needed if name not in stored]):
+        raise MissingColumns(path, missing)
+
+
+def read_silver(spark: SparkSession, path: str, needed: Sequence[str] = ()) -> DataFrame:
     """Read a silver table, also one that another writer stored with Spark's ``window`` column."""
-    return _as_silver(read_table(spark, path, _silver_layout(spark, path)))
+    return _as_silver(read_table(spark, path, _silver_layout(spark, path, needed)))
 
 
 def stream_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -71,9 +91,11 @@ def stream_silver(spark: SparkSession, path: str) -> DataFrame:
     return _as_silver(stream_table(spark, path, _silver_layout(spark, path)))
 
 
-def _silver_layout(spark: SparkSession, path: str) -> StructType:
+def _silver_layout(spark: SparkSession, path: str, needed: Sequence[str] = ()) -> StructType:
     columns = stored_columns(spark, path)
     log.info("%s has the columns %s", path, columns)
+    renamed = ["time_window" if name == "window" else name for name in columns]
+    _require_columns(path, renamed, needed)
     return SPARK_WINDOW_SILVER if "window" in columns else SILVER
 
 
@@ -90,22 +112,50 @@ def require_batch_table(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} belongs to a stream; write to a separate batch table instead")
 
 
+def versions_folder(spark: SparkSession, path: str) -> Folder:
+    """The hidden folder beside a table that takes its replaced contents, until they are expired."""
+    parent, _, name = Folder(spark, path).uri.rpartition("/")
+    return Folder(spark, f"{parent}/_{name}.versions")
+
+
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of a table, and return the table as stored.
 
-    Only a batch table that Spark wrote is replaced, so that a mistyped path destroys nothing.
+    They are written beside the table and swapped in only once they are complete, so a failure
+    leaves it as it was. The old content is not removed but moved to the `versions_folder`. Only a
+    batch table that Spark wrote is replaced.
     """
     spark = rows.sparkSession
     require_batch_table(spark, path)
     target = Folder(spark, path)
-    if target.is_file() or (target.holds("*") and not target.holds(_SIGNS_OF_A_TABLE)):
+    is_used = target.holds("*")
+    if target.is_file() or (is_used and not target.holds(_SIGNS_OF_A_TABLE)):
         raise ValueError(f"{path} holds something other than a table written by Spark")
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
-    writer.partitionBy(list(partition_by)).parquet(path)
+    writer = rows.write.mode("append").options(**MARK_SUCCESS).partitionBy(list(partition_by))
+    if is_used:
+        _swap_in(writer, target, spark)
+    else:
+        writer.parquet(path)
     log.info("wrote the table %s", path)
     return read_table(spark, path, rows.schema)
 
 
+def _swap_in(writer: DataFrameWriter, target: Folder, spark: SparkSession) -> None:
+    versions = versions_folder(spark, target.uri).uri
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    new, old = (Folder(spark, f"{versions}/{kind}-{stamp}") for kind in ("writing", "replaced"))
+    new.create_temporary()
+    try:
+        writer.parquet(new.uri)
+        target.move_to(old.uri)
+        new.move_to(target.uri)
+    finally:
+        if not target.exists():
+            old.move_to(target.uri)
+        new.remove_temporary()
+    log.info("the earlier content of %s is now in %s", target.uri, old.uri)
+
+
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a location that must not exist yet, and return the table as stored."""
     rows.write.mode("errorifexists").parquet(path)

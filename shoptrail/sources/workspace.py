@@ -55,11 +55,22 @@ class Scratch:
 
     def stage(self, rows: DataFrame, **options: str) -> DataFrame:
         """As `stage`, with options for the Parquet writer."""
-        spark = rows.sparkSession
-        folder = Folder(spark, new_workspace(spark, "staged"))
-        folder.create_temporary()
+        folder = _temporary_folder(rows.sparkSession)
         rows.write.mode("append").options(**options).parquet(folder.uri)
-        table = spark.read.schema(rows.schema).parquet(folder.uri)
+        table = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+        self._folders[table] = folder
+        return table
+
+    def stage_by(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Stage rows in sorted buckets, so that no later join on the keys shuffles them again."""
+        spark, name = rows.sparkSession, f"shoptrail_{uuid.uuid4().hex}"
+        folder = _temporary_folder(spark)
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(name, "parquet", path=folder.uri)
+        table = spark.table(name)
+        # The DataFrame keeps the layout, and the files of an external table stay.
+        spark.sql(f"DROP TABLE {name}")
         self._folders[table] = folder
         return table
 
@@ -68,3 +79,9 @@ class Scratch:
         for table in tables:
             if table in self._folders:
                 self._folders.pop(table).remove_temporary()
+
+
+def _temporary_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, new_workspace(spark, "staged"))
+    folder.create_temporary()
+    return folder

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.plans.maintenance import bronze, silver
 from shoptrail.schemas import EVENT, SILVER, TOPIC_RECORD
 from shoptrail.sources.sinks import AppendSink
-from shoptrail.sources.tables import stream_table
+from shoptrail.sources.tables import read_table, replace_table, stream_table
 from shoptrail.streaming.ingest import start_bronze
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.samples import event, file_contents, frame, record, window, write_file
@@ -35,6 +35,37 @@ def test_merging_the_same_records_again_inserts_nothing(spark, tmp_path):
         assert_rows(spark.read.parquet(str(tmp_path)), [tuple(e.values()) for e in (old, old, new)])
 
 
+def test_events_merged_into_a_compacted_table_are_read_and_inserted_once(spark, tmp_path):
+    old, new, undated = event("00:00"), event("00:01"), event(None)
+    source, table = write_file(tmp_path / "old.parquet", [old], EVENT), str(tmp_path / "compact")
+    bronze.compact_by_date(spark, source, table)
+    records = frame(spark, [record(old, 0), record(new, 1), record(undated, 2)], TOPIC_RECORD)
+    for inserted in (2, 0):
+        assert bronze.merge_new_events(records, table).inserted == inserted
+        stored = read_table(spark, table, EVENT)
+        assert_rows(stored, [tuple(row.values()) for row in (old, new, undated)])
+
+
+def test_a_table_in_an_unknown_layout_is_not_merged_into(spark, tmp_path):
+    write_file(tmp_path / "region=north" / "rows.parquet", [event("00:00")], EVENT)
+    with pytest.raises(ValueError, match="other than event_date"):
+        bronze.merge_new_events(frame(spark, [], TOPIC_RECORD), str(tmp_path))
+
+
+def test_a_write_that_fails_midway_leaves_the_old_table(spark, tmp_path):
+    table, versions = str(tmp_path / "table"), tmp_path / "_table.versions"
+    replace_table(spark.range(3), table)
+    before = file_contents(table)
+    failing = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("made-up failure"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        replace_table(spark.range(0, 100, 1, 4).select(failing.alias("id")), table)
+    assert file_contents(table) == before
+
+    assert_rows(replace_table(spark.read.parquet(table).where("id > 0"), table), [(1,), (2,)])
+    (replaced,) = versions.glob("replaced-*")
+    assert spark.read.parquet(str(replaced)).count() == 3
+
+
 def test_a_streamed_table_is_neither_merged_into_nor_replaced(spark, inbox, tmp_path):
     sink = AppendSink.under(str(tmp_path / "streamed"))
     inbox.send(event("00:00"))

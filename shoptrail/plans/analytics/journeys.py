@@ -40,19 +40,19 @@ def view_moves(events: DataFrame) -> DataFrame:
 
 
 def product_links(events: DataFrame) -> DataFrame:
-    """How many ``moves`` lead from a product's view straight to that of another ``next_product``.
+    """How many ``moves`` lead from a product's event straight to one of another ``next_product``.
 
-    Views that no other product follows are under a null ``next_product``, with 0 moves, so that
-    every viewed product has a row. A repeat stands next to its original, and so adds no move.
+    Events that no other product follows are under a null ``next_product``, with 0 moves, so that
+    every product has a row. A repeat stands next to its original, and so adds no move.
     """
 
     def follow(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.with_neighbours(timeline.skip_copies(rows), "product_id")
 
     order = ("event_time", "event_id", "product_id")
-    views = events.where(has("session_id", "product_id", "event_time") & is_type(VIEW))
+    steps = events.where(has("session_id", "product_id", "event_time"))
     return (
-        along_timelines(views.select("session_id", *order), ["session_id"], order, follow)
+        along_timelines(steps.select("session_id", *order), ["session_id"], order, follow)
         .withColumn("next_product", F.nullif("next.product_id", "product_id"))
         .groupBy("product_id", "next_product")
         .agg(F.count("next_product").alias("moves"))
@@ -60,7 +60,7 @@ def product_links(events: DataFrame) -> DataFrame:
 
 
 def adjacent_products(events: DataFrame) -> DataFrame:
-    """How many ``moves`` lead straight from a product's view to a ``neighbour``'s, or back."""
+    """How many ``moves`` lead straight from a product's event to a ``neighbour``'s, or back."""
     ends = F.array(
         F.struct("product_id", F.col("next_product").alias("neighbour")),
         F.struct(F.col("next_product").alias("product_id"), F.col("product_id").alias("neighbour")),
@@ -80,7 +80,7 @@ def rank_products(events: DataFrame, damping: float = 0.85) -> DataFrame:
     Random jumps, including those from products without links, reach all products alike. The
     scores are therefore proportional to the walk in which every product receives exactly 1.
     """
-    moves = stage(product_links(events))
+    moves = stage(product_links(events.where(is_type(VIEW))))
     products = stage(moves.groupBy("product_id").agg(F.sum("moves").alias("out_weight")))
     links = lookup(moves.where(has("next_product")), products, ["product_id"]).select(
         F.col("product_id").alias("source"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import count_type, has, revenue
 from shoptrail.functions.time import HOUR, MINUTE, elapsed
 from shoptrail.operators.repeats import fingerprinted
-from shoptrail.operators.timeline import Timeline, along_timelines
 from shoptrail.schemas import CART, EVENT_FIELDS, PURCHASE
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
@@ -31,31 +30,24 @@ def measure_sessions(events: DataFrame) -> DataFrame:
     """One row per session with the measurements in `SIGNALS`; none is null or negative."""
     minutes = F.zeroifnull(elapsed(F.min("event_time"), F.max("event_time"), MINUTE))
     uncarted = F.greatest(count_type(PURCHASE) - count_type(CART), F.lit(0))
-
-    def measure(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return (
-            timeline.distinct(rows)
-            .groupBy("session_id")
-            .agg(
-                F.count("*").alias("events"),
-                timeline.count_distinct("product_id").alias("products"),
-                (F.count("*") / (minutes + 1)).alias("events_per_minute"),
-                count_type(PURCHASE).alias("purchases"),
-                uncarted.alias("uncarted_purchases"),
-                revenue().alias("revenue"),
-                F.count_if("is_incomplete").alias("incomplete_events"),
-                (minutes / (HOUR / MINUTE)).alias("hours"),
-            )
-        )
-
-    used = events.where(has("session_id"))
     columns = ("session_id", "event_time", "event_type", "product_id", "price")
-    actions = fingerprinted(used, *columns, (~has(*EVENT_FIELDS)).alias("is_incomplete"))
+    is_incomplete = (~has(*EVENT_FIELDS)).alias("is_incomplete")
+    actions = fingerprinted(events.where(has("session_id")), *columns, is_incomplete)
     return (
-        along_timelines(actions, ["session_id"], ["event_time"], measure)
-        .join(used.groupBy("session_id").count(), "session_id")
-        .withColumn("repeated_events", F.col("count") - F.col("events"))
-        .select("session_id", *SIGNALS)
+        actions.groupBy(*actions.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("product_id").alias("products"),
+            (F.count("*") / (minutes + 1)).alias("events_per_minute"),
+            count_type(PURCHASE).alias("purchases"),
+            uncarted.alias("uncarted_purchases"),
+            revenue().alias("revenue"),
+            (F.sum("copies") - F.count("*")).alias("repeated_events"),
+            F.count_if("is_incomplete").alias("incomplete_events"),
+            (minutes / (HOUR / MINUTE)).alias("hours"),
+        )
     )
 
 

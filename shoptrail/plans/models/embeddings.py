@@ -2,71 +2,53 @@
 
 import operator
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import number_rows
 from shoptrail.plans.analytics.journeys import adjacent_products
 from shoptrail.sources import dataset
-from shoptrail.sources.workspace import stage
+from shoptrail.sources.workspace import Scratch, stage
 
-# The factorisation gets a block of work for about this many pairs of neighbours.
-PAIRS_PER_BLOCK = 200_000
 
-
-def embed_products(events: DataFrame, dimensions: int = 32, seed: int = 0) -> DataFrame:
-    """A unit vector for each product that a session has viewed right before or after another one.
+def embed_products(
+    events: DataFrame, dimensions: int = 48, steps: int = 3, seed: int = 0
+) -> DataFrame:
+    """A unit vector for every product, from the order of all kinds of events within sessions.
 
     Products that follow one another, or that have the same neighbours, point the same way, so the
-    dot product of two vectors is their similarity. ``moves`` says how much a vector rests on.
+    dot product of two vectors is their similarity. ``moves`` says how much a vector rests on; with
+    none, it is unrelated to all others.
 
-    Events are reduced to counts of neighbours once, and implicit ALS factorises those counts. Its
-    passes therefore grow with the catalogue and not with the traffic, and unlike Word2Vec it keeps
-    the vectors spread over the cluster.
+    Each product starts with a direction given by its hash, and then takes on those of its
+    neighbours ``steps`` times. That is a random projection of where walks of that length lead (Chen
+    et al., "FastRP", 2019). Nothing has to converge, and no setting follows the size of the data or
+    the cluster. Events are reduced to counts once, so the steps grow with the catalogue only.
     """
-    moves = stage(adjacent_products(events))
-    totals = moves.groupBy("product_id").agg(F.sum("moves").alias("moves"))
-    products = stage(
-        number_rows(totals, ["product_id"]).select(
-            "product_id", "moves", F.col("position").cast("int").alias("id")
+    axes = [f"axis_{axis}" for axis in range(dimensions)]
+    with Scratch() as scratch:
+        # As its own neighbour, a product shares a neighbour with each product next to it.
+        own = events.selectExpr("product_id", "product_id AS neighbour", "1 AS moves").dropna()
+        moves = scratch.stage(adjacent_products(events).union(own.distinct()))
+        products = scratch.stage(moves.groupBy("product_id").agg(F.sum("moves").alias("total")))
+        totals = lookup(moves, products.toDF("neighbour", "its_total"), ["neighbour"])
+        weight = F.col("moves") / F.sqrt("total") / F.sqrt("its_total")
+        links = scratch.stage(lookup(totals, products, ["product_id"]).withColumn("weight", weight))
+
+        hashed = (f"xxhash64(product_id, '{axis}', {seed:d}) / 1e19 AS {axis}" for axis in axes)
+        vectors = products.selectExpr("product_id", *hashed)
+        for _ in range(steps):
+            vectors = (
+                lookup(links, vectors.withColumnRenamed("product_id", "neighbour"), ["neighbour"])
+                .groupBy("product_id")
+                .agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+            )
+        unit = F.transform("raw", lambda value: (value / F.col("length")).cast("float"))
+        return stage(
+            products.join(vectors.select("product_id", F.array(*axes).alias("raw")), "product_id")
+            .withColumn("length", F.sqrt(_dot_product("raw", "raw")))
+            .select("product_id", (F.col("total") - 1).alias("moves"), unit.alias("vector"))
         )
-    )
-    pairs = moves.count()
-    if pairs == 0:
-        return products.drop("id").withColumn("vector", F.array().cast("array<float>"))
-
-    # As its own neighbour, a product shares a neighbour with each product next to it.
-    neighbourhoods = moves.unionByName(
-        products.select("product_id", F.col("product_id").alias("neighbour"), "moves")
-    )
-    ids = products.drop("moves")
-    matrix = lookup(
-        lookup(neighbourhoods, ids, ["product_id"]), ids.toDF("neighbour", "context"), ["neighbour"]
-    )
-    blocks = min(2 + pairs // PAIRS_PER_BLOCK, events.sparkSession.sparkContext.defaultParallelism)
-    factorisation = ALS(
-        userCol="id",
-        itemCol="context",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=dimensions,
-        alpha=4.0,
-        maxIter=6,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
-    factors = factorisation.fit(matrix.withColumn("strength", F.log1p("moves") ** 2)).userFactors
-
-    length = F.sqrt(_dot_product("features", "features"))
-    unit = F.transform("features", lambda value: F.try_divide(value, F.col("length")).cast("float"))
-    return stage(
-        products.join(factors.withColumn("length", length), "id").select(
-            "product_id", "moves", unit.alias("vector")
-        )
-    )
 
 
 def similar_products(vectors: DataFrame, product_id: str, count: int = 10) -> DataFrame:
@@ -88,5 +70,5 @@ def _dot_product(one: str, other: str) -> Column:
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector per product, learned from the order in which bronze's sessions view products."""
+    """A vector per product, learned from the order in which bronze's sessions meet products."""
     return embed_products(dataset.bronze(spark, data_dir))

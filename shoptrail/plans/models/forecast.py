@@ -2,11 +2,12 @@
 
 An hour's forecast is the median total of its weekday, times the share of a day's events that its
 category has at that hour. The median keeps a replayed day or an outage from setting the level.
+Both are learned from all of the history, with weights that fall with age.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.time import HOUR, WEEK, elapsed, floor_div, micros, shift
@@ -19,16 +20,17 @@ from shoptrail.sources.workspace import stage
 log = logging.getLogger(__name__)
 
 HOURS_PER_WEEK = WEEK // HOUR
-WEEKS_LEARNED = 5
+# A week this old weighs an eighth of the newest. Weights fall as a power, and so never reach zero.
+MEMORY_WEEKS = 4
 
 
-def forecast_next_week(silver: DataFrame, weeks_learned: int = WEEKS_LEARNED) -> DataFrame:
+def forecast_next_week(silver: DataFrame, memory_weeks: float = MEMORY_WEEKS) -> DataFrame:
     """The ``predicted`` events of each known category in the 168 hours after silver's last."""
     traffic = _known_traffic(silver)
-    return _forecast(traffic, cutoff_time(traffic, -HOUR, "hour_start"), weeks_learned)
+    return _forecast(traffic, cutoff_time(traffic, -HOUR, "hour_start"), memory_weeks)
 
 
-def forecast_last_week(silver: DataFrame, weeks_learned: int = WEEKS_LEARNED) -> Evaluated:
+def forecast_last_week(silver: DataFrame, memory_weeks: float = MEMORY_WEEKS) -> Evaluated:
     """Forecast silver's last 168 hours from the weeks before them, beside the ``actual`` events.
 
     The quality sets the mean absolute error beside that of repeating the week before.
@@ -37,7 +39,7 @@ def forecast_last_week(silver: DataFrame, weeks_learned: int = WEEKS_LEARNED) ->
     slot = ["category", "hour_start"]
     week_before = traffic.withColumn("hour_start", shift("hour_start", WEEK))
     week = stage(
-        _forecast(traffic, cutoff_time(traffic, WEEK - HOUR, "hour_start"), weeks_learned)
+        _forecast(traffic, cutoff_time(traffic, WEEK - HOUR, "hour_start"), memory_weeks)
         .join(traffic.withColumnRenamed("events", "actual"), slot, "left")
         .join(week_before.withColumnRenamed("events", "repeated"), slot, "left")
         .fillna({"actual": 0, "repeated": 0})
@@ -53,7 +55,7 @@ def _known_traffic(silver: DataFrame) -> DataFrame:
     return stage(hourly_traffic(silver).where(F.col("category").isin(*CATEGORIES)))
 
 
-def _forecast(traffic: DataFrame, week_start: Column, weeks_learned: int) -> DataFrame:
+def _forecast(traffic: DataFrame, week_start: Column, memory_weeks: float) -> DataFrame:
     """One row per category and hour of the week, learned only from the traffic before it."""
     hour = F.col("hour")
     calendar = {
@@ -62,13 +64,16 @@ def _forecast(traffic: DataFrame, week_start: Column, weeks_learned: int) -> Dat
         "hour_of_day": F.pmod(hour, F.lit(24)),
     }
     hours = traffic.withColumn("hour", elapsed(week_start, "hour_start", HOUR).cast("long"))
-    history = hours.where(hour.between(-weeks_learned * HOURS_PER_WEEK, -1)).withColumns(calendar)
-
-    days = history.groupBy("day", "weekday").agg(F.sum("events").alias("events"))
-    levels = days.groupBy("weekday").agg(F.median("events").alias("level"))
-    any_day_level = days.select(F.median("events")).scalar()
-    shares = history.groupBy("category", "hour_of_day").agg(F.sum("events").alias("learned"))
-    share = F.try_divide("learned", days.select(F.sum("events")).scalar())
+    age = floor_div(-1 - hour, HOURS_PER_WEEK)
+    weight = (1 + age / memory_weeks) ** -3
+    history = hours.where(hour < 0).withColumns({**calendar, "weight": weight})
+
+    days = history.groupBy("day", "weekday", "weight").agg(F.sum("events").alias("events"))
+    levels = _weighted_medians(days)
+    any_day_level = levels.select(F.median("level")).scalar()
+    learned = F.sum(F.col("events") * F.col("weight"))
+    shares = history.groupBy("category", "hour_of_day").agg(learned.alias("learned"))
+    share = F.try_divide("learned", history.select(learned).scalar())
     return (
         traffic.sparkSession.range(0, HOURS_PER_WEEK, numPartitions=1)
         .select(F.col("id").alias("hour"), F.explode(F.lit(list(CATEGORIES))).alias("category"))
@@ -84,6 +89,14 @@ def _forecast(traffic: DataFrame, week_start: Column, weeks_learned: int) -> Dat
     )
 
 
+def _weighted_medians(days: DataFrame) -> DataFrame:
+    """Per weekday, the least daily total that half the weight of its days does not exceed."""
+    of_weekday = Window.partitionBy("weekday")
+    so_far, total = (F.sum("weight").over(w) for w in (of_weekday.orderBy("events"), of_weekday))
+    upper_half = days.withColumn("is_upper", 2 * so_far >= total).where("is_upper")
+    return upper_half.groupBy("weekday").agg(F.min("events").alias("level"))
+
+
 def category_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's last week per category and hour: what was forecast beside what happened."""
     result = forecast_last_week(dataset.silver(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the predictive models share: a split in time, and a classifier judged on the later part."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.time import micros
 from shoptrail.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -31,6 +34,14 @@ def cutoff_time(rows: DataFrame, held_out: timedelta, time: str = "event_time")
 def classify(
     training: DataFrame, held_out: DataFrame, features: list[Column], label: str
 ) -> Evaluated:
+    """Score the held-out rows as `with_chance` does, and measure how well that ranks them."""
+    predictions = with_chance(training, held_out, features, label)
+    return Evaluated(predictions, ranking_quality(predictions, label))
+
+
+def with_chance(
+    training: DataFrame, held_out: DataFrame, features: list[Column], label: str
+) -> DataFrame:
     """Fit a logistic regression, and add its chance of ``label`` to the held-out rows as ``score``.
 
     Reweighted least squares needs only a handful of passes over the training rows. If those do not
@@ -52,9 +63,9 @@ def classify(
         model = regression.fit(training.withColumns(inputs))
         scored = model.transform(held_out.withColumns(inputs))
     else:
+        log.warning("no model fitted: %d of %d training rows are %s", positives, rows, label)
         scored = held_out.withColumn("score", F.lit((positives + 1) / (rows + 2)))
-    predictions = stage(scored.drop(*inputs))
-    return Evaluated(predictions, ranking_quality(predictions, label))
+    return stage(scored.drop(*inputs))
 
 
 def ranking_quality(predictions: DataFrame, label: str) -> dict[str, float | None]:

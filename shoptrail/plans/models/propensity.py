@@ -1,7 +1,7 @@
 """Chances of what comes next: a purchase in this session, or a return of this user."""
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +17,13 @@ from shoptrail.functions.time import (
     floor_div,
     micros,
     micros_between,
+    period_index,
     shift,
 )
+from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.repeats import fingerprinted, value_hash
 from shoptrail.operators.timeline import Timeline, along_timelines, rows_before
-from shoptrail.plans.models.holdout import Evaluated, classify, cutoff_time
+from shoptrail.plans.models.holdout import Evaluated, classify, cutoff_time, with_chance
 from shoptrail.schemas import CART, PURCHASE, REMOVAL
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
@@ -29,6 +31,8 @@ from shoptrail.sources.workspace import stage
 log = logging.getLogger(__name__)
 
 OPENING_EVENTS = 3
+# The share of users whose clocks are trusted not to run ahead.
+CREDIBLE_PERCENT = 99
 
 _STEP_ORDER = ("event_time", "event_id", "event_type", "product_id", "price")
 
@@ -100,18 +104,38 @@ def _at_step(step: int, value: Column) -> Column:
 def predict_returns(events: DataFrame, horizon: timedelta = WEEK) -> Evaluated:
     """Score the users known one horizon before the events end by their chance of coming back."""
     used = events.where(has("user_id", "event_time"))
-    return _returns_after(used, cutoff_time(used, horizon), horizon)
+    result = classify(*_return_problem(used, cutoff_time(used, horizon), horizon))
+    return Evaluated(
+        result.predictions.select("user_id", "last_seen", "returned", "score"), result.quality
+    )
 
 
-def predict_absences(events: DataFrame, horizon: timedelta = WEEK) -> DataFrame:
-    """Every user's ``risk`` of having no event in the horizon that follows the newest one."""
+def predict_absences(
+    events: DataFrame, horizon: timedelta = WEEK, as_of: datetime | None = None
+) -> DataFrame:
+    """Every user's ``risk`` of having no event in the horizon that follows ``as_of``.
+
+    By default that is the end of the hour by which nearly all users were last seen, which a few
+    wrong clocks cannot move. Events dated later count as having happened at that time.
+    """
     used = events.where(has("user_id", "event_time"))
-    scored = _returns_after(used, cutoff_time(used, timedelta()), horizon).predictions
-    return scored.select("user_id", "last_seen", (1 - F.col("score")).alias("risk"))
+    users = stage(used.groupBy("user_id").agg(F.max("event_time").alias("last_seen")))
+    now = _credible_end(users) if as_of is None else F.lit(as_of)
+    credible = used.withColumn("event_time", F.least("event_time", now))
+    scored = with_chance(*_return_problem(credible, now, horizon))
+    return users.join(scored.select("user_id", (1 - F.col("score")).alias("risk")), "user_id")
 
 
-def _returns_after(used: DataFrame, cutoff: Column, horizon: timedelta) -> Evaluated:
-    """Score the users known at the cutoff by their chance of an event in the horizon after it.
+def _credible_end(users: DataFrame) -> Column:
+    hours = users.groupBy(period_index("last_seen", HOUR).alias("hour")).count()
+    hour = exact_quantiles(hours, [], "hour", {"last": CREDIBLE_PERCENT}).first().last
+    return F.timestamp_micros((F.lit(hour).cast("long") + 1) * micros(HOUR))
+
+
+def _return_problem(
+    used: DataFrame, cutoff: Column, horizon: timedelta
+) -> tuple[DataFrame, DataFrame, list[Column], str]:
+    """Whether the users known at the cutoff return: rows to learn from and score, features, label.
 
     The model learns from the same question asked one horizon earlier, whose answers are all known
     by the cutoff. Events are first reduced to the hours in which a user was active, counted back
@@ -147,11 +171,7 @@ def _returns_after(used: DataFrame, cutoff: Column, horizon: timedelta) -> Evalu
         F.log1p(elapsed("first_seen", "last_seen", DAY)),
         *map(F.log1p, ("active_days", "active_hours", "recent_hours", "buying_hours")),
     ]
-    earlier, current = users.where(as_of < cutoff), users.where(as_of == cutoff)
-    result = classify(earlier, current, features, "returned")
-    return Evaluated(
-        result.predictions.select("user_id", "last_seen", "returned", "score"), result.quality
-    )
+    return users.where(as_of < cutoff), users.where(as_of == cutoff), features, "returned"
 
 
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

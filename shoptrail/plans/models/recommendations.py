@@ -1,84 +1,80 @@
 """Product recommendations from an item-to-item model, backed by overall popularity."""
 
 import logging
+import math
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import has
+from shoptrail.functions import offers
+from shoptrail.functions.events import has, is_type
 from shoptrail.functions.time import WEEK
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import number_rows
 from shoptrail.plans.analytics.journeys import adjacent_products
 from shoptrail.plans.models.holdout import Evaluated, cutoff_time
+from shoptrail.schemas import VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.tables import replace_table
-from shoptrail.sources.workspace import new_workspace, stage
+from shoptrail.sources.workspace import Scratch, new_workspace
 
 log = logging.getLogger(__name__)
 
 # A product's affinity to a neighbour is the share of its moves that go there. Imagined extra moves
-# damp the share for rarely seen products, and what is left below the floor counts as noise.
+# damp the share for rarely seen products, and a discount damps that of a link seen only once.
 PRIOR_MOVES = 5
-LEAST_MOVES = 2
-LEAST_AFFINITY = 0.05
+DISCOUNT = 0.75
 AFFINITY_WEIGHT = 0.1
+# About as much of the model as a task holds at once.
+BLOCK_BYTES = 64 << 20
 
 _PAIR = ["user_id", "product_id"]
 
 
 def product_affinities(history: DataFrame) -> DataFrame:
-    """The neighbours that shoppers habitually view right before or after each product."""
-    moves = stage(adjacent_products(history))
+    """Every neighbour that shoppers have viewed right before or after each product."""
+    moves = adjacent_products(history.where(is_type(VIEW)))
     totals = moves.groupBy("product_id").agg(F.sum("moves").alias("all_moves"))
-    affinity = F.col("moves") / (F.col("all_moves") + PRIOR_MOVES)
-    return (
-        lookup(moves.where(F.col("moves") >= LEAST_MOVES), totals, ["product_id"])
-        .where(affinity >= LEAST_AFFINITY)
-        .select("product_id", "neighbour", affinity.alias("affinity"))
+    affinity = (F.col("moves") - DISCOUNT) / (F.col("all_moves") + PRIOR_MOVES)
+    return lookup(moves, totals, ["product_id"]).select(
+        "product_id", "neighbour", affinity.alias("affinity")
     )
 
 
-def score_candidates(contacts: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
-    """Each user's unmet products that can reach their top places, with a ``score``.
+def score_candidates(
+    contacts: DataFrame, affinities: DataFrame, places: int, scratch: Scratch
+) -> DataFrame:
+    """Each user's unmet products that can reach their top places by ``score`` or ``popularity``.
 
     ``contacts`` has one row per user and product, with ``met`` false if they only meet later. That
     is passed on as ``met_later`` and has no effect on a score.
 
-    A product scores its ``popularity`` plus its affinities to the products that the user has met.
-    Without an affinity it can only place by popularity, so the neighbours of the user's products
-    and the head of the popularity list hold the exact top of the whole catalogue.
+    A product scores its popularity plus its affinities to all products that the user has met.
+    Joining contacts to links would give up to users times products rows. Instead the model goes to
+    the users, in blocks of products whose bytes are measured, and only each block's best come back.
     """
     met = contacts.where("met").select(*_PAIR)
-    audiences = met.groupBy("product_id").agg(F.count("*").alias("users"))
-    share = F.col("users") / met.select(F.count("*")).scalar()
-    popularity = stage(
-        number_rows(audiences, [F.desc("users"), "product_id"]).select(
-            "product_id", "position", share.alias("popularity")
-        )
-    )
-    head = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("position")
-    wanted_positions = met.groupBy("user_id").count().select("user_id", head)
-    popular = lookup(wanted_positions, popularity, ["position"]).select(
-        *_PAIR, F.lit(0.0).alias("affinity")
-    )
-    related = met.join(affinities, "product_id").select(
-        "user_id", F.col("neighbour").alias("product_id"), "affinity"
-    )
-    # From here on a user has a few rows per product at most, however many events they have.
-    unmet = (
-        related.union(popular)
-        .unionByName(contacts, allowMissingColumns=True)
-        .repartition("user_id")
-        .groupBy(*_PAIR)
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("met").alias("met"))
-        .where(has("affinity") & ~F.col("met").eqNullSafe(True))
-    )
-    score = F.col("popularity") + AFFINITY_WEIGHT * F.col("affinity")
-    return lookup(unmet, popularity, ["product_id"]).select(
-        *_PAIR, "popularity", score.alias("score"), has("met").alias("met_later")
+    share = F.count("*") / met.select(F.count("*")).scalar()
+    popularity = met.groupBy("product_id").agg(share.alias("weight"))
+    links = affinities.select(
+        F.col("product_id").alias("after"),
+        F.col("neighbour").alias("product_id"),
+        (AFFINITY_WEIGHT * F.col("affinity")).alias("weight"),
     )
+    model = scratch.stage(links.unionByName(popularity, allowMissingColumns=True))
+    size = model.agg(F.sum(2 * F.octet_length("product_id") + 16)).first()[0]
+    blocks = math.ceil((size or 1) / BLOCK_BYTES)
+
+    # A user has one row per product at most, however many events they have.
+    by_user = met.repartition("user_id").sortWithinPartitions(*_PAIR)
+    best = []
+    for block in range(blocks):
+        part = model.where(F.pmod(F.xxhash64("product_id"), blocks) == block).toArrow()
+        choose = partial(offers.best_unmet, part, places)
+        best.append(scratch.stage(by_user.mapInArrow(choose, offers.COLUMNS)))
+    later = contacts.where(~F.col("met")).select(*_PAIR, F.lit(True).alias("met_later"))
+    return reduce(DataFrame.union, best).join(later, _PAIR, "left").fillna({"met_later": False})
 
 
 def recommend(
@@ -91,8 +87,6 @@ def recommend(
     """
     used = events.where(has(*_PAIR, "event_time"))
     is_history = F.col("event_time") <= cutoff_time(used, held_out)
-    contacts = stage(used.groupBy(*_PAIR).agg(F.bool_or(is_history).alias("met")))
-    affinities = stage(product_affinities(used.where(is_history)))
 
     def place_by(measure: str) -> Column:
         best_first = Window.partitionBy("user_id").orderBy(F.desc(measure), "product_id")
@@ -102,16 +96,19 @@ def recommend(
         return F.count_distinct(F.when(F.col(place) <= places, F.col("user_id")))
 
     is_offered, is_hit = F.col("place") <= places, F.col("met_later")
-    ranked = stage(
-        score_candidates(contacts, affinities, places)
-        .withColumns({"place": place_by("score"), "popular_place": place_by("popularity")})
-        .where(is_offered | is_hit)
-    )
-    quality = ranked.where(is_hit).agg(
-        users_hit_by("place").alias("hits"), users_hit_by("popular_place").alias("popularity_hits")
-    )
-    offers = ranked.where(is_offered).select("user_id", "place", "product_id", "score")
-    return Evaluated(replace_table(offers, table_path), quality.first().asDict())
+    with Scratch() as scratch:
+        contacts = scratch.stage(used.groupBy(*_PAIR).agg(F.bool_or(is_history).alias("met")))
+        ranked = scratch.stage(
+            score_candidates(contacts, product_affinities(used.where(is_history)), places, scratch)
+            .withColumns({"place": place_by("score"), "popular_place": place_by("popularity")})
+            .where(is_offered | is_hit)
+        )
+        quality = ranked.where(is_hit).agg(
+            users_hit_by("place").alias("hits"),
+            users_hit_by("popular_place").alias("popularity_hits"),
+        )
+        offered = ranked.where(is_offered).select("user_id", "place", "product_id", "score")
+        return Evaluated(replace_table(offered, table_path), quality.first().asDict())
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

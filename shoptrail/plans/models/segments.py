@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import count_type, has
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.repeats import fingerprinted
-from shoptrail.operators.timeline import Timeline, along_timelines
+from shoptrail.operators.repeats import without_repeats
 from shoptrail.schemas import CART, PURCHASE, VIEW
 from shoptrail.sources import dataset
 from shoptrail.sources.workspace import stage
@@ -24,22 +23,16 @@ _SEEDS_TO_TRY = 20
 
 def user_activity(events: DataFrame) -> DataFrame:
     """Each user's numbers of sessions, views, carts and purchases. Identical rows count once."""
-
-    def count(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return (
-            timeline.distinct(rows)
-            .groupBy("user_id")
-            .agg(
-                timeline.count_distinct("session_id").alias("sessions"),
-                count_type(VIEW).alias("views"),
-                count_type(CART).alias("carts"),
-                count_type(PURCHASE).alias("purchases"),
-            )
+    return (
+        without_repeats(events.where(has("user_id")), "user_id", "event_type", "session_id")
+        .groupBy("user_id")
+        .agg(
+            F.count_distinct("session_id").alias("sessions"),
+            count_type(VIEW).alias("views"),
+            count_type(CART).alias("carts"),
+            count_type(PURCHASE).alias("purchases"),
         )
-
-    used = events.where(has("user_id"))
-    actions = fingerprinted(used, "user_id", "event_time", "event_type", "session_id")
-    return along_timelines(actions, ["user_id"], ["event_time"], count)
+    )
 
 
 def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:

@@ -7,14 +7,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.functions.time import HOUR, MINUTE, SECOND, WEEK
-from shoptrail.plans.models import anomalies, embeddings, forecast, propensity, segments
+from shoptrail.functions.events import is_type
+from shoptrail.functions.time import DAY, HOUR, MINUTE, SECOND, WEEK
+from shoptrail.plans.analytics.journeys import adjacent_products
+from shoptrail.plans.models import (
+    anomalies,
+    embeddings,
+    forecast,
+    propensity,
+    recommendations,
+    segments,
+)
 from shoptrail.plans.models.holdout import cutoff_time
 from shoptrail.plans.models.recommendations import product_recommendations, recommend
-from shoptrail.schemas import CATEGORIES
+from shoptrail.schemas import CATEGORIES, SILVER
 from shoptrail.sources import dataset
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.samples import at, event, frame
+from tests.samples import at, event, frame, window
 
 
 def assert_scores_rank_outcomes(predictions, label, least_area):
@@ -112,6 +121,21 @@ def test_risks_predict_who_stays_away_in_a_withheld_week(complete_events):
     )
 
 
+def test_one_clock_far_ahead_does_not_flatten_the_risks(spark, complete_events):
+    ahead = frame(spark, [event(at("00:00") + 30 * WEEK, user_id="ahead")])
+    before, after = (
+        dict(rows_of(propensity.predict_absences(events).select("user_id", "risk")))
+        for events in (complete_events, complete_events.union(ahead))
+    )
+    assert 0 < after.pop("ahead") < 1 and np.std(list(after.values())) > 0.1
+    assert after == pytest.approx(before, abs=0.05)
+
+
+def test_it_is_reported_when_no_model_can_be_fitted(spark, caplog):
+    propensity.predict_absences(frame(spark, [event("00:00")]), as_of=at("00:00") + 9 * WEEK)
+    assert "no model fitted: 0 of 1" in caplog.text
+
+
 def products_met(data_dir):
     """Each user's products before the last week, and in it."""
     sql = """
@@ -155,6 +179,24 @@ def test_recommendations_beat_popularity_and_say_so(spark, shop_dir, tmp_path):
     assert len(hits) > 1.2 * popularity_hits
 
 
+@pytest.mark.parametrize("block_bytes", [recommendations.BLOCK_BYTES, 90_000])
+def test_every_link_counts_in_the_scores(complete_events, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(recommendations, "BLOCK_BYTES", block_bytes)
+    contacts = rows_of(complete_events.select("user_id", "product_id").distinct())
+    users, products = (sorted(set(side)) for side in zip(*contacts))
+    met, moves = np.zeros((len(users), len(products))), np.zeros((len(products),) * 2)
+    for user, product in contacts:
+        met[users.index(user), products.index(product)] = 1
+    for one, other, count in rows_of(adjacent_products(complete_events.where(is_type("view")))):
+        moves[products.index(one), products.index(other)] = count
+    affinity = (moves - 0.75).clip(0) / (moves.sum(axis=1, keepdims=True) + 5)
+    scores = np.where(met, -1, met.sum(axis=0) / met.sum() + 0.1 * met @ affinity)
+
+    offers = recommend(complete_events, str(tmp_path), held_out=0 * WEEK).predictions
+    found = [score for *_, score in sorted(rows_of(offers))]
+    assert found == pytest.approx(np.sort(scores)[:, :-11:-1].ravel().tolist())
+
+
 def test_the_last_week_changes_no_recommendation(complete_events, tmp_path):
     changed = with_changed_last_week(complete_events, product_id="P0")
     before = recommend(complete_events, str(tmp_path / "before")).predictions
@@ -225,6 +267,15 @@ def test_the_last_week_changes_no_forecast(spark, shop_dir):
     assert_rows(after.drop("actual"), rows_of(before.drop("actual")))
 
 
+def test_after_a_gap_of_five_weeks_the_older_weeks_give_the_forecast(spark):
+    counts = {0: 1, 6: 100, 7: 100, 8: 900, 400: 100}
+    rows = [window(at("23:00") - weeks * WEEK, "home", count) for weeks, count in counts.items()]
+    week = forecast.forecast_last_week(frame(spark, rows, SILVER)).predictions
+    # The other weekdays have never had traffic, and take the level of the one that has.
+    expected = [("home", at("23:00") - days * DAY, int(days == 0), 100.0) for days in range(7)]
+    assert_rows(week.where(F.col("predicted") > 0), expected)
+
+
 def test_the_outlook_covers_the_week_after_silver(spark, data_dir):
     sql = f"""
         SELECT name, last_hour + to_hours(ahead)
@@ -245,12 +296,22 @@ def test_the_outlook_of_a_week_ago_is_the_forecast_that_was_tested(spark, shop_d
     assert_rows(forecast.forecast_next_week(silver.where(is_older)), rows_of(tested.drop("actual")))
 
 
-def test_product_vectors_have_unit_length(spark, data_dir):
+def test_every_product_has_a_unit_vector(spark, data_dir):
+    sql = "SELECT DISTINCT product_id FROM bronze_events WHERE product_id IS NOT NULL"
     rows = embeddings.product_embeddings(spark, data_dir).collect()
-    assert len({row.product_id for row in rows}) == len(rows)
+    assert sorted((row.product_id,) for row in rows) == sorted(rows_of(run_sql(sql, data_dir)))
     assert all(math.hypot(*row.vector) == pytest.approx(1, abs=1e-4) for row in rows)
 
 
+def test_product_vectors_do_not_depend_on_the_partitioning(complete_events, configure):
+    def vectors(events):
+        return np.array([row.vector for row in sorted(embeddings.embed_products(events).collect())])
+
+    expected = vectors(complete_events)
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert np.allclose(vectors(complete_events.repartition(5)), expected, atol=1e-6)
+
+
 def test_product_vectors_predict_the_next_view_of_the_held_out_week(complete_events, shop_dir):
     history = complete_events.where(F.col("event_time") <= cutoff_time(complete_events, WEEK))
     vectors = {row.product_id: row.vector for row in embeddings.embed_products(history).collect()}

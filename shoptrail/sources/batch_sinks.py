@@ -1,12 +1,17 @@
-"""Sinks for what Spark's file sink cannot take: rankings of closed windows, and upserts.
+"""Sinks for what Spark's file sink cannot take: rankings of closed windows, upserts and updates.
 
-Both write each micro-batch to a folder of its own, so a batch that comes again changes nothing.
+Each keeps a small record of its last batch and of the few folders that make up its table. A batch
+that comes again therefore changes nothing, and nobody has to list what all batches have written.
 """
 
+import json
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,87 +19,133 @@ from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
 from shoptrail.sources.sinks import NO_BATCH, Sink
-from shoptrail.sources.tables import MARK_SUCCESS, SUCCESS_MARKER
+from shoptrail.sources.tables import read_table, stream_table
+from shoptrail.sources.workspace import Scratch
 
 SNAPSHOT_EVERY = 32
+MERGED_AT_ONCE = 8
 
 BatchStep = Callable[[DataFrame, int], DataFrame]
 
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 def is_snapshot(batch: int) -> bool:
     """True for the batches that take over from all earlier ones."""
     return batch > 0 and batch % SNAPSHOT_EVERY == 0
 
 
-@dataclass(frozen=True)
-class BatchFolders:
-    """Parquet rows in one folder per micro-batch; a folder counts once its write has succeeded.
+class Part(NamedTuple):
+    """The folder that a batch wrote, and through how many merges its rows have gone."""
 
-    A writer may repeat all that still matters in every batch for which `is_snapshot` holds.
-    """
+    batch: int
+    merges: int = 0
+
+
+class Commit(NamedTuple):
+    """A table's last batch, and the parts that hold its rows, oldest first."""
 
-    path: str
+    batch: int
+    parts: list[Part]
 
-    def last(self, spark: SparkSession) -> int:
-        """The number of the newest committed batch, -1 if there is none."""
-        numbers = (int(name.partition("=")[2]) for name in Folder(spark, self.path).find("batch=*"))
-        newest = max(numbers, default=NO_BATCH)
-        unfinished = newest != NO_BATCH and not self._is_committed(spark, newest)
-        return newest - 1 if unfinished else newest
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, unless an attempt before a failure already did."""
-        if self._is_committed(rows.sparkSession, batch):
+class _FolderSink(Sink):
+    _output_mode = "append"
+
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store one micro-batch, unless an attempt before a failure already did."""
+        spark = rows.sparkSession
+        last = self._last_commit(spark)
+        if batch <= last.batch:
             # Stateful operators upstream only save their state if the batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(batch))
+            commit = Commit(batch, self._store(rows, batch, last.parts))
+            self._record(spark, batch).write_text(json.dumps(commit))
 
-    def read(self, spark: SparkSession, schema: StructType, batches: range) -> DataFrame:
-        """The rows of the batches, each with its number in ``batch``."""
+    @abstractmethod
+    def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
+        """Write a batch, and return the parts that make up the table from then on."""
+
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def _read(self, spark: SparkSession, schema: StructType, parts: list[Part]) -> DataFrame:
+        """The rows of the parts, each with its part's number in ``batch``."""
         numbered = StructType(list(schema)).add("batch", "long")
-        if not batches:
+        if not parts:
             return spark.createDataFrame([], numbered)
         reader = spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def read_since_snapshot(self, spark: SparkSession, schema: StructType, last: int) -> DataFrame:
-        """The rows of the newest snapshot up to the last batch, and of the batches after it."""
-        return self.read(spark, schema, range(max(last - last % SNAPSHOT_EVERY, 0), last + 1))
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
-
-    def _is_committed(self, spark: SparkSession, batch: int) -> bool:
-        return Folder(spark, f"{self._folder(batch)}/{SUCCESS_MARKER}").exists()
-
-
-class _FolderSink(Sink):
-    _output_mode = "append"
-
-    @abstractmethod
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store one micro-batch."""
+        return reader.parquet(*(f"{self.path}/batch={part.batch}" for part in parts))
+
+    def _record(self, spark: SparkSession, batch: int) -> Folder:
+        """Two files take turns, so that one is whole even if writing the other is cut short."""
+        return Folder(spark, f"{self.path}/_commit-{batch % 2}")
+
+    def _last_commit(self, spark: SparkSession) -> Commit:
+        commits = [Commit(NO_BATCH, [])]
+        for record in filter(Folder.exists, (self._record(spark, turn) for turn in range(2))):
+            try:
+                with suppress(json.JSONDecodeError):
+                    batch, parts = json.loads(record.read_text())
+                    commits.append(Commit(batch, [Part(*part) for part in parts]))
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() not in _TORN_FILE_ERRORS:
+                    raise
+        return max(commits)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.outputMode(self._output_mode).foreachBatch(self.add_batch).start()
 
     def _last_batch(self, spark: SparkSession) -> int:
-        return BatchFolders(self.path).last(spark)
+        return self._last_commit(spark).batch
 
 
 @dataclass(frozen=True, kw_only=True)
 class BatchSink(_FolderSink):
-    """An append-only table for results whose last step, ``finish``, a stream cannot express."""
+    """An append-only table for results whose last step, ``finish``, a stream cannot express.
+
+    A batch without rows writes no data. Whenever `MERGED_AT_ONCE` parts of one age have gathered,
+    they are merged, so both the parts and the rewrites of a row grow only with the logarithm of
+    time.
+    """
 
     finish: BatchStep
 
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        BatchFolders(self.path).write(self.finish(rows, batch), batch)
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return self._read(spark, schema, self._last_commit(spark).parts).drop("batch")
+
+    def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
+        with Scratch() as scratch:
+            new = scratch.stage(self.finish(rows, batch))
+            if new.isEmpty():
+                return parts
+            merges = 0
+            while sum(part.merges == merges for part in parts) == MERGED_AT_ONCE - 1:
+                merges += 1
+            if merged := [part for part in parts if part.merges < merges]:
+                new = new.union(self._read(new.sparkSession, new.schema, merged).drop("batch"))
+            self._write(new.hint("rebalance"), batch)
+        return [*(part for part in parts if part.merges >= merges), Part(batch, merges)]
+
+
+@dataclass(frozen=True)
+class RelaySink(_FolderSink):
+    """Hands the changed rows of an aggregation on to another stream, each at least once."""
+
+    _output_mode = "update"
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        folders = BatchFolders(self.path)
-        return folders.read(spark, schema, range(folders.last(spark) + 1)).drop("batch")
+        return read_table(spark, self.path, schema)
+
+    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows handed on so far, and those to come."""
+        Folder(spark, self.path).create()
+        return stream_table(spark, self.path, schema)
+
+    def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
+        rows.write.mode("append").parquet(self.path)
+        return parts
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -104,31 +155,28 @@ class UpsertSink(_FolderSink):
     A batch stores only its changed rows, so its cost does not grow with the table. One batch in
     `SNAPSHOT_EVERY` stores the whole table instead; readers need nothing older than that.
 
-    ``finish`` turns a batch into its changed rows, if the stream does not give them directly.
     ``keep`` is a SQL condition; a change that fails it deletes its key.
     """
 
     keys: Sequence[str]
-    finish: BatchStep | None = None
     keep: str = "true"
 
     _output_mode = "update"
 
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        folders = BatchFolders(self.path)
-        changes = self.finish(rows, batch) if self.finish else rows
-        if batch == 0:
-            changes = changes.where(self.keep)
-        elif is_snapshot(batch):
-            earlier = folders.read_since_snapshot(changes.sparkSession, changes.schema, batch - 1)
-            changes = self._newest(earlier.unionByName(changes.withColumn("batch", F.lit(batch))))
-        folders.write(changes, batch)
-
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        folders = BatchFolders(self.path)
-        last = folders.last(spark)
-        versions = folders.read_since_snapshot(spark, schema, last)
-        return versions.drop("batch") if last == 0 or is_snapshot(last) else self._newest(versions)
+        parts = self._last_commit(spark).parts
+        versions = self._read(spark, schema, parts)
+        return versions.drop("batch") if len(parts) == 1 else self._newest(versions)
+
+    def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
+        if not parts:
+            rows = rows.where(self.keep)
+        elif is_snapshot(batch):
+            earlier = self._read(rows.sparkSession, rows.schema, parts)
+            rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))
+            parts = []
+        self._write(rows, batch)
+        return [*parts, Part(batch)]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("batch").columns

@@ -1,40 +1,38 @@
 """Shopping carts followed live: what is in them, and whether it gets bought."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampType
 
 from shoptrail.functions.events import has, is_type
 from shoptrail.functions.messages import decode_events, may_mention
 from shoptrail.functions.time import MINUTE, interval, micros, micros_between, period_index
-from shoptrail.operators.joins import lookup
 from shoptrail.operators.repeats import fingerprinted
-from shoptrail.operators.timeline import TIME_SLICE
 from shoptrail.operators.windows import STANDARD_WINDOWS, watermark_clock
-from shoptrail.schemas import CART, PURCHASE, REMOVAL, nullable_struct
+from shoptrail.schemas import CART, PURCHASE, REMOVAL
 from shoptrail.sources import dataset
-from shoptrail.sources.batch_sinks import BatchFolders, UpsertSink, is_snapshot
 from shoptrail.sources.sinks import AppendSink
 from shoptrail.sources.workspace import new_workspace
+from shoptrail.streaming.balances import balance_feed
 from shoptrail.streaming.feed import Feed
 
 CART_KEYS = ("user_id", "product_id")
-CART_ENTRY = nullable_struct(
-    user_id=StringType(), product_id=StringType(), quantity=LongType(), updated_at=TimestampType()
-)
+# Like the number of state stores, this must stay the same for the life of a checkpoint.
+CART_SALTS = 8
 
 
 def match_carts_to_purchases(
-    records: DataFrame, within: timedelta = 30 * MINUTE, delay: timedelta = STANDARD_WINDOWS.delay
+    records: DataFrame,
+    within: timedelta = 30 * MINUTE,
+    delay: timedelta = STANDARD_WINDOWS.delay,
+    salts: int = CART_SALTS,
 ) -> DataFrame:
     """Pair each streamed cart event with its session's purchases of the product soon after.
 
     A cart without one is given, with a null ``purchased_at``, once none can arrive any more. The
-    join also matches on a period of time, so a session that never ends is spread over many tasks
-    and a purchase is compared with recent carts only.
+    join also matches on a period of time, so a purchase is compared with recent carts only. The
+    carts of one period are dealt to ``salts`` tasks by their record, and purchases go to them all.
     """
     period = period_index("event_time", within)
     carts = _session_events(records, CART).select(
@@ -45,6 +43,7 @@ def match_carts_to_purchases(
         F.col("event_time").alias("carted_at"),
         watermark_clock("event_time").alias("cart_clock"),
         period.alias("cart_period"),
+        F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(salts)).alias("cart_salt"),
     )
     purchases = _session_events(records, PURCHASE).select(
         F.col("session_id").alias("purchase_session"),
@@ -52,12 +51,14 @@ def match_carts_to_purchases(
         F.col("event_time").alias("purchased_at"),
         watermark_clock("event_time").alias("purchase_clock"),
         F.explode(F.array(period - 1, period)).alias("matching_period"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("matching_salt"),
     )
     cart_clock = F.col("cart_clock")
     matches = [
         F.col("session_id") == F.col("purchase_session"),
         F.col("product_id") == F.col("purchase_product"),
         F.col("cart_period") == F.col("matching_period"),
+        F.col("cart_salt") == F.col("matching_salt"),
         micros_between("carted_at", "purchased_at").between(0, micros(within)),
         # Implied by the line above; on the clocks, it tells Spark when to release its state.
         F.col("purchase_clock").between(cart_clock, cart_clock + F.lit(within)),
@@ -88,64 +89,13 @@ def cart_events(records: DataFrame) -> DataFrame:
     changes = (CART, REMOVAL, PURCHASE)
     events = decode_events(records.where(may_mention(*changes)))
     used = events.where(is_type(*changes) & has(*CART_KEYS, "event_time"))
-    return fingerprinted(used, *CART_KEYS, "event_time", "event_type")
-
-
-def cart_quantities(events: DataFrame) -> DataFrame:
-    """Apply distinct cart events in time order: a cart adds one, the others take one if they can.
-
-    A balance that cannot fall below zero ends at the plain sum minus the plain sum's lowest dip
-    under zero. Sums and dips combine across slices of time, so no key is walked in one task.
-    Carts go first within an instant, which puts every dip at the end of one.
-    """
-    change = F.when(is_type(CART), 1).otherwise(-1)
-    within_slice = Window.partitionBy(*CART_KEYS, "slice").orderBy("event_time")
-    slices = (
-        events.withColumn("slice", period_index("event_time", TIME_SLICE))
-        .withColumn("level", F.sum(change).over(within_slice))
-        .groupBy(*CART_KEYS, "slice")
-        .agg(
-            F.sum(change).alias("net"),
-            F.min("level").alias("dip"),
-            F.max("event_time").alias("updated_at"),
-        )
-    )
-    opening = F.sum("net").over(Window.partitionBy(*CART_KEYS).orderBy("slice")) - F.col("net")
-    return (
-        slices.withColumn("dip", opening + F.col("dip"))
-        .groupBy(*CART_KEYS)
-        .agg(
-            (F.sum("net") - F.least(F.min("dip"), F.lit(0))).alias("quantity"),
-            F.max("updated_at").alias("updated_at"),
-        )
-    )
+    change = F.when(is_type(CART), 1).otherwise(-1).alias("change")
+    return fingerprinted(used, *CART_KEYS, "event_time", change)
 
 
 def cart_contents_feed(records: DataFrame, root: str) -> Feed:
     """What is in every user's cart. Emptied entries are deleted."""
-    recount = partial(_recount_touched_entries, BatchFolders(f"{root}/ledger"))
-    table = UpsertSink.under(root, keys=CART_KEYS, finish=recount, keep="quantity > 0")
-    return Feed(cart_events(records), table, CART_ENTRY)
-
-
-def _recount_touched_entries(ledger: BatchFolders, events: DataFrame, batch: int) -> DataFrame:
-    """Add a batch to the ledger of cart events, and recount the entries that it touches.
-
-    A quantity depends on the order of its events, so one that arrives late cannot simply be added.
-    Each batch therefore scans the whole ledger for the history of the entries that it touches.
-    """
-    spark = events.sparkSession
-    entries = events.withColumn("arrival", F.lit(batch).cast("long"))
-    if is_snapshot(batch):
-        earlier = ledger.read_since_snapshot(spark, entries.schema, batch - 1)
-        entries = entries.union(earlier.drop("batch"))
-    ledger.write(entries, batch)
-
-    history = ledger.read_since_snapshot(spark, entries.schema, batch)
-    if batch > 0:
-        touched = history.where(F.col("arrival") == batch).select(*CART_KEYS).distinct()
-        history = lookup(history, touched, CART_KEYS, "semi")
-    return cart_quantities(history.select(*events.columns).distinct())
+    return balance_feed(cart_events(records), CART_KEYS, root)
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

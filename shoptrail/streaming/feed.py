@@ -1,5 +1,6 @@
 """A stream together with the table that it keeps current."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -16,16 +17,17 @@ class Feed:
     """Streaming ``rows`` and their sink. Built again on the same folder, a feed resumes.
 
     ``stored`` is the table's schema if the sink reshapes the rows. ``settings`` are SQL settings
-    for this stream alone.
+    for this stream alone. ``upstream`` are the feeds, first to last, whose output this one reads.
     """
 
     rows: DataFrame
     sink: Sink
     stored: StructType | None = None
     settings: Settings = field(default_factory=dict)
+    upstream: Sequence["Feed"] = ()
 
     def start(self, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        """Start the stream, or resume it where its checkpoint is."""
+        """Start this stream alone, or resume it where its checkpoint is."""
         return self.sink.start(self.rows, trigger, self.settings)
 
     def read(self) -> DataFrame:
@@ -33,8 +35,12 @@ class Feed:
         return self.sink.read(self.rows.sparkSession, self.stored or self.rows.schema)
 
     def run(self, trigger: Trigger = UNTIL_DRAINED) -> DataFrame:
-        """Run the stream to its end, by default that of the backlog, and return the table."""
+        """Run all streams to their end, by default that of the backlog, and return the table."""
         with Writers() as writers:
-            writers.add(self.start(trigger))
+            for feed in (*self.upstream, self):
+                # Draining covers only what is there at the start, so the feeds then take turns.
+                if trigger == UNTIL_DRAINED:
+                    writers.wait()
+                writers.add(feed.start(trigger))
             writers.wait()
         return self.read()

@@ -24,7 +24,7 @@ from shoptrail.schemas import PURCHASE, VIEW, nullable_struct
 from shoptrail.sources import dataset
 from shoptrail.sources.batch_sinks import BatchSink
 from shoptrail.sources.sinks import AppendSink
-from shoptrail.sources.workspace import new_workspace, stage
+from shoptrail.sources.workspace import Scratch, new_workspace
 from shoptrail.streaming.feed import Feed
 from shoptrail.streaming.state import small_state
 
@@ -37,6 +37,8 @@ TRENDING = nullable_struct(
     views=LongType(),
 )
 
+_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 def deduplicated_windows(events: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
     """Category windows of a stream in which events that are equal in every field count once.
@@ -167,10 +169,14 @@ def visitor_feed(records: DataFrame, root: str) -> Feed:
 
 
 def segment_feed(records: DataFrame, root: str, history: DataFrame) -> Feed:
-    """Closed windows, split by what stored events said about each user when the feed was built."""
+    """Closed windows, split by what stored events said about each user when the feed was built.
+
+    The known users are stored in sorted buckets, so no batch shuffles or sorts them, and a batch
+    that closes no window hardly reads them.
+    """
     events = decode_events(records, ("event_time", "event_type", "user_id"))
-    segments = stage(known_user_segments(history))
-    return Feed(segment_windows(events, segments), AppendSink.under(root))
+    segments = Scratch().stage_by(known_user_segments(history), "user_id")
+    return Feed(segment_windows(events, segments), AppendSink.under(root), settings=_SORTED_BUCKETS)
 
 
 def trending_feed(records: DataFrame, root: str) -> Feed:

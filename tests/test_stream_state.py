@@ -1,13 +1,16 @@
 """The other streams, fed in several batches with a restart between each two."""
 
 import io
+import random
 from contextlib import redirect_stdout
+from functools import reduce
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.messages import decode_events
+from shoptrail.functions.time import SECOND
 from shoptrail.schemas import GOLD, SILVER, TOPIC_RECORD
 from shoptrail.sources.batch_sinks import SNAPSHOT_EVERY, BatchSink, UpsertSink
 from shoptrail.sources.sinks import AppendSink, CheckpointMismatch
@@ -88,7 +91,8 @@ def test_carts_and_purchases_match_whichever_arrives_first(spark, inbox, sink):
         ("P2000", at("00:00"), at("00:10")),
     ]
     assert_rows(found, expected)
-    assert state == 3
+    # The last cart, and the last purchase once for each of its two periods and each salt.
+    assert state == 1 + 2 * carts.CART_SALTS
 
 
 def test_a_cart_is_given_up_only_when_the_watermark_is_past_its_half_hour(spark, inbox, sink):
@@ -122,10 +126,83 @@ def test_cart_contents_follow_event_time_and_not_arrival(
     removal_from_empty_cart = event("00:00", "remove_from_cart")
     assert_rows(contents_after(cart, removal_from_empty_cart), [("P1000", 1), other])
     assert_rows(contents_after(event("02:00", "purchase")), [other])
-    forget_last_commit(contents.sink.checkpoint)
+    for level in (*contents.upstream, contents):
+        forget_last_commit(level.sink.checkpoint)
     assert_rows(contents_after(event("01:00", "cart")), [("P1000", 1), other])
 
 
+def rows_per_store(spark, checkpoint):
+    state = spark.read.format("statestore").load(checkpoint)
+    return [count for _, count in state.groupBy("partition_id").count().collect()]
+
+
+def test_a_late_cart_event_touches_only_its_own_path_and_a_burst_is_spread(spark, inbox, tmp_path):
+    contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
+    kinds = random.Random(1).choices(["cart", "cart", "purchase"], k=1200)
+    burst = [event(at("00:14:30") + n * SECOND / 20, kind) for n, kind in enumerate(kinds)]
+    others = [event("00:15", "cart", user_id=f"u{number}") for number in range(300)]
+    late = burst[333]
+    inbox.send(*others, *(row for row in burst if row is not late))
+    contents.run()
+    stores = rows_per_store(spark, contents.upstream[0].sink.checkpoint)
+    assert sum(stores) == 600 + len(others) and max(stores) < sum(stores) / 5
+
+    inbox.send(late)
+    for level in (*contents.upstream, contents):
+        writer = level.start()
+        writer.awaitTermination()
+        (progress,) = writer.recentProgress
+        assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 1)
+    quantity = reduce(lambda held, kind: max(held + (1 if kind == "cart" else -1), 0), kinds, 0)
+    assert_rows(contents.read().groupBy("quantity").count(), [(1, len(others)), (quantity, 1)])
+
+
+def test_the_carts_of_one_session_and_product_are_spread_and_all_matched(spark, inbox, sink):
+    matches = carts.match_carts_to_purchases(inbox.stream())
+    others = [event("00:01", "cart", session_id=f"other {number}") for number in range(400)]
+    feed(inbox, lambda: sink.start(matches), [event("00:01", "cart")] * 200 + others)
+    state = spark.read.format("statestore").option("joinSide", "left").load(sink.checkpoint)
+    stores = state.where(F.col("value.session_id") == "s1").groupBy("partition_id").count()
+    assert max(count for _, count in stores.collect()) < 100
+
+    closing = [event("03:00", kind, session_id=kind) for kind in ("cart", "purchase")]
+    feed(inbox, lambda: sink.start(matches), [event("00:02", "purchase"), *closing])
+    found = sink.read(spark, matches.schema).groupBy("purchased_at")
+    pairs = found.agg(F.count("*"), F.count_distinct("cart_offset"))
+    assert_rows(pairs, [(at("00:02"), 200, 200), (None, 400, 400)])
+
+
+def test_the_known_users_are_neither_shuffled_nor_sorted(spark, inbox, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history = frame(spark, [event("00:00", "purchase"), event("00:00", user_id="bob")])
+    segments = traffic.segment_feed(inbox.stream(), str(tmp_path / "segments"), history)
+    inbox.send(*(event("00:01", user_id=user) for user in ("ann", "bob", "cy")), event("01:00"))
+    writer = segments.start()
+    writer.awaitTermination()
+    assert_rows(segments.read().select("segment"), zip(["buyer", "browser", "new"]))
+    with redirect_stdout(io.StringIO()) as plan:
+        writer.explain()
+    below_join = plan.getvalue().split("SortMergeJoin")[1].splitlines()[1:]
+    known_side = " ".join(line for line in below_join if not line.lstrip().startswith(":"))
+    assert "Bucketed: true" in known_side
+    assert "Exchange" not in known_side and "Sort " not in known_side
+
+
+def test_appending_skips_empty_batches_and_keeps_to_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.batch_sinks.MERGED_AT_ONCE", 3)
+    table = BatchSink.under(str(tmp_path), finish=lambda rows, batch: rows.where("id % 4 > 0"))
+    for batch in (*range(14), 13):
+        table.add_batch(spark.range(batch, batch + 1, 1, 1), batch)
+    stored = table.read(spark, spark.range(0).schema)
+    assert_rows(stored, [(batch,) for batch in range(14) if batch % 4])
+    assert {Path(file).parent.name for file in stored.inputFiles()} == {"batch=11", "batch=13"}
+    assert not Path(table.path, "batch=4").exists()
+
+    # Deliberately corrupted, as by a crash while the newest record was being written.
+    Path(table.path, "_commit-1").write_text("[13, [[11")
+    assert table.read(spark, stored.schema).count() == 9
+
+
 def test_each_trending_window_is_ranked_once_over_all_its_batches(spark, inbox, tmp_path):
     sink = BatchSink.under(str(tmp_path / "trending"), finish=traffic.rank_closed_windows)
     views = traffic.sliding_product_views(decode_events(inbox.stream()))

@@ -1,5 +1,6 @@
 """The values at which a random walk over a weighted graph settles."""
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -7,11 +8,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.workspace import stage
+from shoptrail.sources.workspace import Scratch, stage
 
 STEPS_PER_CYCLE = 10
 # While the nodes and their values fit in this, they are broadcast and the links stay in place.
 BROADCAST_BYTES = 64 << 20
+LINKS_PER_LANE = 100_000
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 _VALUE_BYTES_PER_NODE = 8 * (len(_RESIDUALS) + 3)
@@ -37,33 +39,50 @@ def solve_fixed_point(
     """
     # A link without weight from each node to itself carries the node's earlier columns along.
     carriers = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    routes = stage(links.unionByName(carriers, allowMissingColumns=True))
-    broadcast = _bytes_of(nodes) <= BROADCAST_BYTES
-    if broadcast:
-        routes = routes.repartition("target")
-
+    routes = links.unionByName(carriers, allowMissingColumns=True)
     state = nodes.select("node", F.lit(0.0).alias("value"), F.col("base").alias(_RESIDUALS[0]))
-    for _ in range(max_cycles):
-        for step in range(STEPS_PER_CYCLE):
-            state = _push(routes, state, step, broadcast)
-        state = _apply_best_mix(state)
-        if state.where(F.abs(_RESIDUALS[0]) > tolerance).isEmpty():
-            return state.select("node", "value")
+    with Scratch() as scratch:
+        is_small = _bytes_of(nodes) <= BROADCAST_BYTES
+        meet_links = (_broadcasting if is_small else _shuffling)(routes, scratch)
+        stored = state
+        for _ in range(max_cycles):
+            for step in range(STEPS_PER_CYCLE):
+                state = _push(meet_links(state.withColumnRenamed("node", "source")), step)
+            spent, (stored, state) = stored, _apply_best_mix(state, scratch)
+            scratch.release(spent)
+            if state.where(F.abs(_RESIDUALS[0]) > tolerance).isEmpty():
+                return stage(state.select("node", "value"))
     raise NotConverged(f"errors above {tolerance} remain after {max_cycles} cycles")
 
 
+def _broadcasting(routes: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    by_target = scratch.stage(routes).repartition("target")
+    return lambda sources: by_target.join(F.broadcast(sources), "source")
+
+
+def _shuffling(routes: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """Lay the links out once by source, a hub's in several lanes, so that only values move."""
+    lanes = routes.groupBy("source").agg(F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes"))
+    hubs = scratch.stage(lanes.where(F.col("lanes") > 1))
+
+    def with_lanes(rows: DataFrame) -> DataFrame:
+        return lookup(rows, hubs, ["source"], "left").fillna({"lanes": 1})
+
+    dealt = with_lanes(routes).withColumn("lane", F.pmod(F.xxhash64("target"), "lanes"))
+    laid_out = scratch.stage_by(dealt.drop("lanes"), "source", "lane")
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return lambda sources: laid_out.join(
+        with_lanes(sources).withColumn("lane", each_lane), ["source", "lane"]
+    )
+
+
 def _bytes_of(nodes: DataFrame) -> int:
     per_node = F.octet_length(F.col("node").cast("string")) + _VALUE_BYTES_PER_NODE
     return nodes.agg(F.zeroifnull(F.sum(per_node))).first()[0]
 
 
-def _push(routes: DataFrame, state: DataFrame, step: int, broadcast: bool) -> DataFrame:
-    """Add the next residual column: the last one, moved one link onward."""
-    sources = state.withColumnRenamed("node", "source")
-    if broadcast:
-        arrivals = routes.join(F.broadcast(sources), "source")
-    else:
-        arrivals = lookup(routes, sources, ["source"])
+def _push(arrivals: DataFrame, step: int) -> DataFrame:
+    """From links with their source's columns, add the last residual, moved one link onward."""
     carried = ("value", *_RESIDUALS[: step + 1])
     return (
         arrivals.groupBy("target")
@@ -75,16 +94,16 @@ def _push(routes: DataFrame, state: DataFrame, step: int, broadcast: bool) -> Da
     )
 
 
-def _apply_best_mix(state: DataFrame) -> DataFrame:
-    """Store the pushes, and continue from the values and the error that their best mix gives."""
+def _apply_best_mix(state: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The stored pushes, and from them the values and the error that their best mix gives."""
     products = (f"sum({a} * {b})" for a, b in combinations_with_replacement(_RESIDUALS, 2))
     measured = Observation()
-    stored = stage(state.observe(measured, F.expr(f"array({', '.join(products)}) AS sums")))
+    stored = scratch.stage(state.observe(measured, F.expr(f"array({', '.join(products)}) AS sums")))
 
     gram = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
     gram[np.triu_indices_from(gram)] = [total or 0.0 for total in measured.get["sums"]]
     mix, error = _best_mix(gram + np.triu(gram, 1).T)
-    return stored.selectExpr(
+    return stored, stored.selectExpr(
         "node", f"value + {_weighted(mix)} AS value", f"{_weighted(error)} AS {_RESIDUALS[0]}"
     )
 

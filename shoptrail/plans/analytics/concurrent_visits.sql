@@ -14,7 +14,12 @@ visits AS (
     FROM numbered
     GROUP BY user_id, visit
 ),
-instants AS (SELECT started_at AS instant FROM visits UNION SELECT ended_at FROM visits),
+instants AS (
+    SELECT started_at AS instant FROM visits
+    UNION
+    SELECT unnest(generate_series(date_trunc('hour', started_at), ended_at, INTERVAL 1 HOUR))
+    FROM visits
+),
 levels AS (
     SELECT instant, count(*) AS open_visits, count(*) FILTER (started_at = instant) AS starting
     FROM instants JOIN visits ON instant BETWEEN started_at AND ended_at

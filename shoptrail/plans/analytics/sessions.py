@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import count_type, has, is_type, latest_value, revenue
@@ -17,7 +17,7 @@ from shoptrail.functions.time import (
 )
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_rows
-from shoptrail.operators.repeats import fingerprinted
+from shoptrail.operators.repeats import fingerprinted, without_repeats
 from shoptrail.operators.timeline import (
     TIME_SLICE,
     SlicedTimeline,
@@ -36,56 +36,45 @@ LONG_PATH_ACTIONS = 10_000
 _STEP_ORDER = ("event_time", "event_id", "event_type")
 
 
-def _dated_actions(events: DataFrame, key: str, *details: str) -> DataFrame:
-    used = events.where(has(key, "event_time"))
-    return fingerprinted(used, key, "event_time", "event_type", *details)
+def _distinct_actions(events: DataFrame, *details: str) -> DataFrame:
+    """For sums that need no order: partial aggregation copes with any session, in one scan."""
+    used = events.where(has("session_id", "event_time"))
+    return without_repeats(used, "session_id", "event_time", "event_type", *details)
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session. Its user is the last one named, as a device id precedes a sign-in."""
-
-    def summarise(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return (
-            timeline.distinct(rows)
-            .groupBy("session_id")
-            .agg(
-                latest_value("user_id").alias("user_id"),
-                F.min("event_time").alias("started_at"),
-                F.max("event_time").alias("ended_at"),
-                F.count("*").alias("events"),
-                count_type(VIEW).alias("views"),
-                count_type(CART).alias("carts"),
-                count_type(REMOVAL).alias("removals"),
-                count_type(PURCHASE).alias("purchases"),
-                timeline.count_distinct("product_id").alias("products"),
-                revenue().alias("revenue"),
-            )
+    return (
+        _distinct_actions(events, "user_id", "product_id", "price")
+        .groupBy("session_id")
+        .agg(
+            latest_value("user_id").alias("user_id"),
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("events"),
+            count_type(VIEW).alias("views"),
+            count_type(CART).alias("carts"),
+            count_type(REMOVAL).alias("removals"),
+            count_type(PURCHASE).alias("purchases"),
+            F.count_distinct("product_id").alias("products"),
+            revenue().alias("revenue"),
         )
-
-    actions = _dated_actions(events, "session_id", "user_id", "product_id", "price")
-    return along_timelines(actions, ["session_id"], ["event_time"], summarise)
+    )
 
 
 def landing_outcomes(events: DataFrame) -> DataFrame:
     """By the date and the first category of a session: how many leave at once, and how many buy."""
-
-    def describe(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        landing = F.min(F.when(has("category"), F.struct("event_time", "category")))
-        return (
-            timeline.distinct(rows)
-            .groupBy("session_id")
-            .agg(
-                utc_date(F.min("event_time")).alias("landing_date"),
-                landing["category"].alias("category"),
-                F.count("*").alias("events"),
-                count_type(PURCHASE).alias("purchases"),
-                revenue().alias("revenue"),
-            )
-        )
-
-    actions = _dated_actions(events, "session_id", "category", "price")
+    landing = F.min(F.when(has("category"), F.struct("event_time", "category")))
     return (
-        along_timelines(actions, ["session_id"], ["event_time"], describe)
+        _distinct_actions(events, "category", "price")
+        .groupBy("session_id")
+        .agg(
+            utc_date(F.min("event_time")).alias("landing_date"),
+            landing["category"].alias("category"),
+            F.count("*").alias("events"),
+            count_type(PURCHASE).alias("purchases"),
+            revenue().alias("revenue"),
+        )
         .groupBy("landing_date", "category")
         .agg(
             F.count("*").alias("sessions"),
@@ -119,24 +108,33 @@ def cut_visits(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
             )
         )
 
-    used = _dated_actions(events, "user_id", "session_id")
-    return along_timelines(used, ["user_id"], ["event_time"], cut)
+    used = events.where(has("user_id", "event_time"))
+    actions = fingerprinted(used, "user_id", "event_time", "event_type", "session_id")
+    return along_timelines(actions, ["user_id"], ["event_time"], cut)
 
 
 def peak_concurrency(visits: DataFrame) -> DataFrame:
-    """For each hour in which a visit starts or ends, the most visits that were open at once.
+    """For each hour in which a visit is open, the most that were open at once, and from when.
 
     A visit is open from its first event to its last, both included. The level is a running sum of
-    starts and ends, so visits are never compared with one another.
+    starts and ends, so visits are never compared with one another. It is also read off at each full
+    hour that a visit spans.
     """
-    edges = F.array(
-        F.struct(F.col("started_at").alias("time"), F.lit(True).alias("starts")),
-        F.struct(F.col("ended_at").alias("time"), F.lit(False).alias("starts")),
+    first_hour, last_hour = (period_index(time, HOUR) for time in ("started_at", "ended_at"))
+    full_hours = F.array_remove(F.sequence(first_hour, last_hour), first_hour)
+
+    def moment(time: Column, step: int) -> Column:
+        return F.struct(time.alias("time"), F.lit(step).alias("step"))
+
+    moments = F.concat(
+        F.array(moment(F.col("started_at"), 1), moment(F.col("ended_at"), -1)),
+        F.transform(full_hours, lambda hour: moment(F.timestamp_micros(hour * micros(HOUR)), 0)),
     )
+    step = F.col("step")
     instants = (
-        visits.select(F.inline(edges))
+        visits.select(F.inline(moments))
         .groupBy("time")
-        .agg(F.count_if("starts").alias("starting"), F.count_if(~F.col("starts")).alias("ending"))
+        .agg(F.count_if(step > 0).alias("starting"), F.count_if(step < 0).alias("ending"))
     )
     calendar = SlicedTimeline([], ["time"], period_index("time", TIME_SLICE))
     staying = sum_so_far(F.col("starting") - F.col("ending"))

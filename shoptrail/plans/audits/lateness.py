@@ -90,10 +90,13 @@ def late_events(records: DataFrame, windowing: Windowing = STANDARD_WINDOWS) ->
         .select("batch", "window_end", windowing.watermark("newest_before").alias("watermark"))
         .where(F.col("window_end") <= F.col("watermark"))
     )
-    events = decode_events(records, keep=("msg_partition", "msg_offset", "msg_time")).select(
-        "*", _batch(), windowing.end("event_time").alias("window_end")
+    record = ("msg_partition", "msg_offset", "msg_time")
+    # The time alone finds the few late records; only those are decoded in full.
+    timed = decode_events(records, ("event_time",), keep=(*record, "msg_value")).select(
+        *record, "msg_value", _batch(), windowing.end("event_time").alias("window_end")
     )
-    return lookup(events, closed_on_arrival, ["batch", "window_end"]).drop("batch")
+    late = lookup(timed, closed_on_arrival, ["batch", "window_end"])
+    return decode_events(late, keep=(*record, "window_end", "watermark"))
 
 
 def losses_by_delay(

@@ -15,10 +15,8 @@ TIMELINE_JOBS = (
     "abandoned_carts",
     "bot_user_detection",
     "event_transition_matrix",
-    "landing_category_outcomes",
     "product_price_history",
     "purchase_attribution",
-    "session_summary",
     "top_session_paths",
     "user_visits_by_gap",
 )
@@ -86,11 +84,27 @@ def test_no_task_gets_most_of_a_burst_within_one_instant(spark, configure, monke
     assert sum(sizes) == 99_999 and max(sizes) < 20_000
 
 
-def test_ordinary_sessions_are_shuffled_once(spark, awkward_dir):
-    plan = final_plan(sessions.summarise_sessions(dataset.bronze(spark, awkward_dir)))
+def test_ordinary_users_are_shuffled_once(spark, awkward_dir):
+    plan = final_plan(sessions.cut_visits(dataset.bronze(spark, awkward_dir)))
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "summarise",
+    [
+        sessions.summarise_sessions,
+        sessions.landing_outcomes,
+        segments.user_activity,
+        anomalies.measure_sessions,
+    ],
+)
+def test_sums_without_an_order_take_one_scan(spark, awkward_dir, monkeypatch, summarise):
+    events = dataset.bronze(spark, awkward_dir)
+    monkeypatch.setattr(type(events), "sample", None)
+    plan = final_plan(summarise(events))
+    assert plan.count("FileScan") == 1 and "Window" not in plan and "REPARTITION" not in plan
+
+
 @pytest.mark.parametrize("name", TIMELINE_JOBS)
 def test_job_matches_its_sql_with_hot_keys(spark, awkward_dir, lower_thresholds, name):
     lower_thresholds()
@@ -102,8 +116,6 @@ def test_job_matches_its_sql_with_hot_keys(spark, awkward_dir, lower_thresholds,
     [
         journeys.view_moves,
         journeys.adjacent_products,
-        segments.user_activity,
-        anomalies.measure_sessions,
         lambda events: propensity.predict_purchases(events).predictions,
     ],
 )

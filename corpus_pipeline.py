@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before kept. Its result is written as Parquet to the shared folder and
-read again, so a lost executor never costs more than part of one stage. All stages but the last return
-rows of ``documents`` unchanged, whatever other columns they have.
+read again, so a lost executor never costs more than part of one stage. All stages but the last
+return rows of ``documents`` unchanged, whatever other columns they have.
 """
 
 from pyspark.sql import DataFrame, SparkSession

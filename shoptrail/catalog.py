@@ -14,8 +14,9 @@ from shoptrail.plans.audits import events as event_audits
 from shoptrail.plans.audits import silver as silver_audits
 from shoptrail.plans.audits import topic as topic_audits
 from shoptrail.plans.maintenance import bronze as bronze_upkeep
+from shoptrail.plans.maintenance import erasure
 from shoptrail.plans.maintenance import silver as silver_upkeep
-from shoptrail.plans.medallion import flow, gold, quality, rollups
+from shoptrail.plans.medallion import flow, gold, quality, rollups, star
 from shoptrail.plans.models import (
     anomalies,
     embeddings,
@@ -58,6 +59,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         recovery.bronze_restart_exactly_once,
         recovery.silver_restart_late_drop,
         recovery.checkpoint_reset_replay,
+        recovery.bronze_schema_evolution,
         checkpoints.silver_checkpoint_windows,
         quarantine.dead_letter_quarantine,
     ),
@@ -86,6 +88,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         bronze_upkeep.bronze_merge_new_events,
         bronze_upkeep.bronze_compact_by_date,
         bronze_upkeep.category_repair_from_product,
+        erasure.bronze_user_erasure,
         silver_upkeep.silver_backfill_from_bronze,
         silver_upkeep.silver_upsert_repair,
         gold.gold_from_valid_silver,
@@ -93,6 +96,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
     "reports": (
         rollups.gold_hourly_history,
         rollups.silver_time_rollup,
+        star.gold_star_schema,
         stored_traffic.category_traffic_anomalies,
         sessions.session_summary,
         sessions.user_visits_by_gap,
@@ -113,6 +117,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         audience.weekly_cohort_retention,
         audience.rolling_active_users,
         audience.user_rfm_scores,
+        audience.time_to_first_purchase,
         audience.identity_components,
         estimates.approx_distinct_users,
         estimates.approx_price_quantiles,
@@ -169,7 +174,10 @@ def specification(job: Job) -> str | None:
     if not source.is_file():
         return None
     sql = source.read_text(encoding="utf-8")
-    if "decoded_records" not in sql:
-        return sql
+    return over_decoded_records(sql) if "decoded_records" in sql else sql
+
+
+def over_decoded_records(sql: str) -> str:
+    """SQL that reads ``decoded_records``, completed with the decoding of the topic."""
     decoding = (resources.files(functions) / "decoded_records.sql").read_text(encoding="utf-8")
     return f"WITH decoded_records AS (\n{decoding})\nSELECT * FROM (\n{sql})"

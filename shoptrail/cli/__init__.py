@@ -8,6 +8,8 @@ from shoptrail.cli.parser import build_parser
 from shoptrail.operators.expectations import QualityError
 from shoptrail.session import open_session
 from shoptrail.sources.sinks import CheckpointMismatch
+from shoptrail.sources.tables import MissingColumns
+from shoptrail.streaming.ingest import NarrowedSchema
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -18,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with open_session(f"shoptrail {args.command}", dict(args.conf)) as spark:
             args.run(spark, args)
-    except (QualityError, CheckpointMismatch) as failure:
+    except (QualityError, CheckpointMismatch, MissingColumns, NarrowedSchema) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -1,6 +1,7 @@
 """What each command does. Its docstring is its help text."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,16 @@ from shoptrail.operators.windows import Windowing
 from shoptrail.plans.audits.silver import PREVIEW_ROWS
 from shoptrail.plans.maintenance import bronze as bronze_upkeep
 from shoptrail.plans.maintenance import silver as silver_upkeep
+from shoptrail.plans.maintenance.erasure import erase_dormant_users
 from shoptrail.plans.medallion.flow import run_flow
 from shoptrail.plans.medallion.gold import refresh_gold, refresh_gold_from_valid_rows
-from shoptrail.plans.medallion.quality import check_bronze, check_gold, check_silver
+from shoptrail.plans.medallion.quality import (
+    CHECKED_SILVER_COLUMNS,
+    check_bronze,
+    check_gold,
+    check_silver,
+)
+from shoptrail.plans.medallion.star import StarSchema
 from shoptrail.plans.models.embeddings import similar_products
 from shoptrail.schemas import EVENT
 from shoptrail.sources.files import require_separate
@@ -25,16 +33,19 @@ from shoptrail.sources.tables import (
     read_table,
     replace_table,
     stream_silver,
+    versions_folder,
 )
 from shoptrail.sources.topic import FolderTopic, KafkaTopic, Topic
 from shoptrail.streaming.checkpoints import held_windows
 from shoptrail.streaming.feed import Feed
-from shoptrail.streaming.ingest import ingest
+from shoptrail.streaming.ingest import ingest, start_bronze
 from shoptrail.streaming.live import run_live
 from shoptrail.streaming.publish import publish as publish_to
 from shoptrail.streaming.quarantine import ingest_with_quarantine
+from shoptrail.streaming.rescue import recovered_silver_feed, state_is_readable
 from shoptrail.streaming.totals import gold_feed
 from shoptrail.streaming.traffic import segment_feed
+from shoptrail.streaming.writers import Writers
 
 CHECKS = {"bronze": check_bronze, "silver": check_silver, "gold": check_gold}
 
@@ -53,13 +64,29 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         _conclude(run_live(*job, args.gold_every).gate)
 
 
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Take over from stream once silver's state is lost: feed bronze, and a new silver from it."""
+    lakehouse = _lakehouse(args)
+    if state_is_readable(spark, lakehouse.silver.checkpoint):
+        raise SystemExit("silver's state is intact; go on with the stream command")
+    silver = recovered_silver_feed(spark, lakehouse, args.output, _windowing(args))
+    silver.run()
+    records, trigger = _topic(args).stream(spark), _trigger(args)
+    with Writers() as writers:
+        writers.add(start_bronze(records, lakehouse.bronze, trigger, lakehouse.added_columns))
+        if args.drain:
+            writers.wait()
+        writers.add(silver.start(trigger))
+        writers.wait()
+
+
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Replace gold by the sums of silver, then gate it."""
     if args.quarantine is None:
         result = refresh_gold(spark, args.silver, args.gold)
     else:
         require_separate(spark, args.silver, args.gold, args.quarantine)
-        silver = read_silver(spark, args.silver)
+        silver = read_silver(spark, args.silver, CHECKED_SILVER_COLUMNS)
         result, _ = refresh_gold_from_valid_rows(silver, args.gold, args.quarantine)
     _conclude(result.gate)
 
@@ -135,6 +162,20 @@ def repair_categories(spark: SparkSession, args: Namespace) -> None:
     repairs.groupBy("method").count().show()
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase from a batch copy of bronze the ids of users who have not been seen since a cutoff."""
+    erased = erase_dormant_users(spark, args.bronze, args.cutoff)
+    print(f"erased {erased.users} users in {erased.rows} rows")
+    print(f"to make that final, expire {versions_folder(spark, args.bronze).uri}")
+
+
+def load_star(spark: SparkSession, args: Namespace) -> None:
+    """Add the events that it lacks to a star schema, and check its keys."""
+    star = StarSchema(spark, args.star)
+    star.load(read_table(spark, args.bronze, EVENT))
+    star.check()
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace a batch silver table by a recount of bronze."""
     require_separate(spark, args.bronze, args.silver)
@@ -199,7 +240,8 @@ def _trigger(args: Namespace) -> Trigger:
 
 
 def _lakehouse(args: Namespace) -> Lakehouse:
-    return Lakehouse.under(args.lakehouse, args.checkpoints)
+    lakehouse = Lakehouse.under(args.lakehouse, args.checkpoints)
+    return replace(lakehouse, added_columns=tuple(args.add_column))
 
 
 def _windowing(args: Namespace) -> Windowing:

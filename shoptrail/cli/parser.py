@@ -2,11 +2,12 @@
 
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from inspect import getdoc
 
 from shoptrail.catalog import JOBS, JOBS_BY_THEME, TOPIC_FEEDS
 from shoptrail.cli import commands
+from shoptrail.functions.added_columns import KINDS, AddedColumn
 from shoptrail.functions.time import MINUTE
 from shoptrail.operators.windows import STANDARD_WINDOWS
 
@@ -15,6 +16,15 @@ def _minutes(text: str) -> timedelta:
     return float(text) * MINUTE
 
 
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _added_column(text: str) -> AddedColumn:
+    return AddedColumn(*text.split(":"))
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -42,6 +52,14 @@ def _lakehouse_options(command: ArgumentParser) -> None:
     _window_options(command)
     command.add_argument("--lakehouse", required=True, help="folder of the three layers")
     command.add_argument("--checkpoints", help="default: checkpoints in the lakehouse folder")
+    command.add_argument(
+        "--add-column",
+        type=_added_column,
+        action="append",
+        default=[],
+        metavar="NAME:KEY.KEY:KIND",
+        help=f"widens bronze; the kinds are {', '.join(KINDS)}",
+    )
 
 
 def _trigger_options(command: ArgumentParser) -> None:
@@ -85,6 +103,7 @@ def build_parser() -> ArgumentParser:
     add(commands.publish, ["events"], _topic_options)
     stream = add(commands.stream, [], _lakehouse_options, _trigger_options)
     stream.add_argument("--gold-every", help="also refresh gold this often", **_MINUTES)
+    add(commands.recover, ["output"], _lakehouse_options, _trigger_options)
     gold = add(commands.gold, ["silver", "gold"])
     gold.add_argument("--quarantine", metavar="PATH", help="set invalid silver rows aside here")
     add(commands.check, ["table"]).add_argument("layer", choices=commands.CHECKS)
@@ -103,6 +122,9 @@ def build_parser() -> ArgumentParser:
     add(commands.compact, ["bronze", "copy"])
     add(commands.deduplicate, ["bronze", "copy", "quarantine"])
     add(commands.repair_categories, ["bronze", "copy"])
+    erase = add(commands.erase, ["bronze"])
+    erase.add_argument("--cutoff", type=_instant, required=True, help="ISO-8601, by default in UTC")
+    add(commands.load_star, ["bronze", "star"])
     add(commands.backfill, ["bronze", "silver"], _window_options)
     add(commands.patch_silver, ["bronze", "silver", "copy"], _window_options)
     add(commands.export, ["silver", "copy"])

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+from shoptrail.functions.added_columns import AddedColumn
 from shoptrail.sources import dataset
 from shoptrail.sources.sinks import AppendSink
 
@@ -14,6 +15,7 @@ class Lakehouse:
     bronze: AppendSink
     silver: AppendSink
     gold: str
+    added_columns: tuple[AddedColumn, ...] = ()
 
     @classmethod
     def under(cls, root: str, checkpoints: str | None = None) -> Self:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import has, is_type
-from shoptrail.functions.time import monday_of, utc_date
+from shoptrail.functions.time import DAY, floor_div, micros, micros_between, monday_of, utc_date
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.quantiles import exact_quantiles
@@ -143,6 +143,37 @@ def link_identities(events: DataFrame) -> DataFrame:
     )
 
 
+def purchase_curves(events: DataFrame) -> DataFrame:
+    """By the category that users first met, the share who have bought after so many whole days.
+
+    Users who have not bought yet count for as long as they have been observed (Kaplan and Meier),
+    so recent arrivals do not make the wait look longer or shorter than it is.
+    """
+    opening = F.min(F.struct("event_time", F.isnull("category"), "category"))
+    users = stage(
+        events.where(has("user_id", "event_time"))
+        .groupBy("user_id")
+        .agg(
+            opening["event_time"].alias("first_seen"),
+            opening["category"].alias("first_category"),
+            F.min(F.when(is_type(PURCHASE), F.col("event_time"))).alias("bought_at"),
+            F.max("event_time").alias("last_seen"),
+        )
+        .drop("user_id")
+    )
+    until = F.coalesce("bought_at", users.select(F.max("last_seen")).scalar())
+    curve = Window.partitionBy("first_category")
+    at_risk = F.sum(F.col("bought") + F.col("not_yet")).over(curve.orderBy(F.desc("wait_days")))
+    waiting = F.product(1 - F.col("bought") / F.col("at_risk")).over(curve.orderBy("wait_days"))
+    return (
+        users.withColumn("wait_days", floor_div(micros_between("first_seen", until), micros(DAY)))
+        .groupBy("first_category", F.col("wait_days").cast("int").alias("wait_days"))
+        .agg(F.count("bought_at").alias("bought"), F.count_if(~has("bought_at")).alias("not_yet"))
+        .select("first_category", "wait_days", at_risk.alias("at_risk"), "bought", "not_yet")
+        .withColumn("bought_share", 1 - waiting)
+    )
+
+
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze's users by the week they were first seen, and how many return in later weeks."""
     return cohort_retention(dataset.bronze(spark, data_dir))
@@ -158,6 +189,11 @@ def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_buyers(dataset.bronze(spark, data_dir))
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long bronze's users take to become buyers, by the category that they first met."""
+    return purchase_curves(dataset.bronze(spark, data_dir))
+
+
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device and account ids in bronze, grouped by the sessions that link them."""
     return link_identities(dataset.bronze(spark, data_dir))

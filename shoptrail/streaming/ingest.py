@@ -1,12 +1,13 @@
 """The core streaming job: the topic into bronze, and its closed category windows into silver."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.added_columns import AddedColumn, decode_wide_events
 from shoptrail.functions.messages import decode_events
 from shoptrail.lakehouse import Lakehouse
 from shoptrail.operators.windows import (
@@ -19,17 +20,40 @@ from shoptrail.operators.windows import (
 )
 from shoptrail.schemas import EVENT, SILVER
 from shoptrail.sources import dataset
+from shoptrail.sources.files import Folder
 from shoptrail.sources.sinks import UNTIL_DRAINED, AppendSink, Trigger
 from shoptrail.sources.workspace import new_workspace
 from shoptrail.streaming.state import small_state
 from shoptrail.streaming.writers import Writers
 
 
+class NarrowedSchema(ValueError):
+    """A writer would drop a column that its table has, or give it another type."""
+
+
 def start_bronze(
-    records: DataFrame, sink: AppendSink, trigger: Trigger = UNTIL_DRAINED
+    records: DataFrame,
+    sink: AppendSink,
+    trigger: Trigger = UNTIL_DRAINED,
+    added: Sequence[AddedColumn] = (),
 ) -> StreamingQuery:
-    """Append one decoded row per record. Repeats, late events and unreadable messages all stay."""
-    return sink.start(decode_events(records), trigger)
+    """Append one decoded row per record. Repeats, late events and unreadable messages all stay.
+
+    A restart may bring ``added`` columns, which are null in the files written before. From then on
+    every writer of the table must have them.
+    """
+    events = decode_wide_events(records, added)
+    _declare_columns(records.sparkSession, sink.path, added)
+    return sink.start(events, trigger)
+
+
+def _declare_columns(spark: SparkSession, path: str, added: Sequence[AddedColumn]) -> None:
+    """Each added column leaves a marker in the table, so no data file need be opened to know it."""
+    markers, wanted = f"{path}/_added_columns", {f"{c.name}.{c.kind}" for c in added}
+    if lost := set(Folder(spark, markers).find("*")) - wanted:
+        raise NarrowedSchema(f"{path} has columns that the writer lacks: {', '.join(sorted(lost))}")
+    for marker in wanted:
+        Folder(spark, f"{markers}/{marker}").write_text("")
 
 
 def start_silver(
@@ -49,7 +73,7 @@ def running_writers(
 ) -> Iterator[Writers]:
     """Run the bronze and silver writers side by side for the duration of the context."""
     with Writers() as writers:
-        writers.add(start_bronze(records, lakehouse.bronze, trigger))
+        writers.add(start_bronze(records, lakehouse.bronze, trigger, lakehouse.added_columns))
         writers.add(start_silver(records, lakehouse.silver, trigger, windowing))
         yield writers
 

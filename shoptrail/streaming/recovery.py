@@ -1,12 +1,13 @@
 """Recovery drills: replay an archived topic to show what restarts and resets do to the tables."""
 
 import logging
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.added_columns import AddedColumn, decode_wide_events
 from shoptrail.functions.time import DAY, HOUR, period_index
 from shoptrail.operators.windows import flatten_windows
 from shoptrail.schemas import EVENT, SILVER
@@ -19,6 +20,14 @@ from shoptrail.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
 
+WIDENED_AT = datetime(2026, 3, 9, 18, tzinfo=UTC)
+NEWER_FIELDS = (
+    AddedColumn("device", "device", "string"),
+    AddedColumn("consent", "consent", "boolean"),
+    AddedColumn("tags", "tags", "strings"),
+    AddedColumn("campaign_category", "campaign.category", "string"),
+)
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -86,3 +95,18 @@ def checkpoint_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.append(attempt("full_reset", fresh))
     columns = "stage string, refused boolean, silver_rows long, silver_events long"
     return literal_table(spark, stages, columns)
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the bronze writer with four more columns in the evening of the sale day.
+
+    Returns the whole table, in which the rows written before the restart are null in those columns.
+    """
+    root = new_workspace(spark, "drill")
+    is_later = (F.col("msg_time") >= WIDENED_AT).cast("int")
+    replay = Replay(dataset.topic(data_dir).read(spark), is_later, root)
+    sink = AppendSink.under(root)
+    for delivery, added in enumerate([(), NEWER_FIELDS]):
+        replay.deliver(delivery)
+        start_bronze(replay.stream(), sink, added=added).awaitTermination()
+    return sink.read(spark, decode_wide_events(replay.stream(), NEWER_FIELDS).schema)

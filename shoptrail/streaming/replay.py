@@ -33,10 +33,17 @@ class Replay:
         """Release the next part on every step, and yield its number."""
         names = Folder(self._spark, self._waiting).find("delivery=*")
         for number in sorted(int(name.partition("=")[2]) for name in names):
-            part = Folder(self._spark, f"{self._waiting}/delivery={number}")
-            part.move_to(f"{self._delivered}/{number}")
+            self.deliver(number)
             yield number
 
+    def deliver(self, number: int) -> Folder:
+        """Release one part, if the archive has it, and return where it then is."""
+        part = Folder(self._spark, f"{self._waiting}/delivery={number}")
+        released = Folder(self._spark, f"{self._delivered}/{number}")
+        if part.exists():
+            part.move_to(released.uri)
+        return released
+
     def deliver_rest(self) -> list[int]:
         """Release all the parts that are still waiting, and return their numbers."""
         return list(self.deliveries())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shoptrail.cli import main
 from shoptrail.operators import expectations as expect
 from shoptrail.plans.audits.silver import silver_inspect
 from shoptrail.plans.medallion.gold import refresh_gold, refresh_gold_from_valid_rows
@@ -42,6 +43,25 @@ def test_a_table_without_data_is_empty_but_a_missing_one_is_an_error(spark, tmp_
         check_silver(spark, str(tmp_path / "missing"))
 
 
+def test_a_column_that_is_not_stored_fails_by_name_and_spares_gold(spark, tmp_path, capsys):
+    silver, gold = tmp_path / "silver.parquet", str(tmp_path / "gold")
+    refresh = ["gold", "--silver", str(silver), "--gold", gold]
+    write_file(silver, [window("00:00", "home", None)], SILVER)
+    assert main(refresh) == 0
+    before = file_contents(gold)
+
+    write_file(silver, [window("00:00", "books", 2)], SILVER[:2].add("events", "long"))
+    commands = [
+        ["check", "silver", "--table", str(silver)],
+        refresh,
+        [*refresh, "--quarantine", str(tmp_path / "aside")],
+    ]
+    for command in commands:
+        assert main(command) == 1
+        assert "has no column event_count" in capsys.readouterr().err
+    assert file_contents(gold) == before
+
+
 def test_silver_stored_with_sparks_own_window_column_is_understood(spark, tmp_path):
     path = str(tmp_path / "silver")
     events = frame(spark, [event("00:01")])

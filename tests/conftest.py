@@ -58,6 +58,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Realistic traffic, enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

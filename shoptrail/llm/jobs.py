@@ -173,3 +173,20 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        url_verdicts,
+        quality_scores,
+        toxicity_scores,
+        near_duplicate_classes,
+        embedding_duplicates,
+        benchmark_contamination,
+        document_shards,
+        packed_pieces,
+        stored_tokens,
+    )
+}

@@ -63,7 +63,8 @@ class ScoreHistogram:
 
         Equal scores always fall on the same side. For no rows, it is 0.
         """
-        return float(self._cuts()[np.argmin(np.abs(self._shares() - share))])
+        low, high = self._gaps()
+        return float((low + high)[np.argmin(np.abs(self._shares() - share))] / 2)
 
     def best_share(self, otherwise: float) -> float:
         """The share of rows below the cut that puts most 0s below it and most 1s above it.
@@ -75,15 +76,16 @@ class ScoreHistogram:
             return otherwise
         errors = np.append(0, np.cumsum(self.ones - self.zeros))
         best = np.flatnonzero(errors == errors.min())
-        cuts = self._cuts()[best]
-        return float(self._shares()[best[np.argmin(np.abs(cuts - (cuts[0] + cuts[-1]) / 2))]])
+        low, high = (edges[best] for edges in self._gaps())
+        middle = (low[0] + high[-1]) / 2
+        return float(self._shares()[best[np.argmin(np.abs(middle.clip(low, high) - middle))]])
 
     def _shares(self) -> np.ndarray:
         return np.append(0, np.cumsum(self.rows)) / max(self.rows.sum(), 1)
 
-    def _cuts(self) -> np.ndarray:
-        """A score below all bins, one in the middle of each gap, and one above them all."""
+    def _gaps(self) -> tuple[np.ndarray, np.ndarray]:
+        """Both ends of each stretch without scores: below, between and above the bins."""
         if not len(self.bins):
-            return np.zeros(1)
-        low, high = (np.sinh(edge / _BINS_PER_UNIT) for edge in (self.bins, self.bins + 1))
-        return np.concatenate(([low[0] - 1], (high[:-1] + low[1:]) / 2, [high[-1] + 1]))
+            return np.zeros(1), np.zeros(1)
+        starts, ends = (np.sinh(edge / _BINS_PER_UNIT) for edge in (self.bins, self.bins + 1))
+        return np.append(starts[0] - 2, ends), np.append(starts, ends[-1] + 2)

@@ -56,7 +56,8 @@ class Dictionaries:
     ) -> "Dictionaries":
         """Learn from at most ``per_label`` documents each of label 1, toxic, and of label 0.
 
-        Near copies count once, lest the rare words of one much-copied text pass for toxic.
+        Near copies count once, lest the rare words of one much-copied text pass for toxic. A word
+        counts once per text, and a stem once for each different word that has it.
         """
         profile = arrays.over_texts("text", lambda: _profiles, "family long, codes array<long>")
         with Scratch() as scratch:
@@ -151,14 +152,14 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
-    """Per text, a MinHash that most of its near copies share, and its distinct codes."""
+    """Per text, a MinHash that most of its near copies share, and the codes of its distinct words."""
     codes, bounds = _coded(texts)
     families, sets = [], []
     for start, stop in pairwise(bounds.tolist()):
         words = codes[start:stop, 1].view(np.uint64)
         runs = run_hashes(words, max(min(_NEAR_COPY_WORDS, len(words)), 1))
         families.append(runs.max(initial=0))
-        sets.append(arrays.sorted_set(codes[start:stop].reshape(-1)))
+        sets.append(codes[start + np.unique(words, return_index=True)[1]].reshape(-1))
     lists = arrays.as_lists(np.concatenate(sets), arrays.bounds_of(list(map(len, sets))))
     columns = np.array(families, np.uint64).view(np.int64), lists
     return pa.StructArray.from_arrays(columns, ["family", "codes"])

@@ -23,6 +23,7 @@ from shoptrail.plans.models import (
     forecast,
     propensity,
     recommendations,
+    screening,
     segments,
 )
 from shoptrail.streaming import (
@@ -147,6 +148,7 @@ JOBS_BY_THEME: dict[str, tuple[Job, ...]] = {
         forecast.category_traffic_outlook,
         embeddings.product_embeddings,
         anomalies.session_anomaly_scores,
+        screening.session_verdict_model,
     ),
 }
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_THEME.values() for job in jobs}

@@ -60,20 +60,22 @@ def _commoner_partners(pairs: DataFrame) -> DataFrame:
 
 
 def _single_items(memberships: DataFrame, partners: DataFrame) -> DataFrame:
-    """The first frontier. A group's list is no longer than that of the items in frequent pairs."""
-    contents = stage(
-        lookup(memberships, partners.select("item"), ["item"], "semi")
+    """The first frontier. Long groups are told by a count, and never gathered into one list."""
+    sizes = memberships.groupBy("group").count()
+    long_groups = stage(sizes.where(F.col("count") > LONG_GROUP_ITEMS).select("group"))
+    paired = lookup(memberships, partners.select("item"), ["item"], "semi")
+    contents = (
+        lookup(paired, long_groups, ["group"], "anti")
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("extensions"))
         .where(F.size("extensions") > 2)
-    ).withColumns({"items": F.slice("extensions", 1, 0), "groups": F.lit(1)})
-
-    is_long = F.size("extensions") > LONG_GROUP_ITEMS
-    frontier = _extend(contents.where(~is_long), partners)
-    if contents.where(is_long).isEmpty():
+        .withColumns({"items": F.slice("extensions", 1, 0), "groups": F.lit(1)})
+    )
+    frontier = _extend(contents, partners)
+    if long_groups.isEmpty():
         return frontier
 
-    members = contents.where(is_long).select("group", F.explode("extensions").alias("item"))
+    members = stage(lookup(paired, long_groups, ["group"], "semi"))
     offers = lookup(members, partners, ["item"]).select(
         "group", F.array("item").alias("items"), F.explode("partners").alias("item")
     )

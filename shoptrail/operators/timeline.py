@@ -82,8 +82,7 @@ class Timeline:
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of each group of identical `fingerprinted` rows, without its fingerprint."""
-        in_order = Window.partitionBy(*self.keys).orderBy(*ascending(self.order), FINGERPRINT)
-        is_first = ~F.lag(FINGERPRINT).over(in_order).eqNullSafe(F.col(FINGERPRINT))
+        is_first = ~F.lag(FINGERPRINT).over(self._copies_together()).eqNullSafe(F.col(FINGERPRINT))
         return rows.withColumn("_first", is_first).where("_first").drop("_first", FINGERPRINT)
 
     def skip_copies(self, rows: DataFrame) -> DataFrame:
@@ -91,10 +90,17 @@ class Timeline:
         return rows
 
     def skip_keys_without(self, rows: DataFrame, condition: Column) -> DataFrame:
-        """For logic that ignores a key without such a row anyway: drop it where that is cheap."""
-        is_wanted = F.bool_or(condition).over(Window.partitionBy(*self.keys))
+        """For logic that ignores a key without such a row anyway: drop it where that is cheap.
+
+        The rows must be `fingerprinted`, so that this and `distinct` can share one sort.
+        """
+        everything = Window.unboundedPreceding, Window.unboundedFollowing
+        is_wanted = F.bool_or(condition).over(self._copies_together().rowsBetween(*everything))
         return rows.withColumn("_wanted", is_wanted).where("_wanted").drop("_wanted")
 
+    def _copies_together(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*ascending(self.order), FINGERPRINT)
+
     def count_distinct(self, column: Column | str) -> Column:
         """Aggregate: the number of distinct non-null values in a key's rows, or in some of them."""
         return F.size(F.collect_set(column)).cast("long")

@@ -124,9 +124,10 @@ def attribute_purchases(events: DataFrame, lookback: timedelta = WEEK) -> DataFr
     """
 
     def attribute(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        bought = timeline.skip_keys_without(rows, is_type(PURCHASE))
+        # With the markers in place first, all forward passes share one sort.
+        bought = timeline.skip_keys_without(_views_and_markers(rows, lookback), has("purchase"))
         readings = timeline.with_running(
-            _views_and_markers(timeline.distinct(bought), lookback),
+            timeline.distinct(bought),
             seen=sum_so_far(F.when(has("view"), 1)),
             last_view=min_before("view"),
             next_view=min_after("view.event_time"),
@@ -160,7 +161,9 @@ def _views_and_markers(events: DataFrame, lookback: timedelta) -> DataFrame:
         -F.unix_micros("event_time"), F.isnull("session_id"), "session_id", "event_time"
     )
     view = F.when(is_type(VIEW), recency).alias("view")
-    return events.select(*_INTEREST, view, "purchase", F.inline(moments))
+    placed = events.select(*_INTEREST, view, "purchase", FINGERPRINT, F.inline(moments))
+    # The two markers of a purchase are not repeats of each other.
+    return placed.withColumn(FINGERPRINT, F.struct(f"{FINGERPRINT}.*", "kind"))
 
 
 def _read_markers(readings: DataFrame) -> DataFrame:

@@ -64,4 +64,8 @@ SPARK_WINDOW_SILVER = nullable_struct(
     **{field.name: field.dataType for field in SILVER[1:]},
 )
 
+REVIEW = nullable_struct(
+    review_id=LongType(), session_id=StringType(), reviewed_at=TimestampType(), verdict=StringType()
+)
+
 GOLD = nullable_struct(category=StringType(), total_events=LongType())

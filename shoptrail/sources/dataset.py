@@ -5,7 +5,7 @@ A lakehouse has the same layout, so every job that reads a data folder also runs
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.schemas import EVENT, WIRE_EVENT
+from shoptrail.schemas import EVENT, REVIEW, WIRE_EVENT
 from shoptrail.sources.tables import read_silver, read_table
 from shoptrail.sources.topic import FolderTopic
 
@@ -43,3 +43,13 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def producer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events waiting to be published."""
     return read_table(spark, f"{data_dir}/producer_events.parquet", WIRE_EVENT)
+
+
+def screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded events of sessions that were set aside for review."""
+    return read_table(spark, f"{data_dir}/screened_events.parquet", EVENT)
+
+
+def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers made of those sessions."""
+    return read_table(spark, f"{data_dir}/session_reviews.parquet", REVIEW)

@@ -7,13 +7,14 @@ from itertools import combinations
 
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 1 << 18
+
 
 class Folder:
     """A location that may or may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(self._to_path(path))
         self._temporary = False
@@ -42,9 +43,13 @@ class Folder:
 
     def lines(self) -> Iterator[str]:
         """The lines of the text file at this location, read as they are asked for."""
-        text = self._jvm.java.io.InputStreamReader(self._system.open(self._path), "UTF-8")
-        with closing(self._jvm.java.io.BufferedReader(text)) as reader:
-            yield from iter(reader.readLine, None)
+        unfinished = b""
+        with closing(self._system.open(self._path)) as stream:
+            while chunk := stream.readNBytes(_CHUNK_BYTES):
+                *whole, unfinished = (unfinished + chunk).split(b"\n")
+                yield from (line.decode() for line in whole)
+        if unfinished:
+            yield unfinished.decode()
 
     def read_text(self) -> str:
         """The whole of the small text file at this location."""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import JOBS, specification
 from shoptrail.operators import hot_keys
 from shoptrail.operators.timeline import along_timelines
-from shoptrail.plans.analytics import journeys, sessions
+from shoptrail.plans.analytics import journeys, sales, sessions
+from shoptrail.plans.audits import lateness
 from shoptrail.plans.models import anomalies, propensity, segments
 from shoptrail.sources import dataset
 from tests.comparison import assert_matches_sql, assert_rows, final_plan, rows_of
@@ -105,6 +106,17 @@ def test_sums_without_an_order_take_one_scan(spark, awkward_dir, monkeypatch, su
     assert plan.count("FileScan") == 1 and "Window" not in plan and "REPARTITION" not in plan
 
 
+def test_the_forward_passes_of_attribution_share_a_sort(spark, awkward_dir):
+    plan = final_plan(sales.purchase_attribution(spark, awkward_dir))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 3)
+
+
+def test_only_late_records_are_decoded_in_full(spark, awkward_dir):
+    plan = final_plan(lateness.late_events(dataset.topic(awkward_dir).read(spark)))
+    after_join, before_join = plan.split("BroadcastHashJoin")
+    assert "StructField(price" in after_join and "StructField(price" not in before_join
+
+
 @pytest.mark.parametrize("name", TIMELINE_JOBS)
 def test_job_matches_its_sql_with_hot_keys(spark, awkward_dir, lower_thresholds, name):
     lower_thresholds()

@@ -16,11 +16,12 @@ from shoptrail.plans.models import (
     forecast,
     propensity,
     recommendations,
+    screening,
     segments,
 )
 from shoptrail.plans.models.holdout import cutoff_time
 from shoptrail.plans.models.recommendations import product_recommendations, recommend
-from shoptrail.schemas import CATEGORIES, SILVER
+from shoptrail.schemas import CATEGORIES, REVIEW, SILVER
 from shoptrail.sources import dataset
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.samples import at, event, frame, window
@@ -350,3 +351,31 @@ def test_planted_sessions_stand_out_for_the_right_reason(spark, shop_dir):
     suspicions = {row.session_id: row.suspicion for row in ranked[: len(ranked) // 100]}
     for name in ("scraping", "fraud", "broken_tracking"):
         assert suspicions[name] == name
+
+
+def test_anomaly_scores_rank_what_reviewers_object_to(spark, shop_dir):
+    verdicts = screening.settled_verdicts(dataset.reviews(spark, shop_dir))
+    events = dataset.screened(spark, shop_dir)
+    scored = anomalies.score_sessions(events).join(verdicts, "session_id")
+    ranked = scored.selectExpr("tanh(anomaly_score / 100) AS score", "verdict <> 'normal' AS odd")
+    assert_scores_rank_outcomes(ranked.toArrow(), "odd", 0.75)
+
+
+def test_the_most_frequent_verdict_settles_and_then_the_latest(spark):
+    given = {"a": ["fraud", "fraud", "normal"], "b": ["normal", "fraud", "unsure"], "c": [None]}
+    reviews = [
+        {"session_id": session, "verdict": verdict, "reviewed_at": at("00:00") + turn * HOUR}
+        for session, verdicts in given.items()
+        for turn, verdict in enumerate(verdicts)
+    ]
+    events = frame(spark, [event(None, session_id=session) for session in "abc"])
+    predictions = screening.predict_verdicts(events, frame(spark, reviews, REVIEW)).predictions
+    assert_rows(predictions.select("session_id", "verdict"), zip("abc", ["fraud", "fraud", None]))
+
+
+def test_verdicts_are_predicted_far_better_than_by_passing_all(spark, shop_dir):
+    events = dataset.screened(spark, shop_dir)
+    result = screening.predict_verdicts(events, dataset.reviews(spark, shop_dir))
+    sessions = events.select("session_id").dropna().distinct()
+    assert_rows(result.predictions.select("session_id"), rows_of(sessions))
+    assert 1 - result.quality["accuracy"] < (1 - result.quality["accuracy_of_passing_all"]) * 0.6

@@ -79,13 +79,12 @@ def parse_instant(text: Column) -> Column:
     return usual.try_cast("timestamp")
 
 
-def _as_sent(name: str) -> Column:
+def _as_sent(name: str, quoted: Column) -> Column:
     """A text field with its numbers as the message spells them, where the parser has 1e3 as 1000.0.
 
-    Only for such a rare value is the message read again, with all its numbers put in quotes.
+    Only for such a rare value is the message read again, as ``quoted``: with its numbers in quotes.
     """
-    decoded = F.col("body")[name]
-    quoted = F.regexp_replace(F.col("msg_value").cast("string"), _NEXT_NUMBER, f'$1"{_MARKER}$2"')
+    decoded = F.col(f"body.{name}")
     sent = F.regexp_replace(F.get_json_object(quoted, f"$.{name}"), f'"?{_MARKER}([^"]*)"?', "$1")
     return F.when(decoded.contains(".") & decoded.rlike(_RESPELT), sent).otherwise(decoded)
 
@@ -99,7 +98,10 @@ def with_body(records: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
 def event_columns(fields: Sequence[str] = EVENT_FIELDS) -> list[Column]:
     """The typed event columns held by the ``body`` that `with_body` adds."""
     typed = {"event_time": parse_instant(F.col("body.event_time")), "price": F.col("body.price")}
-    return [(typed[name] if name in typed else _as_sent(name)).alias(name) for name in fields]
+    quoted = F.regexp_replace(F.col("msg_value").cast("string"), _NEXT_NUMBER, f'$1"{_MARKER}$2"')
+    return [
+        (typed[name] if name in typed else _as_sent(name, quoted)).alias(name) for name in fields
+    ]
 
 
 def decode_events(

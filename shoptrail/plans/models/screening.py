@@ -1,4 +1,4 @@
-"""Learning from reviewers' verdicts which screened sessions are scraping, fraud or broken."""
+"""Learning from analysts' verdicts which screened sessions are scraping, fraud or broken."""
 
 import logging
 
@@ -37,7 +37,7 @@ def settled_verdicts(reviews: DataFrame) -> DataFrame:
 def predict_verdicts(events: DataFrame, reviews: DataFrame) -> Evaluated:
     """Each session's chance of every suspicion, and the ``predicted`` verdict beside the given one.
 
-    Unreviewed sessions are scored too, so that reviewers can start with the likeliest. The quality
+    Unreviewed sessions are scored too, so that analysts can start with the likeliest. The quality
     sets the share of held-out verdicts that it gets right beside that of passing all as normal.
     """
     held_out = F.pmod(F.xxhash64("session_id"), F.lit(HELD_OUT_EVERY)) == 0
@@ -106,7 +106,7 @@ def _share(condition: Column) -> Column:
 
 
 def session_verdict_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reviewers would make of each screened session, learned from their verdicts so far."""
+    """What analysts would make of each screened session, learned from their verdicts so far."""
     events, reviews = dataset.screened(spark, data_dir), dataset.reviews(spark, data_dir)
     result = predict_verdicts(events, reviews)
     log.info("verdicts of the held-out sessions: %s", result.quality)

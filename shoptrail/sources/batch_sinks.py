@@ -5,6 +5,7 @@ that comes again therefore changes nothing, and nobody has to list what all batc
 """
 
 import json
+import uuid
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.sources.files import Folder
 from shoptrail.sources.sinks import NO_BATCH, Sink
-from shoptrail.sources.tables import read_table, stream_table
+from shoptrail.sources.tables import read_table
 from shoptrail.sources.workspace import Scratch
 
 SNAPSHOT_EVERY = 32
@@ -36,10 +37,10 @@ def is_snapshot(batch: int) -> bool:
 
 
 class Part(NamedTuple):
-    """The folder that a batch wrote, and through how many merges its rows have gone."""
+    """A folder within a table, and through how many merges its rows have gone."""
 
-    batch: int
-    merges: int = 0
+    folder: str
+    merges: int
 
 
 class Commit(NamedTuple):
@@ -67,16 +68,19 @@ class _FolderSink(Sink):
     def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
         """Write a batch, and return the parts that make up the table from then on."""
 
-    def _write(self, rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+    def _write(self, rows: DataFrame, batch: int, merges: int = 0) -> Part:
+        """Each attempt has a folder of its own, so what a failed one has left is never read."""
+        part = Part(f"batch={batch}/attempt={uuid.uuid4().hex}", merges)
+        rows.write.parquet(f"{self.path}/{part.folder}")
+        return part
 
     def _read(self, spark: SparkSession, schema: StructType, parts: list[Part]) -> DataFrame:
         """The rows of the parts, each with its part's number in ``batch``."""
-        numbered = StructType(list(schema)).add("batch", "long")
+        numbered = StructType(list(schema)).add("batch", "long").add("attempt", "string")
         if not parts:
-            return spark.createDataFrame([], numbered)
+            return spark.createDataFrame([], numbered).drop("attempt")
         reader = spark.read.schema(numbered).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={part.batch}" for part in parts))
+        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts)).drop("attempt")
 
     def _record(self, spark: SparkSession, batch: int) -> Folder:
         """Two files take turns, so that one is whole even if writing the other is cut short."""
@@ -125,8 +129,8 @@ class BatchSink(_FolderSink):
                 merges += 1
             if merged := [part for part in parts if part.merges < merges]:
                 new = new.union(self._read(new.sparkSession, new.schema, merged).drop("batch"))
-            self._write(new.hint("rebalance"), batch)
-        return [*(part for part in parts if part.merges >= merges), Part(batch, merges)]
+            written = self._write(new.hint("rebalance"), batch, merges)
+        return [*(part for part in parts if part.merges >= merges), written]
 
 
 @dataclass(frozen=True)
@@ -139,9 +143,10 @@ class RelaySink(_FolderSink):
         return read_table(spark, self.path, schema)
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows handed on so far, and those to come."""
+        """The rows as they are handed on. Files that have been read move to a folder beside it."""
         Folder(spark, self.path).create()
-        return stream_table(spark, self.path, schema)
+        archiving = {"cleanSource": "archive", "sourceArchiveDir": f"{self.path}-read"}
+        return spark.readStream.schema(schema).options(**archiving).parquet(self.path)
 
     def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
         rows.write.mode("append").parquet(self.path)
@@ -175,8 +180,7 @@ class UpsertSink(_FolderSink):
             earlier = self._read(rows.sparkSession, rows.schema, parts)
             rows = self._newest(earlier.unionByName(rows.withColumn("batch", F.lit(batch))))
             parts = []
-        self._write(rows, batch)
-        return [*parts, Part(batch)]
+        return [*parts, self._write(rows, batch)]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("batch").columns

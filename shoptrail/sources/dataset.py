@@ -51,5 +51,5 @@ def screened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reviewers made of those sessions."""
+    """What analysts made of those sessions."""
     return read_table(spark, f"{data_dir}/session_reviews.parquet", REVIEW)

@@ -353,7 +353,7 @@ def test_planted_sessions_stand_out_for_the_right_reason(spark, shop_dir):
         assert suspicions[name] == name
 
 
-def test_anomaly_scores_rank_what_reviewers_object_to(spark, shop_dir):
+def test_anomaly_scores_rank_what_analysts_object_to(spark, shop_dir):
     verdicts = screening.settled_verdicts(dataset.reviews(spark, shop_dir))
     events = dataset.screened(spark, shop_dir)
     scored = anomalies.score_sessions(events).join(verdicts, "session_id")

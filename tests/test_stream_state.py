@@ -195,7 +195,7 @@ def test_appending_skips_empty_batches_and_keeps_to_few_folders(spark, tmp_path,
         table.add_batch(spark.range(batch, batch + 1, 1, 1), batch)
     stored = table.read(spark, spark.range(0).schema)
     assert_rows(stored, [(batch,) for batch in range(14) if batch % 4])
-    assert {Path(file).parent.name for file in stored.inputFiles()} == {"batch=11", "batch=13"}
+    assert {Path(file).parents[1].name for file in stored.inputFiles()} == {"batch=11", "batch=13"}
     assert not Path(table.path, "batch=4").exists()
 
     # Deliberately corrupted, as by a crash while the newest record was being written.
@@ -256,7 +256,7 @@ def test_readers_need_nothing_older_than_the_last_snapshot(spark, tmp_path):
 
     stored = table.read(spark, GOLD)
     assert_rows(stored, [("kept", 1), ("busy", SNAPSHOT_EVERY - 1)])
-    folders = {Path(file).parent.name for file in stored.inputFiles()}
+    folders = {Path(file).parents[1].name for file in stored.inputFiles()}
     assert folders == {f"batch={SNAPSHOT_EVERY}", f"batch={SNAPSHOT_EVERY + 1}"}
 
 

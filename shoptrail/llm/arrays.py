@@ -5,10 +5,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import unless_chosen
+
 SLICE_BYTES = 2 << 20
+# Spark's own 64 MB are held several times over, off the heap, for every running task.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 TextKernel = Callable[[pa.Array], pa.Array]
 
@@ -89,6 +93,21 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless it has been given a size.
+
+    A plan runs whenever its user wants, so this cannot be undone afterwards. It changes no result.
+    """
+    for name, value in unless_chosen(spark, _SMALL_BATCHES).items():
+        spark.conf.set(name, value)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a worker would otherwise keep between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def over_texts(text: Column | str, prepare: Callable[[], TextKernel], result_type: str) -> Column:
     """One value per text, from a kernel that each task prepares once and applies slice by slice."""
 
@@ -96,5 +115,7 @@ def over_texts(text: Column | str, prepare: Callable[[], TextKernel], result_typ
         kernel = prepare()
         for texts in batches:
             yield pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
+        release_memory()
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(whole_text(text))

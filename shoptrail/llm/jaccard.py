@@ -86,13 +86,13 @@ class JaccardJoin:
             .count()
             .where(~F.col("is_first") | (F.col("count") > 1))
         )
-        rows = documents.select(_node(), F.struct("*").alias("row"))
-        kept = rows.join(broadcast_if_few(doubtful), "node", "left_anti")
+        kept = links.without_nodes(documents, _node(), doubtful)
         repeated = doubtful.where("is_first")
-        if not repeated.isEmpty():
-            copies = rows.join(broadcast_if_few(repeated), "node", "left_semi")
-            kept = kept.union(copies.dropDuplicates(["node"]))
-        return kept.select("row.*")
+        if repeated.isEmpty():
+            return kept
+        rows = documents.select(_node(), F.struct("*").alias("row"))
+        copies = rows.join(broadcast_if_few(repeated), "node", "left_semi")
+        return kept.union(copies.dropDuplicates(["node"]).select("row.*"))
 
     def _groups(self, documents: DataFrame) -> DataFrame:
         linkable = F.when(F.isnotnull("doc_id"), F.col("text"))

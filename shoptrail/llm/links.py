@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.components import connected_components
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import broadcast_if_few, lookup
 from shoptrail.sources.workspace import Scratch, stage
 
 NODE = "struct<id: long, content: long>"
@@ -25,6 +25,12 @@ def node_of(row_id: str, *content: Column | str) -> Column:
     return F.struct(F.col(row_id).cast("long").alias("id"), F.xxhash64(*content).alias("content"))
 
 
+def without_nodes(rows: DataFrame, node: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``node`` is not in a stored table of them."""
+    wrapped = rows.select(node.alias("node"), F.struct("*").alias("row"))
+    return wrapped.join(broadcast_if_few(unwanted.select("node")), "node", "anti").select("row.*")
+
+
 def classes_of(members: DataFrame, *shared: str) -> DataFrame:
     """Per non-null ``digest``: its least ``node``, its ``copies`` and the shared columns."""
     return (

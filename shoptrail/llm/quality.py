@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
 from shoptrail.llm.calibration import ScoreHistogram, labelled_sample
+from shoptrail.llm.links import node_of, without_nodes
 from shoptrail.llm.words import run_hashes, spaced_words
 from shoptrail.sources.workspace import stage
 
@@ -121,8 +122,9 @@ def classify_quality(
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that `classify_quality` accepts, with all their columns."""
-    judged = classify_quality(documents, labels, carry=[F.struct("*").alias("row")])
-    return judged.where(F.col("predicted") == 1).select("row.*")
+    node = node_of("doc_id", "text")
+    judged = classify_quality(documents, labels, carry=[node.alias("node")])
+    return without_nodes(documents, node, judged.where(F.col("predicted") == 0))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

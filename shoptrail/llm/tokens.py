@@ -77,11 +77,12 @@ class Vocabulary:
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], self.end_id)
                 yield batch["doc_id"][rows], ended, bounds + np.arange(len(bounds))
-            pa.default_memory_pool().release_unused()
+            arrays.release_memory()
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in which null is empty."""
+    arrays.prefer_small_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), arrays.whole_text("text").alias("text"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
 from shoptrail.llm.calibration import ScoreHistogram, labelled_sample
+from shoptrail.llm.links import node_of, without_nodes
 from shoptrail.llm.words import bare_words, run_hashes
 from shoptrail.sources.workspace import Scratch, stage
 
@@ -140,8 +141,9 @@ def classify_toxicity(
 
 def keep_harmless(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that `classify_toxicity` does not call toxic, with all their columns."""
-    judged = classify_toxicity(documents, labels, carry=[F.struct("*").alias("row")])
-    return judged.where(F.col("predicted") == 0).select("row.*")
+    node = node_of("doc_id", "text")
+    judged = classify_toxicity(documents, labels, carry=[node.alias("node")])
+    return without_nodes(documents, node, judged.where(F.col("predicted") == 1))
 
 
 def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +154,7 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(texts: pa.Array) -> pa.Array:
-    """Per text, a MinHash that most of its near copies share, and the codes of its distinct words."""
+    """Per text, a MinHash that most near copies share, and the codes of its distinct words."""
     codes, bounds = _coded(texts)
     families, sets = [], []
     for start, stop in pairwise(bounds.tolist()):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.time import MINUTE, floor_div, micros, period_index, shift
 from shoptrail.operators.hot_keys import split_hot_keys
 from shoptrail.operators.repeats import FINGERPRINT
-from shoptrail.sources.workspace import stage
+from shoptrail.sources.workspace import Scratch, stage
 
 # A month of one hot key spreads over some 40,000 slices.
 TIME_SLICE = MINUTE
@@ -215,9 +215,10 @@ class BurstTimeline(SlicedTimeline):
 
     def _sliced(self, rows: DataFrame, read_twice: bool) -> DataFrame:
         # Both numberings are stored, so that a task that is tried again finds the same ones.
-        numbered = stage(rows.withColumn("_position", F.monotonically_increasing_id()))
-        ordered = numbered.orderBy(*self.keys, *ascending(self.order), "_position")
-        placed = stage(ordered.withColumn("_position", F.monotonically_increasing_id()))
+        with Scratch() as scratch:
+            numbered = scratch.stage(rows.withColumn("_position", F.monotonically_increasing_id()))
+            ordered = numbered.orderBy(*self.keys, *ascending(self.order), "_position")
+            placed = stage(ordered.withColumn("_position", F.monotonically_increasing_id()))
         return placed.withColumn("_slice", self.slice_of).drop("_position")
 
     def with_recent_rows(self, rows: DataFrame, name: str, span: timedelta) -> DataFrame:

@@ -36,7 +36,9 @@ TELLING_RATIO = 20
 TELLING_G = 15.1
 # Smaller differences between a window's two lengths come from padding to whole bytes.
 LEAST_SAVING = 2
-# Added to a text's windows, so that a single word does not condemn a short one.
+# A text is as toxic as its worst stretch of this many windows, however long the rest of it is.
+STRETCH_WINDOWS = 16
+# Added to a stretch's windows, so that a single word does not condemn a short text.
 PRIOR_WINDOWS = 8
 
 _CODE = np.dtype("<i8")
@@ -87,8 +89,9 @@ class Dictionaries:
     def evidence(self, text: Column | str) -> Column:
         """Per whole text: ``saving``, ``toxic_windows`` and ``windows``.
 
-        ``saving`` is the bytes per window that the toxic dictionary saves, in the windows where it
-        is clearly the better one. A text without words has no windows and a saving of 0.
+        ``saving`` is the bytes per window that the toxic dictionary saves in the text's worst
+        stretch, counting the windows where it is clearly the better one. A text without words has
+        no windows and a saving of 0.
         """
         columns = "saving double, toxic_windows long, windows long"
         return arrays.over_texts(text, self._prepare, columns)
@@ -106,7 +109,7 @@ class Dictionaries:
             saved[saved < LEAST_SAVING] = 0
             of_texts = arrays.bounds_of(counts)
             columns = {
-                "saving": arrays.row_sums(saved, of_texts) / (counts + PRIOR_WINDOWS),
+                "saving": _worst_stretches(saved, counts),
                 "toxic_windows": arrays.row_sums(saved > 0, of_texts),
                 "windows": counts,
             }
@@ -153,6 +156,16 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([~words.hashes(STEM_LETTERS), words.hashes()]).view(_CODE), words.bounds
 
 
+def _worst_stretches(saved: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Per text of so many windows, the highest mean saving over `STRETCH_WINDOWS` in a row."""
+    owners, places = arrays.places(windows)
+    so_far, ends = arrays.bounds_of(saved), np.arange(1, len(saved) + 1)
+    worst = np.zeros(len(windows), np.int64)
+    starts = ends - np.minimum(places + 1, STRETCH_WINDOWS)
+    np.maximum.at(worst, owners, so_far[ends] - so_far[starts])
+    return worst / (np.minimum(windows, STRETCH_WINDOWS) + PRIOR_WINDOWS)
+
+
 def _profiles(texts: pa.Array) -> pa.Array:
     """Per text, a MinHash that most near copies share, and the codes of its distinct words."""
     codes, bounds = _coded(texts)

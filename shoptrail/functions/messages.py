@@ -54,14 +54,16 @@ def with_json_object(rows: DataFrame, text: Column, shape: StructType | MapType)
     struct of nulls, just like ``{}``. Reading the text in an array, before a marker, tells these
     apart: the marker is the second and last element only after exactly one complete value.
     """
-    marked = StructType([*shape]).add(_MARKER, "string") if isinstance(shape, StructType) else shape
-    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
-    parsed = F.from_json(envelope, ArrayType(marked), _STRICT_JSON).alias("elements")
     elements = F.col("elements")
+    body = F.get(elements, 0)
+    if isinstance(shape, StructType):
+        shape, body = StructType([*shape]).add(_MARKER, "string"), body.dropFields(_MARKER)
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":""}}]'))
+    parsed = F.from_json(envelope, ArrayType(shape), _STRICT_JSON).alias("elements")
     is_complete = (F.size(elements) == 2) & F.get(elements, 1)[_MARKER].isNotNull()
     return (
         rows.select("*", _fields_once(F.struct(parsed)))
-        .withColumn("body", F.when(is_complete, F.get(elements, 0)))
+        .withColumn("body", F.when(is_complete, body))
         .drop("elements")
     )
 

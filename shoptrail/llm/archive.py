@@ -46,7 +46,8 @@ class Archive:
 
         Of these pages, those with one payload of at least ``least_revisited`` bytes revisit the one
         with the least id. Null HTML is empty. Rows that tie for the least id, and rows without an
-        id, are responses. Other columns are ignored.
+        id, are responses. Other columns are ignored. Pages of any size are stored whole, and no
+        pages make an empty archive.
         """
         payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
         rows = pages.select(

@@ -53,7 +53,9 @@ class EditMatcher:
 
         It has ``doc_id``, ``item_id``, ``item_words``, the fewest ``edits``, and in ``end_word``
         the number of words up to the end of the first passage with that few. Null texts hold
-        nothing, null ids are reported as they are, and other columns are ignored.
+        nothing, null ids are reported as they are, and other columns are ignored. Texts of any
+        length are searched whole, repeated rows are each reported, and if either table is empty
+        there are no matches.
         """
         found = [
             stage(documents.select("doc_id", F.inline_outer(search)).dropna(subset="edits"))

@@ -49,7 +49,7 @@ class CosineDeduplicator:
         is the least id reachable by links, and the rows with that id are ``kept``. A row links with
         nothing if its id or label is null, or its vector is null, empty, zero, or holds anything
         but finite numbers. Vectors of different lengths are never linked. Other columns are
-        ignored.
+        ignored. An empty table gives no rows.
         """
         with Scratch() as scratch:
             members = _members(embeddings)

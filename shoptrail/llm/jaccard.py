@@ -66,7 +66,8 @@ class JaccardJoin:
 
         ``n_links`` counts the other rows that are similar enough, repeated rows included.
         ``class_id`` is the least id reachable by links, and the rows with that id are ``kept``. A
-        row without an id or without words links with nothing. Other columns are ignored.
+        row without an id or without words links with nothing. Other columns are ignored. Texts of
+        any length are compared whole, and an empty table gives no rows.
         """
         doc_id, class_id = F.col("node.id"), F.col("first.id")
         return self._groups(documents).select(

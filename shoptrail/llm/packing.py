@@ -57,7 +57,8 @@ class HarmonicPacker:
 
         A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens``, and its ``ids`` as
         little-endian unsigned 32-bit integers. A null or empty text is its end id alone. Repeated
-        rows and rows without an id are packed like any other; other columns are ignored.
+        rows and rows without an id are packed like any other; other columns are ignored. A long
+        text fills as many sequences as it needs, and an empty table gives no pieces.
         """
 
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,8 @@ def classify_quality(
     ``predicted`` is 1 from 0.5 on.
 
     Null text is empty text. Equal texts get equal scores, and repeated rows stay repeated. Null and
-    contradictory labels are ignored; without labels of both kinds, nothing is rejected.
+    contradictory labels are ignored; without labels of both kinds, nothing is rejected. Texts of
+    any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     ranker = ranker or QualityRanker.from_labels(documents, labels)
     scored = stage(documents.select("doc_id", ranker.merit("text").alias("merit"), *carry))

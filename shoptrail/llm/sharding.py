@@ -103,7 +103,8 @@ def measure(documents: DataFrame) -> DataFrame:
     """Per row ``(doc_id, text)``, staged: ``doc_id``, ``size``, ``text_crc32`` and ``text_hash``.
 
     The size is the text's UTF-8 bytes and one more. Null text is empty. Repeated rows and rows
-    without an id are records like any other, and other columns are ignored.
+    without an id are records like any other, and other columns are ignored. A text is never split,
+    however long, and an empty table gives no records.
     """
     return stage(
         documents.select(

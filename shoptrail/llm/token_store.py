@@ -58,7 +58,8 @@ class TokenStore:
         bounds the decoding table. Texts are tokenized once, and shuffled only in their coded form.
 
         A null or empty text is its end id alone. Rows without an id come first, and rows with one
-        id are all kept, in an order fixed by their content. Other columns are ignored.
+        id are all kept, in an order fixed by their content. Other columns are ignored. Texts of any
+        length are stored whole, and an empty table makes an empty store.
         """
         size = vocabulary.size()
         dtype = "<u2" if size <= 1 << 16 else "<u4"

@@ -131,7 +131,8 @@ def classify_toxicity(
     without any saving, through 0.5 at the threshold, towards 1; ``predicted`` is 1 from 0.5 on.
 
     Null and empty texts score 0. Equal texts get equal scores, and repeated rows stay repeated.
-    Null and contradictory labels are ignored; without labels of both kinds, nothing is toxic.
+    Null and contradictory labels are ignored; without labels of both kinds, nothing is toxic. Texts
+    of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     dictionaries = dictionaries or Dictionaries.train(documents, labels)
     weighed = documents.select("doc_id", dictionaries.evidence("text").alias("evidence"), *carry)

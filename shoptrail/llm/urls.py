@@ -53,8 +53,7 @@ class UrlModel:
         """
         label = F.col("blocked").cast("int").alias("label")
         examples = _parsed(labelled.select("url", label).dropna().distinct(), "label")
-        urls, blocked = examples.agg(F.count("*"), F.sum("label")).first()
-        block_rate = blocked / urls if urls else 0.5
+        count, block_rate = examples.agg(F.count("*"), F.nvl(F.avg("label"), F.lit(0.5))).first()
         frequent = (
             examples.unpivot("label", list(_SUFFIXES), "kind", "suffix")
             .groupBy("kind", "suffix")
@@ -67,7 +66,9 @@ class UrlModel:
             rates[kind][suffix] = (blocked + _SUFFIX_PRIOR * block_rate) / (urls + _SUFFIX_PRIOR)
 
         features = cls((), rates, block_rate).features()
-        sample = examples.orderBy(F.xxhash64("url", "label")).limit(sampled)
+        # A limit alone would let every partition send that many rows.
+        draw = F.xxhash64("url", "label")
+        sample = examples.where(F.pmod(draw, count or 1) < sampled).orderBy(draw).limit(sampled)
         rows = np.array(sample.select("label", *features.values()).collect(), float)
         rows = rows.reshape(-1, 1 + len(features))
         return cls(boosting.fit(rows[:, 1:], rows[:, 0]), dict(rates), block_rate)

@@ -27,9 +27,11 @@ def agreed_labels(labels: DataFrame) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``per_label`` ids of each label.
 
-    They are chosen by a hash, so the sample is the same however the tables are partitioned.
+    They are chosen by a hash, so the sample is the same however the tables are partitioned. Labels
+    of absent documents, such as those that an earlier filter has dropped, take no place in it.
     """
-    agreed = agreed_labels(labels)
+    present = documents.select("doc_id").distinct()
+    agreed = agreed_labels(labels).join(present, "doc_id", "left_semi")
     chosen = (
         agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_label)
         for label in (0, 1)

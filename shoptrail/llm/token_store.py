@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,20 @@ PART_IDS = 1 << 24
 MOST_PARTS = 200_000
 
 _CODE = "lengths array<int>, block_ids int"
-_PLAIN = "doc_id long, size long, ids binary"
+_PLAIN = "doc_id long, checksum long, sort_key binary, size long, ids binary"
 _CODED = (
     "doc_id long, start long, n_tokens long, checksum long, checkpoints array<long>, bits binary"
 )
-_LOWEST_ID = np.iinfo(np.int64).min
+# Unsigned and big-endian, so that Spark and numpy both put documents in order by these bytes.
+_SORT_KEY = np.dtype([("has_id", "u1"), ("doc_id", ">u8"), ("checksum", ">u4")])
+_KEY_BYTES = f"S{_SORT_KEY.itemsize}"
+
+
+class _Parts(NamedTuple):
+    """Per part: the sort key of its first document, and the number of ids in all parts before."""
+
+    first_keys: np.ndarray
+    starts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -58,8 +68,9 @@ class TokenStore:
         bounds the decoding table. Texts are tokenized once, and shuffled only in their coded form.
 
         A null or empty text is its end id alone. Rows without an id come first, and rows with one
-        id are all kept, in an order fixed by their content. Other columns are ignored. Texts of any
-        length are stored whole, and an empty table makes an empty store.
+        id are all kept, in an order fixed by their content; if they are many, they fill several
+        parts. Other columns are ignored. Texts of any length are stored whole, and an empty table
+        makes an empty store.
         """
         size = vocabulary.size()
         dtype = "<u2" if size <= 1 << 16 else "<u4"
@@ -74,7 +85,7 @@ class TokenStore:
             through = F.sum("n_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
             (
                 plain.mapInArrow(encode, f"{_CODED}, part int")
-                .repartitionById(max(len(parts), 1), "part")
+                .repartitionById(max(len(parts.starts), 1), "part")
                 .withColumn("start", F.col("start") + through - F.col("n_tokens"))
                 .write.partitionBy("part")
                 .parquet(f"{self.folder}/documents", compression="none")
@@ -104,8 +115,24 @@ def _tokenized(
     vocabulary: Vocabulary, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids, bounds in vocabulary.encode(batches):
-        packed = arrays.pack(ids.astype(dtype), bounds)
-        yield pa.record_batch({"doc_id": doc_ids, "size": np.diff(bounds), "ids": packed})
+        checksums = _checksums(ids, bounds)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "checksum": checksums,
+                "sort_key": _sort_keys(doc_ids, checksums),
+                "size": np.diff(bounds),
+                "ids": arrays.pack(ids.astype(dtype), bounds),
+            }
+        )
+
+
+def _sort_keys(doc_ids: pa.Array, checksums: np.ndarray) -> pa.Array:
+    keys = np.empty(len(doc_ids), _SORT_KEY)
+    keys["has_id"] = doc_ids.is_valid().to_numpy(zero_copy_only=False)
+    keys["doc_id"] = doc_ids.fill_null(0).to_numpy().view(np.uint64) ^ np.uint64(1 << 63)
+    keys["checksum"] = checksums
+    return arrays.pack(keys.view(_KEY_BYTES), np.arange(len(keys) + 1))
 
 
 def _id_counts(plain: DataFrame, dtype: str, size: int) -> np.ndarray:
@@ -123,39 +150,39 @@ def _id_counts(plain: DataFrame, dtype: str, size: int) -> np.ndarray:
     return counts
 
 
-def _parts(plain: DataFrame, part_ids: int) -> np.ndarray:
-    """The least ``doc_id`` and the ids of each part. Both come from one pass, so they agree."""
-    sizes = plain.select(F.coalesce("doc_id", F.lit(_LOWEST_ID)).alias("doc_id"), "size")
+def _parts(plain: DataFrame, part_ids: int) -> _Parts:
+    """Ranges of about ``part_ids`` ids. Their keys and sizes come from one pass, so they agree."""
+    sizes = plain.select("sort_key", "size")
     total = sizes.agg(F.sum("size")).first()[0] or 1
-    parts = (
-        sizes.repartitionByRange(min(math.ceil(total / part_ids), MOST_PARTS), "doc_id")
+    parts = sorted(
+        sizes.repartitionByRange(min(math.ceil(total / part_ids), MOST_PARTS), "sort_key")
         .groupBy(F.spark_partition_id().alias("partition"))
-        .agg(F.min("doc_id"), F.sum("size"))
+        .agg(F.min("sort_key"), F.sum("size"))
         .drop("partition")
         .collect()
     )
-    return np.array(sorted(parts), np.int64).reshape(-1, 2)
+    first_keys = np.array([bytes(key) for key, _ in parts], _KEY_BYTES)
+    return _Parts(first_keys, arrays.bounds_of([size for _, size in parts])[:-1])
 
 
 def _encoded(
-    code: HuffmanCode, dtype: str, parts: np.ndarray, batches: Iterator[pa.RecordBatch]
+    code: HuffmanCode, dtype: str, parts: _Parts, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Coded documents with their ``part``, and as yet with the part's ``start`` for their own."""
-    least_ids, part_starts = parts[:, 0].copy(), arrays.bounds_of(parts[:, 1])
     for batch in batches:
         for rows in arrays.slices(batch["ids"], arrays.SLICE_BYTES // 4):
-            doc_ids = batch["doc_id"][rows]
+            keys, _ = arrays.unpack(batch["sort_key"][rows], _KEY_BYTES)
             ids, bounds = arrays.unpack(batch["ids"][rows], dtype)
             content, byte_bounds, checkpoints = code.encode(ids, bounds)
-            part = np.searchsorted(least_ids, doc_ids.fill_null(_LOWEST_ID), side="right") - 1
+            part = np.searchsorted(parts.first_keys, keys, side="right") - 1
             sizes = np.diff(bounds)
             block_bounds = arrays.bounds_of(code.blocks(sizes))
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids,
-                    "start": part_starts[part],
+                    "doc_id": batch["doc_id"][rows],
+                    "start": parts.starts[part],
                     "n_tokens": sizes,
-                    "checksum": _checksums(ids, bounds),
+                    "checksum": batch["checksum"][rows],
                     "checkpoints": arrays.as_lists(checkpoints, block_bounds),
                     "bits": arrays.pack(content, byte_bounds),
                     "part": part.astype(np.int32),

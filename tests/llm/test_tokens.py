@@ -105,6 +105,15 @@ def test_slices_cover_all_rows_in_runs_of_bounded_size():
     assert [(cut.start, cut.stop) for cut in arrays.slices(rows, 1000)] == [(0, 2), (2, 4), (4, 7)]
 
 
+def in_stored_order(ids):
+    return sorted(ids, key=lambda row: (row[0] is not None, row[0] or 0, samples.checksum(row[1])))
+
+
+def placed(documents):
+    starts = accumulate((len(ids) for _, ids in documents), initial=0)
+    return [(n, start, samples.as_bytes(ids)) for (n, ids), start in zip(documents, starts)]
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     """A store in several parts, written by tasks that fail once, and what it must hold in order."""
@@ -115,14 +124,12 @@ def stored(spark, tmp_path_factory):
     given_rows = samples.failing_once(samples.documents(spark, rows))
     store.write(given_rows, Vocabulary.load(FILE, 1), 12, block_ids=32, part_ids=50_000)
     ids = [(doc_id, brute_force.token_ids(FILE, text)) for doc_id, text in rows]
-    ids.sort(key=lambda row: (row[0] is not None, row[0] or 0, samples.checksum(row[1])))
-    return store, ids
+    return store, in_stored_order(ids)
 
 
 def test_the_store_gives_back_every_id_in_the_order_of_the_documents(spark, stored):
     store, documents = stored
-    starts = accumulate((len(ids) for _, ids in documents), initial=0)
-    expected = [(n, start, samples.as_bytes(ids)) for (n, ids), start in zip(documents, starts)]
+    expected = placed(documents)
     assert_rows(store.read(spark), expected)
 
     files = sorted(Path(store.folder).glob("documents/part=*/*.parquet"))
@@ -139,6 +146,20 @@ def test_any_range_of_positions_can_be_read(spark, stored, start, stop):
     assert b"".join(ids for _, ids in pieces) == samples.as_bytes(wanted)
 
 
+@pytest.mark.parametrize("crowded_id", [None, 0])
+def test_the_rows_of_one_id_are_spread_over_parts_and_stay_in_order(spark, tmp_path, crowded_id):
+    rng = random.Random(16)
+    doc_ids = [*[crowded_id] * 200, -(2**63), -1, 1, 256, 2**63 - 1]
+    rows = [(doc_id, samples.prose(rng, 40)) for doc_id in doc_ids]
+    store = TokenStore(str(tmp_path))
+    store.write(samples.documents(spark, rows), Vocabulary.load(FILE, 1), part_ids=3000)
+
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("documents/*/*.parquet")]
+    assert max(sizes) < len(rows) / 3
+    ids = [(doc_id, brute_force.token_ids(FILE, text)) for doc_id, text in rows]
+    assert_rows(store.read(spark), placed(in_stored_order(ids)))
+
+
 def test_damage_is_noticed(spark, stored, tmp_path):
     store, _ = stored
     spark.read.parquet(f"{store.folder}/code").write.parquet(f"{tmp_path}/code")

@@ -30,8 +30,8 @@ def solve_fixed_point(
     """Solve ``value[target] = base[target] + sum(weight * value[source])`` for every node.
 
     ``links`` has source, target and weight; ``nodes`` has node and base. Returns node and value
-    once no equation is off by more than the tolerance. A node that no non-zero base can reach
-    gets exactly 0.
+    once no equation is off by more than the tolerance, even if the walk magnifies that error as
+    much as it has magnified the bases. A node that no non-zero base can reach gets exactly 0.
 
     A cycle pushes the remaining error along the links several times, and then applies the mix of
     these pushes that leaves the least error (restarted GMRES). That takes a fraction of the passes
@@ -41,6 +41,7 @@ def solve_fixed_point(
     carriers = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     routes = links.unionByName(carriers, allowMissingColumns=True)
     state = nodes.select("node", F.lit(0.0).alias("value"), F.col("base").alias(_RESIDUALS[0]))
+    all_bases = nodes.agg(F.sum(F.abs("base"))).first()[0]
     with Scratch() as scratch:
         is_small = _bytes_of(nodes) <= BROADCAST_BYTES
         meet_links = (_broadcasting if is_small else _shuffling)(routes, scratch)
@@ -50,7 +51,8 @@ def solve_fixed_point(
                 state = _push(meet_links(state.withColumnRenamed("node", "source")), step)
             spent, (stored, state) = stored, _apply_best_mix(state, scratch)
             scratch.release(spent)
-            if state.where(F.abs(_RESIDUALS[0]) > tolerance).isEmpty():
+            error, total = state.agg(F.max(F.abs(_RESIDUALS[0])), F.sum(F.abs("value"))).first()
+            if not error or error * max(total / all_bases, 1) <= tolerance:
                 return stage(state.select("node", "value"))
     raise NotConverged(f"errors above {tolerance} remain after {max_cycles} cycles")
 

@@ -2,8 +2,9 @@
 
 Spherical k-means divides the vectors into cells, and only vectors in one cell are compared, as
 products of bounded blocks. Each vector lies in its few nearest cells, so that a pair on two sides
-of a border still meets; a pair counts in the first cell that it shares. A crowded cell is cut into
-tiles that run in parallel, and equal vectors are compared only once.
+of a border still meets; a pair counts in the first cell that it shares. A large group of near
+copies draws many centroids, so centroids that are near copies themselves share one cell. A crowded
+cell is cut into tiles that run in parallel, and equal vectors are compared only once.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays, links
-from shoptrail.llm.kmeans import fit_centroids, nearest_cells, unit_rows
+from shoptrail.llm.kmeans import fit_centroids, merged_cells, nearest_cells, unit_rows
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.workspace import Scratch
 
@@ -32,7 +33,7 @@ class CosineDeduplicator:
     No pair below the threshold is ever linked, and a pair above it is missed only if its vectors
     have none of their ``cells_per_vector`` cells in common. The cells are meant to hold
     ``cell_rows`` rows each, and are fitted on ``sample_per_cell`` vectors per cell; all vectors are
-    assigned.
+    assigned. Cells whose centroids reach the threshold are merged, however large that makes them.
     """
 
     threshold: float = 0.93
@@ -77,6 +78,7 @@ class CosineDeduplicator:
         centroids = fit_centroids(
             usual, count, length, cells, self.sample_per_cell, self.iterations
         )
+        cell_of = merged_cells(centroids, self.threshold)
 
         def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for vectors in batches:
@@ -84,7 +86,7 @@ class CosineDeduplicator:
                 found = np.zeros((len(vectors), min(choices, len(centroids))), np.int32)
                 if is_usual.any():
                     units = unit_rows(arrays.as_matrix(vectors.filter(is_usual)))
-                    found[is_usual] = nearest_cells(units, centroids, choices)
+                    found[is_usual] = cell_of[nearest_cells(units, centroids, choices)]
                 yield arrays.as_lists(found)
 
         return F.arrow_udf(assign, "array<int>")("vector")

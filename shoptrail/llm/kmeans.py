@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
+from shoptrail.llm.links import least_connected
 from shoptrail.sources.workspace import Scratch
 
 _PRODUCT_ENTRIES = 1 << 22
@@ -66,6 +67,16 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return nearest
 
 
+def merged_cells(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """For each centroid, the least one that it reaches by cosines of at least ``threshold``."""
+    cells = np.arange(len(centroids))
+    step = max(_PRODUCT_ENTRIES // len(centroids), 1)
+    for start in range(0, len(centroids), step):
+        one, other = np.nonzero(centroids[start : start + step] @ centroids[start:].T >= threshold)
+        cells = least_connected(len(cells), cells[start + one], cells[start + other])[cells]
+    return cells
+
+
 def _sums_per_cell(
     centroids: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,7 @@ def summarize_tile(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Tab
     nodes = tile["node"].combine_chunks().cast(_ARROW_NODE)
     ascending = np.lexsort([field.to_numpy() for field in reversed(nodes.flatten())])
     rank = np.argsort(ascending)
-    roots = ascending[_least_connected(len(tile), rank[one], rank[other])[rank[linked]]]
+    roots = ascending[least_connected(len(tile), rank[one], rank[other])[rank[linked]]]
     columns = nodes.take(linked), links[linked].astype(np.int64), nodes.take(roots)
     return pa.table(columns, ["node", "links", "root"])
 
@@ -99,7 +99,7 @@ def resolve_groups(members: DataFrame, classes: DataFrame, summaries: DataFrame)
         )
 
 
-def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The least row of each row's component, by hooking trees together and flattening them."""
     roots = np.arange(count)
     while len(one):

@@ -58,6 +58,19 @@ def test_nine_in_ten_pairs_right_at_the_threshold_are_found_among_many_cells(spa
     assert all((links, component) == (1, vec_id // 2 * 2) for vec_id, links, component in linked)
 
 
+def test_ten_thousand_different_near_copies_keep_all_their_links(spark):
+    rng = np.random.default_rng(3)
+    centre, *others = unit_vectors(rng, 20_001, 64)
+    copies = np.array([at_cosine(rng, centre, 0.9875) for _ in range(10_000)])
+    links = np.concatenate([(some @ copies.T >= 0.93).sum(1) - 1 for some in np.split(copies, 10)])
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate([*copies, *others])]
+    found = CosineDeduplicator().groups(embeddings(spark, rows))
+
+    expected = [(vec_id, count, 0, vec_id == 0) for vec_id, count in enumerate(links.tolist())]
+    expected += [(vec_id, 0, vec_id, True) for vec_id in range(len(copies), len(rows))]
+    assert_rows(found, expected)
+
+
 def test_no_vectors_have_no_groups(spark):
     assert CosineDeduplicator().groups(embeddings(spark, [])).count() == 0
 

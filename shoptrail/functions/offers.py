@@ -1,4 +1,4 @@
-"""Scoring one block of products for a task's users, without a row per user and link."""
+"""Scoring one block of products for one bucket of users, without a row per user and link."""
 
 import sys
 from collections.abc import Iterator
@@ -12,18 +12,19 @@ from pyspark import cloudpickle
 
 COLUMNS = "user_id string, product_id string, popularity double, score double"
 
+_SCHEMA = pa.schema(
+    {"user_id": "string", "product_id": "string", "popularity": "double", "score": "double"}
+)
 _ROWS_PER_BATCH = 10_000
 
 # Tasks carry this module's code with them, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def best_unmet(
-    model: pa.Table, places: int, contacts: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def best_unmet(model: pa.Table, places: int, contacts: pa.Table) -> pa.Table:
     """Per user, the unmet products with the highest scores and those with the highest popularity.
 
-    ``contacts`` are rows ``(user_id, product_id)`` sorted by user. A row of the ``model`` adds its
+    ``contacts`` are rows ``(user_id, product_id)`` in any order. A row of the ``model`` adds its
     ``weight`` to the score of ``product_id`` for those who have met ``after``; where that is null,
     the weight is the product's popularity. Ties go to the lesser product.
     """
@@ -47,11 +48,14 @@ def best_unmet(
         for place in {*_highest(scores, places), *popular[scores[popular] >= 0][:places]}:
             yield user, names[place], popularity[place], scores[place]
 
-    pairs = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in contacts)
+    by_user = contacts.sort_by([("user_id", "ascending"), ("product_id", "ascending")])
+    batches = by_user.select(["user_id", "product_id"]).to_batches(_ROWS_PER_BATCH)
+    pairs = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     histories = ((user, [name for _, name in own]) for user, own in groupby(pairs, itemgetter(0)))
     rows = chain.from_iterable(offers(user, met) for user, met in histories)
-    for some in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some)), ["user_id", "product_id", "popularity", "score"])
+    columns = (list(zip(*some)) for some in batched(rows, _ROWS_PER_BATCH))
+    best = [pa.record_batch(part, schema=_SCHEMA) for part in columns]
+    return pa.Table.from_batches(best, _SCHEMA)
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

@@ -3,9 +3,8 @@
 import logging
 import math
 from datetime import timedelta
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import offers
@@ -28,6 +27,8 @@ DISCOUNT = 0.75
 AFFINITY_WEIGHT = 0.1
 # About as much of the model as a task holds at once.
 BLOCK_BYTES = 64 << 20
+# About as many contacts and candidates together as a task holds at once.
+BUCKET_ROWS = 1_000_000
 
 _PAIR = ["user_id", "product_id"]
 
@@ -51,8 +52,8 @@ def score_candidates(
     is passed on as ``met_later`` and has no effect on a score.
 
     A product scores its popularity plus its affinities to all products that the user has met.
-    Joining contacts to links would give up to users times products rows. Instead the model goes to
-    the users, in blocks of products whose bytes are measured, and only each block's best come back.
+    Joining contacts to links would give up to users times products rows. Instead each block of
+    products is cogrouped with each bucket of users, both of measured size, and gives only its best.
     """
     met = contacts.where("met").select(*_PAIR)
     share = F.count("*") / met.select(F.count("*")).scalar()
@@ -67,14 +68,24 @@ def score_candidates(
     blocks = math.ceil((size or 1) / BLOCK_BYTES)
 
     # A user has one row per product at most, however many events they have.
-    by_user = met.repartition("user_id").sortWithinPartitions(*_PAIR)
-    best = []
-    for block in range(blocks):
-        part = model.where(F.pmod(F.xxhash64("product_id"), blocks) == block).toArrow()
-        choose = partial(offers.best_unmet, part, places)
-        best.append(scratch.stage(by_user.mapInArrow(choose, offers.COLUMNS)))
+    rows = met.agg(F.count("*") + 2 * places * F.count_distinct("user_id")).first()[0]
+    cores = contacts.sparkSession.sparkContext.defaultParallelism
+    buckets = math.ceil(max(rows / BUCKET_ROWS, cores / blocks))
+
+    def in_tiles(table: DataFrame, block: Column, bucket: Column) -> GroupedData:
+        tiled = table.select("*", block.alias("block"), bucket.alias("bucket"))
+        return tiled.repartition(blocks * buckets, "block", "bucket").groupBy("block", "bucket")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+
+    products = in_tiles(model, F.pmod(F.xxhash64("product_id"), blocks), every(buckets))
+    users = in_tiles(met, every(blocks), F.pmod(F.xxhash64("user_id"), buckets))
+    best = products.cogroup(users).applyInArrow(
+        lambda block, bucket: offers.best_unmet(block, places, bucket), offers.COLUMNS
+    )
     later = contacts.where(~F.col("met")).select(*_PAIR, F.lit(True).alias("met_later"))
-    return reduce(DataFrame.union, best).join(later, _PAIR, "left").fillna({"met_later": False})
+    return best.join(later, _PAIR, "left").fillna({"met_later": False})
 
 
 def recommend(

@@ -198,6 +198,24 @@ def test_every_link_counts_in_the_scores(complete_events, tmp_path, monkeypatch,
     assert found == pytest.approx(np.sort(scores)[:, :-11:-1].ravel().tolist())
 
 
+def test_recommending_collects_nothing_but_totals(complete_events, tmp_path, monkeypatch):
+    sizes = []
+
+    def measured(collect):
+        def collect_and_measure(rows):
+            collected = collect(rows)
+            sizes.append(len(collected))
+            return collected
+
+        return collect_and_measure
+
+    kind = type(complete_events)
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(kind, name, measured(getattr(kind, name)))
+    assert recommend(complete_events, str(tmp_path)).predictions.count() > 0
+    assert max(sizes) == 1
+
+
 def test_the_last_week_changes_no_recommendation(complete_events, tmp_path):
     changed = with_changed_last_week(complete_events, product_id="P0")
     before = recommend(complete_events, str(tmp_path / "before")).predictions

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.llm import corpus
 from shoptrail.llm.decontamination import EditMatcher
 from shoptrail.llm.jaccard import JaccardJoin
-from shoptrail.llm.jobs import packing_layout
+from shoptrail.llm.jobs import packed_tokens
 from shoptrail.llm.quality import keep_good
 from shoptrail.llm.toxicity import keep_harmless
 from shoptrail.sources.workspace import Scratch
@@ -46,8 +46,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row in sequences of 2,048 tokens. A null or empty text is its end id alone."""
-    return packing_layout(docs)
+    """Place every row's token ids, piece by piece, in sequences of 2,048 tokens.
+
+    A null or empty text is its end id alone.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

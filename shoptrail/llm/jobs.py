@@ -133,6 +133,16 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return packer.place(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def packed_tokens(documents: DataFrame) -> DataFrame:
+    """The columns of `packing_layout` and each piece's ``ids``, for `HarmonicPacker.assemble`."""
+    packer = HarmonicPacker()
+    placed = packer.place(packer.cut(documents, Vocabulary.load(PACKING_TOKENIZER, END_ID)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and describe each as it is decoded from there."""
     store = TokenStore(new_workspace(spark, "tokens"))

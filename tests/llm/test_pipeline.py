@@ -1,12 +1,14 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
 import random
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from shoptrail.llm import corpus, jobs
+from shoptrail.llm.packing import HarmonicPacker
 from shoptrail.sources.workspace import stage
 from tests.comparison import assert_rows
 from tests.llm import brute_force, samples
@@ -57,6 +59,22 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path):
     assert_rows(pack(spark, docs, data_dir).groupBy("doc_id").sum("length"), tokens)
 
 
+def test_the_result_holds_every_token_and_assembles_into_sequences(spark, tmp_path):
+    rng = random.Random(16)
+    rows = [*enumerate(samples.prose(rng, count) for count in (5, 300, 700, 3000)), (4, None)]
+    placed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
+    sequences = dict(HarmonicPacker().assemble(placed).select("sequence_id", "ids").collect())
+    assert {len(ids) for ids in sequences.values()} == {4 * 2048}
+
+    rebuilt = defaultdict(bytes)
+    for piece in placed.orderBy("start").collect():
+        ids = sequences[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert (piece.ids, piece.ids_crc32) == (ids, zlib.crc32(ids))
+        rebuilt[piece.doc_id] += ids
+    tokens = {n: brute_force.token_ids(jobs.PACKING_TOKENIZER, text) for n, text in rows}
+    assert rebuilt == {n: samples.as_bytes(ids) for n, ids in tokens.items()}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert pieces.count() == 0 and {"doc_id", "sequence_id", "offset"} < set(pieces.columns)

@@ -1,13 +1,13 @@
 """Allowing or blocking pages by their URLs: by rules where one fits, else by boosted trees.
 
 Parsing, rules, features and trees are all column expressions, so judging is one scan without a
-shuffle or a Python worker.
+shuffle or a Python worker. Only the rates of more suffixes than suit an expression are joined.
 """
 
 import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from typing import NamedTuple
 
@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.boosting import Boosting, Tree, log_odds
+from shoptrail.operators.joins import lookup
+from shoptrail.sources.workspace import stage
 
 SAMPLED_URLS = 50_000
-KNOWN_SUFFIXES = 256
+# The rates of up to this many suffixes are part of the expression; more are kept as a table.
+INLINED_SUFFIXES = 256
 # A suffix's block rate counts as if this many URLs at the overall rate had it too.
 _SUFFIX_PRIOR = 20
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -36,10 +39,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees over lexical features and over the block rates of host and path suffixes."""
+    """Trees over lexical features and over the block rates of host and path suffixes.
+
+    ``suffix_rates`` is a mapping per kind of suffix, or a stored table ``(kind, suffix, rate)``.
+    """
 
     trees: Sequence[Tree]
-    suffix_rates: Mapping[str, Mapping[str, float]]
+    suffix_rates: Mapping[str, Mapping[str, float]] | DataFrame
     block_rate: float
 
     @classmethod
@@ -54,34 +60,38 @@ class UrlModel:
         label = F.col("blocked").cast("int").alias("label")
         examples = _parsed(labelled.select("url", label).dropna().distinct(), "label")
         count, block_rate = examples.agg(F.count("*"), F.nvl(F.avg("label"), F.lit(0.5))).first()
-        frequent = (
-            examples.unpivot("label", list(_SUFFIXES), "kind", "suffix")
-            .groupBy("kind", "suffix")
-            .agg(F.count("*").alias("urls"), F.sum("label"))
-            .orderBy(F.desc("urls"), "kind", "suffix")
-            .limit(KNOWN_SUFFIXES)
-        )
-        rates = defaultdict(dict)
-        for kind, suffix, urls, blocked in frequent.collect():
-            rates[kind][suffix] = (blocked + _SUFFIX_PRIOR * block_rate) / (urls + _SUFFIX_PRIOR)
-
-        features = cls((), rates, block_rate).features()
+        model = cls((), _suffix_rates(examples, block_rate), block_rate)
+
+        features = model.features()
         # A limit alone would let every partition send that many rows.
         draw = F.xxhash64("url", "label")
-        sample = examples.where(F.pmod(draw, count or 1) < sampled).orderBy(draw).limit(sampled)
+        drawn = model.with_rates(examples.where(F.pmod(draw, count or 1) < sampled))
+        sample = drawn.orderBy(draw).limit(sampled)
         rows = np.array(sample.select("label", *features.values()).collect(), float)
         rows = rows.reshape(-1, 1 + len(features))
-        return cls(boosting.fit(rows[:, 1:], rows[:, 0]), dict(rates), block_rate)
+        return replace(model, trees=boosting.fit(rows[:, 1:], rows[:, 0]))
+
+    def with_rates(self, parsed: DataFrame) -> DataFrame:
+        """Parsed URLs with the columns that `features` needs if the rates are a table."""
+        if isinstance(self.suffix_rates, DataFrame):
+            for kind in _SUFFIXES:
+                rates = self.suffix_rates.where(F.col("kind") == kind).select("suffix", "rate")
+                parsed = lookup(parsed, rates.toDF(kind, f"known_{kind}_rate"), [kind], "left")
+        return parsed
 
     def features(self) -> dict[str, Column]:
-        """The features by name, over a URL and its parts. A rare suffix has the overall rate."""
+        """The features by name, over a URL and its parts. An unseen suffix has the overall rate."""
         features = _lexical_features()
         for kind in _SUFFIXES:
-            rates = {"": self.block_rate, **self.suffix_rates.get(kind, {})}
-            rate = F.create_map(*map(F.lit, chain.from_iterable(rates.items())))[F.col(kind)]
-            features[f"{kind}_rate"] = F.coalesce(rate, F.lit(self.block_rate))
+            features[f"{kind}_rate"] = F.coalesce(self._known_rate(kind), F.lit(self.block_rate))
         return {name: value.cast("double") for name, value in features.items()}
 
+    def _known_rate(self, kind: str) -> Column:
+        if isinstance(self.suffix_rates, DataFrame):
+            return F.col(f"known_{kind}_rate")
+        rates = {"": self.block_rate, **self.suffix_rates.get(kind, {})}
+        return F.create_map(*map(F.lit, chain.from_iterable(rates.items())))[F.col(kind)]
+
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per row ``(page_id, url)``: both, the URL's parts, the fitting ``rule``, its ``verdict``.
@@ -120,7 +130,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     features = model.features()
     score = 1 / (1 + F.exp(-log_odds(model.trees, list(features))))
     verdict = F.coalesce("verdict", F.when(F.col("score") > 0.5, "block").otherwise("allow"))
-    scored = apply_rules(pages, rules).withColumns(features).withColumn("score", score)
+    ruled = model.with_rates(apply_rules(pages, rules))
+    scored = ruled.withColumns(features).withColumn("score", score)
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
@@ -137,6 +148,23 @@ def _parsed(rows: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _suffix_rates(examples: DataFrame, block_rate: float) -> dict[str, dict] | DataFrame:
+    """The smoothed block rate of every suffix, collected only if there are few."""
+    rate = (F.sum("label") + _SUFFIX_PRIOR * block_rate) / (F.count("*") + _SUFFIX_PRIOR)
+    table = (
+        examples.unpivot("label", list(_SUFFIXES), "kind", "suffix")
+        .groupBy("kind", "suffix")
+        .agg(rate.alias("rate"))
+    )
+    rows = table.take(INLINED_SUFFIXES + 1)
+    if len(rows) > INLINED_SUFFIXES:
+        return stage(table)
+    rates = defaultdict(dict)
+    for row in rows:
+        rates[row.kind][row.suffix] = row.rate
+    return dict(rates)
+
+
 def _lexical_features() -> dict[str, Column]:
     def count(column: str, pattern: str) -> Column:
         return F.regexp_count(column, F.lit(pattern))

@@ -83,6 +83,19 @@ def test_the_trees_recognise_unseen_spam(spark):
     assert len(right) == 500 and np.mean(right) >= 0.98
 
 
+@pytest.mark.parametrize("address", ["x://{name}.s{suffix}/", "x://host/{name}.s{suffix}"])
+def test_every_labelled_suffix_counts_however_many_there_are(spark, address):
+    blocked = {suffix: suffix % 2 == 0 for suffix in range(1000, 1600)}
+    known = [(address.format(name=name, suffix=n), blocked[n]) for n in blocked for name in "ab"]
+    unseen = [(n, address.format(name="c", suffix=n)) for n in blocked]
+    odd = [(0, address.format(name="c", suffix=9999)), (1, None)]
+    judged = judge_urls(pages(spark, unseen + odd), [], UrlModel.fit(examples(spark, known)))
+
+    found = judged.collect()
+    assert len(found) == len(unseen + odd) and all(0 < row.score < 1 for row in found)
+    assert {row.page_id: row.verdict == "block" for row in found if row.page_id > 1} == blocked
+
+
 def test_the_trees_learn_what_no_single_feature_tells(spark):
     points = np.random.default_rng(14).random((2400, 2))
     labels = ((points[:, 0] > 0.3) != (points[:, 1] > 0.6)).astype(float)

@@ -21,41 +21,57 @@ _ROWS_PER_BATCH = 10_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def best_unmet(model: pa.Table, places: int, contacts: pa.Table) -> pa.Table:
+def best_unmet(places: int, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per user, the unmet products with the highest scores and those with the highest popularity.
 
-    ``contacts`` are rows ``(user_id, product_id)`` in any order. A row of the ``model`` adds its
-    ``weight`` to the score of ``product_id`` for those who have met ``after``; where that is null,
-    the weight is the product's popularity. Ties go to the lesser product.
+    ``rows`` are sorted by ``user_id`` and ``product_id``. Those without a user come first and are
+    the model. Only they are held; the contacts after them and the results pass batch by batch.
+
+    A row of the model either gives a product of the block its ``popularity``, or adds ``weights``
+    to the scores of ``targets`` for those who have met its product. Targets number the block's
+    products in ascending order from 0. Ties go to the lesser product.
     """
-    catalogue = model.filter(pc.is_null(model["after"])).sort_by("product_id")
-    names, popularity = catalogue["product_id"].to_pylist(), catalogue["weight"].to_numpy()
-    place_of = {name: place for place, name in enumerate(names)}
-    links = model.drop_null().sort_by("after")
-    targets = pc.index_in(links["product_id"], catalogue["product_id"].combine_chunks()).to_numpy()
-    sources, counts = pc.value_counts(links["after"]).flatten()
-    cuts = np.cumsum(counts.to_numpy())
-    runs = zip(np.split(targets, cuts), np.split(links["weight"].to_numpy(), cuts))
-    links_after = dict(zip(sources.to_pylist(), runs))
+    model = []
+    for batch in rows:
+        cut = batch["user_id"].null_count
+        model.append(batch.slice(0, cut))
+        if cut < batch.num_rows:
+            yield from _score(pa.Table.from_batches(model), places, chain([batch.slice(cut)], rows))
+            return
+
+
+def _score(
+    model: pa.Table, places: int, contacts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    catalogue = model.select(["product_id", "popularity"]).drop_null()
+    names, popularity = catalogue["product_id"].combine_chunks(), catalogue["popularity"].to_numpy()
+    sources = pc.if_else(model["popularity"].is_null(), model["product_id"], None).combine_chunks()
+    starts = np.append(0, pc.list_value_length(model["targets"]).fill_null(0)).cumsum()
+    targets, weights = (pc.list_flatten(model[name]).to_numpy() for name in ("targets", "weights"))
     by_popularity = np.argsort(-popularity, kind="stable")
 
-    def offers(user: str, met: list[str]) -> Iterator[tuple]:
-        scores = popularity.copy()
-        for reached, weights in filter(None, map(links_after.get, met)):
-            scores[reached] += weights
-        scores[[place_of[name] for name in met if name in place_of]] = -np.inf
-        popular = by_popularity[: places + len(met)]
+    def located(batch: pa.RecordBatch) -> Iterator[tuple]:
+        found = (pc.index_in(batch["product_id"], among).to_pylist() for among in (sources, names))
+        return zip(batch["user_id"].to_pylist(), *found)
+
+    def offers(user: str, met: Iterator[tuple]) -> Iterator[tuple]:
+        scores, excluded = popularity.copy(), 0
+        for _, source, place in met:
+            if source is not None:
+                run = slice(starts[source], starts[source + 1])
+                np.add.at(scores, targets[run], weights[run])
+            if place is not None:
+                scores[place] = -np.inf
+                excluded += 1
+        popular = by_popularity[: places + excluded]
         for place in {*_highest(scores, places), *popular[scores[popular] >= 0][:places]}:
-            yield user, names[place], popularity[place], scores[place]
+            yield user, place, popularity[place], scores[place]
 
-    by_user = contacts.sort_by([("user_id", "ascending"), ("product_id", "ascending")])
-    batches = by_user.select(["user_id", "product_id"]).to_batches(_ROWS_PER_BATCH)
-    pairs = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    histories = ((user, [name for _, name in own]) for user, own in groupby(pairs, itemgetter(0)))
+    histories = groupby(chain.from_iterable(map(located, contacts)), itemgetter(0))
     rows = chain.from_iterable(offers(user, met) for user, met in histories)
-    columns = (list(zip(*some)) for some in batched(rows, _ROWS_PER_BATCH))
-    best = [pa.record_batch(part, schema=_SCHEMA) for part in columns]
-    return pa.Table.from_batches(best, _SCHEMA)
+    for some in batched(rows, _ROWS_PER_BATCH):
+        users, chosen, *measures = zip(*some)
+        yield pa.record_batch([users, names.take(np.array(chosen)), *measures], schema=_SCHEMA)
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

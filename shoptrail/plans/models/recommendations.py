@@ -3,8 +3,9 @@
 import logging
 import math
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import offers
@@ -27,7 +28,7 @@ DISCOUNT = 0.75
 AFFINITY_WEIGHT = 0.1
 # About as much of the model as a task holds at once.
 BLOCK_BYTES = 64 << 20
-# About as many contacts and candidates together as a task holds at once.
+# About as many contacts as pass through one task.
 BUCKET_ROWS = 1_000_000
 
 _PAIR = ["user_id", "product_id"]
@@ -52,8 +53,8 @@ def score_candidates(
     is passed on as ``met_later`` and has no effect on a score.
 
     A product scores its popularity plus its affinities to all products that the user has met.
-    Joining contacts to links would give up to users times products rows. Instead each block of
-    products is cogrouped with each bucket of users, both of measured size, and gives only its best.
+    Joining contacts to links would give up to users times products rows. Instead a task holds one
+    block of products, of measured size, streams one bucket of users past it and gives their best.
     """
     met = contacts.where("met").select(*_PAIR)
     share = F.count("*") / met.select(F.count("*")).scalar()
@@ -68,21 +69,30 @@ def score_candidates(
     blocks = math.ceil((size or 1) / BLOCK_BYTES)
 
     # A user has one row per product at most, however many events they have.
-    rows = met.agg(F.count("*") + 2 * places * F.count_distinct("user_id")).first()[0]
+    # The tasks are about equally long, so they come in whole waves.
     cores = contacts.sparkSession.sparkContext.defaultParallelism
-    buckets = math.ceil(max(rows / BUCKET_ROWS, cores / blocks))
-
-    def in_tiles(table: DataFrame, block: Column, bucket: Column) -> GroupedData:
-        tiled = table.select("*", block.alias("block"), bucket.alias("bucket"))
-        return tiled.repartition(blocks * buckets, "block", "bucket").groupBy("block", "bucket")
+    waves = math.ceil(blocks * met.count() / BUCKET_ROWS / cores)
+    buckets = max(1, waves * cores // blocks)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
-    products = in_tiles(model, F.pmod(F.xxhash64("product_id"), blocks), every(buckets))
-    users = in_tiles(met, every(blocks), F.pmod(F.xxhash64("user_id"), buckets))
-    best = products.cogroup(users).applyInArrow(
-        lambda block, bucket: offers.best_unmet(block, places, bucket), offers.COLUMNS
+    block = F.pmod(F.xxhash64("product_id"), blocks).alias("block")
+    bucket = F.pmod(F.xxhash64("user_id"), buckets).alias("bucket")
+    catalogue = model.where(~has("after")).select(
+        block, "product_id", F.col("weight").alias("popularity")
+    )
+    packed = _packed(model.where(has("after")), catalogue)
+    best = (
+        met.select("*", every(blocks).alias("block"), bucket)
+        .unionByName(catalogue.withColumn("bucket", every(buckets)), allowMissingColumns=True)
+        # Long runs of null lists are far slower to turn into Arrow than empty ones.
+        .withColumns({"targets": F.array(), "weights": F.array()})
+        .unionByName(packed.withColumn("bucket", every(buckets)), allowMissingColumns=True)
+        .repartitionById(blocks * buckets, (F.col("block") * buckets + F.col("bucket")).cast("int"))
+        .drop("block", "bucket")
+        .sortWithinPartitions(F.asc_nulls_first("user_id"), "product_id")
+        .mapInArrow(partial(offers.best_unmet, places), offers.COLUMNS)
     )
     later = contacts.where(~F.col("met")).select(*_PAIR, F.lit(True).alias("met_later"))
     return best.join(later, _PAIR, "left").fillna({"met_later": False})
@@ -127,3 +137,16 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     result = recommend(dataset.bronze(spark, data_dir), new_workspace(spark, "recommendations"))
     log.info("recommendations in the held-out week: %s", result.quality)
     return result.predictions
+
+
+def _packed(links: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row for a product's links into a block, in which each takes 12 bytes and names no id."""
+    target = F.row_number().over(Window.partitionBy("block").orderBy("product_id")) - 1
+    numbered = catalogue.select("block", "product_id", target.alias("target"))
+    return (
+        lookup(links, numbered, ["product_id"])
+        .groupBy("block", F.col("after").alias("product_id"))
+        .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+        .withColumns({"targets": F.col("links.target"), "weights": F.col("links.weight")})
+        .drop("links")
+    )

@@ -1,13 +1,16 @@
 """The models: their rows, their accuracy on held-out data, and that they never see the future."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
+from shoptrail.functions.offers import best_unmet
 from shoptrail.functions.time import DAY, HOUR, MINUTE, SECOND, WEEK
 from shoptrail.plans.analytics.journeys import adjacent_products
 from shoptrail.plans.models import (
@@ -23,6 +26,7 @@ from shoptrail.plans.models.holdout import cutoff_time
 from shoptrail.plans.models.recommendations import product_recommendations, recommend
 from shoptrail.schemas import CATEGORIES, REVIEW, SILVER
 from shoptrail.sources import dataset
+from shoptrail.sources.workspace import Scratch
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.samples import at, event, frame, window
 
@@ -216,6 +220,73 @@ def test_recommending_collects_nothing_but_totals(complete_events, tmp_path, mon
     assert max(sizes) == 1
 
 
+def test_scoring_ten_times_the_users_takes_no_more_memory():
+    columns = {"user_id": "string", "product_id": "string", "popularity": "double"}
+    lists = {"targets": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())}
+    schema = pa.schema(columns | lists)
+
+    def rows(users):
+        catalogue = [{"product_id": f"P{n:02}", "popularity": 0.05} for n in range(20)]
+        link = {"product_id": "P19", "targets": [18], "weights": [0.1]}
+        yield pa.RecordBatch.from_pylist([*catalogue, link], schema)
+        for start in range(0, users, 100):
+            contacts = [{"user_id": f"u{start + n:05}", "product_id": "P19"} for n in range(100)]
+            yield pa.RecordBatch.from_pylist(contacts, schema)
+
+    def most_bytes_held(users):
+        before, held, count = pa.total_allocated_bytes(), [], 0
+        tracemalloc.start()
+        try:
+            for batch in best_unmet(10, rows(users)):
+                held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+                count += batch.num_rows
+        finally:
+            tracemalloc.stop()
+        assert count == 11 * users
+        return max(held) - before
+
+    assert 1.2 * most_bytes_held(2_000) > most_bytes_held(20_000)
+
+
+def test_links_reach_the_scoring_tasks_without_their_ids(spark, monkeypatch):
+    received = spark.sparkContext.accumulator(0)
+
+    def measured(places, rows):
+        batches = list(rows)
+        received.add(sum(batch.nbytes for batch in batches))
+        return best_unmet(places, iter(batches))
+
+    monkeypatch.setattr("shoptrail.functions.offers.best_unmet", measured)
+    products = spark.range(200).select(F.format_string("P%035d", "id").alias("product_id"))
+    contacts = products.withColumns({"user_id": F.col("product_id"), "met": F.lit(True)})
+    links = products.crossJoin(products.toDF("neighbour")).withColumn("affinity", F.lit(0.005))
+    with Scratch() as scratch:
+        assert recommendations.score_candidates(contacts, links, 10, scratch).count() == 2_000
+    assert 0 < received.value / spark.sparkContext.defaultParallelism < 16 * 200**2
+
+
+def test_blocks_buckets_and_batches_change_no_recommendation(
+    spark, tmp_path, monkeypatch, configure
+):
+    products = ["", "P1", "p1", " P1", "P2", "\u00e9", "e\u0301", "\uff30", "\U0001f6d2"]
+    paths = {f"u{n}": products[n :: n + 1] for n in range(len(products))} | {"": products[:2]}
+    views = [
+        event(at("00:00") + step * MINUTE, user_id=user, session_id=f"s{user}", product_id=product)
+        for user, path in paths.items()
+        for step, product in enumerate(path)
+    ]
+
+    def recommended(name):
+        return recommend(frame(spark, views), str(tmp_path / name), 3, 0 * WEEK).predictions
+
+    whole = sorted(rows_of(recommended("whole")))
+    assert len(whole) == 3 * (len(paths) - 1)
+    monkeypatch.setattr(recommendations, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(recommendations, "BUCKET_ROWS", 5)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    assert sorted(rows_of(recommended("pieces"))) == whole
+
+
 def test_the_last_week_changes_no_recommendation(complete_events, tmp_path):
     changed = with_changed_last_week(complete_events, product_id="P0")
     before = recommend(complete_events, str(tmp_path / "before")).predictions

stream_cart_contents: sum carts with a built-in aggregation

Symptom: Following carts spent most of its CPU in Python, which built several pandas frames for every user and product.
Evidence: On 500,000 records, Python took 5,473 of 6,213 CPU seconds per GB, and the per-key stage 168 of 193 task seconds.
Fix: Keys are summed like the spans below them. Only quarters of an hour with more than eight changes are still relayed to Python, so a busy key's state does not grow with every batch. The state layout changes: replay an existing carts feed into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2072 -> 627 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12198 -> 1041 s, shuffle 1.45 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 78 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 3085 -> 529 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -135,21 +135,29 @@ class BatchSink(_FolderSink):
 
 @dataclass(frozen=True)
 class RelaySink(_FolderSink):
-    """Hands the changed rows of an aggregation on to another stream, each at least once."""
+    """Hands the changed rows of an aggregation on to another stream, each at least once.
+
+    A reader moves its files away, so no two readers may share any. For several, ``lane`` is a SQL
+    expression that names the one to which a row goes.
+    """
+
+    lane: str | None = None
 
     _output_mode = "update"
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return read_table(spark, self.path, schema)
 
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: StructType, lane: str | None = None) -> DataFrame:
         """The rows as they are handed on. Files that have been read move to a folder beside it."""
-        Folder(spark, self.path).create()
+        path = f"{self.path}/lane={lane}" if lane else self.path
+        Folder(spark, path).create()
         archiving = {"cleanSource": "archive", "sourceArchiveDir": f"{self.path}-read"}
-        return spark.readStream.schema(schema).options(**archiving).parquet(self.path)
+        return spark.readStream.schema(schema).options(**archiving).parquet(path)
 
     def _store(self, rows: DataFrame, batch: int, parts: list[Part]) -> list[Part]:
-        rows.write.mode("append").parquet(self.path)
+        lanes = {"lane": F.expr(self.lane)} if self.lane else {}
+        rows.withColumns(lanes).write.mode("append").partitionBy(list(lanes)).parquet(self.path)
         return parts
 
 

@@ -12,12 +12,10 @@ number of ``changes`` only grows, which tells its newest figures from stale or r
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import StructType
 
 from shoptrail.functions.time import MINUTE, SECOND, floor_div, micros
 from shoptrail.operators.repeats import FINGERPRINT
@@ -25,8 +23,14 @@ from shoptrail.sources.batch_sinks import RelaySink, UpsertSink
 from shoptrail.streaming.feed import Feed
 
 SPANS = {"moments": SECOND / 10, "quarters": 15 * MINUTE}
+# A quarter of an hour with more changes of one key than this is busy.
+QUIET_CHANGES = 8
 
 _FIGURES = ("changes", "net", "dip", "latest")
+_PART = ("part", *_FIGURES)
+_LANE = f"if(changes > {QUIET_CHANGES}, 'busy', 'quiet')"
+# Spark's check guards against a watermark dropping rows between two stateful steps. There is none.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def balance_feed(changes: DataFrame, keys: Sequence[str], root: str) -> Feed:
@@ -41,21 +45,27 @@ def balance_feed(changes: DataFrame, keys: Sequence[str], root: str) -> Feed:
         F.struct(time, -change, FINGERPRINT).alias("part"),
         *_named(F.lit(1).cast("long"), change, F.least(change, F.lit(0)), time),
     )
-    levels = []
-    for name, span in SPANS.items():
-        relay = RelaySink.under(f"{root}/{name}")
-        levels.append(Feed(_per_span(parts, keys, micros(span)), relay))
-        parts = relay.stream(changes.sparkSession, levels[-1].rows.schema)
+
+    def level(name: str, parts: DataFrame, lane: str | None = None) -> Feed:
+        relay = RelaySink.under(f"{root}/{name}", lane=lane)
+        return Feed(_per_span(parts, keys, micros(SPANS[name])), relay)
+
+    def relayed(feed: Feed, lane: str | None = None) -> DataFrame:
+        return feed.sink.stream(changes.sparkSession, feed.rows.schema, lane)
+
+    moments = level("moments", parts)
+    quarters = level("quarters", relayed(moments), _LANE)
+    balances = _per_key(relayed(quarters, "quiet"), relayed(quarters, "busy"), keys)
     table = UpsertSink.under(root, keys=keys, keep="quantity > 0")
-    return Feed(_per_key(parts, keys), table, upstream=levels)
+    return Feed(balances, table, settings=_CHAINED_STATE, upstream=[moments, quarters])
 
 
 def _named(*figures: Column) -> list[Column]:
     return [figure.alias(name) for name, figure in zip(_FIGURES, figures)]
 
 
-def _per_span(parts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """The figures of each span of so many microseconds, which is a ``part`` of the next level."""
+def _summed(groups: GroupedData, parts: Column) -> DataFrame:
+    """Each group's ``figures``, from the newest version of every part in an aggregated array."""
 
     def is_newest(part: Column, index: Column) -> Column:
         return ~F.get("parts", index + 1)["part"].eqNullSafe(part["part"])
@@ -66,34 +76,49 @@ def _per_span(parts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
         return F.struct(*_named(changes, net, dip, part["latest"]))
 
     nothing = F.struct(*_named(*[F.lit(0).cast("long")] * len(_FIGURES)))
-    return (
-        parts.groupBy(*keys, floor_div("latest", span).alias("span"))
-        .agg(F.sort_array(F.collect_set(F.struct("part", *_FIGURES))).alias("parts"))
-        .withColumn("figures", F.aggregate(F.filter("parts", is_newest), nothing, extended))
-        .select(*keys, F.col("span").alias("part"), "figures.*")
+    figures = F.aggregate(F.filter("parts", is_newest), nothing, extended)
+    return groups.agg(F.sort_array(parts).alias("parts")).withColumn("figures", figures)
+
+
+def _per_span(parts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """The figures of each span of so many microseconds, which is a ``part`` of the next level."""
+    spans = parts.groupBy(*keys, floor_div("latest", span).alias("span"))
+    summed = _summed(spans, F.collect_set(F.struct(*_PART)))
+    return summed.select(*keys, F.col("span").alias("part"), "figures.*")
+
+
+def _per_key(quiet: DataFrame, busy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key never ends, so unlike a span it must not gather stale figures with every batch.
+
+    A part has no more versions than changes, so the few of a quiet part are simply collected. Only
+    busy parts need theirs forgotten, which no built-in aggregate does and costs a Python call.
+    """
+    groups = (
+        quiet.select(*keys, F.struct(*_PART).alias("quiet_part"))
+        .unionByName(_busy_parts(busy, keys), allowMissingColumns=True)
+        .groupBy(*keys)
+    )
+    newest_busy = F.coalesce(F.max_by("busy_parts", "changes"), F.array())
+    return _summed(groups, F.concat(F.collect_set("quiet_part"), newest_busy)).select(
+        *keys,
+        (F.col("figures.net") - F.col("figures.dip")).alias("quantity"),
+        F.timestamp_micros("figures.latest").alias("updated_at"),
     )
 
 
-def _per_key(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A key never ends, so unlike a span it must forget the stale figures of its parts."""
-    columns = ["part", *_FIGURES]
+def _busy_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the newest version of each part as ``busy_parts``, and their total ``changes``."""
 
     def update(
         key: tuple, news: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-        arrived = (np.column_stack([rows[name].values for name in columns]) for rows in news)
-        table = np.concatenate([known.reshape(-1, len(columns)), *arrived])
-        table = table[np.lexsort((table[:, 1], table[:, 0]))]
-        table = table[np.append(np.diff(table[:, 0]) != 0, True)]
-        state.update((table.tobytes(),))
-        _, _, net, dip, latest = table.T
-        quantity = net.sum() - (net.cumsum() - net + dip).min()
-        yield pd.DataFrame([(*key, quantity, latest[-1])], columns=result.names)
-
-    result = StructType([*parts.select(*keys).schema]).add("quantity", "long").add("latest", "long")
-    return (
-        parts.groupBy(*keys)
-        .applyInPandasWithState(update, result, "parts binary", "update", "NoTimeout")
-        .select(*keys, "quantity", F.timestamp_micros("latest").alias("updated_at"))
-    )
+        known = state.get[0] if state.exists else []
+        arrived = (part for rows in news for part in zip(*(rows[name] for name in _PART)))
+        newest = list({part[0]: tuple(part) for part in sorted([*known, *arrived])}.values())
+        state.update((newest,))
+        changes = sum(changes for _, changes, *_ in newest)
+        yield pd.DataFrame([(*key, changes, newest)], columns=result.names)
+
+    listed = F.array(F.struct(*_PART)).alias("busy_parts")
+    result, kept = parts.select(*keys, "changes", listed).schema, parts.select(listed).schema
+    return parts.groupBy(*keys).applyInPandasWithState(update, result, kept, "append", "NoTimeout")

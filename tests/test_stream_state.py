@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.messages import decode_events
-from shoptrail.functions.time import SECOND
+from shoptrail.functions.time import MINUTE, SECOND
 from shoptrail.schemas import GOLD, SILVER, TOPIC_RECORD
 from shoptrail.sources.batch_sinks import SNAPSHOT_EVERY, BatchSink, UpsertSink
 from shoptrail.sources.sinks import AppendSink, CheckpointMismatch
@@ -157,6 +157,52 @@ def test_a_late_cart_event_touches_only_its_own_path_and_a_burst_is_spread(spark
     assert_rows(contents.read().groupBy("quantity").count(), [(1, len(others)), (quantity, 1)])
 
 
+def test_only_keys_with_a_busy_quarter_of_an_hour_reach_python(inbox, tmp_path):
+    contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
+    shoppers = [event("00:00", "cart", user_id=f"u{number}") for number in range(50)]
+    inbox.send(*shoppers, *(event("00:00", "cart", user_id="robot") for _ in range(30)))
+    for level in (*contents.upstream, contents):
+        writer = level.start()
+        writer.awaitTermination()
+    keys = {step.operatorName: step.numRowsTotal for step in writer.lastProgress.stateOperators}
+    assert keys["applyInPandasWithState"] == 1
+    # Each source archives what it has read, so neither may see the files of the other.
+    assert sorted(source.numInputRows for source in writer.lastProgress.sources) == [1, 50]
+    assert_rows(contents.read().groupBy("quantity").count(), [(1, 50), (30, 1)])
+
+
+def test_the_state_of_a_busy_key_does_not_grow_with_the_batches(spark, inbox, tmp_path):
+    contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
+    for quantity in (20, 40, 60):
+        inbox.send(*(event("00:00", "cart") for _ in range(20)))
+        assert_rows(contents.run(), [("ann", "P1000", quantity, at("00:00"))])
+    for step in range(2):
+        state = spark.read.format("statestore").option("operatorId", step)
+        (held,) = state.load(contents.sink.checkpoint).select(F.to_json("value")).first()
+        assert held.count('"dip"') == 1
+
+
+def test_quiet_and_busy_times_add_up_in_any_order_and_among_odd_events(inbox, tmp_path):
+    contents = carts.cart_contents_feed(inbox.stream(), str(tmp_path / "carts"))
+    chance, events, expected = random.Random(2), [], []
+    sizes = {at("00:00").replace(year=1969): 2, at("00:00"): 14, at("01:00"): 3, at("02:00"): 60}
+    times = [start + n * MINUTE / 5 for start, size in sizes.items() for n in range(size)]
+    for user in ("", " ", "ann", "Ann", "bob", "eve"):
+        kinds = chance.choices(["cart", "remove_from_cart", "purchase"], [2, 1, 1], k=len(times))
+        events += [event(*action, user_id=user, event_id=None) for action in zip(times, kinds)]
+        left = reduce(lambda held, kind: max(held + (1 if kind == "cart" else -1), 0), kinds, 0)
+        if left:
+            expected.append((user, "P1000", left, times[-1]))
+    unusable = [event("03:00", "cart") | {name: None} for name in ("event_time", *carts.CART_KEYS)]
+    messages = [*events, *events[::3], *unusable, None, b""]
+    chance.shuffle(messages)
+    for turn in range(3):
+        inbox.send(*messages[turn::3])
+        contents.run()
+    assert expected
+    assert_rows(contents.read(), expected)
+
+
 def test_the_carts_of_one_session_and_product_are_spread_and_all_matched(spark, inbox, sink):
     matches = carts.match_carts_to_purchases(inbox.stream())
     others = [event("00:01", "cart", session_id=f"other {number}") for number in range(400)]

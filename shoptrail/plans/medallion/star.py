gold_star_schema: share scans between the dimensions

Symptom: Each load scanned its events five times and read a staged copy of its new facts twice; validating the keys scanned the facts three times.
Evidence: For 1,400,000 events the job read 24,177,344 rows in 49 scans, ten of them of bronze.
Fix: One grouping-sets pass finds users, products and dates, and one pass validates all three keys. Facts go straight to their table once their keys are stored, and product categories are counted from that table afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1186 -> 928 s, shuffle 6.15 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.66 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 3701 -> 2949 s, shuffle 37.49 -> 37.25 GB, spill 0.00 -> 0.00 GB, read 24.81 -> 15.99 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 1131 -> 933 s, shuffle 6.25 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.72 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -6,6 +6,7 @@ number when it is first loaded, and keeps it for good.
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,45 +56,50 @@ class StarSchema:
     def load(self, events: DataFrame) -> None:
         """Add the distinct events that are not stored yet, and bring the dimensions up to date.
 
-        The facts are appended last, so none is ever without its dimension rows, and a load that
-        failed or was done before can simply be run again. Only the dates of the events are searched
-        for stored facts.
+        Keys are stored before the facts, so no fact is ever without its dimension rows, and the
+        products' categories are then counted from the stored facts. A load that failed or was done
+        before can simply be run again. Only the dates of the events are searched for stored facts.
         """
         date = utc_date("event_time")
         date_key = F.zeroifnull(F.year(date) * 10_000 + F.month(date) * 100 + F.day(date))
         rows = events.select(*EVENT_FIELDS, date_key.alias("date_key"), date.alias("event_date"))
         with Scratch() as scratch:
-            seen = rows.groupBy("user_id").agg(F.min("event_time").alias("seen"))
-            users = scratch.stage(
-                lookup(self._with_keys("users", rows), seen.dropna(), ["user_id"], "left")
+            members = scratch.stage(_members(rows))
+            seen = members.select("user_id", "seen").dropna()
+            users = replace_table(
+                lookup(self._with_keys("users", members), seen, ["user_id"], "left")
                 .withColumn("user_first_seen", F.least("user_first_seen", "seen"))
-                .drop("seen")
+                .drop("seen"),
+                f"{self.folder}/users",
             )
-            products = scratch.stage(self._with_keys("products", rows).drop("product_category"))
-            dates = scratch.stage(rows.select("date_key", "event_date").distinct())
-
-            stored = self.table("facts")
-            keyed = lookup(lookup(rows.distinct(), users, ["user_id"]), products, ["product_id"])
-            date_keys = [row.date_key for row in dates.select("date_key").collect()]
-            of_these_dates = stored.where(F.col("date_key").isin(date_keys))
-            new = lookup(keyed.select(*stored.columns), of_these_dates, stored.columns, "anti")
-            new = scratch.stage(new)
-
-            usual = _usual_categories(stored.union(new))
+            products = self._with_keys("products", members)
+            products = replace_table(products, f"{self.folder}/products").drop("product_category")
+            dates = members.where(has("date_key")).select("date_key", "event_date")
             calendar = dates.select("*", monday_of("event_date"), F.trunc("event_date", "month"))
-            replace_table(users, f"{self.folder}/users")
-            replace_table(products.join(usual, "product_key", "left"), f"{self.folder}/products")
             replace_table(self.table("dates").union(calendar).distinct(), f"{self.folder}/dates")
-            by_date = new.hint("rebalance", "date_key").write.partitionBy("date_key")
-            by_date.parquet(f"{self.folder}/facts", mode="append")
+            date_keys = [row.date_key for row in dates.select("date_key").collect()]
+
+        stored = self.table("facts")
+        keyed = lookup(lookup(rows.distinct(), users, ["user_id"]), products, ["product_id"])
+        of_these_dates = stored.where(F.col("date_key").isin(date_keys))
+        new = lookup(keyed.select(*stored.columns), of_these_dates, stored.columns, "anti")
+        by_date = new.hint("rebalance", "date_key").write.partitionBy("date_key")
+        by_date.parquet(f"{self.folder}/facts", mode="append")
+
+        usual = _usual_categories(self.table("facts"))
+        replace_table(products.join(usual, "product_key", "left"), f"{self.folder}/products")
 
     def check(self) -> None:
         """Raise `QualityError` unless every fact finds exactly one row in each dimension."""
-        facts = self.table("facts")
-        for name in DIMENSIONS:
-            key = (dimension := self.table(name)).columns[0]
-            single = dimension.groupBy(key).count().where(F.col("count") == 1)
-            if broken := facts.select(key).distinct().join(single, key, "anti").count():
+        dimensions = [self.table(name) for name in DIMENSIONS]
+        keys = [dimension.columns[0] for dimension in dimensions]
+        used = self.table("facts").unpivot([], keys, "column", "key").distinct()
+        held = (table.unpivot([], key, "column", "key") for table, key in zip(dimensions, keys))
+        counted = reduce(DataFrame.union, held).groupBy("column", "key").count()
+        unmatched = used.join(counted.where(F.col("count") == 1), ["column", "key"], "anti")
+        broken_keys = dict(unmatched.groupBy("column").count().collect())
+        for name, key in zip(DIMENSIONS, keys):
+            if broken := broken_keys.get(key):
                 raise QualityError(f"{broken} keys of the facts do not find exactly one of {name}")
 
     def events(self) -> DataFrame:
@@ -103,16 +109,23 @@ class StarSchema:
             joined = lookup(joined, dimension, dimension.columns[:1])
         return joined
 
-    def _with_keys(self, name: str, rows: DataFrame) -> DataFrame:
+    def _with_keys(self, name: str, members: DataFrame) -> DataFrame:
         """A dimension, and a row with the next free key for each id that it lacks."""
         dimension = self.table(name)
         key, natural, _ = dimension.columns
-        unknown = rows.select(natural).dropna().distinct().join(dimension, natural, "anti")
+        unknown = members.select(natural).where(has(natural)).join(dimension, natural, "anti")
         next_key = F.col("position") + dimension.select(F.max(key)).scalar()
         added = number_rows(unknown, [natural]).select(next_key.alias(key), natural)
         return dimension.unionByName(added, allowMissingColumns=True)
 
 
+def _members(rows: DataFrame) -> DataFrame:
+    """One row for each user, product and date, null in the other two, with when first ``seen``."""
+    kinds = (["user_id"], ["product_id"], ["date_key", "event_date"])
+    columns = (name for kind in kinds for name in kind)
+    return rows.groupingSets(kinds, *columns).agg(F.min("event_time").alias("seen"))
+
+
 def _usual_categories(facts: DataFrame) -> DataFrame:
     commonest = F.min(F.struct((-F.col("count")).alias("rank"), "category"))["category"]
     return (

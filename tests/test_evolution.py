@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.cli import main
 from shoptrail.functions.added_columns import AddedColumn, decode_wide_events
@@ -13,7 +14,7 @@ from shoptrail.lakehouse import Lakehouse
 from shoptrail.operators.expectations import QualityError
 from shoptrail.plans.maintenance.bronze import compact_by_date
 from shoptrail.plans.maintenance.erasure import IDENTIFIERS, Erasure, erase_dormant_users
-from shoptrail.plans.medallion.star import StarSchema, gold_star_schema
+from shoptrail.plans.medallion.star import DIMENSIONS, FACTS, StarSchema, gold_star_schema
 from shoptrail.schemas import EVENT, EVENT_FIELDS, SILVER, TOPIC_RECORD
 from shoptrail.sources.sinks import AppendSink
 from shoptrail.sources.tables import read_table
@@ -121,6 +122,58 @@ def test_keys_stay_while_dimensions_follow_later_loads(spark, tmp_path):
         star.check()
 
 
+def counting(rows, counter):
+    """The same rows, which add to an accumulator whenever they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def test_a_load_reads_its_events_twice_and_a_check_the_facts_once(spark, tmp_path, monkeypatch):
+    star, table = StarSchema(spark, str(tmp_path)), StarSchema.table
+    events = frame(spark, [event("12:00", user_id=f"u{number}") for number in range(10)])
+    reads = {name: spark.sparkContext.accumulator(0) for name in ("events", "facts", *DIMENSIONS)}
+    star.load(counting(events, reads["events"]))
+    monkeypatch.setattr(
+        StarSchema, "table", lambda self, name: counting(table(self, name), reads[name])
+    )
+    star.check()
+    assert (reads["events"].value, reads["facts"].value) == (20, 10)
+
+
+def test_a_load_of_odd_rows_that_failed_after_its_facts_can_be_repeated(
+    spark, tmp_path, monkeypatch
+):
+    star, blank = StarSchema(spark, str(tmp_path)), event("12:00", user_id="", product_id="")
+    same_ids = event(None, user_id="x", product_id="x", category="")
+    events = frame(spark, [blank, same_ids, dict.fromkeys(EVENT_FIELDS)] * 2)
+    star.load(events.limit(0))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr("shoptrail.plans.medallion.star._usual_categories", lambda facts: 1 / 0)
+        star.load(events)
+    star.check()
+
+    star.load(events)
+    assert_rows(star.table("users"), [(0, None, None), (1, "", at("12:00")), (2, "x", None)])
+    assert_rows(star.table("products"), [(0, None, None), (1, "", "home"), (2, "x", "")])
+    assert_rows(star.table("dates").select("date_key"), [(0,), (20260101,)])
+    keys = star.table("facts").select("user_key", "product_key", "date_key")
+    assert_rows(keys, [(1, 1, 20260101), (2, 2, 0), (0, 0, 0)])
+
+
+def test_a_key_counts_as_found_only_in_its_own_dimension(spark, tmp_path):
+    keys = [{"user_key": 0, "product_key": key, "date_key": 0} for key in (0, 1, 1, None)]
+    users = [{"user_key": key} for key in range(2)]
+    write_file(tmp_path / "facts/part-0.parquet", keys, StructType.fromDDL(FACTS))
+    write_file(tmp_path / "users/part-0.parquet", users, StructType.fromDDL(DIMENSIONS["users"]))
+    with pytest.raises(QualityError, match="^2 keys .* exactly one of products"):
+        StarSchema(spark, str(tmp_path)).check()
+
+
 def test_the_star_holds_every_distinct_event_once(spark, data_dir):
     sql = """
         WITH facts AS (SELECT DISTINCT * FROM bronze_events),

session_summary: shuffle ordinary sessions once

Symptom: Building the session table shuffled six times its input: once to drop repeats, once to count products and once to sum each session.
Evidence: On 55 MB of events the three shuffles wrote 129, 133 and 70 MB, each carrying the session and user ids again.
Fix: Ordinary sessions are partitioned by id, with only the values the sums need, and all three steps share one sort. Hot sessions are split off first and still spread by partial aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 372 s, shuffle 3.66 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.92 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1635 -> 1099 s, shuffle 22.76 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 5.54 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 444 -> 380 s, shuffle 3.54 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -4,6 +4,8 @@ Two rows are repeats only if they agree everywhere, so a plain ``distinct`` move
 of whose bytes are three random ids. A fingerprint stands in for all that the job does not read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def fingerprinted(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns, F.struct(*halves).alias(FINGERPRINT))
 
 
-def without_repeats(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """These columns, once for each group of rows that are identical in all their columns."""
-    return fingerprinted(rows, *columns).distinct().drop(FINGERPRINT)
+def without_repeats(rows: DataFrame, *columns: Column | str, keys: Sequence[str] = ()) -> DataFrame:
+    """These columns, once for each group of rows that are identical in all their columns.
+
+    ``keys`` are those of the columns by which the next step groups. They do not change the result,
+    but where Spark aggregates by sorting, they let both steps share one sort.
+    """
+    marked = fingerprinted(rows, *columns)
+    unique = marked.dropDuplicates([*keys, FINGERPRINT]) if keys else marked.distinct()
+    return unique.drop(FINGERPRINT)

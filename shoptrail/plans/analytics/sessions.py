@@ -1,5 +1,6 @@
 """Sessions and visits, and the order of the actions in them. Identical rows count once."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,16 +37,17 @@ LONG_PATH_ACTIONS = 10_000
 _STEP_ORDER = ("event_time", "event_id", "event_type")
 
 
-def _distinct_actions(events: DataFrame, *details: str) -> DataFrame:
+def _distinct_actions(events: DataFrame, *details: str, keys: Sequence[str] = ()) -> DataFrame:
     """For sums that need no order: partial aggregation copes with any session, in one scan."""
     used = events.where(has("session_id", "event_time"))
-    return without_repeats(used, "session_id", "event_time", "event_type", *details)
+    return without_repeats(used, "session_id", "event_time", "event_type", *details, keys=keys)
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session. Its user is the last one named, as a device id precedes a sign-in."""
+    per_product = ("session_id", "product_id")
     return (
-        _distinct_actions(events, "user_id", "product_id", "price")
+        _distinct_actions(events, "user_id", "product_id", "price", keys=per_product)
         .groupBy("session_id")
         .agg(
             latest_value("user_id").alias("user_id"),
@@ -62,6 +64,21 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def session_table(events: DataFrame) -> DataFrame:
+    """`summarise_sessions` with one shuffle instead of three, after a scan for hot sessions.
+
+    An ordinary session is brought to one task, and no later step moves it again. Hot ones are
+    left to partial aggregation, which spreads them over many tasks.
+    """
+    used = events.where(has("session_id", "event_time"))
+    columns = ("session_id", "event_time", "event_type", "user_id", "product_id")
+    paid = F.when(is_type(PURCHASE), F.col("price")).alias("price")
+    actions = fingerprinted(used, *columns, paid)
+    return along_timelines(
+        actions, ["session_id"], ["event_time"], lambda rows, _: summarise_sessions(rows)
+    )
+
+
 def landing_outcomes(events: DataFrame) -> DataFrame:
     """By the date and the first category of a session: how many leave at once, and how many buy."""
     landing = F.min(F.when(has("category"), F.struct("event_time", "category")))
@@ -236,7 +253,7 @@ def _could_rank(long_sessions: DataFrame, short_paths: DataFrame, places: int) -
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of bronze's sessions with their user, span, actions and revenue."""
-    sessions = summarise_sessions(dataset.bronze(spark, data_dir))
+    sessions = session_table(dataset.bronze(spark, data_dir))
     return replace_table(sessions, new_workspace(spark, "sessions"))
 
 

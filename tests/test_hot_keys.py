@@ -1,5 +1,7 @@
 """Results do not depend on which keys count as hot, and a hot key is spread over the tasks."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shoptrail.plans.audits import lateness
 from shoptrail.plans.models import anomalies, propensity, segments
 from shoptrail.sources import dataset
 from tests.comparison import assert_matches_sql, assert_rows, final_plan, rows_of
+from tests.samples import at, event, frame
 
 TIMELINE_JOBS = (
     "abandoned_carts",
@@ -18,6 +21,7 @@ TIMELINE_JOBS = (
     "event_transition_matrix",
     "product_price_history",
     "purchase_attribution",
+    "session_summary",
     "top_session_paths",
     "user_visits_by_gap",
 )
@@ -90,6 +94,34 @@ def test_ordinary_users_are_shuffled_once(spark, awkward_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_ordinary_sessions_are_shuffled_and_sorted_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sessions, "replace_table", lambda rows, path: rows)
+    plan = final_plan(sessions.session_summary(spark, awkward_dir))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+    assert "HashAggregate" not in plan
+
+
+def test_a_hot_session_is_spread_and_odd_rows_count_alike_in_all_sessions(spark, lower_thresholds):
+    bought = event("00:01", "purchase")
+    odd = [
+        bought,
+        bought,
+        bought | {"category": None},
+        bought | {"price": math.nan, "product_id": "", "user_id": "bob"},
+        *(event("00:00", event_id=None, price=price) for price in (1.0, 2.0)),
+        event("00:02", None, user_id=None, product_id=None),
+        event(None),
+    ]
+    copies = {"robot": 10, "": 1, None: 1}
+    events = [row | {"session_id": name} for name, times in copies.items() for row in odd * times]
+    lower_thresholds()
+    table = sessions.session_table(frame(spark, events))
+    summary = ("bob", at("00:00"), at("00:02"), 6, 2, 0, 0, 3, 2, 20.0)
+    assert_rows(table, [("robot", *summary), ("", *summary)])
+    exchanges = [line for line in final_plan(table).splitlines() if "Exchange" in line]
+    assert any("fingerprint" in exchange for exchange in exchanges)
+
+
 @pytest.mark.parametrize(
     "summarise",
     [
